@@ -4,6 +4,9 @@ import os
 
 import pytest
 
+from tests.awkward import write_awkward_dataset
+from tests.helpers import settings
+from wireloom.operators import graph_steps, joins
 from wireloom.session import build_session
 
 
@@ -26,3 +29,25 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def like_a_cluster(spark, monkeypatch):
+    """Make small data take the paths of large data: many partitions, and nothing broadcastable."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(graph_steps, "EDGES_AT_ONCE", 50)
+    scattered = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "32k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with settings(spark, scattered):
+        yield

@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
 from wireloom.runtime import local_frame
@@ -81,3 +82,19 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stop(*_):
+    """A replacement for the step at which a job is to be killed."""
+    raise Stopped
+
+
+def standardized(data_dir, features):
+    """The flows' features by ``flow_id``, filled with zero, centred and scaled by pandas."""
+    flows = pd.read_parquet(f"{data_dir}/flow_features.parquet").set_index("flow_id")
+    filled = flows[list(features)].astype(float).replace([math.inf, -math.inf], 0).fillna(0)
+    return ((filled - filled.mean()) / filled.std(ddof=0)).fillna(0)

@@ -12,3 +12,8 @@ DEFINED = sorted(defined_in_sql() & QUERIES.keys())
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_on_sample_data(spark, small_dir, name):
     assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, sql_definition(name))
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_on_awkward_data_in_many_partitions(spark, awkward_dir, like_a_cluster, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_definition(name))

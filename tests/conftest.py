@@ -6,15 +6,20 @@ import pytest
 
 from tests.awkward import write_awkward_dataset
 from tests.helpers import settings
-from wireloom.operators import graph_steps, joins
+from wireloom.operators import graph_steps, joins, ordering
 from wireloom.session import build_session
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Test queries end long before the JVM's optimising compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    session = build_session("local[*]", TEST_SETTINGS)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
@@ -41,6 +46,7 @@ def like_a_cluster(spark, monkeypatch):
     """Make small data take the paths of large data: many partitions, and nothing broadcastable."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(ordering, "MAX_ROWS_UNRANGED", 0)
     monkeypatch.setattr(graph_steps, "EDGES_AT_ONCE", 50)
     scattered = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -36,7 +36,7 @@ def examples(spark, label, size=3000):
 def test_the_split_ignores_row_order_and_favours_nothing(spark, monkeypatch):
     flows = examples(spark, "if(x < 10, 'rare', 'common')", 50_001)
     split = splits.split_train_test(flows)
-    monkeypatch.setattr(splits, "_BUCKET_BITS", 2)
+    monkeypatch.setattr(splits, "_ROWS_PER_BUCKET", 3)
     shuffled = splits.split_train_test(flows.repartition(5, "y"))
     assert split.exceptAll(shuffled).isEmpty()
     tested = split.where("split_name = 'test'").selectExpr("count(*)", "avg(y)", "avg(int(flow_id))")

@@ -126,7 +126,7 @@ def test_components_and_anomaly_scores_equal_a_singular_value_decomposition(spar
 def test_without_variation_there_are_no_components(spark):
     flows = table(spark, x=[0.1] * 3, y=[None] * 3)
     components = PrincipalComponents.fit(flows, ["x", "y"])
-    assert components.variance_report(spark).count() == 0
+    assert components.report(spark).count() == 0
     assert components.anomaly_scores(flows).drop("flow_id").collect() == [(0, 0)] * 3
 
 

@@ -145,8 +145,7 @@ def test_only_a_silence_of_more_than_ten_minutes_cuts_a_session(spark):
     assert sorted(segments.select("segment_no", "packet_count").collect()) == [(1, 3), (2, 1), (3, 1)]
 
 
-def test_a_handshake_is_followed_in_order_and_direction(spark, monkeypatch):
-    monkeypatch.setattr(handshakes, "IDS_PER_RUN", 1)
+def test_a_handshake_is_followed_in_order_and_direction(spark, like_a_cluster):
     client, server = (A, 1), (B, 2)
     steps = [
         (server, client, "0x0012"),

@@ -15,7 +15,7 @@ from wireloom.operators.sessions import (
     session_totals,
     with_session_columns,
 )
-from wireloom.runtime import collect_bounded, stage
+from wireloom.runtime import collect_bounded, split_generated_code, stage
 from wireloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,8 @@ class IncrementalLayers:
             )
         earlier = stored.select(F.struct(*totals.columns, "label", *LABEL_HISTORY).alias("earlier"))
         same_session = " AND ".join(f"{name} <=> earlier.{name}" for name in SESSION_KEY)
-        merged = merge_totals(totals.join(earlier, F.expr(same_session), "left"), "earlier")
+        paired = split_generated_code(totals.join(earlier, F.expr(same_session), "left"))
+        merged = split_generated_code(merge_totals(paired, "earlier"))
         sessions = with_label(with_session_columns(merged)).selectExpr(
             "* EXCEPT (earlier)",
             "coalesce(earlier.first_label, label) AS first_label",

@@ -22,7 +22,7 @@ from wireloom.operators.csv_records import (
 from wireloom.operators.joins import lookup_join
 from wireloom.operators.ordering import running_totals
 from wireloom.operators.tcp import decode_packets
-from wireloom.runtime import concurrently, materialize, stage
+from wireloom.runtime import concurrently, materialize, spread, stage
 from wireloom.sources.captures import folder_captures, index_captures, ingest_report, read_frames
 from wireloom.sources.exports import write_packet_csv, write_record
 from wireloom.sources.tables import Table, VersionedFolder, new_tag
@@ -149,6 +149,7 @@ class BronzeStore:
 
 def audit_exports(lines: DataFrame, output: str) -> DataFrame:
     """Write the ``bad_lines`` of packet exports, and return each file's line counts."""
+    lines = spread(lines, "file_path", "line_no")
     parsed = stage(parse_lines(lines, PACKET_LAYOUT).drop(*schemas.PACKET))
     Table(lines.sparkSession, f"{output}/bad_lines", BAD_LINES).replace(bad_lines(parsed))
     return line_quality(parsed)

@@ -20,7 +20,7 @@ from wireloom.models.splits import class_sizes, split_train_test, weigh_classes
 from wireloom.models.thresholds import measure_confidence, measure_coverage
 from wireloom.operators.flows import select_features
 from wireloom.profiling.descriptive import count_classes
-from wireloom.runtime import concurrently, local_frame, materialize, spread
+from wireloom.runtime import concurrently, cores, is_narrow, local_frame, materialize
 from wireloom.sources.exports import write_record, write_report
 from wireloom.sources.tables import Table
 
@@ -46,8 +46,10 @@ class Experiment:
     @classmethod
     def on(cls, flows: DataFrame, features: Sequence[str] = BEHAVIOURAL_FEATURES) -> Experiment:
         """Split the labelled flows 80/20."""
-        numbers = spread(select_features(flows, features, keep=["flow_id", "label"]), "flow_id")
-        return cls(materialize(split_train_test(numbers)), features)
+        split = split_train_test(select_features(flows, features, keep=["flow_id", "label"]))
+        if is_narrow(flows):
+            split = split.repartition(cores(flows.sparkSession), "flow_id")
+        return cls(materialize(split), features)
 
     @property
     def train(self) -> DataFrame:

@@ -36,7 +36,7 @@ ship_with_tasks(blocks.__name__)
 log = logging.getLogger(__name__)
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 2_000_000
-_STEPS_PER_CACHE, _CACHES_PER_CHECKPOINT = 3, 10
+_STEPS_PER_CACHE, _CACHES_PER_CHECKPOINT = 4, 10
 
 
 @dataclass(frozen=True)
@@ -170,8 +170,8 @@ class BoostingSettings:
 
     def _bin_edges(self, training: TrainingSet) -> list[list[float]]:
         shares = ", ".join(f"{share}D" for share in np.linspace(0, 1, self.max_bins - 1)[:-1])
-        quantiles = [f"percentile_approx(`{name}`, array({shares}))" for name in training.features]
-        (edges,) = training.rows.selectExpr(*quantiles).collect()
+        sketch = f"percentile_approx(`{{}}`, array({shares}), {8 * self.max_bins})"
+        (edges,) = training.rows.selectExpr(*map(sketch.format, training.features)).collect()
         return [sorted(set(values or ())) for values in edges]
 
     def _blocks(self, training: TrainingSet, cuts: list[list[float]]) -> RDD:
@@ -223,7 +223,7 @@ class BoostingSettings:
                 multiplier=multiplier,
             )
         )
-        shapes = [(len(grown.features), 2, grown.width, self.max_bins) for grown in growing]
+        shapes = [(len(grown.features), grown.width, self.max_bins, 2) for grown in growing]
         (loss, weight), *parts, _ = np.split(totals, np.cumsum([2, *map(math.prod, shapes)]))
         histograms = [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
         return (loss / weight if weight else None), histograms
@@ -239,7 +239,7 @@ class BoostingSettings:
     def _deepen(self, grown: _GrowingRound, histogram: np.ndarray) -> Level:
         """Give every waiting node its best split, if that gains enough."""
         # Indexed by gradient or curvature, then node, then candidate split.
-        left = histogram.cumsum(axis=3).transpose(1, 2, 0, 3).reshape(2, grown.width, -1)
+        left = histogram.cumsum(axis=2).transpose(3, 1, 0, 2).reshape(2, grown.width, -1)
         whole = left[:, :, -1]
         right = whole[:, :, None] - left
         allowed = np.minimum(left[1], right[1]) >= max(self.min_child_weight, 1e-6)

@@ -132,14 +132,17 @@ def measure(
     surprise = -np.log(np.maximum(shares[block.labels[held], held], 1e-15))
     parts = [[(surprise * block.weights[held]).sum(), block.weights[held].sum()]]
 
-    used = np.flatnonzero((block.draws * np.uint32(multiplier) < row_share * 2**32) & ~block.held_out)
-    shares, weights, bins = shares[:, used], block.weights[used].astype(float), block.bins[:, used]
-    truth = np.arange(len(shares))[:, None] == block.labels[used]
-    gradient = ((shares - truth) * weights).ravel()
-    curvature = (2 * shares * (1 - shares) * weights).ravel()
+    drawn = block.draws * np.uint32(multiplier) < row_share * 2**32
+    used = np.flatnonzero(drawn & ~block.held_out)
+    shares, bins = shares.take(used, axis=1), block.bins.take(used, axis=1).astype(np.intp)
+    gradient = shares - (np.arange(len(shares))[:, None] == block.labels[used])
+    curvature = 2 * shares * (1 - shares)
+    # As the two parts of a complex number, both are summed in one sweep.
+    terms = ((gradient + 1j * curvature) * block.weights[used]).astype(complex).ravel()
     for nodes, (width, features) in zip(block.nodes, requests):
         first_cell = nodes.take(used, axis=1).astype(np.intp) * bin_count
-        for feature in features:
-            cells = (first_cell + bins[feature]).ravel()
-            parts += [np.bincount(cells, sums, width * bin_count) for sums in (gradient, curvature)]
+        histogram = np.zeros((len(features), width * bin_count), complex)
+        for sums, feature in zip(histogram, features, strict=True):
+            np.add.at(sums, (first_cell + bins[feature]).ravel(), terms)
+        parts.append(histogram.view(float).ravel())
     return np.concatenate(parts, dtype=np.float32)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,7 @@ SEED = 42
 TEST_PERCENT = 20
 MALICIOUS_BOOST = 2
 
-# A class is cut into 2**14 buckets of its random order.
-_BUCKET_BITS = 14
+_ROWS_PER_BUCKET = 10_000
 
 
 def labelled(flows: DataFrame) -> DataFrame:
@@ -61,10 +61,11 @@ def _deal(
     and only the few buckets in which the part changes are shuffled and sorted.
     """
     bucket = ["label", "_bucket"]
+    bits = max(1, math.ceil(math.log2(1 + flows.count() / _ROWS_PER_BUCKET)))
     drawn = (
         labelled(flows)
-        .withColumn("_draw", F.xxhash64(F.lit(f"{name}:{seed}"), "flow_id"))
-        .withColumn("_bucket", F.shiftright("_draw", 64 - _BUCKET_BITS))
+        .withColumn("_draw", F.expr(f"xxhash64('{name}:{seed}', flow_id)"))
+        .withColumn("_bucket", F.shiftright("_draw", 64 - bits))
     )
     last_rank = F.sum(F.count("*")).over(Window.partitionBy("label").orderBy("_bucket"))
     buckets = drawn.groupBy(*bucket).agg(F.count("*").alias("_size"), last_rank.alias("_last"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wireloom.functions.labels import MALICIOUS
 from wireloom.functions.numeric import ratio_or_zero
 from wireloom.functions.risk import THRESHOLDS
-from wireloom.operators.ordering import quantile, rank_values, running_totals
+from wireloom.operators.ordering import running_totals
+from wireloom.operators.quantiles import quantile, rank_values
 
 
 def _with_probability(predictions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wireloom import schemas
 from wireloom.functions.features import REDUCED_FEATURES
 from wireloom.operators.joins import lookup_join
+from wireloom.runtime import split_generated_code
 
 # A layout maps each wanted header name to the SQL that reads its field, given as {0}. The SQL
 # yields null for a field that it refuses.
@@ -81,32 +82,38 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     the file's header lacks; those columns are null.
     """
     columns = {name: name.replace(".", "_") for name in layout}
-    texts = [f"get(fields, {column}_at - 1) AS {column}_text" for column in columns.values()]
-    values = [
-        f"CASE WHEN {column}_text != '' THEN {layout[name].format(f'{column}_text')} END {column}"
-        for name, column in columns.items()
-    ]
-    refused = " OR ".join(f"({c} IS NULL AND {c}_text != '')" for c in columns.values())
     missing = " + ".join(f"int({column}_at = 0)" for column in columns.values())
-    status = (
+    shape = (
         f"CASE WHEN line_no = header_line THEN '{HEADER}'"
         rf" WHEN line_text IN ('', '\r') THEN '{EMPTY}'"
-        f" WHEN size(fields) != width THEN '{WRONG_FIELD_COUNT}'"
-        f" WHEN {refused} THEN '{BAD_NUMBER}' ELSE '{GOOD}' END"
+        f" WHEN size(fields) != width THEN '{WRONG_FIELD_COUNT}' END"
     )
-    return (
+    cut = (
         lookup_join(lines, _headers(lines, columns), ["file_path"])
         .selectExpr("*", f"{_fields('line_text')} AS fields")
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .selectExpr("*", f"{status} AS status")
+        .selectExpr(
+            *lines.columns,
+            f"{shape} AS shape",
+            f"{missing} AS missing_columns",
+            *(f"get(fields, {column}_at - 1) AS {column}_text" for column in columns.values()),
+        )
+    )
+    values = (
+        f"CASE WHEN {column}_text != '' THEN {layout[name].format(f'{column}_text')} END {column}"
+        for name, column in columns.items()
+    )
+    refused = " OR ".join(f"({c} IS NULL AND {c}_text != '')" for c in columns.values())
+    typed = split_generated_code(cut).selectExpr("*", *values)
+    return (
+        split_generated_code(typed)
+        .selectExpr("*", f"coalesce(shape, if({refused}, '{BAD_NUMBER}', '{GOOD}')) AS status")
         .selectExpr(
             "file_path",
             "line_no",
             *columns.values(),
             "status",
             f"if(status IN {(WRONG_FIELD_COUNT, BAD_NUMBER)}, line_text, NULL) AS line_text",
-            f"{missing} AS missing_columns",
+            "missing_columns",
         )
     )
 

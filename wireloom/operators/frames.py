@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wireloom.functions.packets import TCP, UDP
+from wireloom.runtime import split_generated_code
 from wireloom.sources.pcap import ETHERNET, RAW_IP
 
 _IPV4_TYPE, _IPV6_TYPE, _VLAN_TYPES = "0800", "86DD", ("8100", "88A8")
@@ -102,7 +103,7 @@ def decode_headers(frames: DataFrame) -> DataFrame:
     located = _locate_transport(_locate_ip(frames)).selectExpr(
         "*", f"CASE WHEN tcp_bytes > {_TCP_BYTES} THEN hex({options}) END AS options"
     )
-    return located.selectExpr(
+    return split_generated_code(located.drop("frame")).selectExpr(
         "file_path",
         "frame_number",
         "frame_time_epoch",

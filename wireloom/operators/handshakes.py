@@ -1,56 +1,46 @@
 """Follow each TCP handshake in order and direction.
 
-Each step is the first packet of its kind after the step before, which is a minimum and needs no
-sort of the session. A session's packets are dealt into lanes by runs of ids and joined lane by
-lane: a short session has one lane, and a huge one is spread over all of them.
+Each step is the first packet of its kind after the step before. That is a minimum, so no session
+is ever sorted or gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.packets import ACK, SYN, SYN_ACK, has_flags
+from wireloom.operators.joins import lookup_join
 from wireloom.operators.sessions import timed_packets
+from wireloom.runtime import materialize
 
-LANES = 4096
-IDS_PER_RUN = 65_536
 
-_LANE = ["session_id", "lane"]
+def _steps(packets: DataFrame, *flags: str) -> DataFrame:
+    """The packets with these flags. Their ``packet`` structs compare in order of arrival."""
+    return timed_packets(packets.where(has_flags(*flags))).selectExpr(
+        "session_id", "tcp_flags", "struct(time, id, src_ip) AS packet"
+    )
 
 
-def _openings(steps: DataFrame) -> DataFrame:
-    """For every lane of a session with a SYN: the session's first SYN and the answer to it."""
-    session = Window.partitionBy("session_id")
-    opened = (
-        steps.groupBy(*_LANE)
-        .agg(F.min(F.when(has_flags(SYN), F.col("packet"))).alias("syn"))
-        .withColumn("syn", F.min("syn").over(session))
-        .where("syn IS NOT NULL")
-    )
-    answers = F.expr("packet > syn AND packet.src_ip != syn.src_ip")
+def _openings(packets: DataFrame) -> DataFrame:
+    """Per session with a SYN: the first ``syn``, and the ``syn_ack`` that answers it."""
+    steps = materialize(_steps(packets, SYN, SYN_ACK))
+    first_syn = steps.where(has_flags(SYN)).groupBy("session_id").agg(F.min("packet").alias("syn"))
+    answers = has_flags(SYN_ACK) & F.expr("packet > syn AND packet.src_ip != syn.src_ip")
     return (
-        opened.join(steps.where(has_flags(SYN_ACK)), _LANE, "left")
-        .groupBy(*_LANE)
-        .agg(F.min("syn").alias("syn"), F.min(F.when(answers, F.col("packet"))).alias("syn_ack"))
-        .withColumn("syn_ack", F.min("syn_ack").over(session))
+        lookup_join(steps, first_syn, ["session_id"])
+        .groupBy("session_id", "syn")
+        .agg(F.min(F.when(answers, F.col("packet"))).alias("syn_ack"))
     )
 
 
 def time_handshakes(packets: DataFrame) -> DataFrame:
     """Per session with a SYN: when each step happened, the retries and how far it got."""
-    steps = timed_packets(packets.where(has_flags(SYN, SYN_ACK, ACK))).selectExpr(
-        "session_id",
-        f"pmod(id DIV {IDS_PER_RUN}, {LANES}) AS lane",
-        "tcp_flags",
-        "struct(time, id, src_ip) AS packet",
-    )
-    from_client = F.expr("packet.src_ip = syn.src_ip")
-    confirms = from_client & has_flags(ACK) & F.expr("packet > syn_ack")
-    retries = from_client & has_flags(SYN) & F.expr("packet > syn AND nvl(packet < syn_ack, true)")
+    confirms = has_flags(ACK) & F.expr("packet > syn_ack")
+    retries = has_flags(SYN) & F.expr("packet > syn AND nvl(packet < syn_ack, true)")
     return (
-        _openings(steps)
-        .join(steps.where(has_flags(SYN, ACK)), _LANE)
+        lookup_join(_steps(packets, SYN, ACK), _openings(packets), ["session_id"])
+        .where("packet.src_ip = syn.src_ip")
         .groupBy("session_id", F.col("syn.src_ip").alias("client_ip"))
         .agg(
             F.min("syn.time").alias("syn_time"),

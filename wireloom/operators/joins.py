@@ -6,32 +6,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
-from wireloom.runtime import materialize
+from wireloom.runtime import materialize, materialize_measuring
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 2000
 
 
-def size_in_bytes(flat: DataFrame) -> int:
-    """Measure the memory that a table without nested columns needs."""
-    texts = [name for name, kind in flat.dtypes if kind in ("string", "binary")]
-    sizes = [f"{8 * (len(flat.columns) + 2)}L"] + [f"nvl(octet_length(`{n}`), 0)" for n in texts]
-    return flat.selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for the memory that a row of scalars and structs takes."""
+    sizes = [f"{8 * (len(schema) + 2)}L"]
+    for field in schema:
+        column = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            sizes.append(_row_bytes(field.dataType, f"{column}."))
+        elif isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({column}), 0)")
+    return " + ".join(sizes)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a flat table with one row per key: inner, left, semi or anti.
+    """Join ``rows`` to a table with one row per key: inner, left, semi or anti.
 
     The lookup is measured, and broadcast if it is small. Otherwise only its rows for the
     ``HOT_KEYS`` commonest keys are broadcast. Rows with those keys are joined where they lie, and
     no key in the shuffled rest can hold more than a ``1 / HOT_KEYS`` share of the rows.
     """
     on = list(on)
-    lookup = materialize(lookup)
-    if size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    lookup, size = materialize_measuring(lookup, f"sum({_row_bytes(lookup.schema)})")
+    if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
 
     commonest = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(HOT_KEYS)

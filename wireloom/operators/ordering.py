@@ -1,4 +1,4 @@
-"""Running totals, row numbers and exact quantiles over groups of any size.
+"""Running totals and row numbers over groups of any size.
 
 A plain window sorts each group in one task. Here the ordered rows are cut into ranges of even
 size instead. Each range is scanned alone and then corrected by the totals of those before it.
@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wireloom.runtime import materialize
+from wireloom.runtime import materialize, materialize_measuring
+
+# A table up to this size is no larger than one range, so it is scanned as it is.
+MAX_ROWS_UNRANGED = 250_000
 
 
 def running_totals(
@@ -28,30 +31,46 @@ def running_totals(
     column of ``peaks`` gives ``x_peak``, its greatest value up to the row. Tied rows share a task,
     so aggregate long runs of ties first.
     """
+    rows, size = materialize_measuring(rows, "count(*)")
+    if size <= MAX_ROWS_UNRANGED:
+        return _scan(rows, group, order, sums, peaks)
+
     # Range bounds come from a sample, so they are pinned before two plans rely on them.
     ranged = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
-    carried = _carried_between_ranges(ranged, group, sums, peaks)
-    in_range = Window.partitionBy("_range", *group).orderBy(*order)
-    so_far = in_range.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ties = in_range.rangeBetween(Window.currentRow, Window.currentRow)
-    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scanned = _scan(ranged, ["_range", *group], order, sums, peaks)
+    corrected = {f"{name}_peak": f"greatest({name}_peak, _{name}_earlier)" for name in peaks}
+    for name in sums:
+        corrected[f"{name}_before"] = f"{name}_before + coalesce(_{name}_earlier, 0)"
+        corrected[f"{name}_upto"] = f"{name}_upto + coalesce(_{name}_earlier, 0)"
+        corrected[f"{name}_total"] = f"coalesce(_{name}_overall, {name}_total)"
+    carried = F.broadcast(_carried_between_ranges(ranged, group, sums, peaks))
+    return (
+        scanned.join(carried, F.struct("_range", *group) == F.col("_part"), "left")
+        .withColumns({name: F.expr(value) for name, value in corrected.items()})
+        .drop("_range", *carried.columns)
+    )
 
-    added = []
+
+def _scan(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    sums: Sequence[str],
+    peaks: Sequence[str],
+) -> DataFrame:
+    """``running_totals`` by a plain window, for groups that fit a task."""
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    so_far = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ties = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {f"{name}_peak": F.max(name).over(so_far) for name in peaks}
     for name in sums:
-        upto = F.sum(name).over(so_far) + F.expr(f"coalesce(_{name}_earlier, 0)")
-        total = F.coalesce(f"_{name}_overall", F.sum(name).over(whole))
-        added += [
-            (upto - F.sum(name).over(ties)).alias(f"{name}_before"),
-            upto.alias(f"{name}_upto"),
-            total.alias(f"{name}_total"),
-        ]
-    for name in peaks:
-        peak = F.greatest(F.max(name).over(so_far), f"_{name}_earlier")
-        added.append(peak.alias(f"{name}_peak"))
-    same_part = F.struct("_range", *group) == F.col("_part")
-    return ranged.join(F.broadcast(carried), same_part, "left").select(*rows.columns, *added)
+        added[f"{name}_before"] = F.sum(name).over(so_far) - F.sum(name).over(ties)
+        added[f"{name}_upto"] = F.sum(name).over(so_far)
+        added[f"{name}_total"] = F.sum(name).over(whole)
+    return rows.withColumns(added)
 
 
 def _carried_between_ranges(
@@ -79,21 +98,3 @@ def row_numbers(
     """Number each group's rows from 1 along ``order``, which must have no ties."""
     counted = running_totals(rows.withColumn("_row", F.lit(1)), group, order, ["_row"])
     return counted.select(*rows.columns, F.col("_row_upto").alias(name))
-
-
-def rank_values(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each group's distinct non-null ``value``, with its count ``n`` and that count's totals."""
-    counts = values.where("value IS NOT NULL").groupBy(*group, "value").agg(F.count("*").alias("n"))
-    return running_totals(counts, group, ["value"], ["n"])
-
-
-def value_at(position: Column) -> Column:
-    """Aggregate over ``rank_values``: the sorted value at a position counted from 0."""
-    return F.min(F.when(F.col("n_upto") > position, F.col("value")))
-
-
-def quantile(share: float) -> Column:
-    """Aggregate over ``rank_values``: the exact quantile, interpolated between neighbours."""
-    position = F.expr(f"{share}D * (n_total - 1)")
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return lower + (upper - lower) * F.max(position - F.floor(position))

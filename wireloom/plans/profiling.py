@@ -35,8 +35,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each reduced feature lie outside the interquartile fences."""
-    ranks = descriptive.rank_feature_values(_flows(spark, data_dir), REDUCED_FEATURES)
-    return descriptive.count_outliers(ranks)
+    return descriptive.count_outliers(_flows(spark, data_dir), REDUCED_FEATURES)
 
 
 def feature_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance that each principal component explains, and how many reach 95%."""
-    return PrincipalComponents.fit(_flows(spark, data_dir), REDUCED_FEATURES).variance_report(spark)
+    return PrincipalComponents.fit(_flows(spark, data_dir), REDUCED_FEATURES).report(spark)
 
 
 def pca_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

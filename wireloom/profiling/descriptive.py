@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wireloom.functions.numeric import sum_or_zero
 from wireloom.operators.flows import feature_values, select_features
 from wireloom.operators.joins import lookup_join
-from wireloom.operators.ordering import quantile, rank_values
+from wireloom.operators.quantiles import quantile, rank_near, rank_values
 from wireloom.runtime import concurrently, local_frame
 
 HIGH_SKEWNESS, HIGH_KURTOSIS = 2, 5
 FENCE_IQRS = 1.5
 HIGH_OUTLIER_PERCENTAGE = 10
 
+_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
 
 def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:
     """One row per ``feature``, with its ``position`` in the list."""
@@ -45,17 +46,20 @@ def count_classes(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def rank_feature_values(flows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's distinct values with running counts: the base of all exact quantiles."""
-    return rank_values(feature_values(flows, features), ["feature"])
+def find_quartiles(flows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature with values: its exact quartiles, and whether it has over two distinct values."""
+    ranks = rank_near(feature_values(flows, features), ["feature"], list(_QUARTILES.values()))
+    return ranks.groupBy("feature").agg(
+        *(quantile(share).alias(name) for name, share in _QUARTILES.items()),
+        F.expr("count(*) + count_if(mixed) > 2 AS graded"),
+    )
 
 
-def describe(flows: DataFrame, features: Sequence[str], ranks: DataFrame | None = None) -> DataFrame:
+def describe(
+    flows: DataFrame, features: Sequence[str], quartiles: DataFrame | None = None
+) -> DataFrame:
     """One row per feature: counts, mean, deviation, exact quartiles and bias-corrected shape."""
-    ranks = rank_feature_values(flows, features) if ranks is None else ranks
-    quartiles = ranks.groupBy("feature").agg(
-        quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3")
-    )
+    quartiles = find_quartiles(flows, features) if quartiles is None else quartiles
     moments = (
         feature_values(flows, features)
         .groupBy("feature")
@@ -91,33 +95,25 @@ def describe(flows: DataFrame, features: Sequence[str], ranks: DataFrame | None
     )
 
 
-def _fences(ranks: DataFrame) -> DataFrame:
-    """The quartiles of each feature with more than two distinct values."""
-    return (
-        ranks.groupBy("feature")
-        .agg(
-            quantile(0.25).alias("q1"),
-            quantile(0.75).alias("q3"),
-            F.expr("bool_or(n_before > 0 AND n_upto < n_total) AS has_inner_value"),
-        )
-        .where("has_inner_value")
-        .selectExpr("feature", "q1", "q3", "q3 - q1 AS iqr")
-    )
-
-
-def _outlier_count() -> Column:
-    outside = F.expr(f"value < q1 - {FENCE_IQRS}D * iqr OR value > q3 + {FENCE_IQRS}D * iqr")
-    return sum_or_zero(F.when(outside, F.col("n")))
+def _with_fences(values: DataFrame, quartiles: DataFrame) -> DataFrame:
+    """Mark the values ``outside`` their feature's fences. A two-valued feature has none."""
+    fences = quartiles.where("graded").selectExpr("feature", "q1", "q3", "q3 - q1 AS iqr")
+    outside = f"value < q1 - {FENCE_IQRS}D * iqr OR value > q3 + {FENCE_IQRS}D * iqr"
+    return values.join(F.broadcast(fences), "feature", "left").withColumn("outside", F.expr(outside))
 
 
-def count_outliers(ranks: DataFrame) -> DataFrame:
-    """Per feature of ``rank_feature_values``: the values outside the interquartile fences."""
+def count_outliers(
+    flows: DataFrame, features: Sequence[str], quartiles: DataFrame | None = None
+) -> DataFrame:
+    """Per feature with over two distinct values: how many lie outside the interquartile fences."""
+    quartiles = find_quartiles(flows, features) if quartiles is None else quartiles
     return (
-        ranks.join(F.broadcast(_fences(ranks)), "feature")
+        _with_fences(feature_values(flows, features), quartiles)
+        .where("iqr IS NOT NULL")
         .groupBy("feature", "q1", "q3", "iqr")
         .agg(
-            _outlier_count().alias("outlier_count"),
-            (100 * _outlier_count() / F.sum("n")).alias("outlier_percentage"),
+            F.count_if("outside").alias("outlier_count"),
+            (100 * F.count_if("outside") / F.count("value")).alias("outlier_percentage"),
         )
         .select(
             *("feature", "outlier_count", "outlier_percentage", "q1", "q3", "iqr"),
@@ -131,21 +127,19 @@ def describe_by_class(flows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per label and feature: counts, mean, median and the values outside the overall fences."""
     cell = ["label", "feature"]
     values = feature_values(flows.where("label IS NOT NULL"), features, keep=["label"])
-    overall, per_class = concurrently(
+    quartiles, medians = concurrently(
         flows.sparkSession,
-        lambda: rank_feature_values(flows, features),
-        lambda: rank_values(values, cell),
+        lambda: find_quartiles(flows, features),
+        lambda: rank_near(values, cell, [0.5]).groupBy(*cell).agg(quantile(0.5).alias("median")),
     )
-    medians = per_class.groupBy(*cell).agg(quantile(0.5).alias("median"))
     return (
-        values.withColumn("n", F.lit(1))
-        .join(F.broadcast(_fences(overall)), "feature", "left")
+        _with_fences(values, quartiles)
         .groupBy(*cell)
         .agg(
             F.count("value").alias("value_count"),
             F.count_if(F.isnull("value")).alias("null_count"),
             F.avg("value").alias("mean"),
-            F.when(F.count("iqr") > 0, _outlier_count()).alias("outlier_count"),
+            F.when(F.count("iqr") > 0, F.count_if("outside")).alias("outlier_count"),
         )
         .join(medians, cell, "left")
         .select(*cell, "value_count", "null_count", "mean", "median", "outlier_count")
@@ -154,10 +148,10 @@ def describe_by_class(flows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def mid_ranks(flows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every flow's rank on every feature that it has, with ties averaged."""
-    ranks = rank_feature_values(flows, features).selectExpr(
+    values = feature_values(flows, features, keep=["flow_id"]).where("value IS NOT NULL")
+    ranks = rank_values(values, ["feature"]).selectExpr(
         "feature", "value", "n_upto - (n - 1) / 2 AS mid_rank", "n_total"
     )
-    values = feature_values(flows, features, keep=["flow_id"]).where("value IS NOT NULL")
     return lookup_join(values, ranks, ["feature", "value"]).selectExpr(
         "flow_id", "feature", "mid_rank", "mid_rank / n_total AS rank_share"
     )

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.times import month_key
 from wireloom.operators.flows import feature_values
-from wireloom.operators.ordering import value_at
-from wireloom.profiling.descriptive import rank_feature_values
+from wireloom.operators.quantiles import rank_near, value_at
 
 BINS = 10
 MIN_BIN_SHARE = 0.0001
@@ -26,10 +25,12 @@ def population_stability(
     """
     in_baseline = F.col(period) == F.lit(baseline)
     deciles = range(1, BINS)
+    baseline_values = feature_values(flows.where(in_baseline), features)
+    positions = {f"cut{k}": F.expr(f"({k} * n_total - 1) DIV {BINS}") for k in deciles}
     cuts = (
-        rank_feature_values(flows.where(in_baseline), features)
+        rank_near(baseline_values, ["feature"], [k / BINS for k in deciles])
         .groupBy("feature")
-        .agg(*(value_at(F.expr(f"({k} * n_total - 1) DIV {BINS}")).alias(f"cut{k}") for k in deciles))
+        .agg(*(value_at(position).alias(name) for name, position in positions.items()))
     )
     bin_number = " + ".join(f"if(value > cut{k}, 1, 0)" for k in deciles)
     shares = (f"greatest(count_if(bin = {b}) / count(*), {MIN_BIN_SHARE}D)" for b in range(-1, BINS))

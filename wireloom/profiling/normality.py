@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,25 +31,31 @@ def capped_sample(
     A histogram over narrow bands of the digest finds where each sample ends, so only a little
     more than the sample itself is shuffled and sorted.
     """
-    # Eight bands per doubling of the digest's leading 60 bits: at most 481 bands.
-    drawn = (
-        select_features(flows, features, keep=["flow_id"])
-        .selectExpr("*", f"md5(concat('{seed}:', flow_id)) AS digest")
-        .selectExpr("*", "floor(8 * log2(1 + bigint(conv(left(digest, 15), 16, 10)))) AS band")
+    drawn = select_features(flows, features, keep=["flow_id"]).withColumn(
+        "digest", F.expr(f"md5(concat('{seed}:', flow_id))")
     )
-    by_band = Window.partitionBy("feature").orderBy("band")
-    needed = (
-        drawn.groupBy("band")
+    # A band is the digest's leading zeros and the next two digits: at most 7,700 bands.
+    band = F.expr("left(digest, 34 - length(trim(LEADING '0' FROM digest))) AS band")
+    so_far = F.sum("n").over(Window.partitionBy("feature").orderBy("band"))
+    ends = (
+        drawn.groupBy(band)
         .agg(*(F.count(name).alias(name) for name in features))
         .unpivot("band", list(features), "feature", "n")
-        .withColumn("earlier", F.sum("n").over(by_band) - F.col("n"))
+        .withColumn("earlier", so_far - F.col("n"))
         .where(F.col("earlier") < size)
+        .groupBy("feature")
+        .agg(F.rpad(F.max("band"), 32, "f"))
+    )
+    last_digest = defaultdict(str, ends.collect())
+    candidates = drawn.where(F.col("digest") <= max(last_digest.values(), default="")).selectExpr(
+        "flow_id",
+        "digest",
+        *(f"if(digest <= '{last_digest[name]}', `{name}`, NULL) AS `{name}`" for name in features),
     )
     draw_order = Window.partitionBy("feature").orderBy("digest", "flow_id")
     return (
-        drawn.unpivot(["flow_id", "digest", "band"], list(features), "feature", "feature_value")
+        candidates.unpivot(["flow_id", "digest"], list(features), "feature", "feature_value")
         .where("feature_value IS NOT NULL")
-        .join(F.broadcast(needed), ["feature", "band"], "left_semi")
         .withColumn("draw", F.row_number().over(draw_order))
         .where(F.col("draw") <= size)
         .select("feature", "flow_id", "feature_value")

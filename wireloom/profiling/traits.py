@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,27 +10,11 @@ from pyspark.sql import functions as F
 
 from wireloom.profiling.components import PrincipalComponents
 from wireloom.profiling.correlation import correlation_matrix, redundant_pairs
-from wireloom.profiling.descriptive import (
-    count_classes,
-    count_outliers,
-    describe,
-    rank_feature_values,
-)
+from wireloom.profiling.descriptive import count_classes, count_outliers, describe, find_quartiles
 from wireloom.profiling.normality import shapiro_wilk
 from wireloom.profiling.separability import measure_separability
-from wireloom.runtime import concurrently, materialize
+from wireloom.runtime import concurrently, materialize, once
 
-REPORTS: Mapping[str, Callable[[DataFrame, Sequence[str]], DataFrame]] = {
-    "class_distribution": lambda flows, _: count_classes(flows),
-    "descriptive_statistics": describe,
-    "correlations": correlation_matrix,
-    "class_separability": measure_separability,
-    "normality_tests": shapiro_wilk,
-    "outlier_analysis": lambda flows, names: count_outliers(rank_feature_values(flows, names)),
-    "explained_variance": lambda flows, names: (
-        PrincipalComponents.fit(flows, names).variance_report(flows.sparkSession)
-    ),
-}
 TRAIT_REPORTS = (
     "class_distribution",
     "correlations",
@@ -38,6 +22,7 @@ TRAIT_REPORTS = (
     "normality_tests",
     "outlier_analysis",
 )
+ALL_REPORTS = (*TRAIT_REPORTS, "descriptive_statistics", "explained_variance")
 
 SEPARATING_EFFECT = 0.10
 
@@ -65,11 +50,22 @@ _VERDICT_HOLDS = {
 
 
 def compute_reports(
-    flows: DataFrame, features: Sequence[str], names: Sequence[str] = tuple(REPORTS)
+    flows: DataFrame, features: Sequence[str], names: Sequence[str] = ALL_REPORTS
 ) -> dict[str, DataFrame]:
-    """Compute the named ``REPORTS`` side by side, each once however often it is used."""
-    steps = [lambda name=name: materialize(REPORTS[name](flows, features)) for name in names]
-    return dict(zip(names, concurrently(flows.sparkSession, *steps), strict=True))
+    """Compute the named reports side by side, each once however often it is used."""
+    spark = flows.sparkSession
+    quartiles = once(lambda: materialize(find_quartiles(flows, features)))
+    reports = {
+        "class_distribution": lambda: count_classes(flows),
+        "descriptive_statistics": lambda: describe(flows, features, quartiles()),
+        "outlier_analysis": lambda: count_outliers(flows, features, quartiles()),
+        "correlations": lambda: correlation_matrix(flows, features),
+        "class_separability": lambda: measure_separability(flows, features),
+        "normality_tests": lambda: shapiro_wilk(flows, features),
+        "explained_variance": lambda: PrincipalComponents.fit(flows, features).report(spark),
+    }
+    steps = [lambda report=reports[name]: materialize(report()) for name in names]
+    return dict(zip(names, concurrently(spark, *steps), strict=True))
 
 
 def judge_traits(

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +47,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_measuring(df: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    """``materialize``, with the value of a SQL count or sum that is taken along the way."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, F.expr(aggregate).alias("measure")))
+    return stored, observation.get["measure"] or 0
+
+
 def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into scratch Parquet.
 
@@ -69,10 +79,23 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for costly per-row work."""
-    wanted = cores(scan.sparkSession)
-    return scan if 2 * scan.rdd.getNumPartitions() > wanted else scan.repartition(wanted, key)
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a scan has so few splits that half of the cores would stand idle."""
+    return 2 * scan.rdd.getNumPartitions() <= cores(scan.sparkSession)
+
+
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share of a narrow scan, ahead of costly work on each row."""
+    return scan.repartition(cores(scan.sparkSession), *key) if is_narrow(scan) else scan
+
+
+def split_generated_code(df: DataFrame) -> DataFrame:
+    """End the method that Spark generates for a chain of projections, and start a new one.
+
+    The JVM only interprets methods over 8,000 bytes, which is several times slower. A coalesce to
+    more partitions than there are changes nothing else.
+    """
+    return df.coalesce(2**31 - 1)
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -97,6 +120,17 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """A step that concurrent steps can share: the first caller runs it and the others wait."""
+    lock, remembered = threading.Lock(), cache(step)
+
+    def shared() -> Any:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

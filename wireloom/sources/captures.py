@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wireloom.runtime import cores, local_frame, materialize, ship_with_tasks
+from wireloom.runtime import cores, local_frame, materialize, ship_with_tasks, spread
 from wireloom.sources import pcap
 
 ship_with_tasks(pcap.__name__)
@@ -72,7 +72,7 @@ def read_frames(captures: DataFrame, index: DataFrame | None = None) -> DataFram
     ``index_captures`` to avoid finding them twice. An archived file is cut up where its row is read.
     """
     if _is_archive(captures):
-        parts = captures.select("file_path", "size_bytes", "file_bytes")
+        parts = spread(captures.select("file_path", "size_bytes", "file_bytes"), "file_path")
     else:
         index = materialize(index_captures(captures)) if index is None else index
         blocks = index.select("file_path", F.explode("blocks").alias("block"))

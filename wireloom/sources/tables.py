@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -109,6 +108,7 @@ class Table(VersionedFolder):
         super().__init__(spark, path)
         self.schema = schema
         self.key = list(key)
+        self._known_schema = ddl(schema) if schema else None
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content."""
@@ -133,34 +133,40 @@ class Table(VersionedFolder):
             return self._restrict(self._scan(versions), matching)
         if not self.key:
             raise ValueError(f"{self.path} holds upserts, so reading it needs its key.")
-        parts = [self._scan([v]).withColumn("_version", F.lit(v.number)) for v in versions]
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        return (
-            self._restrict(reduce(DataFrame.union, parts), matching)
-            .withColumn("_age", F.rank().over(newest_first))
-            .where("_age = 1")
-            .drop("_version", "_age")
-        )
+        if matching is not None:
+            return self._newest(versions, matching)
+        # The oldest version is usually most of the table, so it is filtered rather than sorted.
+        base, changes = versions[:1], versions[1:]
+        unchanged = self._restrict(self._scan(base), self._scan(changes), "anti")
+        return unchanged.union(self._newest(changes, None))
 
     def read_tagged(self, tags: Collection[str]) -> DataFrame:
         """The rows that were written under these tags."""
         return self._scan([version for version in self.history() if version.tag in tags])
 
-    def _restrict(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-        if matching is None:
+    def _newest(self, versions: Sequence[Version], matching: DataFrame | None) -> DataFrame:
+        """For each key, the rows of the last version that has it."""
+        number = "substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1)"
+        rows = self._scan(versions).selectExpr("*", f"bigint({number}) AS _version")
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        aged = self._restrict(rows, matching).withColumn("_age", age)
+        return aged.where("_age = 1").drop("_version", "_age")
+
+    def _restrict(self, rows: DataFrame, keys: DataFrame | None, how: str = "semi") -> DataFrame:
+        if keys is None:
             return rows
-        wanted = matching.select(F.struct(*self.key).alias("_key"))
-        return rows.join(wanted, F.struct(*self.key) == F.col("_key"), "left_semi")
+        wanted = keys.selectExpr(*(f"`{name}` AS `_{name}`" for name in self.key))
+        return rows.join(wanted, [F.expr(f"`{name}` <=> `_{name}`") for name in self.key], how)
 
     def _write(self, mode: str, rows: DataFrame, tag: str | None) -> DataFrame:
         rows = conform(rows, self.schema) if self.schema else rows
-        version = self.publish(mode, rows.write.parquet, tag)
-        return self.spark.read.schema(rows.schema).parquet(version.path)
+        self._known_schema = rows.schema
+        return self._scan([self.publish(mode, rows.write.parquet, tag)])
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if versions:
-            reader = self.spark.read.schema(ddl(self.schema)) if self.schema else self.spark.read
-            return reader.parquet(*(version.path for version in versions))
+            paths = [version.path for version in versions]
+            return self.spark.read.load(paths, "parquet", self._known_schema)
         if not self.schema:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         nothing = self.spark.range(1).selectExpr(*(f"NULL `{name}`" for name in self.schema))

@@ -164,16 +164,17 @@ class Maker(random.Random):
                 "detection_method": self.pick(None, "a", "B"),
                 "anomaly_score": self.pick(None, nan, inf, 1.0),
                 "confidence": self.pick(None, 0.5),
-                "evidence": self.mostly(self.pick('{"a": 1, "a": [2]}', "7", None), "", "{", "{} x"),
+                "evidence": self.mostly(self.pick('{"a":1,"a":[2]}', "7", None), "", "{", "{} x"),
                 "severity": self.mostly(self.pick("low", "critical", "high", None), "LOW", "low "),
                 "detected_at": self.mostly(START + timedelta(hours=self.pick(0, 24, 25, 48))),
             }
             yield from [row] * self.pick(1, 1, 2)
 
     def packet_export_lines(self):
-        junk = ["", "64.0", "64.5", "-0", "007", "1e3", " 7", "+7", ".5", "5.", "2147483648", "x\ry"]
+        junk = ",64.0,64.5,-0,007,1e3, 7,+7,.5,5.,2147483648,x\ry".split(",")
+        known = [*schemas.PACKET_EXPORT, "vlan.id", "ip.ttl"]
         for number, size in enumerate([400, 0, 1, 50, 50, 50]):
-            names = self.sample([*schemas.PACKET_EXPORT, "vlan.id", "ip.ttl"], self.pick(20, 20, 12))
+            names = self.sample(known, self.pick(20, 20, 12))
             lines = [",".join(names)]
             for _ in range(size):
                 line = ",".join(self.mostly(str(self.randrange(999)), *junk) for _ in names)
@@ -184,7 +185,8 @@ class Maker(random.Random):
                 yield {"file_path": path, "line_no": 3 + place * 700, "line_text": line + ending}
 
     def feature_export_lines(self):
-        lines = ["label,is_burst,duration,flow_id,duration\r", "benign,T,1e-3,a,x", "", "b,yes,1,c,1"]
+        header = "label,is_burst,duration,flow_id,duration\r"
+        lines = [header, "benign,T,1e-3,a,x", "", "b,yes,1,c,1"]
         for number, line in enumerate(lines):
             yield {"file_path": "gold.csv", "line_no": 2 * number, "line_text": line}
 

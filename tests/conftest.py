@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.awkward import write_awkward_dataset
+from tests.awkward import write_awkward_dataset, write_dataset
 from tests.helpers import settings
 from wireloom.operators import graph_steps, joins, ordering
 from wireloom.session import build_session
@@ -41,6 +41,11 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"), lambda table: [])
+
+
 @pytest.fixture
 def like_a_cluster(spark, monkeypatch):
     """Make small data take the paths of large data: many partitions, and nothing broadcastable."""

@@ -60,7 +60,7 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected, strict=True):
         assert got.keys() == wanted.keys()
-        wrong = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}
+        wrong = {c: (got[c], wanted[c]) for c in got if not _close(got[c], wanted[c])}
         assert not wrong, f"{wrong} in {got}"
 
 

@@ -44,13 +44,15 @@ def random_frame(rng, link):
     ports = rng.choices([80, 5000], k=2)
     numbers = [rng.choice([0, 2**32 - 1, rng.randrange(2**32)]) for _ in range(2)]
     protocol = rng.choice([6] * 8 + [17, 1])
-    body = c.udp(*ports) if protocol == 17 else c.tcp(*ports, flags, *numbers, 999, b"".join(options))
+    segment = c.tcp(*ports, flags, *numbers, 999, b"".join(options))
+    body = c.udp(*ports) if protocol == 17 else segment
     if rng.random() < 0.2:
         packet = c.ipv6(*rng.choices(["fd00::1", "fd00::2"], k=2), protocol, body)
     else:
         hosts = rng.choices(["10.0.0.9", "200.0.0.10"], k=2)
         fragment = rng.choice([0, 0, 0, 0x4000, 0x2000, 0x2001])
-        packet = c.ipv4(*hosts, protocol, body, fragment=fragment, options=rng.choice([b"", bytes(8)]))
+        ip_options = rng.choice([b"", bytes(8)])
+        packet = c.ipv4(*hosts, protocol, body, fragment=fragment, options=ip_options)
     vlans = rng.choices([0x8100, 0x88A8], k=rng.choice([0, 0, 1, 5]))
     whole = c.on_link(packet, link, vlans, rng.choice([None] * 20 + [0x0806]))
     return whole[: rng.randrange(len(whole))] if rng.random() < 0.2 else whole

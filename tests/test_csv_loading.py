@@ -24,7 +24,7 @@ def test_lines_keep_their_numbers_across_splits(spark, inbox):
     assert lines[0]["file_path"].endswith("/in/a + b%20.csv")
 
 
-def test_columns_match_by_name_and_a_bad_line_costs_only_itself(spark, inbox, tmp_path, monkeypatch):
+def test_columns_match_by_name_and_bad_lines_are_set_aside(spark, inbox, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "LINES_PER_RUN", 2)
     (inbox / "B.csv").write_bytes(b"ip.src,extra,ip.ttl,ip.ttl\r\n a ,x,64.0,junk\r\n\r\n,x,,\r\n")
     refused = ["64.5,b", "1e2,b", " 64,b", "2147483648,b", "ip.ttl,ip.src", "64,b,c", "64"]

@@ -26,7 +26,7 @@ def parses(text):
 
 
 def test_json_validity_agrees_with_a_strict_parser(spark):
-    pieces = [*'[]{},:" \t\n\\-+.01e', '"a"', '"\\u00e9"', "'a'", "null", "NaN", "true", "/**/", "é"]
+    pieces = [*'[]{},:" \t\n\\-+.01eé', '"a"', '"\\u00e9"', "'a'", "null", "NaN", "true", "/**/"]
     rng = random.Random(5)
     texts = {"".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(20_000)}
     texts |= {'{"a": 1, "a": 2}', '{"a": 1,}', "1] [2", "1,2] [3", "1e999", "﻿1", '"\\ud800"'}
@@ -37,7 +37,8 @@ def test_json_validity_agrees_with_a_strict_parser(spark):
 
 
 def test_findings_can_be_loaded_in_any_order_and_again(spark, awkward_dir, tmp_path):
-    findings, store = load(spark, awkward_dir, "anomaly_findings"), AnomalyStore(spark, str(tmp_path))
+    findings = load(spark, awkward_dir, "anomaly_findings")
+    store = AnomalyStore(spark, str(tmp_path))
     for part in ("day(detected_at) >= 9", "nvl(day(detected_at), 0) < 9", "true"):
         stored = store.load(findings.where(part))
     assert_same_rows(stored, current_findings(findings))
@@ -74,7 +75,8 @@ def test_rule_findings_sum_up_each_hosts_attacks(spark, awkward_dir, tmp_path):
 
 
 def test_long_chains_and_lone_hosts_are_components(spark, like_a_cluster):
-    links = [(f"{chain}{n}", f"{chain}{n + 1}") for chain in "ab" for n in range(200)] + [("c", "c")]
+    links = [(f"{chain}{n}", f"{chain}{n + 1}") for chain in "ab" for n in range(200)]
+    links.append(("c", "c"))
     members = records(connected_components(local_frame(spark, links, "src string, dst string")))
     sizes = Counter((row["ip"][0], row["leader"]) for row in members)
     assert sorted(sizes.values()) == [1, 201, 201] and len({leader for _, leader in sizes}) == 3

@@ -27,13 +27,14 @@ def test_a_stopped_rebuild_leaves_whole_layers_and_can_be_repeated(
 
     assert_same_rows(layers.rebuild(packets), summary)
     assert_same_rows(read_csv(spark, f"{tmp_path}/gold_csv", schemas.GOLD), layers.gold.read())
-    for report, size in {"handshakes": 1, "top_syn_sessions": 10, "borderline": 2}.items():
+    for report, size in {"handshakes": 1, "top_syn": 10, "borderline": 2}.items():
         path = latest_export(spark, f"{tmp_path}/reports/{report}")
         assert spark.read.csv(path, header=True).count() == size
 
 
 def test_shared_session_ids_are_reported_and_refused_as_a_gold_key(spark, tmp_path):
-    twins = [{"id": n, "ip_src": "a", "ip_dst": "b", "ip_proto": p} for n, p in enumerate([0, None])]
+    ends = {"ip_src": "a", "ip_dst": "b"}
+    twins = [ends | {"id": 1, "ip_proto": 0}, ends | {"id": 2, "ip_proto": None}]
     layers = Layers(spark, str(tmp_path))
     sessions = layers.refresh_silver(frame(spark, schemas.BRONZE, twins))
     assert read_table(spark, f"{tmp_path}/shared_session_ids").collect() == [("a:0-b:0-0", 2)]
@@ -65,7 +66,8 @@ def test_daily_merges_equal_a_rebuild_despite_stops_and_replays(
 
 def test_reviews_can_be_merged_in_any_order_and_again(spark, small_dir, tmp_path):
     flows, reviews, classes = (
-        load(spark, small_dir, name) for name in ("flow_features", "analyst_reviews", "verdict_classes")
+        load(spark, small_dir, name)
+        for name in ("flow_features", "analyst_reviews", "verdict_classes")
     )
     at_once = ReviewedFlows(spark, str(tmp_path / "once"))
     expected = at_once.merge(flows, reviews, classes)

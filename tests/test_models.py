@@ -39,7 +39,8 @@ def test_the_split_ignores_row_order_and_favours_nothing(spark, monkeypatch):
     monkeypatch.setattr(splits, "_ROWS_PER_BUCKET", 3)
     shuffled = splits.split_train_test(flows.repartition(5, "y"))
     assert split.exceptAll(shuffled).isEmpty()
-    tested = split.where("split_name = 'test'").selectExpr("count(*)", "avg(y)", "avg(int(flow_id))")
+    measures = ["count(*)", "avg(y)", "avg(int(flow_id))"]
+    tested = split.where("split_name = 'test'").selectExpr(*measures)
     assert tested.first()[0] == 10_001
     assert tested.first()[1:] == pytest.approx((49.5, 25_000), rel=0.03)
 
@@ -65,7 +66,8 @@ def test_a_reloaded_bundle_scores_awkward_flows_as_before(spark, awkward_dir, tm
     assert len(scored) == flows.count() and reloaded.model.card == bundle.model.card
     for row in scored.values():
         shares = row["all_probabilities"]
-        assert sum(shares.values()) == pytest.approx(1) and list(shares) == bundle.model.card.classes
+        assert sum(shares.values()) == pytest.approx(1)
+        assert list(shares) == bundle.model.card.classes
         assert row["predicted_class"] == max(sorted(shares), key=shares.get)
         assert row["malicious_probability"] == shares["malicious"]
         assert (row["confidence_level"] == "very_high") == (shares["malicious"] >= 0.6)
@@ -167,4 +169,5 @@ def test_without_slack_the_search_is_exact_even_among_copies(spark, monkeypatch,
     nearest = np.sort(np.linalg.norm(queries[:, None] - cases, axis=2), axis=1)
     assert len(keyed(found, "flow_id", "case_flow_id")) == 60 * min(size, 3)
     for row in found:
-        assert row["distance"] == pytest.approx(nearest[int(row["flow_id"]), row["neighbour_rank"] - 1])
+        expected = nearest[int(row["flow_id"]), row["neighbour_rank"] - 1]
+        assert row["distance"] == pytest.approx(expected)

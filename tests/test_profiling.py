@@ -35,7 +35,8 @@ def test_quartiles_shape_and_correlation_of_a_small_sample(spark):
     shown = ["q1", "median", "q3", "skewness", "kurtosis", "null_count"]
     (row,) = descriptive.describe(flows, ["x"])[shown].collect()
     assert row == pytest.approx((2, 3, 5.5, 2.216219, 5.106897, 1))
-    pair = keyed(correlation.correlation_matrix(flows, ["x", "y"]), "feature1", "feature2")["x", "y"]
+    matrix = keyed(correlation.correlation_matrix(flows, ["x", "y"]), "feature1", "feature2")
+    pair = matrix["x", "y"]
     assert (pair["pair_count"], pair["correlation"]) == pytest.approx((6, 0.956577))
 
 
@@ -60,7 +61,8 @@ def test_separability_equals_the_rank_sum_formula(spark, awkward_dir, like_a_clu
         WHERE feature IN {REDUCED_FEATURES}
     """
     result = profiling.class_separability(spark, awkward_dir)
-    assert_same_rows(result["feature", "h_statistic", "eta_squared"], run_sql(awkward_dir, expected))
+    effects = result.select("feature", "h_statistic", "eta_squared")
+    assert_same_rows(effects, run_sql(awkward_dir, expected))
 
 
 def shapiro_wilk(values):

@@ -142,7 +142,7 @@ def test_reports_on_no_sessions_keep_their_rows(spark):
 def test_only_a_silence_of_more_than_ten_minutes_cuts_a_session(spark):
     times = [0.0, 600.0, 1200.0, 1800.001, 1e300, None, nan]
     segments = idle_segments(bronze(spark, [packet(time, (A, 1), (B, 2)) for time in times]))
-    assert sorted(segments.select("segment_no", "packet_count").collect()) == [(1, 3), (2, 1), (3, 1)]
+    assert dict(segments.select("segment_no", "packet_count").collect()) == {1: 3, 2: 1, 3: 1}
 
 
 def test_a_handshake_is_followed_in_order_and_direction(spark, like_a_cluster):

@@ -24,7 +24,7 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
     assert table.read().collect() == []
     table.replace(rows(spark, (1, "old")))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).selectExpr("id key", "if(id = 8, raise_error('no'), 'a') text"))
+        table.replace(spark.range(9).selectExpr("id key", "if(id = 8, raise_error(''), 'a') text"))
     assert table.read().collect() == [(1, "old")]
     table.replace(rows(spark, (2, "new")))
     assert read_table(spark, str(tmp_path)).collect() == [(2, "new")]
@@ -50,7 +50,7 @@ def test_upserts_supersede_whole_keys_and_are_compacted(spark, tmp_path, monkeyp
     for number in range(4):
         table.upsert(rows(spark, (None, str(number))))
     table.upsert(rows(spark, (None, "replayed")), "first")
-    assert set(table.read().collect()) == {(None, "3"), (1, "kept"), (1, "too")}
+    assert set(read_table(spark, table.path).collect()) == {(None, "3"), (1, "kept"), (1, "too")}
     assert table.read(matching=rows(spark, (None, ""))).collect() == [(None, "3")]
     assert len(table.current()) <= 3
 

@@ -48,7 +48,8 @@ def test_the_behavioural_experiment_agrees_with_what_it_saves(spark, flows, tmp_
     assert record["features_removed"] == list(LEAKING_FEATURES)
     for name, row in results.items():
         assert row["test_accuracy"] >= 0.8 and row["test_macro_f1"] >= 0.7
-        assert row["test_accuracy"] == pytest.approx(accuracy(saved.where(f"model_name = '{name}'")))
+        own = saved.where(F.col("model_name") == name)
+        assert row["test_accuracy"] == pytest.approx(accuracy(own))
         shares = record["models"][name]["importances"]
         assert sum(shares.values()) == pytest.approx(1)
         assert list(shares.values()) == sorted(shares.values(), reverse=True)
@@ -67,9 +68,11 @@ def test_the_flag_features_leak_the_label(spark, flows, tmp_path):
 
 def test_test_flows_never_influence_a_model(flows):
     experiment = training.Experiment.on(flows)
-    spoiled = experiment.flows.withColumn("duration", F.expr("if(split_name = 'test', 7, duration)"))
+    nonsense = F.expr("if(split_name = 'test', 7, duration)")
+    spoiled = experiment.flows.withColumn("duration", nonsense)
     again = training.Experiment.on(spoiled.drop("split_name"))
-    first, second = (run.fit({"forest": presets.LIGHT_FOREST})["forest"] for run in (experiment, again))
+    first = presets.LIGHT_FOREST.fit(experiment.train, experiment.features)
+    second = presets.LIGHT_FOREST.fit(again.train, again.features)
     assert first.card.importances == pytest.approx(second.card.importances, rel=1e-12)
 
 
@@ -126,7 +129,7 @@ def test_self_training_recovers_hidden_labels(flows):
     assert accuracy(accepted.join(flows, "flow_id"), "pseudo_label") >= 0.85
 
 
-def test_months_learn_only_from_the_past_and_are_kept_on_restart(spark, flows, tmp_path, monkeypatch):
+def test_months_learn_from_the_past_and_are_kept_on_restart(spark, flows, tmp_path, monkeypatch):
     predictions = retrain_monthly(flows, str(tmp_path))
     table = flows.select("label", "created_at").toPandas()
     per_month = table.groupby(table.created_at.dt.strftime("%Y-%m")).label.count()

@@ -29,7 +29,7 @@ class AnomalyStore:
         """
         judged = materialize(judge_findings(schemas.conform(findings, schemas.ANOMALIES)))
         valid = judged.where("reason IS NULL").drop("reason")
-        stored = self.anomalies.read(matching=valid)
+        stored = self.anomalies.read(matching=valid.select("anomaly_id").distinct())
         newer = latest_findings(valid.union(stored)).subtract(stored)
         newly_rejected = judged.where("reason IS NOT NULL").subtract(self.rejected.read())
         concurrently(

@@ -7,9 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wireloom import schemas
 from wireloom.functions.times import utc_now
 from wireloom.operators.flows import build_flows, with_label
 from wireloom.operators.sessions import (
+    MERGE_STATE,
     SESSION_KEY,
     merge_totals,
     session_totals,
@@ -20,7 +22,10 @@ from wireloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-LABEL_HISTORY = ("first_label", "batches", "label_changes")
+LABEL_HISTORY = {"first_label": "string", "batches": "int", "label_changes": "int"}
+MERGEABLE_SILVER = {**schemas.SILVER, **MERGE_STATE, "label": "string", **LABEL_HISTORY}
+MERGED_GOLD = {**schemas.GOLD, "protocol": "int", "packet_count": "bigint", **LABEL_HISTORY}
+
 UNDATED_BATCH = "undated"
 MAX_DAILY_BATCHES = 100_000
 
@@ -33,8 +38,8 @@ class IncrementalLayers:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.silver = Table(spark, f"{folder}/silver", key=SESSION_KEY)
-        self.gold = Table(spark, f"{folder}/gold", key=("flow_id", "protocol"))
+        self.silver = Table(spark, f"{folder}/silver", MERGEABLE_SILVER, key=SESSION_KEY)
+        self.gold = Table(spark, f"{folder}/gold", MERGED_GOLD, key=("flow_id", "protocol"))
 
     def applied_batches(self) -> list[str]:
         """The batches that have reached both tables, in order."""
@@ -54,19 +59,15 @@ class IncrementalLayers:
         self._catch_up_gold()
         batch = F.coalesce(F.col("loaded_at").cast("date").cast("string"), F.lit(UNDATED_BATCH))
         pending = packets.withColumn("batch", batch).where(~batch.isin(self.applied_batches()))
-        totals = stage(session_totals(pending, within=["batch"]), partition_by=["batch"])
+        totals = session_totals(pending, within=["batch"]).hint("rebalance", "batch")
+        totals = stage(totals, partition_by=["batch"])
         batches = totals.select("batch").distinct()
         for (name,) in sorted(collect_bounded(batches, MAX_DAILY_BATCHES, "load dates")):
             self._merge(totals.where(F.col("batch") == name).drop("batch"), name)
 
     def _merge(self, totals: DataFrame, batch: str) -> None:
-        if self.silver.current():
-            stored = self.silver.read(matching=totals)
-        else:
-            stored = totals.limit(0).selectExpr(
-                "*", "'' AS label", "'' AS first_label", "0 AS batches", "0 AS label_changes"
-            )
-        earlier = stored.select(F.struct(*totals.columns, "label", *LABEL_HISTORY).alias("earlier"))
+        known = ", ".join([*totals.columns, "label", *LABEL_HISTORY])
+        earlier = self.silver.read(matching=totals).selectExpr(f"struct({known}) AS earlier")
         same_session = " AND ".join(f"{name} <=> earlier.{name}" for name in SESSION_KEY)
         paired = split_generated_code(totals.join(earlier, F.expr(same_session), "left"))
         merged = split_generated_code(merge_totals(paired, "earlier"))
@@ -81,7 +82,7 @@ class IncrementalLayers:
         log.info("Merged batch %s", batch)
 
     def _upsert_gold(self, sessions: DataFrame, batch: str) -> None:
-        kept = ["protocol", "packet_count", *LABEL_HISTORY, "created_at"]
+        kept = [name for name in MERGED_GOLD if name not in schemas.FLOW]
         self.gold.upsert(build_flows(sessions, kept), batch)
 
     def _catch_up_gold(self) -> None:

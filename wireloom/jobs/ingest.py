@@ -22,7 +22,7 @@ from wireloom.operators.csv_records import (
 from wireloom.operators.joins import lookup_join
 from wireloom.operators.ordering import running_totals
 from wireloom.operators.tcp import decode_packets
-from wireloom.runtime import concurrently, materialize, spread, stage
+from wireloom.runtime import concurrently, materialize, scalar, spread, stage
 from wireloom.sources.captures import folder_captures, index_captures, ingest_report, read_frames
 from wireloom.sources.exports import write_packet_csv, write_record
 from wireloom.sources.tables import Table, VersionedFolder, new_tag
@@ -136,7 +136,7 @@ class BronzeStore:
         if self.packets.current():
             loaded = self.loaded_files()
             lines = lookup_join(lines, loaded.select("file_path"), ["file_path"], "left_anti")
-            last_id = loaded.agg(F.sum("good_lines")).collect()[0][0] or 0
+            last_id = scalar(loaded, "sum(good_lines)") or 0
         parsed = stage(parse_lines(lines, PACKET_LAYOUT))
         numbered, *_ = concurrently(
             self.spark,

@@ -23,7 +23,11 @@ from wireloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-REDUCED_EXPORT = {"flow_id": "string", **dict.fromkeys(REDUCED_FEATURES, "double"), "label": "string"}
+REDUCED_EXPORT = {
+    "flow_id": "string",
+    **dict.fromkeys(REDUCED_FEATURES, "double"),
+    "label": "string",
+}
 
 
 class Layers:
@@ -63,7 +67,7 @@ class Layers:
             lambda: self._publish_gold(sessions),
             lambda: self._report_shared_ids(sessions),
             lambda: self._report("handshakes", session_reports.summarize_handshakes(sessions)),
-            lambda: self._report("top_syn_sessions", session_reports.largest_syn_sessions(sessions)),
+            lambda: self._report("top_syn", session_reports.largest_syn_sessions(sessions)),
             lambda: self._report("borderline", session_reports.compare_borderline(labelled)),
             lambda: self._report("labels", summary),
         )

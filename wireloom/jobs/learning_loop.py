@@ -119,7 +119,7 @@ class LearningLoop:
         return self.flows.read_tagged([tag]), counts
 
     def _merge_labels(self, evidence: Evidence) -> DataFrame:
-        """The history's labels as revised by reviews, plus the captured flows that were reviewed."""
+        """The history's labels as revised by reviews, plus the reviewed captured flows."""
         history = select_features(evidence.history, BEHAVIOURAL_FEATURES, ["flow_id", "label"])
         # A flow that several files hold is represented by its largest piece.
         pieces = select_features(self.flows.read(), BEHAVIOURAL_FEATURES, ["flow_id"])

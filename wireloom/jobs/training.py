@@ -83,10 +83,8 @@ def rank_importances(spark: SparkSession, models: Mapping[str, Classifier]) -> D
 
 
 def _write_reports(spark: SparkSession, output: str, **reports: DataFrame) -> None:
-    concurrently(
-        spark,
-        *(partial(write_report, rows, f"{output}/reports/{name}") for name, rows in reports.items()),
-    )
+    writes = (partial(write_report, reports[name], f"{output}/reports/{name}") for name in reports)
+    concurrently(spark, *writes)
 
 
 def _run_models(
@@ -170,7 +168,8 @@ def train_detector(
 def train_forest_bundle(flows: DataFrame, path: str, settings: Settings = presets.FOREST) -> str:
     """Fit the behavioural forest on the train split and save it as a bundle at ``path``."""
     experiment = Experiment.on(flows)
-    Bundle(settings.fit(experiment.train, experiment.features), "forest").save(flows.sparkSession, path)
+    model = settings.fit(experiment.train, experiment.features)
+    Bundle(model, "forest").save(flows.sparkSession, path)
     return path
 
 
@@ -183,7 +182,10 @@ def cross_validate(flows: DataFrame, output: str, folds: int = 5) -> DataFrame:
     )
     scores = materialize(evaluation.score_models(predictions, ["fold"]))
     summary = scores.selectExpr(
-        *(f"{how}({name}) AS {name}_{how}" for name in ("accuracy", "macro_f1") for how in ("mean", "std"))
+        "mean(accuracy) AS accuracy_mean",
+        "std(accuracy) AS accuracy_std",
+        "mean(macro_f1) AS macro_f1_mean",
+        "std(macro_f1) AS macro_f1_std",
     )
     _write_reports(spark, output, folds=scores, summary=summary)
     return predictions

@@ -29,7 +29,7 @@ from wireloom.models import boosting_blocks as blocks
 from wireloom.models.base import Classifier, ModelCard, TrainingSet, Weighting, importance_shares
 from wireloom.models.boosting_blocks import NO_SPLIT, Level, Step, Trees, probabilities, to_bins
 from wireloom.models.splits import SEED
-from wireloom.runtime import cores, shared_folder, ship_with_tasks
+from wireloom.runtime import cores, one_split_per_core, shared_folder, ship_with_tasks
 from wireloom.sources.exports import read_record, write_record
 
 ship_with_tasks(blocks.__name__)
@@ -53,8 +53,7 @@ class BoostedTrees(Classifier):
 
         @F.arrow_udf("array<double>")
         def score(*columns: pa.Array) -> pa.Array:
-            bins = to_bins((column.to_numpy(zero_copy_only=False) for column in columns), cuts)
-            shares = probabilities(bins, rounds, classes).ravel()
+            shares = probabilities(to_bins(columns, cuts), rounds, classes).ravel()
             return pa.ListArray.from_arrays(np.arange(0, len(shares) + 1, classes), shares)
 
         return flows.withColumn("probabilities", score(*map(numeric_feature, self.card.features)))
@@ -103,7 +102,7 @@ class _TrainingState:
                 self._cached[-1].checkpoint()
 
     def total(self, measure: partial) -> np.ndarray:
-        result = self._current().map(measure).treeReduce(np.add, self._depth)
+        result = self._current().mapPartitions(measure).treeReduce(np.add, self._depth)
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         return result.astype(float)
@@ -165,29 +164,37 @@ class BoostingSettings:
             time.perf_counter() - started,
             rounds_used=len(rounds),
         )
-        log.info("Boosted %d rounds on %d flows in %.1f s", len(rounds), training.size, card.fit_seconds)
-        return BoostedTrees(card, cuts, [Trees(grown.levels, grown.leaf_values) for grown in rounds])
+        log.info("Fitted %d boosting rounds in %.1f s", len(rounds), card.fit_seconds)
+        trees = [Trees(grown.levels, grown.leaf_values) for grown in rounds]
+        return BoostedTrees(card, cuts, trees)
 
     def _bin_edges(self, training: TrainingSet) -> list[list[float]]:
         shares = ", ".join(f"{share}D" for share in np.linspace(0, 1, self.max_bins - 1)[:-1])
         sketch = f"percentile_approx(`{{}}`, array({shares}), {8 * self.max_bins})"
-        (edges,) = training.rows.selectExpr(*map(sketch.format, training.features)).collect()
+        rows = one_split_per_core(training.rows)
+        (edges,) = rows.selectExpr(*map(sketch.format, training.features)).collect()
         return [sorted(set(values or ())) for values in edges]
 
     def _blocks(self, training: TrainingSet, cuts: list[list[float]]) -> RDD:
+        """Bin the flows. Those that no tree could tell apart become one row with their weights."""
+
+        @F.arrow_udf("binary")
+        def bins(*columns: pa.Array) -> pa.Array:
+            return pa.array(map(bytes, to_bins(columns, cuts).T.copy()), pa.binary())
+
         spark = training.rows.sparkSession
         shared_folder(spark)
         busy = min(cores(spark), math.ceil(training.size / _MIN_ROWS_PER_TASK))
-        partitions = max(busy, math.ceil(training.size / _MAX_ROWS_PER_TASK))
-        uniform = f"xxhash64('held out:{self.seed}', flow_id) / pow(2, 64) + 0.5"
-        rows = training.rows.repartition(partitions, "flow_id").selectExpr(
-            "class_index",
-            "weight",
-            f"{uniform} < {self.held_out_share}",
-            f"hash('rows:{self.seed}', flow_id)",
-            *(f"`{name}`" for name in training.features),
+        uniform = F.expr(f"xxhash64('held out:{self.seed}', flow_id) / pow(2, 64) + 0.5")
+        alike = ["bins", "class_index", "held_out"]
+        rows = (
+            training.rows.withColumn("bins", bins(*training.features))
+            .withColumn("held_out", uniform < self.held_out_share)
+            .groupBy(*alike)
+            .agg(F.sum("weight"), F.hash(F.lit(self.seed), *alike).alias("draw"))
+            .repartition(max(busy, math.ceil(training.size / _MAX_ROWS_PER_TASK)), "draw")
         )
-        return rows.rdd.mapPartitions(partial(blocks.pack, cuts=cuts, classes=len(training.classes)))
+        return rows.rdd.mapPartitions(partial(blocks.pack, classes=len(training.classes)))
 
     def _boost(self, state: _TrainingState, features: int, classes: int) -> list[_GrowingRound]:
         random = np.random.default_rng(self.seed)

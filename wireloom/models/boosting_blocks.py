@@ -11,9 +11,12 @@ from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 NO_SPLIT = 255
-ROWS_PER_BLOCK = 32_768
+
+# Small enough for a block's working arrays to stay in the processor's cache.
+ROWS_PER_BLOCK = 8192
 
 
 class Level(NamedTuple):
@@ -49,11 +52,11 @@ class Block(NamedTuple):
     nodes: list[np.ndarray]
 
 
-def to_bins(columns: Iterable[np.ndarray], cuts: Sequence[Sequence[float]]) -> np.ndarray:
+def to_bins(columns: Iterable[ArrayLike], cuts: Sequence[Sequence[float]]) -> np.ndarray:
     """One row of bin numbers per feature. Missing values get the lowest bin to themselves."""
     binned = [
         np.where(np.isnan(values), 0, 1 + np.searchsorted(edges, values))
-        for values, edges in zip(columns, cuts, strict=True)
+        for values, edges in zip(map(np.asarray, columns), cuts, strict=True)
     ]
     return np.array(binned, np.uint8)
 
@@ -89,16 +92,16 @@ def probabilities(bins: np.ndarray, rounds: Sequence[Trees], classes: int) -> np
     return _softmax(scores).T
 
 
-def pack(rows: Iterator[tuple], cuts: Sequence[Sequence[float]], classes: int) -> Iterator[Block]:
-    """Turn rows of class index, weight, held-out flag, random draw and features into blocks."""
-    while chunk := [tuple(row) for row in islice(rows, ROWS_PER_BLOCK)]:
-        labels, weights, held_out, draws, *features = np.array(chunk, float).T
+def pack(rows: Iterator[tuple], classes: int) -> Iterator[Block]:
+    """Turn rows of bins, class index, held-out flag, weight and random draw into blocks."""
+    while chunk := list(islice(rows, ROWS_PER_BLOCK)):
+        bins, labels, held_out, weights, draws = zip(*chunk, strict=True)
         yield Block(
-            to_bins(features, cuts),
-            labels.astype(np.uint8),
-            weights.astype(np.float32),
-            held_out.astype(bool),
-            draws.astype(np.int32).view(np.uint32),
+            np.frombuffer(b"".join(bins), np.uint8).reshape(len(chunk), -1).T.copy(),
+            np.array(labels, np.uint8),
+            np.array(weights, np.float32),
+            np.array(held_out),
+            np.array(draws, np.int32).view(np.uint32),
             np.zeros((classes, len(chunk)), np.float32),
             [_roots(classes, len(chunk))],
         )
@@ -115,34 +118,39 @@ def advance(block: Block, steps: Sequence[Step]) -> Block:
     return block
 
 
+def _held_out_loss(block: Block, shares: np.ndarray) -> tuple[float, float]:
+    held = np.flatnonzero(block.held_out)
+    surprise = -np.log(np.maximum(shares[block.labels[held], held], 1e-15))
+    return (surprise * block.weights[held]).sum(), block.weights[held].sum()
+
+
 def measure(
-    block: Block,
+    blocks: Iterable[Block],
     requests: Sequence[tuple[int, Sequence[int]]],
     bin_count: int,
     row_share: float,
     multiplier: int,
-) -> np.ndarray:
-    """The held-out loss and weight, then one histogram per request, as a single flat array.
+) -> Iterator[np.ndarray]:
+    """One flat array: the held-out loss and weight, then a histogram for each request.
 
     A request gives a growing round's node count and features. Its histogram sums the gradient
     and the curvature per feature, node and bin, over the rows that the odd ``multiplier`` draws.
     """
-    shares = _softmax(block.scores)
-    held = np.flatnonzero(block.held_out)
-    surprise = -np.log(np.maximum(shares[block.labels[held], held], 1e-15))
-    parts = [[(surprise * block.weights[held]).sum(), block.weights[held].sum()]]
-
-    drawn = block.draws * np.uint32(multiplier) < row_share * 2**32
-    used = np.flatnonzero(drawn & ~block.held_out)
-    shares, bins = shares.take(used, axis=1), block.bins.take(used, axis=1).astype(np.intp)
-    gradient = shares - (np.arange(len(shares))[:, None] == block.labels[used])
-    curvature = 2 * shares * (1 - shares)
-    # As the two parts of a complex number, both are summed in one sweep.
-    terms = ((gradient + 1j * curvature) * block.weights[used]).astype(complex).ravel()
-    for nodes, (width, features) in zip(block.nodes, requests):
-        first_cell = nodes.take(used, axis=1).astype(np.intp) * bin_count
-        histogram = np.zeros((len(features), width * bin_count), complex)
-        for sums, feature in zip(histogram, features, strict=True):
-            np.add.at(sums, (first_cell + bins[feature]).ravel(), terms)
-        parts.append(histogram.view(float).ravel())
-    return np.concatenate(parts, dtype=np.float32)
+    # Gradient and curvature are the two parts of a complex number, so one sweep sums both.
+    totals = np.zeros(1 + bin_count * sum(width * len(used) for width, used in requests), complex)
+    for block in blocks:
+        shares = _softmax(block.scores)
+        totals[0] += complex(*_held_out_loss(block, shares))
+        drawn = block.draws * np.uint32(multiplier) < row_share * 2**32
+        rows = np.flatnonzero(drawn & ~block.held_out)
+        shares, bins = shares.take(rows, axis=1), block.bins.take(rows, axis=1).astype(np.intp)
+        gradient = shares - (np.arange(len(shares))[:, None] == block.labels[rows])
+        curvature = 2 * shares * (1 - shares)
+        terms = ((gradient + 1j * curvature) * block.weights[rows]).astype(complex).ravel()
+        start = 1
+        for nodes, (width, features) in zip(block.nodes, requests):
+            first_cell = nodes.take(rows, axis=1).astype(np.intp) * bin_count
+            for feature in features:
+                np.add.at(totals[start:], (first_cell + bins[feature]).ravel(), terms)
+                start += width * bin_count
+    yield totals.view(float).astype(np.float32)

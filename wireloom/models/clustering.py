@@ -16,7 +16,7 @@ from wireloom.profiling.components import standardize
 def cluster_flows(
     flows: DataFrame, features: Sequence[str], clusters: int = 8, seed: int = SEED
 ) -> DataFrame:
-    """Each flow's k-means cluster, that cluster's size, and its distance from the cluster's mean."""
+    """Each flow's k-means cluster, that cluster's size, and the flow's distance from its mean."""
     points = standardize(flows, features).withColumn("point", array_to_vector(F.array(*features)))
     if flows.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))

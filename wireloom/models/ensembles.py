@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.models.base import Classifier
-from wireloom.models.presets import LIGHT_FOREST, SECOND_LEVEL, Settings
+from wireloom.models.presets import LIGHT_FOREST, SECOND_LEVEL, SELF_TRAINING, Settings
 from wireloom.models.splits import assign_folds, labelled
 from wireloom.operators.flows import select_features
-from wireloom.runtime import concurrently, materialize
+from wireloom.runtime import concurrently, materialize, scalar
 
 CONFIDENT_FROM = 0.90
 SELF_TRAINING_ROUNDS = 5
@@ -23,7 +23,8 @@ def predict_out_of_fold(
     flows: DataFrame, features: Sequence[str], folds: int = 5, settings: Settings = LIGHT_FOREST
 ) -> DataFrame:
     """Every labelled flow with its ``fold``, predicted by a model of the other folds."""
-    folded = materialize(assign_folds(select_features(flows, features, ["flow_id", "label"]), folds))
+    numbers = select_features(flows, features, keep=["flow_id", "label"])
+    folded = materialize(assign_folds(numbers, folds))
 
     def predict(fold: int) -> DataFrame:
         model = settings.fit(folded.where(F.col("fold") != fold), features)
@@ -74,7 +75,7 @@ class Stack:
 def self_train(
     flows: DataFrame,
     features: Sequence[str],
-    settings: Settings = LIGHT_FOREST,
+    settings: Settings = SELF_TRAINING,
     max_rounds: int = SELF_TRAINING_ROUNDS,
 ) -> DataFrame:
     """Label the unlabelled flows by accepting confident predictions and retraining on them.
@@ -92,13 +93,16 @@ def self_train(
         if not can_learn:
             break
         known = labelled(numbers).union(labelled(pool).select(*numbers.columns))
-        outcome = {"label": F.col("predicted_class"), "probability": confidence, "round_no": round_no}
-        pool = materialize(
-            settings.fit(known, features)
-            .predict(pool)
-            .withColumns({c: F.when(accepted, new).otherwise(F.col(c)) for c, new in outcome.items()})
-            .select(*pool.columns)
-        )
+        predicted = settings.fit(known, features).predict(pool)
+        outcome = {
+            name: F.when(accepted, value).otherwise(F.col(name))
+            for name, value in (
+                ("label", F.col("predicted_class")),
+                ("probability", confidence),
+                ("round_no", round_no),
+            )
+        }
+        pool = materialize(predicted.withColumns(outcome).select(*pool.columns))
         progress = f"bool_or(round_no = {round_no}) AND bool_or(label IS NULL)"
-        can_learn = pool.selectExpr(progress).collect()[0][0]
+        can_learn = scalar(pool, progress)
     return pool.selectExpr("flow_id", "label AS pseudo_label", "probability", "round_no")

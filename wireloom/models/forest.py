@@ -114,7 +114,7 @@ class ForestSettings:
             training.size,
             time.perf_counter() - started,
         )
-        log.info("Fitted %d trees on %d flows in %.1f s", self.trees, training.size, card.fit_seconds)
+        log.info("Fitted a forest of %d trees in %.1f s", self.trees, card.fit_seconds)
         return Forest(card, [grove.setProbabilityCol("").setPredictionCol("") for grove in groves])
 
     def _divide(self, rows: int, slots: int) -> tuple[list[int], int]:

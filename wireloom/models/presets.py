@@ -55,6 +55,9 @@ AGGRESSIVE = BoostingSettings(
 )
 BALANCED = replace(BOOSTED, max_rounds=250, patience=20)
 
-# For jobs that fit many models: cross-validation, stacking, self-training and retraining.
+# For jobs that fit many models: cross-validation, stacking and retraining.
 LIGHT_FOREST = ForestSettings(trees=20, max_depth=10, min_leaf_rows=5)
 SECOND_LEVEL = replace(BOOSTED, max_rounds=100, rate=0.3, max_depth=3, patience=10)
+
+# Self-training trusts the probabilities themselves, which class weights would distort.
+SELF_TRAINING = replace(LIGHT_FOREST, weighting=None)

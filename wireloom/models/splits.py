@@ -99,6 +99,6 @@ def assign_folds(flows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 def weigh_classes(sizes: DataFrame) -> DataFrame:
     """Add weights to ``class_sizes`` that make every class count equally, or malicious double."""
     classes = Window.partitionBy()
-    balanced = F.sum("class_size").over(classes) / (F.count("*").over(classes) * F.col("class_size"))
+    balanced = F.avg("class_size").over(classes) / F.col("class_size")
     boost = F.when(F.col("label") == MALICIOUS, MALICIOUS_BOOST).otherwise(1)
     return sizes.withColumns({"balanced_weight": balanced, "boosted_weight": balanced * boost})

@@ -45,7 +45,7 @@ def _option(pattern: str) -> str:
 
 
 def _locate_ip(frames: DataFrame) -> DataFrame:
-    """Add ``ip_at``, the offset behind the link header and VLAN tags, and both kinds of IP header."""
+    """Add ``ip_at``, the offset behind the link header and VLAN tags, and the IP header there."""
     type_at = f"if(link_type = {ETHERNET}, 12, 14)"
     tags = f"^(?:(?:{'|'.join(_VLAN_TYPES)})....)*+"
     tag_bytes = f"length(regexp_extract(hex(substring(frame, {type_at} + 1)), '{tags}', 0)) DIV 2"

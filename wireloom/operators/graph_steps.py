@@ -43,7 +43,8 @@ def propose_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             while (leader[leader] != leader).any():
                 leader = leader[leader]
         chosen = by_priority[leader[rank]]
-        yield pa.record_batch({"ip": hosts, "leader": hosts.take(chosen), "priority": priority[chosen]})
+        proposals = {"ip": hosts, "leader": hosts.take(chosen), "priority": priority[chosen]}
+        yield pa.record_batch(proposals)
 
 
 def advance_exposure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,8 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.expr("min(struct(priority, leader)).leader AS leader"))
         )
         passes.append(leaders)
-        contracted = _follow(_follow(edges, "src", leaders), "dst", leaders)
-        edges = stage(contracted.where("src != dst").distinct())
+        merged = _follow(_follow(edges, "src", leaders), "dst", leaders)
+        edges = stage(merged.where("src != dst").distinct())
 
     components = passes.pop()
     for leaders in reversed(passes):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from wireloom.runtime import materialize, materialize_measuring
+from wireloom.runtime import materialize, scalar
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 2000
@@ -36,8 +36,8 @@ def lookup_join(
     no key in the shuffled rest can hold more than a ``1 / HOT_KEYS`` share of the rows.
     """
     on = list(on)
-    lookup, size = materialize_measuring(lookup, f"sum({_row_bytes(lookup.schema)})")
-    if size <= MAX_BROADCAST_BYTES:
+    lookup = materialize(lookup)
+    if scalar(lookup, f"coalesce(sum({_row_bytes(lookup.schema)}), 0)") <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
 
     commonest = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(HOT_KEYS)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wireloom.runtime import materialize, materialize_measuring
+from wireloom.runtime import materialize
 
 # A table up to this size is no larger than one range, so it is scanned as it is.
 MAX_ROWS_UNRANGED = 250_000
@@ -31,8 +31,8 @@ def running_totals(
     column of ``peaks`` gives ``x_peak``, its greatest value up to the row. Tied rows share a task,
     so aggregate long runs of ties first.
     """
-    rows, size = materialize_measuring(rows, "count(*)")
-    if size <= MAX_ROWS_UNRANGED:
+    rows = materialize(rows)
+    if rows.count() <= MAX_ROWS_UNRANGED:
         return _scan(rows, group, order, sums, peaks)
 
     # Range bounds come from a sample, so they are pinned before two plans rely on them.

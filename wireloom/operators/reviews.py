@@ -20,7 +20,7 @@ MATCH_SALTS = 8
 
 def override_verdicts(predictions: DataFrame, trusted_hosts: DataFrame) -> DataFrame:
     """Call traffic of trusted hosts benign and huge sessions malicious, whatever was predicted."""
-    rows = predictions.select("prediction_id", "src_ip", "dst_ip", "packet_count", "predicted_class")
+    rows = predictions
     for end in ("src", "dst"):
         trusted = trusted_hosts.selectExpr(f"ip AS {end}_ip", f"true AS {end}_trusted").distinct()
         rows = lookup_join(rows, trusted, [f"{end}_ip"], "left")

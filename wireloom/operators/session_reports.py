@@ -70,6 +70,17 @@ def compare_borderline(labelled: DataFrame) -> DataFrame:
     return both.select(F.inline("classes"))
 
 
+def summarize_services(labelled: DataFrame) -> DataFrame:
+    """Per protocol, destination port and class: the traffic, and its share of that service."""
+    service = ["protocol", "dst_port"]
+    share = F.col("sessions") / F.sum("sessions").over(Window.partitionBy(*service))
+    return (
+        labelled.groupBy(*service, "label")
+        .agg(F.count("*").alias("sessions"), sum_or_zero("total_bytes").alias("total_bytes"))
+        .withColumn("service_share", share)
+    )
+
+
 def summarize_rules(sessions: DataFrame) -> DataFrame:
     """How much traffic each label rule decides, including rules that never fire."""
     rules = local_frame(

@@ -38,6 +38,16 @@ _COUNTS = (
     *(f"{name}_count" for name in _FINGERPRINTS),
 )
 
+# The columns of ``session_totals`` that a silver row lacks.
+MERGE_STATE = {
+    "first_packet": (
+        "struct<untimed boolean, time double, id bigint,"
+        " src_ip string, dst_ip string, src_port int, dst_port int>"
+    ),
+    **{name: "bigint" for name in _COUNTS if name not in schemas.SESSION},
+    **{f"{name}_{total}": "double" for name in _FINGERPRINTS for total in ("sum", "scatter")},
+}
+
 
 def ip_packets(packets: DataFrame) -> DataFrame:
     """Packets with both addresses, with their endpoints, time and ``session_id`` added."""
@@ -120,7 +130,7 @@ def merge_totals(totals: DataFrame, earlier: str) -> DataFrame:
 def with_session_columns(totals: DataFrame) -> DataFrame:
     """Add the silver columns that follow from ``session_totals``."""
     columns = [
-        *(f"first_packet.{name} AS {name}" for name in ("src_ip", "dst_ip", "src_port", "dst_port")),
+        *(f"first_packet.{end} AS {end}" for end in ("src_ip", "dst_ip", "src_port", "dst_port")),
         "first_packet.time AS start_time",
         "end_time - first_packet.time AS duration",
         "try_divide(total_bytes, sized_count) AS avg_packet_size",

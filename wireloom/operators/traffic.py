@@ -19,6 +19,7 @@ from wireloom.functions.packets import (
 )
 from wireloom.functions.times import period_start
 from wireloom.operators.sessions import ip_packets, timed_packets
+from wireloom.runtime import one_split_per_core
 
 TRAFFIC_WINDOW_SECONDS = 300
 
@@ -146,7 +147,7 @@ def heavy_sessions(packets: DataFrame, share: float = 0.002) -> DataFrame:
     A second scan counts the candidates exactly.
     """
     keys = ip_packets(packets).select("session_id")
-    summary = keys.stat.freqItems(["session_id"], share / 2)
+    summary = one_split_per_core(keys).stat.freqItems(["session_id"], share / 2)
     candidates = summary.select(F.explode("session_id_freqItems").alias("candidate"))
     return (
         keys.join(F.broadcast(candidates), F.expr("session_id = candidate"), "left")

@@ -56,7 +56,7 @@ def best_malicious_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the forest and the boosted trees make different mistakes, and so are worth combining."""
+    """Whether the forest and the boosted trees err differently, and so are worth combining."""
     usable = _tested(spark, data_dir).where(
         "model_name IN ('forest', 'boosted') AND label IS NOT NULL AND predicted_class IS NOT NULL"
     )
@@ -110,4 +110,5 @@ def review_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "analyst_reviews"),
         load(spark, data_dir, "verdict_classes"),
     )
-    return merged.selectExpr("flow_id", "label", "review_id", "NOT label <=> original_label changed")
+    changed = "label IS DISTINCT FROM original_label AS changed"
+    return merged.selectExpr("flow_id", "label", "review_id", changed)

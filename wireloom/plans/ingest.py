@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wireloom.jobs.ingest import audit_exports
+from wireloom.jobs.ingest import audit_exports, decode_captures
 from wireloom.jobs.layers import Layers
 from wireloom.operators.ordering import row_numbers
-from wireloom.operators.tcp import decode_packets
 from wireloom.runtime import new_workspace
-from wireloom.sources.captures import index_captures, ingest_report, read_frames
+from wireloom.sources.captures import index_captures, ingest_report
 from wireloom.sources.datasets import load, load_captures
 
 
@@ -26,7 +25,7 @@ def capture_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tcp_relative_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured TCP frame's connection-relative numbers and scaled window."""
-    packets = decode_packets(read_frames(load_captures(spark, data_dir)))
+    packets = decode_captures(load_captures(spark, data_dir)).packets
     return packets.where("tcp_flags IS NOT NULL").select(
         "file_path", "frame_number", "tcp_seq", "tcp_ack", "tcp_window_size"
     )

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wireloom.jobs.incremental import LABEL_HISTORY, IncrementalLayers
 from wireloom.jobs.layers import Layers, export_gold
 from wireloom.operators import constraints
+from wireloom.operators.flows import with_stored_label
+from wireloom.operators.session_reports import summarize_services
 from wireloom.runtime import new_workspace
 from wireloom.sources.datasets import load
 
@@ -41,15 +43,19 @@ def layers_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the packets day by day, and show how each flow's label changed along the way."""
     layers = IncrementalLayers(spark, new_workspace(spark, "incremental"))
-    packets = load(spark, data_dir, "bronze_packets")
-    layers.merge_daily(packets)
-    if not layers.applied_batches():
-        layers.merge_batch(packets, "empty")
+    layers.merge_daily(load(spark, data_dir, "bronze_packets"))
     return layers.gold.read().select(
         "flow_id", "protocol", "packet_count", "duration", "ttl_std", "label", *LABEL_HISTORY
     )
 
 
+def service_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services carry each class, from silver joined to the labels of a stored gold layer."""
+    sessions = load(spark, data_dir, "session_archive")
+    flows = Layers(spark, new_workspace(spark, "gold")).refresh_gold(sessions)
+    return summarize_services(with_stored_label(sessions, flows))
+
+
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export gold as full and reduced CSV, and return the reduced export as read back."""
     return export_gold(load(spark, data_dir, "flow_features"), new_workspace(spark, "gold-csv"))

@@ -89,7 +89,8 @@ def malicious_detector_training(spark: SparkSession, data_dir: str) -> DataFrame
 def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow's class, probabilities, risk tier and action, from a saved and reloaded forest."""
     flows, output = _flows(spark, data_dir), new_workspace(spark, "scoring")
-    return scoring.score_table(flows, training.train_forest_bundle(flows, f"{output}/bundle"), output)
+    bundle = training.train_forest_bundle(flows, f"{output}/bundle")
+    return scoring.score_table(flows, bundle, output)
 
 
 def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def label_rule_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions and packets that each label rule decides, which shows dead and overbroad rules."""
+    """The sessions and packets that each label rule decides, to show dead and overbroad rules."""
     return session_reports.summarize_rules(load(spark, data_dir, "session_archive"))
 
 

@@ -1,4 +1,4 @@
--- Every line of the packet exports with its fields and its header's names. Data lines have a status.
+-- Every packet export line with its fields and its header's names. Data lines have a status.
 WITH cut AS (
     SELECT file_path, line_no, regexp_replace(line_text, '\r$', '') AS line,
            string_split(line, ',') AS cells

@@ -7,7 +7,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SCHEMA = "i bigint, j bigint, n double, mean_i double, mean_j double, ii double, jj double, ij double"
+SCHEMA = pa.schema(
+    dict.fromkeys(["i", "j"], pa.int64())
+    | dict.fromkeys(["n", "mean_i", "mean_j", "ii", "jj", "ij"], pa.float64())
+)
 
 
 def _by_missing_pattern(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -42,5 +45,4 @@ def partition_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     if np.ndim(count):
         i, j = np.nonzero(count)
         matrices = (count, mean, mean.T, squares, squares.T, products)
-        names = [column.split()[0] for column in SCHEMA.split(", ")]
-        yield pa.record_batch([i, j, *(matrix[i, j] for matrix in matrices)], names=names)
+        yield pa.record_batch([i, j, *(matrix[i, j] for matrix in matrices)], schema=SCHEMA)

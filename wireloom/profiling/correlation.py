@@ -7,6 +7,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wireloom.operators.flows import select_features
 from wireloom.profiling import comoments
@@ -25,7 +26,7 @@ def pair_moments(numbers: DataFrame) -> DataFrame:
     One scan; only a matrix per partition is shuffled.
     """
     pair = Window.partitionBy("i", "j")
-    parts = numbers.mapInArrow(comoments.partition_moments, comoments.SCHEMA)
+    parts = numbers.mapInArrow(comoments.partition_moments, from_arrow_schema(comoments.SCHEMA))
     for side in "ij":
         mean, gap = F.col(f"mean_{side}"), F.col(f"gap_{side}")
         centre = F.sum(F.col("n") * gap).over(pair) / F.sum("n").over(pair)
@@ -60,11 +61,14 @@ def redundant_pairs(
 ) -> DataFrame:
     """The strongly correlated pairs of a ``correlation_matrix``, each once."""
     names = F.lit(list(features))
-    ordered = F.array_position(names, F.col("feature1")) < F.array_position(names, F.col("feature2"))
+    first, second = (F.array_position(names, F.col(side)) for side in ("feature1", "feature2"))
+    ordered = first < second
     return matrix.where(ordered & (F.abs("correlation") > threshold)).drop("pair_count")
 
 
-def prune_redundant(pairs: DataFrame, separability: DataFrame, features: Sequence[str]) -> DataFrame:
+def prune_redundant(
+    pairs: DataFrame, separability: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Drop the member of each redundant pair that separates the classes less well.
 
     Effect sizes that agree to nine places are a tie, which the earlier feature wins.

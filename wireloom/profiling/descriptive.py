@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wireloom.operators.flows import feature_values, select_features
 from wireloom.operators.joins import lookup_join
 from wireloom.operators.quantiles import quantile, rank_near, rank_values
-from wireloom.runtime import concurrently, local_frame
+from wireloom.runtime import concurrently, local_frame, one_split_per_core
 
 HIGH_SKEWNESS, HIGH_KURTOSIS = 2, 5
 FENCE_IQRS = 1.5
@@ -26,7 +26,7 @@ def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:
 
 def rank_features(metric: str) -> Column:
     """Number a report with one row per feature by descending ``metric``, ties by name."""
-    return F.row_number().over(Window.orderBy(F.desc(metric), "feature"))
+    return F.row_number().over(Window.orderBy(F.round(metric, 12).desc(), "feature"))
 
 
 def count_classes(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -99,7 +99,8 @@ def _with_fences(values: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Mark the values ``outside`` their feature's fences. A two-valued feature has none."""
     fences = quartiles.where("graded").selectExpr("feature", "q1", "q3", "q3 - q1 AS iqr")
     outside = f"value < q1 - {FENCE_IQRS}D * iqr OR value > q3 + {FENCE_IQRS}D * iqr"
-    return values.join(F.broadcast(fences), "feature", "left").withColumn("outside", F.expr(outside))
+    fenced = values.join(F.broadcast(fences), "feature", "left")
+    return fenced.withColumn("outside", F.expr(outside))
 
 
 def count_outliers(
@@ -171,7 +172,7 @@ def estimate_quantiles(
         for name in features
     )
     return (
-        select_features(flows, features)
+        one_split_per_core(select_features(flows, features))
         .selectExpr(f"array({', '.join(sketches)}) AS sketches")
         .select(F.inline("sketches"))
         .select("*", F.posexplode("estimates").alias("position", "estimate"))

@@ -33,7 +33,8 @@ def population_stability(
         .agg(*(value_at(position).alias(name) for name, position in positions.items()))
     )
     bin_number = " + ".join(f"if(value > cut{k}, 1, 0)" for k in deciles)
-    shares = (f"greatest(count_if(bin = {b}) / count(*), {MIN_BIN_SHARE}D)" for b in range(-1, BINS))
+    bins = range(-1, BINS)
+    shares = (f"greatest(count_if(bin = {b}) / count(*), {MIN_BIN_SHARE}D)" for b in bins)
     histograms = (
         feature_values(flows, features, keep=[period])
         .join(F.broadcast(cuts), "feature", "left")

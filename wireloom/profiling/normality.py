@@ -101,12 +101,13 @@ def shapiro_wilk(flows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     inner = F.sqrt((1 - 2 * first**2 - 2 * second**2) / F.col("inner_squares"))
     weighted_sum = first * F.col("range1") + second * F.col("range2") + inner * F.col("inner_sum")
+    statistic = weighted_sum**2 / F.col("scatter")
     log_misfit = F.expr("ln(greatest(1 - shapiro_statistic, 1e-300))")
     spread = F.exp(_polynomial(_NULL_LOG_DEVIATION, "ln(n)"))
     tested = (
         _order_sums(capped_sample(flows, features))
         .withColumn("testable", F.expr(f"n >= {MIN_SAMPLE_SIZE} AND scatter > 0"))
-        .withColumn("shapiro_statistic", F.when(F.col("testable"), weighted_sum**2 / F.col("scatter")))
+        .withColumn("shapiro_statistic", F.when(F.col("testable"), statistic))
         .withColumn("z", (log_misfit - _polynomial(_NULL_MEAN, "ln(n)")) / spread)
         .withColumn("p_value", F.when(F.col("testable"), normal_tail(F.col("z"))))
     )

@@ -36,7 +36,12 @@ FAMILY_POINTS = {
     ),
     "svm_rbf": (
         0,
-        {"non_linear": (25, 10), "many_outliers": (-20, 0), "large": (-15, 0), "separable": (10, 5)},
+        {
+            "non_linear": (25, 10),
+            "many_outliers": (-20, 0),
+            "large": (-15, 0),
+            "separable": (10, 5),
+        },
     ),
 }
 _VERDICT_HOLDS = {
@@ -106,6 +111,5 @@ def rank_model_families(traits: DataFrame) -> DataFrame:
         score = f"greatest(0, {base} + {' + '.join(terms)})"
         entries.append(f"struct('{family}' AS model_family, {score} AS score)")
     best_first = Window.orderBy(F.desc("entry.score"), "position")
-    return traits.selectExpr(f"posexplode(array({', '.join(entries)})) AS (position, entry)").select(
-        "entry.*", F.row_number().over(best_first).alias("model_rank")
-    )
+    families = traits.selectExpr(f"posexplode(array({', '.join(entries)})) AS (position, entry)")
+    return families.select("entry.*", F.row_number().over(best_first).alias("model_rank"))

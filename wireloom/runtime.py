@@ -14,8 +14,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,13 +46,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measuring(df: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
-    """``materialize``, with the value of a SQL count or sum that is taken along the way."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, F.expr(aggregate).alias("measure")))
-    return stored, observation.get["measure"] or 0
-
-
 def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into scratch Parquet.
 
@@ -98,6 +90,16 @@ def split_generated_code(df: DataFrame) -> DataFrame:
     return df.coalesce(2**31 - 1)
 
 
+def one_split_per_core(scan: DataFrame) -> DataFrame:
+    """Bound the number of partial sketches that a single task has to merge afterwards."""
+    return scan.coalesce(cores(scan.sparkSession))
+
+
+def scalar(df: DataFrame, aggregate: str) -> Any:
+    """The value of one SQL aggregate over all rows."""
+    return df.selectExpr(aggregate).collect()[0][0]
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that must be small, and fail rather than truncate it if it is not."""
     rows = df.limit(max_rows + 1).collect()

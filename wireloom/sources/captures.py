@@ -6,20 +6,21 @@ Both give a *capture set*: ``file_path`` and ``size_bytes``, plus ``file_bytes``
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wireloom.runtime import cores, local_frame, materialize, ship_with_tasks, spread
+from wireloom.runtime import cores, local_frame, materialize, scalar, ship_with_tasks, spread
 from wireloom.sources import pcap
 
 ship_with_tasks(pcap.__name__)
 
 # Files are read in blocks of about this size, so a task's memory does not depend on file size.
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 2 * 2**20
 BYTES_PER_TASK = 128 * 2**20
 
 
@@ -43,20 +44,21 @@ def _is_archive(captures: DataFrame) -> bool:
     return "file_bytes" in captures.columns
 
 
-def _by_volume(rows: DataFrame, files: DataFrame, *key: str) -> DataFrame:
-    """Spread small rows over as many tasks as the files that they point to deserve."""
-    total = files.agg(F.sum("size_bytes")).collect()[0][0] or 0
-    return rows.repartition(max(cores(rows.sparkSession), total // BYTES_PER_TASK), *key)
+def _by_volume(rows: DataFrame, size_bytes: int | None, *key: str) -> DataFrame:
+    """Spread rows over as many tasks as it takes to read the bytes that they stand for."""
+    tasks = max(cores(rows.sparkSession), (size_bytes or 0) // BYTES_PER_TASK)
+    return rows.repartition(tasks, *key)
+
+
+def _in_tasks(rows: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
+    return rows.mapInArrow(partial(step, block_bytes=BLOCK_BYTES), from_arrow_schema(schema))
 
 
 def index_captures(captures: DataFrame) -> DataFrame:
     """Check every file of a capture set, and find the blocks of the sound ones."""
-    if _is_archive(captures):
-        files = captures.select("file_path", "size_bytes", "file_bytes")
-    else:
-        files = _by_volume(captures.select("file_path", "size_bytes"), captures, "file_path")
-    index = partial(pcap.index_files, block_bytes=BLOCK_BYTES)
-    return files.mapInArrow(index, from_arrow_schema(pcap.INDEX))
+    if not _is_archive(captures):
+        captures = _by_volume(captures, scalar(captures, "sum(size_bytes)"), "file_path")
+    return _in_tasks(captures.drop("modified_at"), pcap.index_files, pcap.INDEX)
 
 
 def ingest_report(index: DataFrame) -> DataFrame:
@@ -65,17 +67,21 @@ def ingest_report(index: DataFrame) -> DataFrame:
     return index.select("file_path", ok, "error", "packets", "wire_bytes", "size_bytes")
 
 
-def read_frames(captures: DataFrame, index: DataFrame | None = None) -> DataFrame:
+def read_frames(captures: DataFrame, index: DataFrame) -> DataFrame:
     """One row per frame of every sound file, with its time, wire length and captured bytes.
 
-    The blocks of a file in a folder are read by many tasks at once; pass a materialized
-    ``index_captures`` to avoid finding them twice. An archived file is cut up where its row is read.
+    The blocks of a large file go to many tasks. Small archived files are read where they lie.
     """
-    if _is_archive(captures):
-        parts = spread(captures.select("file_path", "size_bytes", "file_bytes"), "file_path")
-    else:
-        index = materialize(index_captures(captures)) if index is None else index
+    if not _is_archive(captures):
         blocks = index.select("file_path", F.explode("blocks").alias("block"))
-        parts = _by_volume(blocks, index, "file_path", "block")
-    split = partial(pcap.split_frames, block_bytes=BLOCK_BYTES)
-    return parts.mapInArrow(split, from_arrow_schema(pcap.FRAMES))
+        blocks = _by_volume(blocks, scalar(index, "sum(size_bytes)"), "file_path", "block")
+        return _in_tasks(blocks, pcap.split_frames, pcap.FRAMES)
+
+    files, is_large = captures.drop("modified_at"), f"size_bytes > {BLOCK_BYTES}"
+    small = spread(files.where(f"NOT {is_large}"), "file_path")
+    frames = _in_tasks(small, pcap.split_frames, pcap.FRAMES)
+    if large_bytes := scalar(index.where(is_large), "sum(size_bytes)"):
+        pieces = _in_tasks(files.where(is_large), pcap.cut_files, pcap.PIECES)
+        pieces = _by_volume(pieces, large_bytes, "file_path", "block")
+        frames = frames.union(_in_tasks(pieces, pcap.split_frames, pcap.FRAMES))
+    return frames

@@ -39,6 +39,7 @@ INDEX = pa.schema(
         "blocks": pa.list_(BLOCK),
     }
 )
+PIECES = pa.schema({"file_path": pa.string(), "file_bytes": pa.binary(), "block": BLOCK})
 FRAMES = pa.schema(
     {
         "file_path": pa.string(),
@@ -149,6 +150,17 @@ def index_files(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         yield pa.RecordBatch.from_pylist(entries, INDEX)
 
 
+def cut_files(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """From archived captures to one small capture per block, which keeps its frame numbers."""
+    for capture in _rows(batches):
+        data = capture["file_bytes"]
+        for block in _index(_open(capture), len(data), block_bytes)["blocks"]:
+            piece = data[:FILE_HEADER_BYTES] + data[block["start"] : block["stop"]]
+            whole = block | {"start": FILE_HEADER_BYTES, "stop": len(piece)}
+            row = capture | {"file_bytes": piece, "block": whole}
+            yield pa.RecordBatch.from_pylist([row], PIECES)
+
+
 def split_frames(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """From capture rows to frames: those of the row's ``block``, or of the whole sound file."""
     pending, pending_bytes = [], 0

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from wireloom.schemas import Schema, conform, ddl
 
@@ -132,7 +133,8 @@ class Table(VersionedFolder):
         if len(versions) < 2 or all(version.mode != "upsert" for version in versions):
             return self._restrict(self._scan(versions), matching)
         if not self.key:
-            raise ValueError(f"{self.path} holds upserts, so reading it needs its key.")
+            fields = self.spark.read.parquet(versions[-1].path).schema
+            self.key = [field.name for field in fields if field.metadata.get("key")]
         if matching is not None:
             return self._newest(versions, matching)
         # The oldest version is usually most of the table, so it is filtered rather than sorted.
@@ -160,9 +162,15 @@ class Table(VersionedFolder):
 
     def _write(self, mode: str, rows: DataFrame, tag: str | None) -> DataFrame:
         rows = conform(rows, self.schema) if self.schema else rows
+        if self.key:
+            rows = rows.to(StructType([self._noting_key(field) for field in rows.schema]))
         self._known_schema = rows.schema
         return self._scan([self.publish(mode, rows.write.parquet, tag)])
 
+    def _noting_key(self, field: StructField) -> StructField:
+        """The files record which columns are the key, so that readers need not know it."""
+        return StructField(field.name, field.dataType, metadata={"key": field.name in self.key})
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if versions:
             paths = [version.path for version in versions]
@@ -173,11 +181,9 @@ class Table(VersionedFolder):
         return conform(nothing.limit(0), self.schema)
 
 
-def read_table(
-    spark: SparkSession, path: str, schema: Schema | None = None, key: Sequence[str] = ()
-) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """Read a table that a job stored, or plain Parquet from anywhere else."""
-    table = Table(spark, path, schema, key)
+    table = Table(spark, path, schema)
     if table.current():
         return table.read()
     return (spark.read.schema(ddl(schema)) if schema else spark.read).parquet(path)

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wireloom import schemas
 from wireloom.jobs.ingest import decode_captures, number_packets
+from wireloom.runtime import scalar
 from wireloom.sources import pcap
 from wireloom.sources.captures import folder_captures
 from wireloom.sources.datasets import MAX_FILE_AGE
@@ -60,6 +60,6 @@ class CaptureStream:
 
     def _append(self, captures: DataFrame, tag: str) -> None:
         decoded = decode_captures(captures)
-        last_id = self.report.read().agg(F.sum("packets")).collect()[0][0] or 0
+        last_id = scalar(self.report.read(), "sum(packets)") or 0
         self.bronze.append(number_packets(decoded, last_id), tag)
         self.report.append(decoded.report, tag)

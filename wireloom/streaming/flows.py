@@ -76,4 +76,5 @@ class AgreementStream:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Start or resume the join of the two streams. Either side may arrive first."""
-        return stream_into(match_reviews(predictions, reviews, verdict_classes), self.pairs, interval)
+        pairs = match_reviews(predictions, reviews, verdict_classes)
+        return stream_into(pairs, self.pairs, interval)

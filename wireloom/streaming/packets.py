@@ -16,7 +16,7 @@ from wireloom.streaming.runner import start_stream, stream_into
 
 
 class SessionStream:
-    """The ``silver`` table. Spark keeps each session's totals, and a batch writes those it changed."""
+    """The ``silver`` table. Spark keeps each session's totals; a batch writes those it changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.silver = Table(spark, f"{folder}/silver", schemas.SILVER, key=SESSION_KEY)
@@ -53,7 +53,8 @@ class TrafficStream:
     """The ``traffic_windows`` table: volume per five minutes and kind of traffic."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.windows = Table(spark, f"{folder}/traffic_windows", key=["window_start", "traffic_kind"])
+        key = ["window_start", "traffic_kind"]
+        self.windows = Table(spark, f"{folder}/traffic_windows", key=key)
 
     def start(self, packets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""

@@ -30,7 +30,7 @@ from wireloom.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
-LINES_PER_RUN = 100_000
+LINES_PER_RUN = 20_000
 
 BAD_LINES = {"file_path": "string", "line_no": "bigint", "reason": "string", "line_text": "string"}
 LINE_QUALITY = {

@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 
 MAX_WEEKS = 10_000
 
+# Fewer new flows than this would look drifted by chance alone.
+MIN_DRIFT_FLOWS = 200
+
 CYCLE_LOG = {
     "cycle_no": "int",
     "files": "bigint",
@@ -162,7 +165,7 @@ class LearningLoop:
             for rows, name in ((training, "training"), (flows, tag))
         )
         indices = population_stability(old.union(new), BEHAVIOURAL_FEATURES, "cycle", "training")
-        stored = self.drift.append(indices, tag)
+        stored = self.drift.append(indices.where(F.col("flows") >= MIN_DRIFT_FLOWS), tag)
         return _facts(stored, "max(psi) AS max_psi", "count_if(drifted) AS drifted_features")
 
     def _score(self, bundle: Bundle, flows: DataFrame, reviews: DataFrame, tag: str) -> dict:

@@ -18,6 +18,11 @@ from wireloom.runtime import ship_with_tasks, stage
 ship_with_tasks(graph_steps.__name__)
 
 
+def _in_full_tasks(edges: DataFrame, count: int) -> DataFrame:
+    """The more edges a task sees together, the further it gets in one pass."""
+    return edges.coalesce(1 + count // graph_steps.EDGES_AT_ONCE)
+
+
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the hosts in ``column`` by their leaders, where they have one."""
     lookup = leaders.selectExpr(f"ip AS {column}", "leader AS _next")
@@ -33,10 +38,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     needs only logarithmically many passes.
     """
     edges, passes = stage(links.select("src", "dst").distinct()), []
-    while not passes or not edges.isEmpty():
+    while (count := edges.count()) or not passes:
         priorities = {f"{e}_priority": F.xxhash64(F.lit(len(passes)), e) for e in ("src", "dst")}
         leaders = stage(
-            edges.withColumns(priorities)
+            _in_full_tasks(edges, count)
+            .withColumns(priorities)
             .mapInArrow(graph_steps.propose_leaders, "ip string, leader string, priority bigint")
             .groupBy("ip")
             .agg(F.expr("min(struct(priority, leader)).leader AS leader"))
@@ -89,7 +95,7 @@ def earliest_exposure(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
         return lookup_join(contacts, lookup, [end], "left")
 
     while True:
-        reached = with_exposure("src").mapInArrow(
+        reached = _in_full_tasks(with_exposure("src"), contacts.count()).mapInArrow(
             graph_steps.advance_exposure, "ip string, exposed_at double"
         )
         known = exposed.selectExpr("ip", "exposed_at", "exposed_at AS before")

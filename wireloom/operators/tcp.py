@@ -15,7 +15,7 @@ from wireloom.functions.packets import FLAG_BITS
 from wireloom.operators.frames import decode_headers
 from wireloom.runtime import stage
 
-FRAMES_PER_STRETCH = 100_000
+FRAMES_PER_STRETCH = 20_000
 MAX_WINDOW_SHIFT = 14
 
 _CONNECTION = ["file_path", "low_end", "high_end"]

@@ -75,7 +75,7 @@ class Layers:
 
     def rebuild_from_captures(self, captures: DataFrame) -> DataFrame:
         """Replace all three layers from a capture set, write ``gold_csv`` and return gold."""
-        if self.run_id in self.bronze.tags():
+        if self.bronze.holds(self.run_id):
             packets = self.bronze.read_tagged([self.run_id])
         else:
             decoded = decode_captures(captures)

@@ -113,7 +113,7 @@ class LearningLoop:
     def _extract(self, captures: DataFrame, tag: str) -> tuple[DataFrame, dict]:
         unseen = captures.select("file_path").join(self.files.read(), "file_path", "left_anti")
         claimed = self.files.append(unseen, tag)
-        if tag not in self.flows.tags():
+        if not self.flows.holds(tag):
             decoded = decode_captures(lookup_join(captures, claimed, ["file_path"], "left_semi"))
             self.ingest_report.append(decoded.report, tag)
             self.flows.append(flows_per_file(decoded.packets), tag)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wireloom.runtime import cores, local_frame, materialize, scalar, ship_with_tasks, spread
+from wireloom.runtime import cores, local_frame, scalar, ship_with_tasks, spread, stage
 from wireloom.sources import pcap
 
 ship_with_tasks(pcap.__name__)
@@ -28,7 +28,7 @@ def folder_captures(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The ``*.pcap`` files directly in these folders, as of now. Missing folders are skipped."""
     names = {(name if ":/" in name else os.path.abspath(name)).rstrip("/") for name in folders}
     wanted = local_frame(spark, [(name,) for name in sorted(names)], "folder string")
-    return materialize(wanted.mapInArrow(pcap.list_folders, from_arrow_schema(pcap.LISTING)))
+    return stage(wanted.mapInArrow(pcap.list_folders, from_arrow_schema(pcap.LISTING)))
 
 
 def archived_captures(archive: DataFrame, folders: Sequence[str]) -> DataFrame:

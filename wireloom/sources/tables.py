@@ -61,7 +61,7 @@ class VersionedFolder:
         return [version for version in self._attempts() if self._is_complete(version)]
 
     def current(self) -> list[Version]:
-        """The last replacement and the writes since. Any other subfolder may be expired."""
+        """The last replacement and the writes since. Only these need their data files."""
         versions = []
         for version in filter(self._is_complete, reversed(self._attempts())):
             versions.append(version)
@@ -73,6 +73,10 @@ class VersionedFolder:
         """The batches and runs that have been written."""
         return {version.tag for version in self.history()}
 
+    def holds(self, tag: str | None) -> bool:
+        """Whether a write with this tag is complete."""
+        return any(v.tag == tag and self._is_complete(v) for v in self._attempts())
+
     def size_in_bytes(self) -> int:
         """The storage that the current content takes."""
         folders = (self._hadoop_path(version.path) for version in self.current())
@@ -144,7 +148,7 @@ class Table(VersionedFolder):
 
     def read_tagged(self, tags: Collection[str]) -> DataFrame:
         """The rows that were written under these tags."""
-        return self._scan([version for version in self.history() if version.tag in tags])
+        return self._scan([v for v in self._attempts() if v.tag in tags and self._is_complete(v)])
 
     def _newest(self, versions: Sequence[Version], matching: DataFrame | None) -> DataFrame:
         """For each key, the rows of the last version that has it."""

@@ -66,7 +66,7 @@ def stream_into(rows: DataFrame, table: Table, interval: str | None = None) -> S
     write, mode = (table.upsert, "update") if table.key else (table.append, "append")
 
     def write_batch(batch: DataFrame, tag: str) -> None:
-        if tag in table.tags():
+        if table.holds(tag):
             # The rows are stored, but Spark commits its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

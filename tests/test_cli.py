@@ -19,6 +19,16 @@ def test_captures_become_labelled_flows_step_by_step(spark, tmp_path, capsys):
     assert read_table(spark, f"{output}/gold").select("label").collect() == [("benign",)]
 
 
+def test_a_feature_csv_without_ids_can_be_profiled(spark, tmp_path):
+    lines = ["duration,label", *(f"{n * n},{'ab'[n % 2]}" for n in range(40))]
+    (tmp_path / "flows.csv").write_text("\n".join(lines))
+    output = str(tmp_path / "out")
+    cli.main(["load-features", str(tmp_path / "flows.csv"), output])
+    cli.main(["profile", f"{output}/features", output, "--columns", "duration"])
+    report = spark.read.csv(latest_export(spark, f"{output}/normality_tests"), header=True)
+    assert report.select("feature", "sample_size").collect() == [("duration", "40")]
+
+
 def test_a_query_result_can_be_stored(spark, tiny_dir, tmp_path, capsys):
     cli.main(["list-queries"])
     assert "label_summary: The share" in capsys.readouterr().out

@@ -15,6 +15,7 @@ from wireloom.operators.incidents import connected_components, earliest_exposure
 from wireloom.plans.definitions import sql_definition
 from wireloom.runtime import local_frame
 from wireloom.sources.datasets import load
+from wireloom.sources.tables import read_table
 
 
 def parses(text):
@@ -42,6 +43,7 @@ def test_findings_can_be_loaded_in_any_order_and_again(spark, awkward_dir, tmp_p
     for part in ("day(detected_at) >= 9", "nvl(day(detected_at), 0) < 9", "true"):
         stored = store.load(findings.where(part))
     assert_same_rows(stored, current_findings(findings))
+    assert_same_rows(read_table(spark, store.anomalies.path), stored)
     for table in (store.anomalies, store.rejected):
         assert table.read_tagged([table.history()[-1].tag]).count() == 0
     assert store.rejected.read().select("reason").distinct().count() == 4

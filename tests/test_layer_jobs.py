@@ -47,7 +47,7 @@ def test_daily_merges_equal_a_rebuild_despite_stops_and_replays(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     packets = load(spark, awkward_dir, "bronze_packets")
-    early = packets.where("loaded_at < '2025-03-10'")
+    early = packets.where("loaded_at < '2025-03-09' OR loaded_at < '2025-03-10' AND id < 5e6")
     layers = IncrementalLayers(spark, str(tmp_path))
     layers.merge_daily(early)
     assert_same_rows(layers.silver.read().select(*schemas.SESSION), sessionize(early))
@@ -56,12 +56,13 @@ def test_daily_merges_equal_a_rebuild_despite_stops_and_replays(
         patch.setattr(layers.gold, "upsert", stop)
         layers.merge_daily(packets)
     layers.merge_daily(packets)
-    layers.merge_batch(early, "2025-03-08")
-    assert layers.applied_batches() == ["2025-03-08", "2025-03-09", "2025-03-10", "undated"]
+    layers.merge_batch(early, layers.applied_batches()[0])
+    days = [batch.split("+")[0] for batch in layers.applied_batches()]
+    assert days == ["2025-03-08", "2025-03-09", "2025-03-09", "2025-03-10", "undated"]
     assert_same_rows(layers.silver.read().select(*schemas.SESSION), sessionize(packets))
     assert_same_rows(layers.gold.read().select(*schemas.FLOW), build_flows(sessionize(packets)))
     touched = sessionize(packets.where("loaded_at IS NULL")).count()
-    assert layers.silver.read_tagged(["undated"]).count() == touched
+    assert layers.silver.read_tagged(layers.applied_batches()[-1:]).count() == touched
 
 
 def test_reviews_can_be_merged_in_any_order_and_again(spark, small_dir, tmp_path):

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wireloom import schemas
 from wireloom.jobs import ingest, scoring, training
@@ -38,6 +39,15 @@ def command(function: Callable) -> Callable:
     return function
 
 
+def _read_flows(spark: SparkSession, path: str) -> DataFrame:
+    """A feature table. Rows that came from CSV without an id are named by their file and line."""
+    flows = read_table(spark, path)
+    if "line_no" not in flows.columns:
+        return flows
+    flow_id = F.coalesce("flow_id", F.concat_ws(":", "file_path", "line_no"))
+    return flows.withColumn("flow_id", flow_id).drop("file_path", "line_no")
+
+
 @command
 def ingest_captures(spark: SparkSession, folders: list[str], output: str):
     """Decode the capture files in these folders into one packet CSV export."""
@@ -82,7 +92,7 @@ def refresh_gold(spark: SparkSession, silver: str, output: str):
 
 @command
 def merge_layers(spark: SparkSession, bronze: str, output: str):
-    """Merge the load dates of bronze that are not applied yet into silver and gold."""
+    """Merge the bronze packets that are new since the last run into silver and gold."""
     IncrementalLayers(spark, output).merge_daily(read_table(spark, bronze, schemas.BRONZE))
 
 
@@ -95,32 +105,32 @@ def export_csv(spark: SparkSession, gold: str, output: str):
 @command
 def profile(spark: SparkSession, features: str, output: str, columns: list[str] = None):
     """Profile a labelled feature table, by default all of its features, and rank model families."""
-    flows = read_table(spark, features)
+    flows = _read_flows(spark, features)
     return profile_features(flows, output, columns or feature_columns(flows))
 
 
 @command
 def experiment(spark: SparkSession, features: str, output: str):
     """Compare a forest and boosted trees on the behavioural features."""
-    return training.run_behavioural_experiment(read_table(spark, features), output)
+    return training.run_behavioural_experiment(_read_flows(spark, features), output)
 
 
 @command
 def baseline(spark: SparkSession, features: str, output: str):
     """Train the baselines that also see the label-leaking features."""
-    return training.run_baseline_experiment(read_table(spark, features), output)
+    return training.run_baseline_experiment(_read_flows(spark, features), output)
 
 
 @command
 def train_detector(spark: SparkSession, features: str, output: str):
     """Train the malicious detector, and save it as OUTPUT/bundle."""
-    return training.train_detector(read_table(spark, features), output)
+    return training.train_detector(_read_flows(spark, features), output)
 
 
 @command
 def cross_validate(spark: SparkSession, features: str, output: str):
     """Estimate the forest's quality by five-fold cross-validation."""
-    return training.cross_validate(read_table(spark, features), output)
+    return training.cross_validate(_read_flows(spark, features), output)
 
 
 @command
@@ -132,7 +142,7 @@ def retrain(spark: SparkSession, gold: str, output: str):
 @command
 def score(spark: SparkSession, bundle: str, features: str, output: str):
     """Give every flow a class, a risk tier and an action."""
-    return scoring.score_table(read_table(spark, features), bundle, output)
+    return scoring.score_table(_read_flows(spark, features), bundle, output)
 
 
 @command

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wireloom.operators.sessions import (
     session_totals,
     with_session_columns,
 )
-from wireloom.runtime import collect_bounded, split_generated_code, stage
+from wireloom.runtime import collect_bounded, local_frame, split_generated_code, stage
 from wireloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -26,8 +27,10 @@ LABEL_HISTORY = {"first_label": "string", "batches": "int", "label_changes": "in
 MERGEABLE_SILVER = {**schemas.SILVER, **MERGE_STATE, "label": "string", **LABEL_HISTORY}
 MERGED_GOLD = {**schemas.GOLD, "protocol": "int", "packet_count": "bigint", **LABEL_HISTORY}
 
-UNDATED_BATCH = "undated"
-MAX_DAILY_BATCHES = 100_000
+UNDATED = "undated"
+MAX_DAYS = 100_000
+
+_DAILY_BATCH = re.compile(r"(?P<day>.+)\+(?P<last_id>-?\d+)")
 
 
 class IncrementalLayers:
@@ -52,18 +55,27 @@ class IncrementalLayers:
             self._merge(stage(session_totals(packets)), batch)
 
     def merge_daily(self, packets: DataFrame) -> None:
-        """Merge one batch per date of ``loaded_at``, oldest first, skipping those already applied.
+        """Merge the packets not merged yet, in one batch per date of ``loaded_at``, oldest first.
 
-        The packets are scanned once for all dates. Pass only dates whose loading has finished.
+        A batch is named by its date and greatest id, as in ``2025-07-09+81250``. Bronze ids only
+        grow, so packets that reach a date after it was merged form a further batch.
         """
         self._catch_up_gold()
-        batch = F.coalesce(F.col("loaded_at").cast("date").cast("string"), F.lit(UNDATED_BATCH))
-        pending = packets.withColumn("batch", batch).where(~batch.isin(self.applied_batches()))
-        totals = session_totals(pending, within=["batch"]).hint("rebalance", "batch")
-        totals = stage(totals, partition_by=["batch"])
-        batches = totals.select("batch").distinct()
-        for (name,) in sorted(collect_bounded(batches, MAX_DAILY_BATCHES, "load dates")):
-            self._merge(totals.where(F.col("batch") == name).drop("batch"), name)
+        pending = self._unmerged(packets)
+        ends = collect_bounded(pending.groupBy("day").agg(F.max("id")), MAX_DAYS, "load dates")
+        # All dates are aggregated in one scan.
+        totals = session_totals(pending, within=["day"]).hint("rebalance", "day")
+        totals = stage(totals, partition_by=["day"])
+        for day, last_id in sorted(ends):
+            self._merge(totals.where(F.col("day") == day).drop("day"), f"{day}+{last_id}")
+
+    def _unmerged(self, packets: DataFrame) -> DataFrame:
+        day = F.coalesce(F.col("loaded_at").cast("date").cast("string"), F.lit(UNDATED))
+        daily = filter(None, map(_DAILY_BATCH.fullmatch, self.applied_batches()))
+        last_ids = {batch["day"]: int(batch["last_id"]) for batch in daily}
+        merged = local_frame(packets.sparkSession, last_ids.items(), "day string, last_id bigint")
+        marked = packets.withColumn("day", day).join(F.broadcast(merged), "day", "left")
+        return marked.where("last_id IS NULL OR id > last_id")
 
     def _merge(self, totals: DataFrame, batch: str) -> None:
         known = ", ".join([*totals.columns, "label", *LABEL_HISTORY])

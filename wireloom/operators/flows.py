@@ -6,12 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from wireloom.functions.features import ALL_FEATURES, numeric_feature, session_feature
 from wireloom.functions.labels import rule_label, rule_number
 
-_NOT_FEATURES = ("flow_id", "label", "created_at")
-
 
 def build_flows(sessions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One flow per session: its id, the 18 features and the rule label. Needs no shuffle."""
@@ -41,8 +40,9 @@ def trace_rules(sessions: DataFrame) -> DataFrame:
 
 
 def feature_columns(flows: DataFrame) -> list[str]:
-    """Every column of a feature table other than its key, label and audit time."""
-    return [name for name in flows.columns if name not in _NOT_FEATURES]
+    """Every numeric or boolean column of a feature table other than its key and label."""
+    usable = (f.name for f in flows.schema if isinstance(f.dataType, NumericType | BooleanType))
+    return [name for name in usable if name not in ("flow_id", "label")]
 
 
 def select_features(

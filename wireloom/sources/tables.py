@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from wireloom.schemas import Schema, conform, ddl
 
@@ -23,6 +22,9 @@ MAX_PENDING_UPSERTS = 16
 
 _VERSION_NAME = re.compile(r"(\d{6,})-(replace|append|upsert)-([\w.+-]+)")
 
+# An empty file whose name lists the key columns, so that readers need not know them.
+_KEY_MARKER = "_key-"
+
 
 class Version(NamedTuple):
     """One write to a folder. The tag names the batch or run that it belongs to."""
@@ -47,10 +49,13 @@ class VersionedFolder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _attempts(self) -> list[Version]:
+    def _names(self) -> list[str]:
         folder = self._hadoop_path(self.path)
         entries = self._files.listStatus(folder) if self._files.exists(folder) else []
-        names = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
+        return [entry.getPath().getName() for entry in entries]
+
+    def _attempts(self) -> list[Version]:
+        names = map(_VERSION_NAME.fullmatch, self._names())
         return sorted(Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in names if m)
 
     def _is_complete(self, version: Version) -> bool:
@@ -127,6 +132,8 @@ class Table(VersionedFolder):
         """Let ``rows`` supersede all stored rows with their keys. Only ``rows`` are written."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted.")
+        marker = f"{self.path}/{_KEY_MARKER}{','.join(self.key)}"
+        self._files.createNewFile(self._hadoop_path(marker))
         if len(self.current()) > MAX_PENDING_UPSERTS:
             self.replace(self.read())
         return self._write("upsert", rows, tag)
@@ -136,9 +143,7 @@ class Table(VersionedFolder):
         versions = self.current()
         if len(versions) < 2 or all(version.mode != "upsert" for version in versions):
             return self._restrict(self._scan(versions), matching)
-        if not self.key:
-            fields = self.spark.read.parquet(versions[-1].path).schema
-            self.key = [field.name for field in fields if field.metadata.get("key")]
+        self.key = self.key or self._stored_key()
         if matching is not None:
             return self._newest(versions, matching)
         # The oldest version is usually most of the table, so it is filtered rather than sorted.
@@ -166,14 +171,12 @@ class Table(VersionedFolder):
 
     def _write(self, mode: str, rows: DataFrame, tag: str | None) -> DataFrame:
         rows = conform(rows, self.schema) if self.schema else rows
-        if self.key:
-            rows = rows.to(StructType([self._noting_key(field) for field in rows.schema]))
         self._known_schema = rows.schema
         return self._scan([self.publish(mode, rows.write.parquet, tag)])
 
-    def _noting_key(self, field: StructField) -> StructField:
-        """The files record which columns are the key, so that readers need not know it."""
-        return StructField(field.name, field.dataType, metadata={"key": field.name in self.key})
+    def _stored_key(self) -> list[str]:
+        (marker,) = (name for name in self._names() if name.startswith(_KEY_MARKER))
+        return marker.removeprefix(_KEY_MARKER).split(",")
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if versions:

@@ -5,8 +5,7 @@ import os
 import pytest
 
 from tests.awkward import write_awkward_dataset, write_dataset
-from tests.helpers import settings
-from wireloom.operators import graph_steps, joins, ordering
+from tests.helpers import large_data_paths
 from wireloom.session import build_session
 
 TEST_SETTINGS = {
@@ -47,18 +46,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def like_a_cluster(spark, monkeypatch):
-    """Make small data take the paths of large data: many partitions, and nothing broadcastable."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
-    monkeypatch.setattr(ordering, "MAX_ROWS_UNRANGED", 0)
-    monkeypatch.setattr(graph_steps, "EDGES_AT_ONCE", 50)
-    scattered = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "32k",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, scattered):
+def like_a_cluster(spark):
+    with large_data_paths(spark):
         yield

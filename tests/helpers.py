@@ -6,7 +6,9 @@ from contextlib import contextmanager
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 
+from wireloom.operators import graph_steps, joins, ordering
 from wireloom.runtime import local_frame
 from wireloom.schemas import ddl
 from wireloom.sources.datasets import TABLES
@@ -66,7 +68,8 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(result, data_dir, statement):
     """The same column types and rows as DuckDB gives for the statement."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(data_dir, statement)
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert_same_rows(actual, expected)
 
@@ -84,6 +87,25 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def large_data_paths(spark):
+    """Make small data take the paths of large data: many partitions, and nothing broadcastable."""
+    scattered = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "32k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, scattered):
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(joins, "HOT_KEYS", 3)
+        patch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
+        patch.setattr(ordering, "MAX_ROWS_UNRANGED", 0)
+        patch.setattr(graph_steps, "EDGES_AT_ONCE", 50)
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

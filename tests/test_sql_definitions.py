@@ -1,19 +1,58 @@
 """Every query that has a SQL definition returns what DuckDB computes from that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, large_data_paths
 from wireloom.plans.catalog import QUERIES
 from wireloom.plans.definitions import defined_in_sql, sql_definition
 
-DEFINED = sorted(defined_in_sql() & QUERIES.keys())
+every_query = pytest.mark.parametrize("name", sorted(defined_in_sql() & QUERIES.keys()))
+
+
+def run_selected(request, spark, data_dir):
+    """Run the queries of the selected tests side by side. Each test gets its own outcome."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_outcomes(request, spark, awkward_dir):
+    with large_data_paths(spark):
+        return run_selected(request, spark, awkward_dir)
+
+
+@every_query
+def test_query_on_sample_data(sample_outcomes, small_dir, name):
+    assert_matches_sql(sample_outcomes[name].result(), small_dir, sql_definition(name))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_on_sample_data(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, sql_definition(name))
+@every_query
+def test_query_on_awkward_data_in_many_partitions(awkward_outcomes, awkward_dir, name):
+    assert_matches_sql(awkward_outcomes[name].result(), awkward_dir, sql_definition(name))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_on_awkward_data_in_many_partitions(spark, awkward_dir, like_a_cluster, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_definition(name))
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("layer_constraint_check", 12),
+        ("describe_features", 12),
+        ("feature_correlations", 144),
+        ("dataset_traits", 1),
+        ("pca_variance", 0),
+        ("incremental_gold_merge", 0),
+        ("malicious_host_clusters", 0),
+    ],
+)
+def test_query_on_empty_tables(spark, empty_dir, name, rows):
+    assert QUERIES[name](spark, empty_dir).count() == rows

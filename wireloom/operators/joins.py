@@ -12,6 +12,7 @@ from wireloom.runtime import materialize, scalar
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 2000
+HOT_KEY_SAMPLE = 0.01
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
@@ -26,23 +27,30 @@ def _row_bytes(schema: StructType, prefix: str = "") -> str:
     return " + ".join(sizes)
 
 
+def _commonest_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``HOT_KEYS`` commonest keys of a sample. They affect the balance, never the result."""
+    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    commonest = counts.orderBy(F.desc("count"), *on).limit(HOT_KEYS)
+    return materialize(commonest.selectExpr(*(f"`{name}` AS `_hot_{name}`" for name in on)))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key: inner, left, semi or anti.
+    """Join ``rows`` to a table with one row per key: inner, left, left_semi or left_anti.
 
-    The lookup is measured, and broadcast if it is small. Otherwise only its rows for the
-    ``HOT_KEYS`` commonest keys are broadcast. Rows with those keys are joined where they lie, and
-    no key in the shuffled rest can hold more than a ``1 / HOT_KEYS`` share of the rows.
+    The lookup is measured, and broadcast if it is small. Otherwise only its rows for the commonest
+    keys are broadcast. Rows with those keys are joined where they lie, and no key in the shuffled
+    rest holds much more than a ``1 / HOT_KEYS`` share of the rows.
     """
     on = list(on)
     lookup = materialize(lookup)
     if scalar(lookup, f"coalesce(sum({_row_bytes(lookup.schema)}), 0)") <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
 
-    commonest = rows.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(HOT_KEYS)
-    hot_keys = F.broadcast(materialize(commonest.select(F.struct(*on).alias("_hot"))))
-    is_hot = F.struct(*on) == F.col("_hot")
-    hot_lookup = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
-    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, on, how)
+    hot_keys = F.broadcast(_commonest_keys(rows, on))
+    is_hot = [F.expr(f"`{name}` <=> `_hot_{name}`") for name in on]
+    keeps_unmatched = how in ("left", "left_anti")
+    hot_rows = rows.join(hot_keys, is_hot, "left_semi") if keeps_unmatched else rows
+    hot = hot_rows.join(F.broadcast(lookup.join(hot_keys, is_hot, "left_semi")), on, how)
     return hot.unionByName(rows.join(hot_keys, is_hot, "left_anti").join(lookup, on, how))

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wireloom.runtime import materialize
+from wireloom.runtime import cores, materialize
 
-# A table up to this size is no larger than one range, so it is scanned as it is.
+MAX_ROWS_PER_RANGE = 2_000_000
+
+# A table up to this size is scanned faster than it could be cut into ranges.
 MAX_ROWS_UNRANGED = 250_000
 
 
@@ -32,14 +34,17 @@ def running_totals(
     so aggregate long runs of ties first.
     """
     rows = materialize(rows)
-    if rows.count() <= MAX_ROWS_UNRANGED:
+    size = rows.count()
+    if size <= MAX_ROWS_UNRANGED:
         return _scan(rows, group, order, sums, peaks)
 
     # Range bounds come from a sample, so they are pinned before two plans rely on them.
+    ranges = max(2 * cores(rows.sparkSession), size // MAX_ROWS_PER_RANGE)
     ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(ranges, *group, *order).withColumn("_range", F.spark_partition_id())
     )
-    scanned = _scan(ranged, ["_range", *group], order, sums, peaks)
+    range_per_task = ranged.repartitionById(ranges, "_range")
+    scanned = _scan(range_per_task, ["_range", *group], order, sums, peaks)
     corrected = {f"{name}_peak": f"greatest({name}_peak, _{name}_earlier)" for name in peaks}
     for name in sums:
         corrected[f"{name}_before"] = f"{name}_before + coalesce(_{name}_earlier, 0)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wireloom import schemas
 from wireloom.functions.features import BEHAVIOURAL_FEATURES
-from wireloom.functions.risk import BLOCKING_LEVELS
+from wireloom.functions.risk import BLOCKING_LEVELS, THRESHOLDS
 from wireloom.jobs.ingest import decode_captures
 from wireloom.jobs.scoring import flows_per_file
 from wireloom.jobs.training import Experiment
@@ -171,8 +171,11 @@ class LearningLoop:
     def _score(self, bundle: Bundle, flows: DataFrame, reviews: DataFrame, tag: str) -> dict:
         scores = bundle.score(flows).select("file_path", "flow_id", *SCORE_COLUMNS)
         scores = self.scores.append(scores, tag)
-        riskiest = self.scores.read().groupBy("flow_id").agg(
-            F.max("malicious_probability").alias("malicious_probability")
+        riskiest = (
+            self.scores.read()
+            .where(F.col("malicious_probability") >= THRESHOLDS["low"])
+            .groupBy("flow_id")
+            .agg(F.max("malicious_probability").alias("malicious_probability"))
         )
         queue = self.queue.replace(review_queue(riskiest, reviews), tag)
         blocked = f"count_if(confidence_level IN {BLOCKING_LEVELS}) AS blocked_flows"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.functions.labels import MALICIOUS
@@ -19,7 +19,7 @@ def _with_probability(predictions: DataFrame) -> DataFrame:
     return usable.withColumn("value", F.col("malicious_probability"))
 
 
-def _outcomes(predictions: DataFrame, *keys) -> DataFrame:
+def _outcomes(predictions: DataFrame, *keys: str | Column) -> DataFrame:
     """The number of truly malicious and of other labelled predictions per key."""
     malicious = F.col("label") == MALICIOUS
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.labels import BENIGN, MALICIOUS
@@ -56,7 +56,7 @@ def review_queue(scores: DataFrame, reviews: DataFrame, by: Sequence[str] = ())
     return row_numbers(waiting, by, [probability.desc(), "flow_id"], "queue_position")
 
 
-def _plain_verdict():
+def _plain_verdict() -> Column:
     return F.lower(F.trim("verdict"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.functions.labels import BENIGN, RULES, SUSPICIOUS, rule_number, severity_order
@@ -10,7 +10,7 @@ from wireloom.functions.numeric import rounded_percentage, sum_or_zero
 from wireloom.runtime import local_frame
 
 
-def _share_of_sessions():
+def _share_of_sessions() -> Column:
     """Each row's percentage of ``sessions``, on a table with one row per class or rule."""
     return rounded_percentage(F.col("sessions"), F.sum("sessions").over(Window.partitionBy()))
 
@@ -57,7 +57,7 @@ def summarize_labels(labelled: DataFrame) -> DataFrame:
 def compare_borderline(labelled: DataFrame) -> DataFrame:
     """Benign against suspicious sessions. A class without sessions still gets its row."""
 
-    def stats(label: str):
+    def stats(label: str) -> Column:
         member = F.col("label") == label
         return F.struct(
             F.lit(f"{label}_stats").alias("category"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom import schemas
@@ -71,7 +71,7 @@ def timed_packets(packets: DataFrame) -> DataFrame:
     return ip_packets(packets.where(is_finite("frame_time_epoch")))
 
 
-def handshake_step_counts() -> list:
+def handshake_step_counts() -> list[Column]:
     """The aggregates that ``HANDSHAKE_COMPLETE`` needs besides ``syn_count``."""
     return [
         F.count_if(has_flags(SYN_ACK)).alias("syn_ack_count"),

@@ -7,7 +7,7 @@ looks back within a stretch, and a one-row summary per stretch carries the rest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom import schemas
@@ -47,7 +47,7 @@ def _observations(headers: DataFrame) -> DataFrame:
 def _carried(observations: DataFrame) -> DataFrame:
     """What is known about a connection when each of its later stretches begins."""
 
-    def pick(aggregate: str, fact: str):
+    def pick(aggregate: str, fact: str) -> Column:
         return F.expr(f"{aggregate}({fact}, if({fact} IS NULL, NULL, frame_number)) AS {fact}")
 
     summaries = (

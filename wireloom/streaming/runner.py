@@ -20,22 +20,33 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """A stream keeps this number for life, and pays for every partition in every batch."""
+    if spark.sparkContext.master.startswith("local"):
+        return cores(spark)
+    return max(cores(spark), int(spark.conf.get(_PARTITIONS)))
+
+
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the user left unset, for the stream started inside the block."""
-    wanted = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores(spark))}
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Configure the stream started inside the block. The user's state store settings win."""
     with _starting:
-        unset = [name for name in wanted if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, wanted[name])
+        before = {name: spark.conf.get(name, None) for name in (*_STATE_SETTINGS, _PARTITIONS)}
+        spark.conf.set(_PARTITIONS, _state_partitions(spark))
+        for name, value in _STATE_SETTINGS.items():
+            spark.conf.set(name, before[name] or value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def start_stream(
@@ -57,7 +68,7 @@ def start_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
-    with _stream_defaults(rows.sparkSession):
+    with _stream_settings(rows.sparkSession):
         return writer.start()
 
 

@@ -35,6 +35,18 @@ def _feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*values))
 
 
+def _alike_together(flows: DataFrame, features: Sequence[str], *ties: str) -> DataFrame:
+    """Put flows with features of the same magnitudes next to each other in their partition.
+
+    They take the same paths through the trees, which then stay in the processor's cache.
+    """
+    if flows.isStreaming:
+        return flows
+    magnitudes = (F.rint(2 * F.log1p(numeric_feature(name))) for name in features)
+    shaped = flows.withColumn("_shape", F.xxhash64(*magnitudes))
+    return shaped.sortWithinPartitions("_shape", *features, *ties).drop("_shape")
+
+
 @dataclass(frozen=True)
 class Forest(Classifier):
     """A forest made of groves: MLlib forests whose trees all vote together."""
@@ -44,7 +56,8 @@ class Forest(Classifier):
     groves: list[RandomForestClassificationModel]
 
     def with_probabilities(self, flows: DataFrame) -> DataFrame:
-        voted = flows.withColumn("_vector", _feature_vector(self.card.features))
+        features = self.card.features
+        voted = _alike_together(flows, features).withColumn("_vector", _feature_vector(features))
         for number, grove in enumerate(self.groves):
             votes = vector_to_array(F.col("_votes"))
             voted = grove.transform(voted).withColumn(f"_votes{number}", votes).drop("_votes")
@@ -90,14 +103,11 @@ class ForestSettings:
         training = TrainingSet.of(flows, features, self.weighting)
         grove_sizes, partitions = self._divide(training.size, cores(spark))
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(training.classes))}}
-        examples = (
-            training.rows.repartition(partitions, "flow_id")
-            .sortWithinPartitions(F.xxhash64("flow_id"))
-            .select(
-                _feature_vector(features).alias("_vector"),
-                F.col("class_index").cast("double").alias("label", metadata=nominal),
-                "weight",
-            )
+        dealt = training.rows.repartition(partitions, "flow_id")
+        examples = _alike_together(dealt, features, "flow_id").select(
+            _feature_vector(features).alias("_vector"),
+            F.col("class_index").cast("double").alias("label", metadata=nominal),
+            "weight",
         )
         with cached(examples):
             fits = [

@@ -6,17 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from wireloom.runtime import materialize, scalar
+from wireloom.runtime import estimated_bytes, materialize, scalar
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# The optimizer knows the compressed size of files, so its estimate is trusted only with this margin.
+ESTIMATE_MARGIN = 32
 HOT_KEYS = 2000
 HOT_KEY_SAMPLE = 0.01
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for the memory that a row of scalars and structs takes."""
+    """SQL for the memory that a row takes."""
     sizes = [f"{8 * (len(schema) + 2)}L"]
     for field in schema:
         column = f"{prefix}`{field.name}`"
@@ -24,6 +26,8 @@ def _row_bytes(schema: StructType, prefix: str = "") -> str:
             sizes.append(_row_bytes(field.dataType, f"{column}."))
         elif isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length({column}), 0)")
+        elif isinstance(field.dataType, ArrayType | MapType):
+            sizes.append(f"coalesce(8 * size({column}) + octet_length(string({column})), 0)")
     return " + ".join(sizes)
 
 
@@ -39,11 +43,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key: inner, left, left_semi or left_anti.
 
-    The lookup is measured, and broadcast if it is small. Otherwise only its rows for the commonest
-    keys are broadcast. Rows with those keys are joined where they lie, and no key in the shuffled
-    rest holds much more than a ``1 / HOT_KEYS`` share of the rows.
+    A small lookup is broadcast. It is measured first, unless the plan's statistics settle its size.
+    Of a large one, only the rows for the commonest keys are broadcast. Rows with those keys are
+    joined where they lie, and no key in the shuffled rest holds much more than a ``1 / HOT_KEYS``
+    share of the rows.
     """
     on = list(on)
+    if ESTIMATE_MARGIN * estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), on, how)
     lookup = materialize(lookup)
     if scalar(lookup, f"coalesce(sum({_row_bytes(lookup.schema)}), 0)") <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)

@@ -25,17 +25,18 @@ def running_totals(
     order: Sequence[str | Column],
     sums: Sequence[str],
     peaks: Sequence[str] = (),
+    always_split: bool = False,
 ) -> DataFrame:
     """Add running aggregates within each ``group``, along ``order``.
 
     Each column ``x`` of ``sums``, which must not be null, gives ``x_before`` over strictly earlier
     rows, ``x_upto`` over those and the row's ties, and ``x_total`` over the whole group. Each
     column of ``peaks`` gives ``x_peak``, its greatest value up to the row. Tied rows share a task,
-    so aggregate long runs of ties first.
+    so aggregate long runs of ties first. A small table is cut into ranges only on ``always_split``.
     """
     rows = materialize(rows)
     size = rows.count()
-    if size <= MAX_ROWS_UNRANGED:
+    if size <= MAX_ROWS_UNRANGED and not always_split:
         return _scan(rows, group, order, sums, peaks)
 
     # Range bounds come from a sample, so they are pinned before two plans rely on them.

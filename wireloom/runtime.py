@@ -71,6 +71,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``df``, which takes no Spark job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_narrow(scan: DataFrame) -> bool:
     """Whether a scan has so few splits that half of the cores would stand idle."""
     return 2 * scan.rdd.getNumPartitions() <= cores(scan.sparkSession)

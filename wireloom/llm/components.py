@@ -15,7 +15,8 @@ def with_component(
     """Set column ``name`` to the component of column ``node``."""
     lookup = components.select(F.col("node").alias(node), F.col("component").alias("_found"))
     found = lookup_join(rows, lookup, [node], "left")
-    return found.withColumn(name, F.coalesce("_found", node)).drop("_found")
+    columns = dict.fromkeys([*rows.columns, name])
+    return found.withColumn(name, F.coalesce("_found", node)).select(*columns)
 
 
 def _point_at_roots(parents: DataFrame) -> DataFrame:

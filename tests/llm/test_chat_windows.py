@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_runs_no_python, with_clashes
+from wireloom.llm import chat_windows
 from wireloom.llm.chat_windows import (
     MARKER_TOKENS,
     TURN_END,
@@ -47,8 +48,15 @@ def conversations():
     }
 
 
+@pytest.fixture(scope="module", params=[2**20, 60], ids=["in one task", "in ranges"], autouse=True)
+def task_size(request):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(chat_windows, "MAX_BYTES_IN_ONE_TASK", request.param)
+        yield
+
+
 @pytest.fixture(scope="module")
-def windows(spark):
+def windows(spark, task_size):
     rows = [(c, 3 * n, *turn) for c, turns in conversations().items() for n, turn in enumerate(turns)]
     table = with_clashes(turns_table(spark, rows).repartition(5), "tokens", "at", "position")
     found = format_chat_windows(table, BUDGET, HISTORY, count_tokens=F.length)

@@ -4,16 +4,17 @@ A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles and
 ``<|`` are escaped, so no content can pose as a marker, and ``read_turns`` restores it exactly.
 
 Prefix sums of turn tokens cut each conversation into segments of bounded size, and each segment
-greedily into windows. No task ever holds more of a conversation than one segment.
+greedily into windows. Ordinary conversations are shuffled once. A long one is summed in ranges, so
+that no task gets all of it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.llm.columns import let, or_empty
@@ -26,6 +27,10 @@ MARKER_TOKENS = 4
 TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
 ROLE_ESCAPES = (*TEXT_ESCAPES, ("\n", "&#10;"))
 WINDOWS_PER_SEGMENT = 16
+MAX_BYTES_IN_ONE_TASK = 4 * 2**20
+
+_TURN_ORDER = ("is_unnumbered", "turn", "is_spoken", "head", "body")
+_OPENING_SYSTEM = "if(segment = 0 AND NOT turns[0].is_spoken, turns[0], NULL)"
 
 
 def _replace_all(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
@@ -56,7 +61,7 @@ def _render(turns: DataFrame, count_tokens: Callable[[Column], Column], target:
     """Each turn's sort keys, and its ``head`` and ``body`` as a window holds them."""
     role, text = or_empty("role"), or_empty("text")
     return turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conversation",
         F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
         (role != "system").alias("is_spoken"),
@@ -67,28 +72,51 @@ def _render(turns: DataFrame, count_tokens: Callable[[Column], Column], target:
     )
 
 
-def _segments(rendered: DataFrame, length: int, history: int) -> DataFrame:
-    """One row per stretch of ``length`` tokens: its ``turns``, history first, and ``system``."""
-    order = ["is_unnumbered", "turn", "is_spoken", "head", "body"]
-    distinct = rendered.withColumn("row", F.monotonically_increasing_id())
-    summed = running_totals(
-        distinct, ["conversation"], [*order, "row"], ["tokens"], always_split=True
-    )
-    fields = "tokens, turn, head, body, is_target"
+def _collect_segments(summed: DataFrame, length: int, history: int) -> DataFrame:
+    """One row per stretch of ``length`` tokens, with its ``turns`` and the history before them."""
+    turn = "struct(tokens_before AS at, tokens, head, body, is_spoken, is_target)"
     own, following = f"tokens_before DIV {length}", f"(tokens_before + {history}) DIV {length}"
-    segments = (
+    return (
         summed.selectExpr("*", f"explode(sequence({own}, {following})) AS segment")
         .groupBy("conversation", "segment", F.col("tokens_total").alias("total"))
-        .agg(F.expr(f"sort_array(collect_list(struct(tokens_before AS at, {fields}))) AS turns"))
+        .agg(F.expr(f"sort_array(collect_list({turn})) AS turns"))
     )
 
-    opening = F.expr(f"if(is_spoken, NULL, struct(head, body, struct(0L AS at, {fields}) AS turn))")
-    systems = (
-        rendered.groupBy("conversation")
-        .agg(F.min(F.struct(*order[:3], opening.alias("opening"))).opening.turn.alias("system"))
-        .where("system IS NOT NULL")
-    )
-    return lookup_join(segments, store(systems), ["conversation"], "left")
+
+def _ordinary_segments(rendered: DataFrame, length: int, history: int) -> DataFrame:
+    whole = Window.partitionBy("conversation")
+    so_far = whole.orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before, total = F.sum("tokens").over(so_far) - F.col("tokens"), F.sum("tokens").over(whole)
+    summed = rendered.withColumns({"tokens_before": before, "tokens_total": total})
+    system = F.first(F.expr(_OPENING_SYSTEM), ignorenulls=True).over(whole)
+    return _collect_segments(summed, length, history).withColumn("system", system)
+
+
+def _long_segments(rendered: DataFrame, length: int, history: int) -> DataFrame:
+    untied = rendered.withColumn("row", F.monotonically_increasing_id())
+    order = [*_TURN_ORDER, "row"]
+    summed = running_totals(untied, ["conversation"], order, ["tokens"], always_split=True)
+    segments = store(_collect_segments(summed, length, history))
+    systems = segments.where("segment = 0").selectExpr("conversation", f"{_OPENING_SYSTEM} system")
+    return lookup_join(segments, systems, ["conversation"], "left")
+
+
+def _segments(
+    turns: DataFrame, render: Callable[[DataFrame], DataFrame], length: int, history: int
+) -> DataFrame:
+    """The segments of all conversations, each with its conversation's opening ``system`` turn."""
+    keyed = turns.select(F.struct("conv_id").alias("conversation"), "turn", "role", "text")
+    size = F.octet_length(F.concat_ws("", "role", "text")) + len(TURN_START + TURN_END)
+    sizes = keyed.groupBy("conversation").agg(F.sum(size).alias("size"))
+    long = store(sizes.where(F.col("size") > MAX_BYTES_IN_ONE_TASK).drop("size"))
+
+    def select(how: str) -> DataFrame:
+        return render(lookup_join(keyed, long, ["conversation"], how))
+
+    segments = _ordinary_segments(select("left_anti"), length, history)
+    if long.isEmpty():
+        return segments
+    return segments.unionByName(_long_segments(select("left_semi"), length, history))
 
 
 def _spans(fresh: Column, room: Column, history: int) -> Column:
@@ -144,7 +172,8 @@ def format_chat_windows(
     if not 0 <= history < budget:
         raise ValueError("The history must be shorter than the budget.")
     length = WINDOWS_PER_SEGMENT * budget
-    segments = _segments(store(_render(turns, count_tokens, target_role)), length, history)
+    render = partial(_render, count_tokens=count_tokens, target=target_role)
+    segments = _segments(turns, render, length, history)
 
     system_tokens = F.coalesce("system.tokens", F.lit(0))
     room = budget - system_tokens

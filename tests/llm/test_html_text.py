@@ -32,6 +32,10 @@ LAYOUTS = {
     "named": f"<div id='topNav'>Site</div><div class='post has-sidebar'>{BODY}</div>"
     f"<div class='comment-list'><article>{OTHER * 9}</article></div><div class=cookie>{OTHER}</div>",
     "unnamed": f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>(c) Someone</div>",
+    "replies": f"<article>{BODY}<article>{OTHER * 9}</article></article><article>{OTHER}</article>",
+    "teaser": f"<div>{BODY}</div>{MENU}<article>More news</article>",
+    "divided": f"<div>Site</div><div><div>A title</div><div>{FIRST}</div><div>Short one.</div>"
+    f"<div>{SECOND}</div></div><div>(c) Someone</div>",
     "table": f"<table><tr><td>{MENU}</td><td>{BODY}</td><td>{KEYWORDS}</td></tr></table>",
     "flat": f"<p>Log in</p>{MENU}{BODY}<p>{KEYWORDS}</p><p>(c) Someone</p>",
     "interrupted": f"<article><header><h1>A title</h1></header>{FIRST}<div class=ad>Buy</div>Short "

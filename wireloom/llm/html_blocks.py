@@ -43,8 +43,9 @@ class Block(NamedTuple):
     text: str
     link_density: float
     is_furniture: bool
-    is_heading: bool
-    mark: str | None  # "article" or "main", inside such an element
+    heading: str | None  # such as "h1", inside a heading
+    article: int  # the number of the innermost enclosing article element, or 0
+    in_main: bool
     containers: tuple[int, ...]  # the nearest enclosing containers, innermost last; 0 is the page
 
 
@@ -52,9 +53,10 @@ class _Element(NamedTuple):
     tag: str = ""
     is_unseen: bool = False
     is_furniture: bool = False
-    is_heading: bool = False
     is_link: bool = False
-    mark: str | None = None
+    heading: str | None = None
+    article: int = 0
+    in_main: bool = False
     containers: tuple[int, ...] = (0,)
 
 
@@ -113,7 +115,7 @@ class _BlockReader(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._open[-1]
         is_main = tag == "main" or attributes.get("role") == "main"
-        is_furniture = _is_furniture(tag, attributes, parent.mark == "article")
+        is_furniture = _is_furniture(tag, attributes, parent.article > 0)
         is_unseen = tag in UNSEEN or _is_hidden(attributes) or is_furniture and tag not in BLOCKS
         containers = parent.containers
         if tag in CONTAINERS:
@@ -125,9 +127,10 @@ class _BlockReader(HTMLParser):
                 tag,
                 parent.is_unseen or is_unseen,
                 (parent.is_furniture or is_furniture) and not is_main,
-                parent.is_heading or tag in HEADINGS,
                 parent.is_link or tag == "a" and "href" in attributes,
-                "article" if tag == "article" else parent.mark or ("main" if is_main else None),
+                tag if tag in HEADINGS else parent.heading,
+                containers[-1] if tag == "article" else parent.article,
+                parent.in_main or is_main,
                 containers,
             )
         )
@@ -144,10 +147,8 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             at = self._open[-1]
-            density = self._link_chars / len(text)
-            self.blocks.append(
-                Block(text, density, at.is_furniture, at.is_heading, at.mark, at.containers)
-            )
+            context = at.is_furniture, at.heading, at.article, at.in_main, at.containers
+            self.blocks.append(Block(text, self._link_chars / len(text), *context))
         self._pieces, self._link_chars = [], 0
 
 

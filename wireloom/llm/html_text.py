@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,20 +52,36 @@ class BlockRules:
         return NEAR_GOOD if in_article or stop_density >= self.low_stop_density else BAD
 
 
-def _find_article(blocks: Sequence[Block], rules: BlockRules) -> list[bool]:
-    """Which blocks lie in the article: the marked one, or else the element with the most text."""
-    by_container: Counter[int] = Counter()
-    by_mark: Counter[str | None] = Counter()
+def _lengths(blocks: Iterable[Block], key: Callable[[Block], int]) -> Counter[int]:
+    lengths: Counter[int] = Counter()
     for block in blocks:
-        if not block.is_furniture and block.link_density <= rules.max_link_density_in_article:
-            by_container[block.containers[-1]] += len(block.text)
-            by_mark[block.mark] += len(block.text)
-    for mark in ("article", "main"):
-        # A mark around a small part of a long page is a teaser, not the article.
-        if by_mark[mark] and by_mark.total() <= 4 * max(by_mark[mark], rules.long_length):
-            return [block.mark == mark for block in blocks]
-    fullest = max(by_container, key=by_container.get, default=0)
-    return [fullest != 0 and fullest in block.containers for block in blocks]
+        lengths[key(block)] += len(block.text)
+    return lengths
+
+
+def _marked_article(content: Sequence[Block]) -> Callable[[Block], bool] | None:
+    """The article element with the title or else the most text, or failing that the main element."""
+    articles = _lengths((block for block in content if block.article), attrgetter("article"))
+    titled = {block.article for block in content if block.heading == "h1"}
+    best = max(articles, key=lambda number: (number in titled, articles[number]), default=-1)
+    for holds in (lambda block: block.article == best, attrgetter("in_main")):
+        lengths = _lengths(content, holds)
+        # An untitled mark around a small part of the page is a teaser, not the article.
+        if lengths[True] and (best in titled or 4 * lengths[True] >= lengths.total()):
+            return holds
+    return None
+
+
+def _fullest_container(content: Sequence[Block]) -> Callable[[Block], bool]:
+    """The container with the most text, or its parent if it is one paragraph among several."""
+    lengths = _lengths(content, lambda block: block.containers[-1])
+    fullest = max(lengths, key=lengths.get, default=0)
+    sole = [b for b in content if b.containers[-1] and len(b.text) == lengths[b.containers[-1]]]
+    parents = {block.containers[-1]: block.containers[-2] for block in sole}
+    siblings = [lengths[own] for own, parent in parents.items() if parent == parents.get(fullest)]
+    if len(siblings) > 2 and sum(siblings) > 1.5 * lengths[fullest]:
+        fullest = parents[fullest] or fullest
+    return lambda block: fullest != 0 and fullest in block.containers
 
 
 def _nearest(classes: Sequence[str], skipped: set[str], edge: str) -> list[tuple[str, str]]:
@@ -97,18 +114,18 @@ def inherit_classes(classes: Sequence[str], edge: str) -> list[str]:
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, in page order and joined by spaces."""
     blocks = split_blocks(html)
-    kept = []
-    placed = zip(blocks, _find_article(blocks, rules), strict=True)
-    runs = [(inside, [b for b, _ in run]) for inside, run in groupby(placed, key=lambda p: p[1])]
-    is_marked = any(inside and run[0].mark for inside, run in runs)
-    for inside, run in runs:
+    link_limit = rules.max_link_density_in_article
+    content = [b for b in blocks if not b.is_furniture and b.link_density <= link_limit]
+    marked, kept = _marked_article(content), []
+    for inside, grouped in groupby(blocks, marked or _fullest_container(content)):
+        run = list(grouped)
         if inside:
             # An advert or form interrupts an article without ending it.
             run = [block for block in run if not block.is_furniture]
-        elif is_marked:
+        elif marked:
             continue
         classes = [rules.classify(block, inside) for block in run]
-        classes = [NEAR_GOOD if c == SHORT and b.is_heading else c for b, c in zip(run, classes)]
+        classes = [NEAR_GOOD if c == SHORT and b.heading else c for b, c in zip(run, classes)]
         final = inherit_classes(classes, GOOD if inside else BAD)
         kept += [block.text for block, own in zip(run, final, strict=True) if own == GOOD]
     return " ".join(kept)

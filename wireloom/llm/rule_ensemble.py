@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -40,8 +40,7 @@ class Condition(NamedTuple):
     above: bool
     threshold: float
 
-    def holds(self, counts: Column) -> Column:
-        value = _statistic(counts, self.statistic)
+    def holds(self, value: Column) -> Column:
         return value > self.threshold if self.above else value <= self.threshold
 
     def __str__(self) -> str:
@@ -51,8 +50,11 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
-def _fires(rule: Rule, counts: Column) -> Column:
-    return reduce(and_, (condition.holds(counts) for condition in rule)).cast("double")
+def compile_rules(rules: Collection[Rule], counts: Column) -> Column:
+    """An array that has 1 for each rule that holds for these ``text_counts``, and 0 otherwise."""
+    values = {name: _statistic(counts, name) for name in STATISTICS}
+    tests = {c: c.holds(values[c.statistic]) for c in set().union(*rules)}
+    return F.array(*(reduce(and_, map(tests.get, rule)) for rule in rules)).cast("array<double>")
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,9 @@ class RuleEnsemble:
         """The probability that a text is good. A null text scores like an empty one."""
 
         def log_odds(counts: Column) -> Column:
-            terms = [weight * _fires(rule, counts) for rule, weight in self.weights.items()]
-            return F.aggregate(F.array(F.lit(0.0), *terms), F.lit(self.intercept), lambda a, b: a + b)
+            weights = F.lit(list(self.weights.values())).cast("array<double>")
+            terms = F.zip_with(compile_rules(self.weights, counts), weights, lambda x, w: x * w)
+            return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
 
         return 1 / (1 + F.exp(-let(text_counts(text), log_odds)))
 
@@ -130,7 +133,7 @@ def fit_rule_ensemble(
     if not rules:
         return RuleEnsemble(math.log(good / bad), {})
 
-    fired = F.array(*(_fires(rule, counts) for rule in rules)).alias("fired")
+    fired = compile_rules(rules, counts).alias("fired")
     patterns = sample.select("label", fired).groupBy("label", "fired").count()
     patterns = materialize(patterns.orderBy("fired", "label").limit(max_rows))
     lasso = LogisticRegression(

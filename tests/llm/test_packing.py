@@ -122,7 +122,7 @@ def test_places_ignore_partitioning_when_one_length_is_hot(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert queries.packing_manifest(documents(spark, [])).collect() == []
+    assert pack_pieces(queries.document_pieces(documents(spark, []))).collect() == []
 
 
 def test_the_query_packs_the_sample_within_a_percent_of_the_least(spark, small_dir):

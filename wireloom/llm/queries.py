@@ -32,11 +32,11 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return classify_quality(documents, fit_rule_ensemble(documents, labels.where(~is_held_out())))
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids."""
+def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of each document, with a checksum of their token ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_pieces(documents, path, END_OF_DOCUMENT, wordwise=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,8 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4,096 tokens."""
-    return packing_manifest(load(spark, data_dir, "documents"))
+    """Where each piece of each document lies among sequences of 4,096 tokens."""
+    return pack_pieces(document_pieces(load(spark, data_dir, "documents")).drop("token_ids"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ text counts as empty. Rows without a ``doc_id`` cannot be compared as near copie
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from wireloom.llm.decontamination import find_contamination
 from wireloom.llm.jaccard_join import near_duplicate_groups
 from wireloom.llm.line_dedup import deduplicate_lines
-from wireloom.llm.queries import packing_manifest, score_quality
+from wireloom.llm.packing import assemble_sequences, pack_pieces
+from wireloom.llm.queries import document_pieces, score_quality
 from wireloom.llm.storage import load, store
 from wireloom.operators.joins import lookup_join
+from wireloom.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -73,8 +76,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenize each document, and give each of its pieces a place in a training sequence."""
+    return pack_pieces(document_pieces(docs))
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -92,3 +95,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a corpus folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="a folder with documents, labels and benchmark tables")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.corpus)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -11,7 +12,6 @@ import pytest
 from wireloom.operators import graph_steps, joins, ordering
 from wireloom.runtime import local_frame
 from wireloom.schemas import ddl
-from wireloom.sources.datasets import TABLES
 
 
 def frame(spark, schema, rows):
@@ -38,8 +38,8 @@ def keyed(table, *key):
 def run_sql(data_dir, statement):
     """A statement's result over a data set, from DuckDB."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 

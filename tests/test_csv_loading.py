@@ -2,9 +2,12 @@
 
 import pytest
 
+from tests import captures
 from tests.helpers import Stopped, keyed, records, settings, stop
-from wireloom.jobs import ingest
-from wireloom.jobs.ingest import BronzeStore, load_feature_files
+from wireloom import runtime, schemas
+from wireloom.jobs.ingest import BronzeStore, audit_exports, load_feature_files
+from wireloom.jobs.layers import Layers
+from wireloom.operators import csv_records
 from wireloom.sources.tables import read_table
 from wireloom.sources.text import read_lines
 
@@ -25,7 +28,7 @@ def test_lines_keep_their_numbers_across_splits(spark, inbox):
 
 
 def test_columns_match_by_name_and_bad_lines_are_set_aside(spark, inbox, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "LINES_PER_RUN", 2)
+    monkeypatch.setattr(csv_records, "LINES_PER_RUN", 4)
     (inbox / "B.csv").write_bytes(b"ip.src,extra,ip.ttl,ip.ttl\r\n a ,x,64.0,junk\r\n\r\n,x,,\r\n")
     refused = ["64.5,b", "1e2,b", " 64,b", "2147483648,b", "ip.ttl,ip.src", "64,b,c", "64"]
     (inbox / "a.csv").write_text("\n".join(["ip.ttl,ip.src", "-1,b", *refused, "-1,b"]))
@@ -74,3 +77,38 @@ def test_feature_files_accept_every_boolean_spelling(spark, inbox, tmp_path):
     }
     quarantined = records(read_table(spark, str(tmp_path / "out" / "bad_lines")))
     assert sorted(row["line_text"] for row in quarantined) == refused
+
+
+def test_hidden_names_and_long_paths_are_loaded_and_staged_once(spark, inbox, tmp_path, monkeypatch):
+    for number, name in enumerate([".w.csv", "_x.csv", "y" * 200 + ".csv", "_notes.txt"], 1):
+        (inbox / name).write_text(f"frame.len\r\n{number}")
+    workspaces, new_workspace = [], runtime.new_workspace
+    monkeypatch.setattr(runtime, "new_workspace", lambda *a: workspaces.append(a) or new_workspace(*a))
+
+    store = BronzeStore(spark, str(tmp_path / "out"))
+    loaded = store.load_files([str(inbox)])
+    assert sorted(loaded.select("id", "frame_len").collect()) == [(1, 1), (2, 2), (3, 3)]
+    assert len(workspaces) == 1
+    assert store.load_files([str(inbox / "_x.csv")]).count() == 0
+
+
+def test_a_byte_order_mark_is_part_of_the_first_name_for_load_and_audit(spark, inbox, tmp_path):
+    lines = ["\ufeffip.ttl,frame.len", "junk,1", "64,2"]
+    (inbox / "a.csv").write_text("\n".join(lines), encoding="utf-8")
+    assert [row.line_text for row in read_lines(spark, [str(inbox)]).collect()] == lines
+
+    rows = [("a.csv", number, line) for number, line in enumerate(lines, 1)]
+    table = runtime.local_frame(spark, rows, schemas.ddl(schemas.TEXT_LINES))
+    loaded = BronzeStore(spark, str(tmp_path / "out")).load_files([str(inbox)])
+    assert loaded.count() == audit_exports(table, str(tmp_path / "audit")).first().good_lines == 2
+
+
+def test_ids_go_on_from_a_table_that_was_built_from_captures(spark, inbox, tmp_path):
+    talk = [captures.on_link(packet) for packet in captures.conversation()]
+    (inbox / "talk.pcap").write_bytes(captures.capture(talk))
+    Layers(spark, str(tmp_path)).rebuild_from_folders([str(inbox)])
+    store = BronzeStore(spark, str(tmp_path))
+    for name, text in (("empty.csv", "frame.len\n"), ("more.csv", "frame.len\n60\n")):
+        (inbox / name).write_text(text)
+        store.load_files([str(inbox)])
+    assert sorted(row.id for row in store.packets.read().collect()) == list(range(1, len(talk) + 2))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, keyed, records, run_sql
 from wireloom.jobs.findings import AnomalyStore
+from wireloom.operators import incidents
 from wireloom.operators.constraints import SEVERITIES
 from wireloom.operators.findings import current_findings, is_strict_json
 from wireloom.operators.incidents import connected_components, earliest_exposure
 from wireloom.plans.definitions import sql_definition
 from wireloom.runtime import local_frame
 from wireloom.sources.datasets import load
-from wireloom.sources.tables import read_table
+from wireloom.sources.tables import Table, read_table
 
 
 def parses(text):
@@ -84,10 +85,15 @@ def test_long_chains_and_lone_hosts_are_components(spark, like_a_cluster):
     assert sorted(sizes.values()) == [1, 201, 201] and len({leader for _, leader in sizes}) == 3
 
 
-def test_exposure_runs_forward_in_time_over_any_number_of_hops(spark):
+def test_exposure_runs_forward_in_time_over_many_hops_in_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(incidents, "_task_count", lambda *_: 8)
+    passes, append = [], Table.append
+    monkeypatch.setattr(Table, "append", lambda *a: passes.append(a) or append(*a))
     chain = [(f"h{n}", f"h{n + 1}", 10.0 + n // 2) for n in range(2000)]
     useless = [("h5", "too early", 11.0), ("backwards", "h0", 50.0), ("h9", "h1", 99.0)]
-    contacts = local_frame(spark, chain + useless, "src string, dst string, time double")
+    scattered = random.Random(0).sample(chain + useless, len(chain + useless))
+    contacts = local_frame(spark, scattered, "src string, dst string, time double").repartition(9)
     seeds = local_frame(spark, [("h0", 10.0), ("h3", 500.0)], "ip string, exposed_at double")
     expected = {"h0": 10.0} | {dst: time for _, dst, time in chain}
     assert dict(earliest_exposure(contacts, seeds).collect()) == expected
+    assert 2 < len(passes[1:]) <= 8 + 1

@@ -1,11 +1,14 @@
 """Reruns and restarts of the jobs that keep the layer tables."""
 
+from collections import Counter
+from datetime import datetime
+
 import pytest
 
 from tests.helpers import Stopped, assert_same_rows, frame, stop
 from wireloom import schemas
 from wireloom.jobs.incremental import IncrementalLayers
-from wireloom.jobs.layers import Layers
+from wireloom.jobs.layers import Layers, report_stored_labels
 from wireloom.jobs.reviews import ReviewedFlows
 from wireloom.operators.constraints import ConstraintViolation
 from wireloom.operators.flows import build_flows
@@ -32,22 +35,30 @@ def test_a_stopped_rebuild_leaves_whole_layers_and_can_be_repeated(
         assert spark.read.csv(path, header=True).count() == size
 
 
-def test_shared_session_ids_are_reported_and_refused_as_a_gold_key(spark, tmp_path):
+def test_shared_session_ids_are_reported_and_kept_or_refused_on_both_routes(spark, tmp_path):
     ends = {"ip_src": "a", "ip_dst": "b"}
     twins = [ends | {"id": 1, "ip_proto": 0}, ends | {"id": 2, "ip_proto": None}]
-    layers = Layers(spark, str(tmp_path))
-    sessions = layers.refresh_silver(frame(spark, schemas.BRONZE, twins))
+    packets = frame(spark, schemas.BRONZE, twins)
+    strict = Layers(spark, str(tmp_path), shared_ids="refuse")
+    sessions = strict.refresh_silver(packets)
     assert read_table(spark, f"{tmp_path}/shared_session_ids").collect() == [("a:0-b:0-0", 2)]
-    with pytest.raises(ConstraintViolation, match="flow_id unique"):
-        layers.refresh_gold(sessions)
-    assert not layers.gold.current()
+    for route, source in ((strict.refresh_gold, sessions), (strict.rebuild, packets)):
+        with pytest.raises(ConstraintViolation, match="flow_id unique"):
+            route(source)
+    assert not strict.gold.current()
+
+    lenient = Layers(spark, str(tmp_path))
+    stepwise = lenient.refresh_gold(sessions)
+    lenient.rebuild(packets)
+    assert stepwise.count() == lenient.gold.read().count() == 2
 
 
 def test_daily_merges_equal_a_rebuild_despite_stops_and_replays(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     packets = load(spark, awkward_dir, "bronze_packets")
-    early = packets.where("loaded_at < '2025-03-09' OR loaded_at < '2025-03-10' AND id < 5e6")
+    # The packets that come late to their date have the smaller ids.
+    early = packets.where("loaded_at < '2025-03-09' OR loaded_at < '2025-03-10' AND id > 5e6")
     layers = IncrementalLayers(spark, str(tmp_path))
     layers.merge_daily(early)
     assert_same_rows(layers.silver.read().select(*schemas.SESSION), sessionize(early))
@@ -82,3 +93,24 @@ def test_reviews_can_be_merged_in_any_order_and_again(spark, small_dir, tmp_path
     assert_same_rows(stepwise.unusable.read(), at_once.unusable.read())
     reasons = {row.reason for row in stepwise.unusable.read().collect()}
     assert reasons == {"unknown_flow", "unknown_verdict", "missing_verdict"}
+
+
+def test_a_reviewed_label_shows_in_the_class_reports(spark, tiny_dir, tmp_path):
+    sessions, output = load(spark, tiny_dir, "session_archive"), str(tmp_path)
+    gold = Layers(spark, output).refresh_gold(sessions)
+    review = {
+        "review_id": 1,
+        "flow_id": gold.where("label = 'benign'").first().flow_id,
+        "verdict": "scan",
+        "reviewed_at": datetime(2025, 8, 1),
+    }
+    reviewed = ReviewedFlows(spark, output).merge(
+        gold, frame(spark, schemas.REVIEWS, [review]), load(spark, tiny_dir, "verdict_classes")
+    )
+    expected = Counter(dict(gold.groupBy("label").count().collect()))
+    expected.update(benign=-1, malicious=1)
+
+    summary = report_stored_labels(sessions, reviewed, output)
+    assert dict(summary.select("label", "sessions").collect()) == expected
+    borderline = spark.read.csv(f"{output}/borderline/current", header=True).first()
+    assert borderline[:2] == ("benign_stats", str(expected["benign"]))

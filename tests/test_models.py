@@ -5,11 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, keyed, records, standardized
 from wireloom.functions.features import BEHAVIOURAL_FEATURES
-from wireloom.models import boosting, neighbours, presets, splits
+from wireloom.models import boosting, cells, neighbours, presets, splits
 from wireloom.models.bundle import Bundle
 from wireloom.plans import learning
 from wireloom.runtime import local_frame
@@ -90,6 +93,50 @@ def test_one_flow_of_one_class_is_enough_to_train(spark, settings):
     assert (row.all_probabilities, row.malicious_probability) == ({"benign": 1}, 0)
 
 
+@either_model
+def test_a_model_is_the_same_for_any_partitioning_and_number_of_cores(spark, monkeypatch, settings):
+    flows = examples(spark, "string((x + y + pmod(hash(id), 40)) DIV 80)")
+    flows = flows.withColumn("x", F.expr("x + xxhash64(flow_id) / 1e19"))
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 100)
+
+    def predictions(cores, partitions):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = settings.fit(flows.repartition(partitions), ["x", "y"])
+        return keyed(model.predict(flows), "flow_id")
+
+    assert predictions(cores=2, partitions=2) == predictions(cores=8, partitions=5)
+
+
+def test_flat_nodes_vote_like_the_fitted_trees(spark, monkeypatch):
+    groves, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *a: groves.append(fit(*a)) or groves[0])
+    flows = examples(spark, "string((x + y + pmod(hash(id), 40)) DIV 80)")
+    for row in presets.LIGHT_FOREST.fit(flows, ["x", "y"]).predict(flows).take(100):
+        expected = groves[0].predictProbability(Vectors.dense(row.x, row.y))
+        assert [share for _, share in sorted(row.all_probabilities.items())] == pytest.approx(expected)
+
+
+def test_a_boosting_round_draws_single_flows_and_keeps_them_for_all_levels(spark, monkeypatch):
+    flows = examples(spark, "if(id % 2 = 0, 'a', 'b')", 1000)
+    settings = replace(QUICK["boosted"], max_rounds=4, rate=0, held_out_share=0)
+    drawn, deepen = {}, boosting.BoostingSettings._deepen
+
+    def count_and_deepen(self, grown, histogram):
+        # At even odds, each drawn flow adds a curvature of a half for each of the two classes.
+        drawn.setdefault(grown.multiplier, []).append(histogram[..., 1].sum())
+        return deepen(self, grown, histogram)
+
+    monkeypatch.setattr(boosting.BoostingSettings, "_deepen", count_and_deepen)
+    settings.fit(flows, ["constant"])
+    assert all(sizes == sizes[:1] * 3 and 750 < sizes[0] < 850 for sizes in drawn.values())
+    assert len(drawn) == 4 and len({sizes[0] for sizes in drawn.values()}) > 1
+
+
+def test_the_least_improvement_resets_patience(spark):
+    settings = replace(QUICK["boosted"], max_rounds=6, rate=1e-5, patience=2)
+    assert settings.fit(examples(spark, "string(x DIV 50)"), ["x"]).card.rounds_used == 6
+
+
 def test_the_first_boosted_trees_take_the_newton_step(spark):
     flows = examples(spark, "if(id < 100, 'a', 'b')", 400).withColumn("x", F.expr("label = 'a'"))
     settings = replace(QUICK["boosted"], max_rounds=1, row_share=1, held_out_share=0, l1=0)
@@ -153,8 +200,23 @@ def test_similar_attacks_are_within_a_tenth_of_the_nearest(spark, small_dir, mon
         assert row["distance"] <= 1.1 * np.sort(distances)[rank - 1] + 1e-9
 
 
-@pytest.mark.parametrize("size", [0, 2, 600])
-def test_without_slack_the_search_is_exact_even_among_copies(spark, monkeypatch, size):
+def test_a_full_cell_is_not_compared_whole(monkeypatch):
+    cases, queries = np.random.default_rng(0).normal(size=(2, 20_000, 3))
+    compared, compare = [], cells._compare_all
+
+    def count_and_compare(sought, known, wanted):
+        compared.append(len(sought) * len(known))
+        return compare(sought, known, wanted)
+
+    monkeypatch.setattr(cells, "_compare_all", count_and_compare)
+    cells._nearest(queries, cases, 3, 100, np.full(len(queries), np.inf))
+    assert sum(compared) < 0.02 * len(cases) * len(queries)
+
+
+@pytest.mark.parametrize(("size", "max_depth"), [(0, 16), (2, 16), (600, 16), (600, 1)])
+def test_without_slack_the_search_is_exact_even_among_copies(spark, monkeypatch, size, max_depth):
+    monkeypatch.setattr(neighbours, "MAX_DEPTH", max_depth)
+    monkeypatch.setattr(neighbours, "CASES_PER_GROUP", 90)
     monkeypatch.setattr(neighbours, "CASES_PER_CELL", 4)
     monkeypatch.setattr(neighbours, "QUERIES_PER_GROUP", 5)
     rng = np.random.default_rng(size)

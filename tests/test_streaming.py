@@ -5,14 +5,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import captures
-from tests.helpers import Stopped, assert_same_rows, run_sql
+from tests.helpers import Stopped, assert_same_rows, keyed, run_sql
 from wireloom.functions.features import BEHAVIOURAL_FEATURES
 from wireloom.models import presets
 from wireloom.models.bundle import SCORE_COLUMNS, Bundle
 from wireloom.plans.definitions import sql_definition
-from wireloom.plans.ingest import capture_ingest_report
 from wireloom.plans.streams import stream_capture_ingest
-from wireloom.sources.datasets import TABLES, load, stream_parquet
+from wireloom.sources.datasets import TABLES, load, load_captures, stream_parquet
 from wireloom.sources.tables import Table
 from wireloom.streaming.captures import CaptureStream
 from wireloom.streaming.flows import AgreementStream, GoldStream, ScoringStream
@@ -114,6 +113,7 @@ def test_review_agreement(spark, feed, output):
     job, classes = AgreementStream(spark, output), load(spark, feed.data_dir, "verdict_classes")
     feed.run(lambda *streams: job.start(*streams, classes), "prediction_log", "analyst_reviews")
     feed.assert_result(job.pairs.read(), "stream_review_agreement")
+    assert keyed(job.reviews.read(), "review_id") and keyed(job.predictions.read(), "prediction_id")
 
 
 def test_scores_and_alerts(spark, feed, output):
@@ -152,7 +152,17 @@ def test_watched_folders(spark, tmp_path, output):
     assert errors == ["", "", "bad_header", "truncated"]
 
 
-def test_a_streamed_archive_stores_what_the_batch_report_counts(spark, small_dir):
-    shared = ["file_path", "packets", "wire_bytes"]
-    expected = capture_ingest_report(spark, small_dir).where("packets > 0")
-    assert_same_rows(stream_capture_ingest(spark, small_dir)[shared], expected[shared])
+def test_a_streamed_archive_stores_every_decoded_frame(spark, small_dir):
+    expected = []
+    for row in load_captures(spark, small_dir).collect():
+        if packets := captures.decode(row.file_path, row.file_bytes):
+            times = [packet["frame_time_epoch"] for packet in packets]
+            summary = {
+                "file_path": row.file_path,
+                "packets": len(packets),
+                "ipv4_packets": sum(bool(p["ip_src"] and p["ip_dst"]) for p in packets),
+                "tcp_packets": sum(bool(packet["tcp_flags"]) for packet in packets),
+                "wire_bytes": sum(packet["frame_len"] for packet in packets),
+            }
+            expected.append(summary | {"first_time": min(times), "last_time": max(times)})
+    assert_same_rows(stream_capture_ingest(spark, small_dir), expected)

@@ -1,6 +1,9 @@
 """Stored tables and exports: whole writes, replays and lossless round trips."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given, settings
@@ -44,7 +47,7 @@ def test_a_tag_cannot_leave_the_table(spark, tmp_path):
 
 
 def test_upserts_supersede_whole_keys_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_PIECES", 2)
     table = Table(spark, str(tmp_path), SCHEMA, key=["key"])
     table.upsert(rows(spark, (None, "a"), (None, "b"), (1, "kept"), (1, "too")), "first")
     for number in range(4):
@@ -52,7 +55,58 @@ def test_upserts_supersede_whole_keys_and_are_compacted(spark, tmp_path, monkeyp
     table.upsert(rows(spark, (None, "replayed")), "first")
     assert set(read_table(spark, table.path).collect()) == {(None, "3"), (1, "kept"), (1, "too")}
     assert table.read(matching=rows(spark, (None, ""))).collect() == [(None, "3")]
-    assert len(table.current()) <= 3
+    assert max(map(len, table.pieces().values())) <= 3
+
+
+def test_a_one_key_batch_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PIECES", 2)
+    table = Table(spark, str(tmp_path), SCHEMA, key=["key"])
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS text"))
+    first_pieces = {pieces[0] for pieces in table.pieces().values()}
+    for text in "abc":
+        table.upsert(rows(spark, (7, text)))
+
+    found = Table(spark, table.path).read(matching=spark.range(7, 8).toDF("key"))
+    assert found.collect() == [(7, "c")]
+    assert len({re.search(r"_part=(\d+)", path)[1] for path in found.inputFiles()}) == 1
+    merges = [version.tag for version in table.history() if version.mode == "merge"]
+    assert table.read_tagged(merges).collect() == [(7, "b")]
+    assert {pieces[0] for pieces in table.pieces().values()} == first_pieces
+    assert table.read().count() == 20_000
+
+
+def test_a_keyed_table_without_rows_keeps_its_columns(spark, tmp_path):
+    Table(spark, str(tmp_path), key=["key"]).upsert(rows(spark))
+    assert dict(read_table(spark, str(tmp_path)).dtypes) == SCHEMA
+
+
+def test_any_reader_finds_only_the_latest_export_at_a_fixed_path(spark, tmp_path):
+    exports.write_csv(rows(spark, (1, "first")), str(tmp_path))
+    exports.write_csv(rows(spark, (2, "second")), str(tmp_path), "run")
+    exports.write_csv(rows(spark, (3, "replayed")), str(tmp_path), "run")
+    with pytest.raises(PySparkException):
+        exports.write_csv(spark.range(1).selectExpr("string(raise_error('')) x"), str(tmp_path))
+    for path in (f"{tmp_path}/current", f"{tmp_path}/*"):
+        assert spark.read.csv(path, header=True).collect() == [("2", "second")]
+
+
+def test_scratch_data_goes_with_its_scope(spark):
+    outside = runtime.stage(spark.range(3))
+    with runtime.scratch_scope(spark):
+        inside = Path(urlparse(runtime.stage(spark.range(3)).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.parent.exists() and outside.count() == 3
+
+
+def test_a_folder_without_a_scheme_lies_on_the_default_file_system(spark):
+    hadoop = spark._jsc.hadoopConfiguration()
+    assert runtime.qualified(spark, "/lake/raw/") == "/lake/raw"
+    hadoop.set("fs.viewfs.mounttable.cluster.link./lake", "file:///")
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert runtime.qualified(spark, "/lake/raw") == "viewfs://cluster/lake/raw"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)

@@ -50,6 +50,9 @@ def test_the_behavioural_experiment_agrees_with_what_it_saves(spark, flows, tmp_
         assert row["test_accuracy"] >= 0.8 and row["test_macro_f1"] >= 0.7
         own = saved.where(F.col("model_name") == name)
         assert row["test_accuracy"] == pytest.approx(accuracy(own))
+        counts = pd.crosstab(*own.select("label", "predicted_class").toPandas().to_numpy().T)
+        f1 = 2 * counts.to_numpy().diagonal() / (counts.sum(axis=0) + counts.sum(axis=1))
+        assert row["weak_class_count"] == (f1 < 0.85).sum()
         shares = record["models"][name]["importances"]
         assert sum(shares.values()) == pytest.approx(1)
         assert list(shares.values()) == sorted(shares.values(), reverse=True)
@@ -165,3 +168,22 @@ def test_the_learning_loop_resumes_and_learns_from_reviews(spark, small_dir, tmp
     assert [cycle.model_cycle for cycle in (first, second, third)] == [1, 1, 3]
     assert (third.files, third.reviewed_flows - second.reviewed_flows) == (0, 1)
     assert third.queued_flows == second.queued_flows - 1 and third.test_accuracy >= 0.8
+
+
+def test_a_weekly_replay_keeps_all_drift_and_notices_changed_features(spark, tiny_dir, tmp_path):
+    tables = ("flow_features", "capture_reviews", "verdict_classes")
+    evidence = Evidence(load_captures(spark, tiny_dir), *(load(spark, tiny_dir, t) for t in tables))
+    loop = LearningLoop(spark, str(tmp_path))
+    cycles = loop.replay_weekly(evidence).orderBy("cycle_no").collect()
+
+    weeks = evidence.captures.select("modified_at").toPandas().modified_at.dt.to_period("W")
+    assert [cycle.files for cycle in cycles] == list(weeks.value_counts().sort_index())
+    assert loop.replay_weekly(evidence).count() == len(cycles) and cycles[-1].reviewed_flows > 0
+    drift = loop.drift.read_tagged(["cycle-1"]).toPandas()
+    assert sorted(drift.feature) == sorted(BEHAVIOURAL_FEATURES)
+    assert set(drift.flows) == {cycles[0].flows} and cycles[0].flows < 200
+    assert (cycles[0].max_psi, cycles[0].drifted_features) == (drift.psi.max(), drift.drifted.sum())
+
+    slower = evidence.history.withColumn("duration", 2 * F.col("duration"))
+    loop.run_cycle(evidence._replace(history=slower))
+    assert loop.cycles.read().agg(F.max("model_cycle")).first()[0] == len(cycles) + 1

@@ -14,9 +14,9 @@ from wireloom import schemas
 from wireloom.jobs import ingest, scoring, training
 from wireloom.jobs.findings import AnomalyStore
 from wireloom.jobs.incremental import IncrementalLayers
-from wireloom.jobs.layers import Layers, export_gold
+from wireloom.jobs.layers import Layers, export_gold, report_stored_labels, store_evidence
 from wireloom.jobs.learning_loop import Evidence, LearningLoop
-from wireloom.jobs.profile import profile_features
+from wireloom.jobs.profile import profile_feature_files, profile_features
 from wireloom.jobs.retraining import retrain_monthly
 from wireloom.jobs.reviews import ReviewedFlows
 from wireloom.operators.flows import feature_columns
@@ -67,15 +67,20 @@ def load_features(spark: SparkSession, csv_paths: list[str], output: str):
 
 
 @command
-def captures_to_gold(spark: SparkSession, folders: list[str], output: str, run_id: str = None):
+def captures_to_gold(
+    spark: SparkSession, folders: list[str], output: str, run_id: str = None, shared_ids: str = "keep"
+):
     """Build bronze, silver and gold from capture files. Repeat a run id to resume that run."""
-    return Layers(spark, output, run_id).rebuild_from_folders(folders)
+    return Layers(spark, output, run_id, shared_ids).rebuild_from_folders(folders)
 
 
 @command
-def rebuild_layers(spark: SparkSession, bronze: str, output: str, run_id: str = None):
+def rebuild_layers(
+    spark: SparkSession, bronze: str, output: str, run_id: str = None, shared_ids: str = "keep"
+):
     """Rebuild silver and gold from bronze, with reports. Repeat a run id to resume that run."""
-    return Layers(spark, output, run_id).rebuild(read_table(spark, bronze, schemas.BRONZE))
+    packets = read_table(spark, bronze, schemas.BRONZE)
+    return Layers(spark, output, run_id, shared_ids).rebuild(packets)
 
 
 @command
@@ -85,9 +90,23 @@ def refresh_silver(spark: SparkSession, bronze: str, output: str):
 
 
 @command
-def refresh_gold(spark: SparkSession, silver: str, output: str):
-    """Replace the gold table with the labelled flows of a silver table."""
-    return Layers(spark, output).refresh_gold(read_table(spark, silver, schemas.SILVER))
+def refresh_gold(spark: SparkSession, silver: str, output: str, shared_ids: str = "keep"):
+    """Replace gold with the flows of a silver table. Sessions that share an id: keep or refuse."""
+    sessions = read_table(spark, silver, schemas.SILVER)
+    return Layers(spark, output, shared_ids=shared_ids).refresh_gold(sessions)
+
+
+@command
+def report_labels(spark: SparkSession, silver: str, gold: str, output: str):
+    """Report each class from the labels stored in a gold table, such as one with merged reviews."""
+    sessions = read_table(spark, silver, schemas.SILVER)
+    return report_stored_labels(sessions, read_table(spark, gold), output)
+
+
+@command
+def evidence(spark: SparkSession, bronze: str, output: str):
+    """Store the packets of every malicious session, in order."""
+    return store_evidence(read_table(spark, bronze, schemas.BRONZE), output)
 
 
 @command
@@ -109,6 +128,12 @@ def profile(spark: SparkSession, features: str, output: str, columns: list[str]
     return profile_features(flows, output, columns or feature_columns(flows))
 
 
+@command
+def profile_csv(spark: SparkSession, csv_paths: list[str], output: str):
+    """Profile and prune whatever features these labelled CSV files hold."""
+    return profile_feature_files(spark, csv_paths, output)
+
+
 @command
 def experiment(spark: SparkSession, features: str, output: str):
     """Compare a forest and boosted trees on the behavioural features."""
@@ -252,9 +277,12 @@ def _parser() -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
-            optional = parameter.default is None
-            flag = f"--{parameter.name.replace('_', '-')}" if optional else parameter.name
-            arguments.add_argument(flag, nargs="+" if "list" in parameter.annotation else None)
+            options = {"nargs": "+" if "list" in parameter.annotation else None}
+            if parameter.default is parameter.empty:
+                arguments.add_argument(parameter.name, **options)
+            else:
+                flag = f"--{parameter.name.replace('_', '-')}"
+                arguments.add_argument(flag, default=parameter.default, **options)
     return parser
 
 

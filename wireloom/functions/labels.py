@@ -71,5 +71,6 @@ def rule_label() -> Column:
 
 
 def severity_order() -> Column:
-    """1 for the most severe ``label``, up to 4 for the least."""
-    return F.array_position(F.lit(list(BY_SEVERITY)), F.col("label")).cast("int")
+    """1 for the most severe ``label``, up to 4 for the least; null for any other."""
+    position = F.array_position(F.lit(list(BY_SEVERITY)), F.col("label"))
+    return F.nullifzero(position).cast("int")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from wireloom import schemas
 from wireloom.functions.times import utc_now
 from wireloom.operators.flows import build_flows, with_label
+from wireloom.operators.joins import lookup_join
 from wireloom.operators.sessions import (
     MERGE_STATE,
     SESSION_KEY,
@@ -30,7 +30,8 @@ MERGED_GOLD = {**schemas.GOLD, "protocol": "int", "packet_count": "bigint", **LA
 UNDATED = "undated"
 MAX_DAYS = 100_000
 
-_DAILY_BATCH = re.compile(r"(?P<day>.+)\+(?P<last_id>-?\d+)")
+# Bit n of ``ids`` stands for the packet id ``64 * block + n``.
+PACKET_IDS = {"batch": "string", "block": "bigint", "ids": "bigint"}
 
 
 class IncrementalLayers:
@@ -43,6 +44,7 @@ class IncrementalLayers:
     def __init__(self, spark: SparkSession, folder: str):
         self.silver = Table(spark, f"{folder}/silver", MERGEABLE_SILVER, key=SESSION_KEY)
         self.gold = Table(spark, f"{folder}/gold", MERGED_GOLD, key=("flow_id", "protocol"))
+        self._packet_ids = Table(spark, f"{folder}/merged_packet_ids", PACKET_IDS)
 
     def applied_batches(self) -> list[str]:
         """The batches that have reached both tables, in order."""
@@ -57,25 +59,41 @@ class IncrementalLayers:
     def merge_daily(self, packets: DataFrame) -> None:
         """Merge the packets not merged yet, in one batch per date of ``loaded_at``, oldest first.
 
-        A batch is named by its date and greatest id, as in ``2025-07-09+81250``. Bronze ids only
-        grow, so packets that reach a date after it was merged form a further batch.
+        The ids of each batch are recorded as bitmaps, and it is named by its date and their digest.
+        Packets that reach a date after it was merged form a further batch, whatever their ids.
         """
         self._catch_up_gold()
-        pending = self._unmerged(packets)
-        ends = collect_bounded(pending.groupBy("day").agg(F.max("id")), MAX_DAYS, "load dates")
+        day = F.coalesce(F.col("loaded_at").cast("date").cast("string"), F.lit(UNDATED))
+        packets = packets.withColumns(
+            {"day": day, "block": F.expr("id >> 6"), "bit": F.expr("1L << int(id & 63)")}
+        )
+        fresh = stage(self._unmerged_ids(packets))
+        name = F.expr("concat(day, '+', hex(bit_xor(xxhash64(block, ids)))) AS batch")
+        names = fresh.groupBy("day").agg(name)
+        batches = sorted(collect_bounded(names, MAX_DAYS, "load dates"))
+        if not batches:
+            return
+        self._packet_ids.append(fresh.join(F.broadcast(names), "day"))
+        if self.applied_batches():
+            packets = lookup_join(packets, fresh, ["day", "block"]).where("ids & bit != 0")
         # All dates are aggregated in one scan.
-        totals = session_totals(pending, within=["day"]).hint("rebalance", "day")
+        totals = session_totals(packets, within=["day"]).hint("rebalance", "day")
         totals = stage(totals, partition_by=["day"])
-        for day, last_id in sorted(ends):
-            self._merge(totals.where(F.col("day") == day).drop("day"), f"{day}+{last_id}")
-
-    def _unmerged(self, packets: DataFrame) -> DataFrame:
-        day = F.coalesce(F.col("loaded_at").cast("date").cast("string"), F.lit(UNDATED))
-        daily = filter(None, map(_DAILY_BATCH.fullmatch, self.applied_batches()))
-        last_ids = {batch["day"]: int(batch["last_id"]) for batch in daily}
-        merged = local_frame(packets.sparkSession, last_ids.items(), "day string, last_id bigint")
-        marked = packets.withColumn("day", day).join(F.broadcast(merged), "day", "left")
-        return marked.where("last_id IS NULL OR id > last_id")
+        for day, batch in batches:
+            self._merge(totals.where(F.col("day") == day).drop("day"), batch)
+
+    def _unmerged_ids(self, packets: DataFrame) -> DataFrame:
+        """Per ``day`` and ``block``, the ``ids`` that no applied batch has."""
+        names = [(batch,) for batch in self.applied_batches()]
+        applied = local_frame(packets.sparkSession, names, "batch string")
+        recorded = lookup_join(self._packet_ids.read(), applied, ["batch"])
+        merged = recorded.groupBy("block").agg(F.bit_or("ids").alias("merged"))
+        present = packets.groupBy("day", "block").agg(F.bit_or("bit").alias("present"))
+        return (
+            present.join(merged, "block", "left")
+            .selectExpr("day", "block", "present & ~coalesce(merged, 0) AS ids")
+            .where("ids != 0")
+        )
 
     def _merge(self, totals: DataFrame, batch: str) -> None:
         known = ", ".join([*totals.columns, "label", *LABEL_HISTORY])

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom import schemas
@@ -17,21 +17,21 @@ from wireloom.operators.csv_records import (
     bad_lines,
     good_lines,
     line_quality,
+    number_good_lines,
     parse_lines,
+    summarize_runs,
 )
 from wireloom.operators.joins import lookup_join
 from wireloom.operators.ordering import running_totals
 from wireloom.operators.tcp import decode_packets
-from wireloom.runtime import concurrently, materialize, scalar, spread, stage
+from wireloom.runtime import concurrently, materialize, scalar, spread
 from wireloom.sources.captures import folder_captures, index_captures, ingest_report, read_frames
-from wireloom.sources.exports import write_packet_csv, write_record
-from wireloom.sources.tables import Table, VersionedFolder, new_tag
+from wireloom.sources.exports import export_bytes, write_packet_csv, write_record
+from wireloom.sources.tables import Table, new_tag
 from wireloom.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
-LINES_PER_RUN = 20_000
-
 BAD_LINES = {"file_path": "string", "line_no": "bigint", "reason": "string", "line_text": "string"}
 LINE_QUALITY = {
     "file_path": "string",
@@ -85,26 +85,13 @@ def export_captures(spark: SparkSession, folders: Sequence[str], output: str) ->
         "count_if(NOT ok) AS files_failed",
         "coalesce(sum(packets), 0) AS rows",
     ).collect()
-    size = VersionedFolder(spark, f"{output}/packets_csv").size_in_bytes()
+    size = export_bytes(spark, f"{output}/packets_csv")
     summary = totals.asDict() | {"export": export, "export_bytes": size}
     write_record(spark, summary, f"{output}/ingest_summary")
     log.info("Ingested captures: %s", summary)
     return packets
 
 
-def number_lines(lines: DataFrame, after_id: int = 0) -> DataFrame:
-    """Add a gapless ``id`` by file and line. A long file is numbered in many runs at once."""
-    run = ["file_path", "run"]
-    lines = lines.withColumn("run", F.expr(f"line_no DIV {LINES_PER_RUN}"))
-    offsets = running_totals(lines.groupBy(*run).count(), [], run, ["count"])
-    place = F.row_number().over(Window.partitionBy(*run).orderBy("line_no"))
-    return (
-        lines.join(offsets.select(*run, "count_before"), run)
-        .withColumn("id", F.col("count_before") + place + after_id)
-        .drop("run", "count_before")
-    )
-
-
 class BronzeStore:
     """The append-only packet table, with the record of loaded files and of their bad lines.
 
@@ -127,47 +114,49 @@ class BronzeStore:
         return self._bad_lines.read_tagged(self.packets.tags())
 
     def load_files(self, paths: Sequence[str]) -> DataFrame:
-        """``load_lines`` for CSV files, or folders of them."""
-        return self.load_lines(read_lines(self.spark, paths))
-
-    def load_lines(self, lines: DataFrame) -> DataFrame:
-        """Append the good lines of the files not loaded before, and return the new packets."""
-        last_id, tag = 0, new_tag()
+        """Append the good lines of the CSV files not loaded before, and return the new packets."""
+        lines, tag = read_lines(self.spark, paths), new_tag()
         if self.packets.current():
-            loaded = self.loaded_files()
-            lines = lookup_join(lines, loaded.select("file_path"), ["file_path"], "left_anti")
-            last_id = scalar(loaded, "sum(good_lines)") or 0
-        parsed = stage(parse_lines(lines, PACKET_LAYOUT))
+            loaded = self.loaded_files().select("file_path")
+            lines = lookup_join(lines, loaded, ["file_path"], "left_anti")
+        parsed = parse_lines(lines, PACKET_LAYOUT)
+        runs = materialize(summarize_runs(parsed))
         numbered, *_ = concurrently(
             self.spark,
-            lambda: number_lines(good_lines(parsed), last_id),
-            lambda: self._files.append(line_quality(parsed), tag),
-            lambda: self._bad_lines.append(bad_lines(parsed), tag),
+            lambda: number_good_lines(parsed, runs, self._last_id()),
+            lambda: self._files.append(line_quality(runs), tag),
+            lambda: self._bad_lines.append(bad_lines(runs), tag),
         )
         return self.packets.append(numbered.withColumn("loaded_at", utc_now()), tag)
 
+    def _last_id(self) -> int:
+        """The greatest id, which lies in the latest write that has rows, whatever its source."""
+        writes = (self.packets.read_tagged([version.tag]) for version in self.packets.current()[::-1])
+        greatest = (scalar(rows, "max(id)") for rows in writes)
+        return next((found for found in greatest if found is not None), 0)
+
 
 def audit_exports(lines: DataFrame, output: str) -> DataFrame:
     """Write the ``bad_lines`` of packet exports, and return each file's line counts."""
     lines = spread(lines, "file_path", "line_no")
-    parsed = stage(parse_lines(lines, PACKET_LAYOUT).drop(*schemas.PACKET))
-    Table(lines.sparkSession, f"{output}/bad_lines", BAD_LINES).replace(bad_lines(parsed))
-    return line_quality(parsed)
+    runs = materialize(summarize_runs(parse_lines(lines, PACKET_LAYOUT)))
+    Table(lines.sparkSession, f"{output}/bad_lines", BAD_LINES).replace(bad_lines(runs))
+    return line_quality(runs)
 
 
-def load_feature_lines(lines: DataFrame, output: str) -> DataFrame:
+def store_features(parsed: DataFrame, output: str) -> DataFrame:
     """Replace ``features``, ``bad_lines`` and ``line_counts``, and return the features."""
-    spark = lines.sparkSession
-    parsed = stage(parse_lines(lines, FEATURE_LAYOUT))
-    features, *_ = concurrently(
-        spark,
-        lambda: Table(spark, f"{output}/features").replace(good_lines(parsed)),
-        lambda: Table(spark, f"{output}/bad_lines", BAD_LINES).replace(bad_lines(parsed)),
-        lambda: Table(spark, f"{output}/line_counts", LINE_QUALITY).replace(line_quality(parsed)),
-    )
-    return features
+    spark = parsed.sparkSession
+
+    def account_for_lines() -> None:
+        runs = materialize(summarize_runs(parsed))
+        Table(spark, f"{output}/bad_lines", BAD_LINES).replace(bad_lines(runs))
+        Table(spark, f"{output}/line_counts", LINE_QUALITY).replace(line_quality(runs))
+
+    features = Table(spark, f"{output}/features")
+    return concurrently(spark, lambda: features.replace(good_lines(parsed)), account_for_lines)[0]
 
 
 def load_feature_files(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
-    """``load_feature_lines`` for CSV files, or folders of them."""
-    return load_feature_lines(read_lines(spark, paths), output)
+    """``store_features`` with the reduced features of CSV files, or folders of them."""
+    return store_features(parse_lines(read_lines(spark, paths), FEATURE_LAYOUT), output)

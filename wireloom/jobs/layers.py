@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from wireloom.functions.times import utc_now
 from wireloom.jobs.ingest import decode_captures, number_packets
 from wireloom.operators import session_reports
 from wireloom.operators.constraints import GOLD_RULES, enforce_constraints, repeated_keys
-from wireloom.operators.flows import build_flows, select_features, with_label
+from wireloom.operators.evidence import malicious_packets
+from wireloom.operators.flows import build_flows, select_features, with_label, with_stored_label
 from wireloom.operators.sessions import sessionize
-from wireloom.runtime import concurrently
+from wireloom.runtime import concurrently, materialize, stage
 from wireloom.sources.captures import folder_captures
 from wireloom.sources.exports import read_csv, write_csv, write_report
 from wireloom.sources.tables import Table
@@ -34,10 +36,22 @@ class Layers:
     """The layer tables in one folder. Readers see a layer's old rows until its new ones are whole.
 
     With a ``run_id``, a restarted run skips the writes that it had already finished.
+
+    A null and a 0 protocol on the same endpoints are two sessions with one id. On every route to
+    gold, ``shared_ids`` decides: "keep" both flows and list the id in ``shared_session_ids``, or
+    "refuse" to replace gold.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None):
-        self.spark, self.folder, self.run_id = spark, folder, run_id
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        run_id: str | None = None,
+        shared_ids: Literal["keep", "refuse"] = "keep",
+    ):
+        if shared_ids not in ("keep", "refuse"):
+            raise ValueError(f"Shared ids can be 'keep' or 'refuse', not {shared_ids!r}.")
+        self.spark, self.folder, self.run_id, self.shared_ids = spark, folder, run_id, shared_ids
         self.bronze = Table(spark, f"{folder}/bronze", schemas.BRONZE)
         self.silver = Table(spark, f"{folder}/silver", schemas.SILVER)
         self.gold = Table(spark, f"{folder}/gold", schemas.GOLD)
@@ -49,23 +63,22 @@ class Layers:
         return sessions
 
     def refresh_gold(self, sessions: DataFrame) -> DataFrame:
-        """Replace gold with the flows of these sessions, unless their ids are not a key."""
+        """Replace gold with the flows of these sessions, after checking their ids as a key."""
         flows = build_flows(sessions)
-        enforce_constraints(flows, "gold", GOLD_RULES)
+        is_strict = self.shared_ids == "refuse"
+        enforce_constraints(flows if is_strict else flows.where("flow_id IS NULL"), "gold", GOLD_RULES)
+        if not is_strict:
+            self._report_shared_ids(sessions)
         return self._replace(self.gold, flows)
 
     def rebuild(self, packets: DataFrame) -> DataFrame:
-        """Replace silver and gold, write ``reports`` and ``gold_csv``; return the label summary.
-
-        Sessions that share an id are reported, but all of them go on to gold.
-        """
+        """Replace silver and gold, write ``reports`` and ``gold_csv``; return the label summary."""
         sessions = self._replace(self.silver, sessionize(packets))
         labelled = with_label(sessions)
         summary = session_reports.summarize_labels(labelled)
         concurrently(
             self.spark,
             lambda: self._publish_gold(sessions),
-            lambda: self._report_shared_ids(sessions),
             lambda: self._report("handshakes", session_reports.summarize_handshakes(sessions)),
             lambda: self._report("top_syn", session_reports.largest_syn_sessions(sessions)),
             lambda: self._report("borderline", session_reports.compare_borderline(labelled)),
@@ -91,7 +104,7 @@ class Layers:
         return table.replace(rows.withColumn("created_at", utc_now()), self.run_id)
 
     def _publish_gold(self, sessions: DataFrame) -> DataFrame:
-        flows = self._replace(self.gold, build_flows(sessions))
+        flows = self.refresh_gold(sessions)
         write_csv(flows, f"{self.folder}/gold_csv", self.run_id)
         return flows
 
@@ -104,6 +117,26 @@ class Layers:
             log.warning("%d session ids occur twice; see %s", shared, table.path)
 
 
+def report_stored_labels(sessions: DataFrame, flows: DataFrame, output: str) -> DataFrame:
+    """Write the ``labels`` and ``borderline`` reports from the labels that a gold table holds.
+
+    Labels that were changed there, as by merged reviews, move their sessions. Returns the former.
+    """
+    labelled = stage(with_stored_label(sessions, flows).select("label", "packet_count", "duration"))
+    summary = materialize(session_reports.summarize_labels(labelled).drop("total_packets"))
+    concurrently(
+        sessions.sparkSession,
+        lambda: write_report(summary, f"{output}/labels"),
+        lambda: write_report(session_reports.compare_borderline(labelled), f"{output}/borderline"),
+    )
+    return summary
+
+
+def store_evidence(packets: DataFrame, output: str) -> DataFrame:
+    """Replace the ``evidence`` table with the packets of all malicious sessions."""
+    return Table(packets.sparkSession, f"{output}/evidence").replace(malicious_packets(packets))
+
+
 def export_gold(flows: DataFrame, output: str) -> DataFrame:
     """Write ``gold_csv`` and ``gold_reduced_csv``, and return the latter as read back."""
     spark, reduced_path = flows.sparkSession, f"{output}/gold_reduced_csv"

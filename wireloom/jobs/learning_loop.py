@@ -29,9 +29,6 @@ log = logging.getLogger(__name__)
 
 MAX_WEEKS = 10_000
 
-# Fewer new flows than this would look drifted by chance alone.
-MIN_DRIFT_FLOWS = 200
-
 CYCLE_LOG = {
     "cycle_no": "int",
     "files": "bigint",
@@ -41,7 +38,7 @@ CYCLE_LOG = {
     "queued_flows": "bigint",
     "labelled_flows": "bigint",
     "reviewed_flows": "bigint",
-    "label_digest": "bigint",
+    "training_digest": "bigint",
     "model_cycle": "int",
     "test_accuracy": "double",
     "max_psi": "double",
@@ -62,7 +59,7 @@ class LearningLoop:
     """A detector that learns from its analysts, with all of its state in one folder.
 
     Models learn from the labelled history and from reviews, never from their own predictions, and
-    are retrained from scratch whenever those labels change. A cycle first fixes its list of files
+    are retrained from scratch whenever those examples change. A cycle first fixes its list of files
     and last writes its log entry, so a stopped cycle resumes with the same files.
     """
 
@@ -138,14 +135,15 @@ class LearningLoop:
         return labelled(apply_reviews(known, judged)).drop("revised")
 
     def _current_model(self, training: DataFrame, cycle_no: int) -> tuple[Bundle, dict]:
+        example = f"to_json(struct(flow_id, label, {', '.join(BEHAVIOURAL_FEATURES)}))"
         facts = _facts(
             training,
             "count(*) AS labelled_flows",
             "count(review_id) AS reviewed_flows",
-            "bit_xor(xxhash64(flow_id, label)) AS label_digest",
+            f"bit_xor(xxhash64({example})) AS training_digest",
         )
         previous = self.cycles.read_tagged([f"cycle-{cycle_no - 1}"]).first()
-        unchanged = previous is not None and previous.label_digest == facts["label_digest"]
+        unchanged = previous is not None and previous.training_digest == facts["training_digest"]
         model_cycle = previous.model_cycle if unchanged else cycle_no
         path = f"{self.folder}/bundles/cycle-{model_cycle}"
         if Bundle.exists(self.spark, path):
@@ -165,7 +163,8 @@ class LearningLoop:
             for rows, name in ((training, "training"), (flows, tag))
         )
         indices = population_stability(old.union(new), BEHAVIOURAL_FEATURES, "cycle", "training")
-        stored = self.drift.append(indices.where(F.col("flows") >= MIN_DRIFT_FLOWS), tag)
+        # Few flows can look drifted by chance, so each row also holds their number.
+        stored = self.drift.append(indices, tag)
         return _facts(stored, "max(psi) AS max_psi", "count_if(drifted) AS drifted_features")
 
     def _score(self, bundle: Bundle, flows: DataFrame, reviews: DataFrame, tag: str) -> dict:

@@ -6,24 +6,110 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wireloom.functions.features import REDUCED_FEATURES
+from wireloom.jobs.ingest import store_features
+from wireloom.operators.csv_records import NUMBER_OR_BOOLEAN, TEXT, headers, parse_lines
+from wireloom.operators.joins import lookup_join
+from wireloom.profiling.correlation import prune_redundant, redundant_pairs
+from wireloom.profiling.descriptive import count_classes
 from wireloom.profiling.traits import compute_reports, judge_traits, rank_model_families
-from wireloom.runtime import concurrently, materialize
+from wireloom.runtime import collect_bounded, concurrently, local_frame, materialize, spread, stage
+from wireloom.schemas import ddl
 from wireloom.sources.exports import write_report
+from wireloom.sources.tables import Table
+from wireloom.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
+NOT_FEATURES = ("", "flow_id", "label", "created_at")
+MAX_FEATURES = 2000
+
+FEATURE_SUMMARY = {
+    "feature": "string",
+    "value_count": "bigint",
+    **dict.fromkeys(("mean", "std", "min_value", "q1", "median", "q3", "max_value"), "double"),
+    **dict.fromkeys(("skewness", "kurtosis"), "double"),
+    **dict.fromkeys(("zero_count", "null_count", "outlier_count"), "bigint"),
+    **dict.fromkeys(("outlier_percentage", "eta_squared"), "double"),
+    "kept": "boolean",
+    "dropped_for": "string",
+}
+
+
+def _all_reports(flows: DataFrame, features: Sequence[str]) -> dict[str, DataFrame]:
+    reports = compute_reports(flows, features)
+    traits = materialize(judge_traits(flows, features, reports))
+    return reports | {"dataset_traits": traits, "model_ranking": rank_model_families(traits)}
+
+
+def _save(spark: SparkSession, reports: dict[str, DataFrame], output: str) -> None:
+    writes = [partial(write_report, report, f"{output}/{name}") for name, report in reports.items()]
+    concurrently(spark, *writes)
+    log.info("Data set traits: %s", reports["dataset_traits"].first().asDict())
+
 
 def profile_features(
     flows: DataFrame, output: str, features: Sequence[str] = REDUCED_FEATURES
 ) -> DataFrame:
     """Save every profile report, the six verdicts and the model ranking; return the ranking."""
-    reports = compute_reports(flows, features)
-    traits = materialize(judge_traits(flows, features, reports))
-    reports |= {"dataset_traits": traits, "model_ranking": rank_model_families(traits)}
-    writes = [partial(write_report, report, f"{output}/{name}") for name, report in reports.items()]
-    concurrently(flows.sparkSession, *writes)
-    log.info("Data set traits: %s", traits.first().asDict())
+    reports = _all_reports(flows, features)
+    _save(flows.sparkSession, reports, output)
     return reports["model_ranking"]
+
+
+def _load_any_features(lines: DataFrame, output: str) -> tuple[DataFrame, dict[str, str]]:
+    """The rows of the labelled files, and the header name that each feature column stands for."""
+    files = stage(headers(lines).withColumn("labelled", F.array_contains("names", "label")))
+    skipped = Table(lines.sparkSession, f"{output}/skipped_files").replace(
+        files.where("NOT labelled").selectExpr("file_path", "'no_label' AS reason")
+    )
+    if count := skipped.count():
+        log.warning("Skipped %d files without a label column; see %s/skipped_files", count, output)
+    found = files.where("labelled").select(F.explode("names").alias("name")).distinct()
+    found = collect_bounded(found.where(~F.col("name").isin(*NOT_FEATURES)), MAX_FEATURES, "features")
+    # A header name can be any text, so the columns get plain names in the same order.
+    names = {f"feature_{number:04d}": name for number, (name,) in enumerate(sorted(found))}
+
+    layout = {"label": TEXT} | dict.fromkeys(names.values(), NUMBER_OR_BOOLEAN)
+    wanted = lookup_join(spread(lines, "file_path", "line_no"), skipped, ["file_path"], "left_anti")
+    rows = store_features(parse_lines(wanted, layout, ["label", *names]), output)
+    return rows.withColumn("flow_id", F.concat_ws(":", "file_path", "line_no")), names
+
+
+def profile_feature_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Profile and prune whatever features the headers of these CSV lines name.
+
+    Files without a ``label`` column are listed in ``skipped_files``, and unreadable lines in
+    ``bad_lines``. Saves all reports of ``profile_features``, and returns the ``feature_summary``.
+    """
+    spark = lines.sparkSession
+    flows, names = _load_any_features(lines, output)
+    if not names:
+        write_report(count_classes(flows), f"{output}/class_distribution")
+        return local_frame(spark, [], ddl(FEATURE_SUMMARY))
+
+    features = list(names)
+    reports = _all_reports(flows, features)
+    pairs = redundant_pairs(reports["correlations"], features)
+    outliers = reports["outlier_analysis"].select("feature", "outlier_count", "outlier_percentage")
+    reports["feature_summary"] = materialize(
+        reports["descriptive_statistics"]
+        .join(outliers, "feature", "left")
+        .join(prune_redundant(pairs, reports["class_separability"], features), "feature")
+        .select(*FEATURE_SUMMARY)
+    )
+    header_name = F.map_from_arrays(F.lit(features), F.lit(list(names.values())))
+    for name, report in reports.items():
+        naming = {"feature", "feature1", "feature2", "dropped_for"}.intersection(report.columns)
+        reports[name] = report.withColumns({column: header_name[F.col(column)] for column in naming})
+    reports["feature_columns"] = local_frame(spark, names.items(), "column string, feature string")
+    _save(spark, reports, output)
+    return reports["feature_summary"]
+
+
+def profile_feature_files(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
+    """``profile_feature_lines`` for CSV files, or folders of them."""
+    return profile_feature_lines(read_lines(spark, paths), output)

@@ -14,6 +14,7 @@ from wireloom.functions.features import BEHAVIOURAL_FEATURES, LEAKING_FEATURES,
 from wireloom.models import evaluation, presets
 from wireloom.models.base import Classifier
 from wireloom.models.bundle import Bundle
+from wireloom.models.case_memory import CaseMemory, CaseMemoryBundle
 from wireloom.models.ensembles import predict_out_of_fold
 from wireloom.models.presets import Settings
 from wireloom.models.splits import class_sizes, split_train_test, weigh_classes
@@ -173,6 +174,18 @@ def train_forest_bundle(flows: DataFrame, path: str, settings: Settings = preset
     return path
 
 
+def train_with_case_memory(flows: DataFrame, path: str) -> DataFrame:
+    """Fit a forest that also sees ``case_distance``, save it with its memory, and predict."""
+    experiment = Experiment.on(flows)
+    memory = CaseMemory.of(experiment.train, flows, experiment.features)
+    enriched = Experiment(
+        materialize(memory.with_distance(experiment.flows)), [*experiment.features, "case_distance"]
+    )
+    model = presets.CASE_MEMORY_FOREST.fit(enriched.train, enriched.features)
+    CaseMemoryBundle(memory, Bundle(model, "case_memory")).save(flows.sparkSession, path)
+    return model.predict(enriched.flows)
+
+
 def cross_validate(flows: DataFrame, output: str, folds: int = 5) -> DataFrame:
     """Save and return out-of-fold predictions; report each fold's scores, their mean and spread."""
     spark = flows.sparkSession

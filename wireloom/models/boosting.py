@@ -29,7 +29,9 @@ from wireloom.models import boosting_blocks as blocks
 from wireloom.models.base import Classifier, ModelCard, TrainingSet, Weighting, importance_shares
 from wireloom.models.boosting_blocks import NO_SPLIT, Level, Step, Trees, probabilities, to_bins
 from wireloom.models.splits import SEED
-from wireloom.runtime import cores, one_split_per_core, shared_folder, ship_with_tasks
+from wireloom.operators.flows import feature_values
+from wireloom.operators.quantiles import rank_values
+from wireloom.runtime import cores, shared_folder, ship_with_tasks
 from wireloom.sources.exports import read_record, write_record
 
 ship_with_tasks(blocks.__name__)
@@ -105,7 +107,7 @@ class _TrainingState:
         result = self._current().mapPartitions(measure).treeReduce(np.add, self._depth)
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
-        return result.astype(float)
+        return result
 
     def close(self) -> None:
         for generation in self._cached:
@@ -117,9 +119,13 @@ class _TrainingState:
 
 @dataclass
 class _GrowingRound:
-    """A round's trees so far: ``width`` nodes wait for a split on one of ``features``."""
+    """A round's trees so far: ``width`` nodes wait for a split on one of ``features``.
+
+    The odd ``multiplier`` draws the flows that all levels of the round learn from.
+    """
 
     features: np.ndarray
+    multiplier: int
     width: int
     gains: np.ndarray
     levels: list[Level] = field(default_factory=list)
@@ -142,7 +148,6 @@ class BoostingSettings:
     patience: int
     weighting: Weighting = None
     held_out_share: float = 0.1
-    min_improvement: float = 1e-4
     max_bins: int = 128
     seed: int = SEED
 
@@ -169,32 +174,27 @@ class BoostingSettings:
         return BoostedTrees(card, cuts, trees)
 
     def _bin_edges(self, training: TrainingSet) -> list[list[float]]:
-        shares = ", ".join(f"{share}D" for share in np.linspace(0, 1, self.max_bins - 1)[:-1])
-        sketch = f"percentile_approx(`{{}}`, array({shares}), {8 * self.max_bins})"
-        rows = one_split_per_core(training.rows)
-        (edges,) = rows.selectExpr(*map(sketch.format, training.features)).collect()
-        return [sorted(set(values or ())) for values in edges]
+        """Exact, evenly spaced quantiles of each feature, from its least value up."""
+        steps = self.max_bins - 2
+        before, upto = (f"({n} * {steps} + n_total - 1) DIV n_total" for n in ("n_before", "n_upto"))
+        ranked = rank_values(feature_values(training.rows, training.features), ["feature"])
+        edges = sorted(ranked.where(f"{before} < {upto}").select("feature", "value").collect())
+        return [[value for own, value in edges if own == name] for name in training.features]
 
     def _blocks(self, training: TrainingSet, cuts: list[list[float]]) -> RDD:
-        """Bin the flows. Those that no tree could tell apart become one row with their weights."""
-
-        @F.arrow_udf("binary")
-        def bins(*columns: pa.Array) -> pa.Array:
-            return pa.array(map(bytes, to_bins(columns, cuts).T.copy()), pa.binary())
-
-        spark = training.rows.sparkSession
+        """Bin the flows, and give each a random number of its own for the rounds to draw by."""
+        spark, classes = training.rows.sparkSession, len(training.classes)
         shared_folder(spark)
         busy = min(cores(spark), math.ceil(training.size / _MIN_ROWS_PER_TASK))
-        uniform = F.expr(f"xxhash64('held out:{self.seed}', flow_id) / pow(2, 64) + 0.5")
-        alike = ["bins", "class_index", "held_out"]
-        rows = (
-            training.rows.withColumn("bins", bins(*training.features))
-            .withColumn("held_out", uniform < self.held_out_share)
-            .groupBy(*alike)
-            .agg(F.sum("weight"), F.hash(F.lit(self.seed), *alike).alias("draw"))
-            .repartition(max(busy, math.ceil(training.size / _MAX_ROWS_PER_TASK)), "draw")
-        )
-        return rows.rdd.mapPartitions(partial(blocks.pack, classes=len(training.classes)))
+        rows = training.rows.select(
+            "class_index",
+            "weight",
+            F.expr(f"xxhash64('held out:{self.seed}', flow_id) / pow(2, 64) + 0.5").alias("lot"),
+            F.expr(f"xxhash64('draw:{self.seed}', flow_id)").alias("draw"),
+            F.struct(*training.features).alias("features"),
+        ).repartition(max(busy, math.ceil(training.size / _MAX_ROWS_PER_TASK)), "draw")
+        pack = partial(blocks.pack, cuts=cuts, classes=classes, held_out_share=self.held_out_share)
+        return rows.mapInArrow(pack, "block binary").rdd.map(blocks.unpack)
 
     def _boost(self, state: _TrainingState, features: int, classes: int) -> list[_GrowingRound]:
         random = np.random.default_rng(self.seed)
@@ -204,9 +204,10 @@ class BoostingSettings:
         while True:
             if len(finished) + len(growing) < self.max_rounds:
                 chosen = np.sort(random.choice(features, drawn, replace=False))
-                growing.append(_GrowingRound(chosen, classes, np.zeros(features)))
-            loss, histograms = self._measure(state, growing, int(random.integers(2**32)) | 1)
-            if finished and (loss is None or loss < best_loss - self.min_improvement):
+                multiplier = 2 * int(random.integers(2**63)) + 1
+                growing.append(_GrowingRound(chosen, multiplier, classes, np.zeros(features)))
+            loss, histograms = self._measure(state, growing)
+            if finished and (loss is None or loss < best_loss):
                 best_loss, best_count = loss, len(finished)
             if not growing or len(finished) - best_count >= self.patience:
                 return finished[:best_count]
@@ -218,16 +219,15 @@ class BoostingSettings:
                 finished.append(growing.pop(0))
 
     def _measure(
-        self, state: _TrainingState, growing: list[_GrowingRound], multiplier: int
+        self, state: _TrainingState, growing: list[_GrowingRound]
     ) -> tuple[float | None, list[np.ndarray]]:
         """One pass: the held-out loss, if any rows are held out, and each round's histogram."""
         totals = state.total(
             partial(
                 blocks.measure,
-                requests=[(grown.width, grown.features) for grown in growing],
+                requests=[(grown.width, grown.features, grown.multiplier) for grown in growing],
                 bin_count=self.max_bins,
                 row_share=self.row_share,
-                multiplier=multiplier,
             )
         )
         shapes = [(len(grown.features), grown.width, self.max_bins, 2) for grown in growing]

@@ -6,11 +6,12 @@ level by level, and a node that does not split passes its rows to a single child
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from numpy.typing import ArrayLike
 
 NO_SPLIT = 255
@@ -18,6 +19,9 @@ NO_SPLIT = 255
 # Small enough for a block's working arrays to stay in the processor's cache.
 ROWS_PER_BLOCK = 8192
 
+# Terms are rounded to this step. Their sums are then exact, and so the same in any order.
+_STEP = 2.0**-20
+
 
 class Level(NamedTuple):
     """Per node: rows go right if their bin of ``feature`` is above ``cut``."""
@@ -92,19 +96,27 @@ def probabilities(bins: np.ndarray, rounds: Sequence[Trees], classes: int) -> np
     return _softmax(scores).T
 
 
-def pack(rows: Iterator[tuple], classes: int) -> Iterator[Block]:
-    """Turn rows of bins, class index, held-out flag, weight and random draw into blocks."""
-    while chunk := list(islice(rows, ROWS_PER_BLOCK)):
-        bins, labels, held_out, weights, draws = zip(*chunk, strict=True)
-        yield Block(
-            np.frombuffer(b"".join(bins), np.uint8).reshape(len(chunk), -1).T.copy(),
-            np.array(labels, np.uint8),
-            np.array(weights, np.float32),
-            np.array(held_out),
-            np.array(draws, np.int32).view(np.uint32),
-            np.zeros((classes, len(chunk)), np.float32),
-            [_roots(classes, len(chunk))],
-        )
+def pack(
+    batches: Iterable[pa.RecordBatch], cuts: list[list[float]], classes: int, held_out_share: float
+) -> Iterator[pa.RecordBatch]:
+    """Turn training rows into one row per block, for ``unpack``."""
+    for batch in batches:
+        for rows in pa.table(batch).to_batches(ROWS_PER_BLOCK):
+            block = Block(
+                to_bins(rows["features"].flatten(), cuts),
+                np.array(rows["class_index"], np.uint8),
+                np.array(rows["weight"], np.float32),
+                np.array(rows["lot"]) < held_out_share,
+                np.array(rows["draw"]).view(np.uint64),
+                np.zeros((classes, len(rows)), np.float32),
+                [_roots(classes, len(rows))],
+            )
+            yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+
+
+def unpack(row: Sequence[bytes]) -> Block:
+    """The block in a row that ``pack`` gave."""
+    return Block(*pickle.loads(row[0]))
 
 
 def advance(block: Block, steps: Sequence[Step]) -> Block:
@@ -118,39 +130,42 @@ def advance(block: Block, steps: Sequence[Step]) -> Block:
     return block
 
 
+def _rounded(terms: np.ndarray) -> np.ndarray:
+    return np.rint(terms / _STEP).astype(float) * _STEP
+
+
 def _held_out_loss(block: Block, shares: np.ndarray) -> tuple[float, float]:
     held = np.flatnonzero(block.held_out)
     surprise = -np.log(np.maximum(shares[block.labels[held], held], 1e-15))
-    return (surprise * block.weights[held]).sum(), block.weights[held].sum()
+    return _rounded(surprise * block.weights[held]).sum(), _rounded(block.weights[held]).sum()
 
 
 def measure(
     blocks: Iterable[Block],
-    requests: Sequence[tuple[int, Sequence[int]]],
+    requests: Sequence[tuple[int, Sequence[int], int]],
     bin_count: int,
     row_share: float,
-    multiplier: int,
 ) -> Iterator[np.ndarray]:
     """One flat array: the held-out loss and weight, then a histogram for each request.
 
-    A request gives a growing round's node count and features. Its histogram sums the gradient
-    and the curvature per feature, node and bin, over the rows that the odd ``multiplier`` draws.
+    A request gives a growing round's node count, features and odd multiplier. Its histogram sums
+    the gradient and the curvature per feature, node and bin, over the rows that the multiplier draws.
     """
     # Gradient and curvature are the two parts of a complex number, so one sweep sums both.
-    totals = np.zeros(1 + bin_count * sum(width * len(used) for width, used in requests), complex)
+    totals = np.zeros(1 + bin_count * sum(n * len(used) for n, used, _ in requests), complex)
     for block in blocks:
         shares = _softmax(block.scores)
         totals[0] += complex(*_held_out_loss(block, shares))
-        drawn = block.draws * np.uint32(multiplier) < row_share * 2**32
-        rows = np.flatnonzero(drawn & ~block.held_out)
-        shares, bins = shares.take(rows, axis=1), block.bins.take(rows, axis=1).astype(np.intp)
-        gradient = shares - (np.arange(len(shares))[:, None] == block.labels[rows])
+        gradient = shares - (np.arange(len(shares))[:, None] == block.labels)
         curvature = 2 * shares * (1 - shares)
-        terms = ((gradient + 1j * curvature) * block.weights[rows]).astype(complex).ravel()
+        terms = _rounded(gradient * block.weights) + 1j * _rounded(curvature * block.weights)
         start = 1
-        for nodes, (width, features) in zip(block.nodes, requests):
+        for nodes, (width, features, multiplier) in zip(block.nodes, requests):
+            drawn = block.draws * np.uint64(multiplier) >> 32 < int(row_share * 2**32)
+            rows = np.flatnonzero(drawn & ~block.held_out)
             first_cell = nodes.take(rows, axis=1).astype(np.intp) * bin_count
+            own = terms.take(rows, axis=1).ravel()
             for feature in features:
-                np.add.at(totals[start:], (first_cell + bins[feature]).ravel(), terms)
+                np.add.at(totals[start:], (first_cell + block.bins[feature].take(rows)).ravel(), own)
                 start += width * bin_count
-    yield totals.view(float).astype(np.float32)
+    yield totals.view(float)

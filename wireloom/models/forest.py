@@ -1,4 +1,4 @@
-"""Random forests, fitted by MLlib."""
+"""Random forests, fitted by MLlib and applied to Arrow batches as flat arrays of nodes."""
 
 from __future__ import annotations
 
@@ -7,139 +7,138 @@ import math
 import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.functions.features import numeric_feature
+from wireloom.models import forest_nodes
 from wireloom.models.base import Classifier, ModelCard, TrainingSet, Weighting, importance_shares
+from wireloom.models.forest_nodes import flatten, vote
 from wireloom.models.splits import SEED
-from wireloom.runtime import cached, concurrently, cores
-from wireloom.sources.exports import read_record, write_record
+from wireloom.runtime import cached, concurrently, new_workspace, ship_with_tasks
 
+ship_with_tasks(forest_nodes.__name__)
 log = logging.getLogger(__name__)
 
 # MLlib takes no missing values. Below every real value, they can be split off on their own.
 _MISSING = -1e30
 
-# Every partition ships a histogram per open node, so small partitions cost more than they save.
-_MIN_ROWS_PER_TASK, _GOOD_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 20_000, 250_000, 2_000_000
-_MIN_TREES_PER_GROVE = 25
+# The node table, from the Parquet form in which MLlib saves a forest.
+_NODE_COLUMNS = (
+    "nodeData.id AS node",
+    "nodeData.split.featureIndex AS feature",
+    "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+    "nodeData.leftChild AS left",
+    "nodeData.rightChild AS right",
+    "nodeData.impurityStats AS weights",
+)
 
 
-def _feature_vector(features: Sequence[str]) -> Column:
-    values = (F.coalesce(numeric_feature(name), F.lit(_MISSING)) for name in features)
-    return array_to_vector(F.array(*values))
+def _feature_array(features: Sequence[str]) -> Column:
+    return F.array(*(F.coalesce(numeric_feature(name), F.lit(_MISSING)) for name in features))
 
 
-def _alike_together(flows: DataFrame, features: Sequence[str], *ties: str) -> DataFrame:
+def _alike_together(flows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Put flows with features of the same magnitudes next to each other in their partition.
 
     They take the same paths through the trees, which then stay in the processor's cache.
     """
-    if flows.isStreaming:
-        return flows
     magnitudes = (F.rint(2 * F.log1p(numeric_feature(name))) for name in features)
     shaped = flows.withColumn("_shape", F.xxhash64(*magnitudes))
-    return shaped.sortWithinPartitions("_shape", *features, *ties).drop("_shape")
+    return shaped.sortWithinPartitions("_shape", *features, "flow_id").drop("_shape")
 
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """A forest made of groves: MLlib forests whose trees all vote together."""
+    """A forest as a stored table of ``nodes``, whose size the trees' number and depth bound."""
 
     kind = "random_forest"
     card: ModelCard
-    groves: list[RandomForestClassificationModel]
+    nodes: DataFrame
+
+    @cached_property
+    def _arrays(self) -> Broadcast:
+        arrays = flatten(self.nodes.toArrow(), len(self.card.classes))
+        return self.nodes.sparkSession.sparkContext.broadcast(arrays)
 
     def with_probabilities(self, flows: DataFrame) -> DataFrame:
-        features = self.card.features
-        voted = _alike_together(flows, features).withColumn("_vector", _feature_vector(features))
-        for number, grove in enumerate(self.groves):
-            votes = vector_to_array(F.col("_votes"))
-            voted = grove.transform(voted).withColumn(f"_votes{number}", votes).drop("_votes")
-        totals = [
-            " + ".join(f"_votes{number}[{index}]" for number in range(len(self.groves)))
-            for index in range(len(self.card.classes))
-        ]
-        overall = " + ".join(f"({total})" for total in totals)
-        shares = ", ".join(f"({total}) / ({overall})" for total in totals)
-        return voted.select(*flows.columns, F.expr(f"array({shares}) AS probabilities"))
+        arrays, depth, classes = self._arrays, self.card.settings["max_depth"], len(self.card.classes)
+
+        @F.arrow_udf("array<double>")
+        def score(points: pa.Array) -> pa.Array:
+            shares = vote(points, depth, **arrays.value).ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(shares) + 1, classes), shares)
+
+        return flows.withColumn("probabilities", score(_feature_array(self.card.features)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        saves = [partial(grove.save, f"{path}/grove-{n}") for n, grove in enumerate(self.groves)]
-        concurrently(spark, *saves)
-        write_record(spark, {"groves": len(self.groves)}, f"{path}/layout")
+        self.nodes.write.parquet(f"{path}/nodes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, card: ModelCard) -> Forest:
-        count = read_record(spark, f"{path}/layout")["groves"]
-        read = RandomForestClassificationModel.load
-        loads = [partial(read, f"{path}/grove-{number}") for number in range(count)]
-        return cls(card, concurrently(spark, *loads))
+        return cls(card, spark.read.parquet(f"{path}/nodes"))
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A node splits only with twice ``min_leaf_rows``, on the square root of the features."""
+    """A node splits only with twice ``min_leaf_rows``, on the square root of the features.
+
+    Groves of ``trees_per_grove`` are fitted side by side, each on all rows. That and
+    ``rows_per_task`` fix MLlib's random draws, so the forest is the same on any cluster.
+    """
 
     trees: int
     max_depth: int
     min_leaf_rows: int
     weighting: Weighting = "balanced_weight"
     max_bins: int = 64
+    trees_per_grove: int = 25
+    rows_per_task: int = 250_000
     seed: int = SEED
 
     def fit(self, flows: DataFrame, features: Sequence[str]) -> Forest:
-        """Fit on all labelled flows.
-
-        If the rows alone cannot keep the cluster busy, the trees are divided into groves that are
-        fitted side by side, each on all rows.
-        """
+        """Fit on all labelled flows."""
         started, spark = time.perf_counter(), flows.sparkSession
         training = TrainingSet.of(flows, features, self.weighting)
-        grove_sizes, partitions = self._divide(training.size, cores(spark))
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(training.classes))}}
-        dealt = training.rows.repartition(partitions, "flow_id")
-        examples = _alike_together(dealt, features, "flow_id").select(
-            _feature_vector(features).alias("_vector"),
+        dealt = training.rows.repartition(math.ceil(training.size / self.rows_per_task), "flow_id")
+        examples = _alike_together(dealt, features).select(
+            array_to_vector(_feature_array(features)).alias("features"),
             F.col("class_index").cast("double").alias("label", metadata=nominal),
             "weight",
         )
+        folder = new_workspace(spark, "forest")
         with cached(examples):
             fits = [
-                partial(self._estimator(trees, number, len(features)).fit, examples)
-                for number, trees in enumerate(grove_sizes)
+                partial(self._fit_grove, examples, len(features), first, f"{folder}/{first}")
+                for first in range(0, self.trees, self.trees_per_grove)
             ]
-            groves = concurrently(spark, *fits)
-        gains = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in groves)
+            nodes, gains = zip(*concurrently(spark, *fits), strict=True)
         card = ModelCard(
             training.features,
             training.classes,
             asdict(self),
-            importance_shares(features, gains),
+            importance_shares(features, sum(gains)),
             training.size,
             time.perf_counter() - started,
         )
         log.info("Fitted a forest of %d trees in %.1f s", self.trees, card.fit_seconds)
-        return Forest(card, [grove.setProbabilityCol("").setPredictionCol("") for grove in groves])
+        return Forest(card, reduce(DataFrame.union, nodes))
 
-    def _divide(self, rows: int, slots: int) -> tuple[list[int], int]:
-        """The number of trees in each grove, and of partitions that each is fitted on."""
-        idle_factor = slots // math.ceil(rows / _GOOD_ROWS_PER_TASK)
-        groves = max(1, min(idle_factor, self.trees // _MIN_TREES_PER_GROVE))
-        useful = min(slots // groves, math.ceil(rows / _MIN_ROWS_PER_TASK))
-        sizes = [len(range(number, self.trees, groves)) for number in range(groves)]
-        return sizes, max(useful, math.ceil(rows / _MAX_ROWS_PER_TASK))
-
-    def _estimator(self, trees: int, grove: int, feature_count: int) -> RandomForestClassifier:
+    def _fit_grove(
+        self, examples: DataFrame, feature_count: int, first_tree: int, path: str
+    ) -> tuple[DataFrame, np.ndarray]:
+        """The stored nodes of the trees from ``first_tree`` on, and each feature's gain in them."""
+        trees = min(self.trees_per_grove, self.trees - first_tree)
         # MLlib adds the partition number to the seed, so groves need seeds that lie far apart.
-        return RandomForestClassifier(
-            featuresCol="_vector",
-            rawPredictionCol="_votes",
+        grove = RandomForestClassifier(
             weightCol="weight",
             numTrees=trees,
             maxDepth=self.max_depth,
@@ -147,6 +146,9 @@ class ForestSettings:
             featureSubsetStrategy=str(math.isqrt(feature_count)),
             maxBins=self.max_bins,
             cacheNodeIds=True,
-            checkpointInterval=-1,
-            seed=self.seed + grove * 2**32,
-        )
+            seed=self.seed + first_tree * 2**32,
+        ).fit(examples)
+        grove.save(path)
+        saved = examples.sparkSession.read.parquet(f"{path}/data")
+        nodes = saved.selectExpr(f"treeID + {first_tree} AS tree", *_NODE_COLUMNS)
+        return nodes, grove.featureImportances.toArray() * trees

@@ -61,3 +61,6 @@ SECOND_LEVEL = replace(BOOSTED, max_rounds=100, rate=0.3, max_depth=3, patience=
 
 # Self-training trusts the probabilities themselves, which class weights would distort.
 SELF_TRAINING = replace(LIGHT_FOREST, weighting=None)
+
+# The forest that also sees each flow's distance from known malicious cases.
+CASE_MEMORY_FOREST = replace(FOREST, trees=50, max_depth=12)

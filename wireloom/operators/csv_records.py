@@ -6,7 +6,7 @@ as lines (see ``wireloom.sources.text``) and each line is matched against its ow
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from wireloom import schemas
 from wireloom.functions.features import REDUCED_FEATURES
 from wireloom.operators.joins import lookup_join
+from wireloom.operators.ordering import running_totals
 from wireloom.runtime import split_generated_code
 
 # A layout maps each wanted header name to the SQL that reads its field, given as {0}. The SQL
 # yields null for a field that it refuses.
 Layout = Mapping[str, str]
 
-_TEXT = "{0}"
+TEXT = "{0}"
 _PLAIN_NUMBER = r"CASE WHEN {0} RLIKE r'^-?[0-9]+(\.[0-9]+)?\z' THEN try_cast({0} AS double) END"
 _SCIENTIFIC_NUMBER = (
     r"CASE WHEN {0} RLIKE r'^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z'"
@@ -31,6 +32,8 @@ _BOOLEAN_NUMBER = (
     " WHEN lower({0}) IN ('f', 'false', '0', '0.0') THEN 0D END"
 )
 
+NUMBER_OR_BOOLEAN = f"coalesce({_SCIENTIFIC_NUMBER}, {_BOOLEAN_NUMBER})"
+
 
 def _whole_number(kind: str) -> str:
     """Tools that hold integers as floats write 64 as 64.0, so a zero fraction is accepted."""
@@ -39,49 +42,54 @@ def _whole_number(kind: str) -> str:
 
 
 PACKET_LAYOUT: Layout = {
-    name: {"string": _TEXT, "double": _PLAIN_NUMBER}.get(kind) or _whole_number(kind)
+    name: {"string": TEXT, "double": _PLAIN_NUMBER}.get(kind) or _whole_number(kind)
     for name, kind in schemas.PACKET_EXPORT.items()
 }
 FEATURE_LAYOUT: Layout = {
-    "flow_id": _TEXT,
+    "flow_id": TEXT,
     **{
         name: _BOOLEAN_NUMBER if schemas.FEATURES[name] == "boolean" else _SCIENTIFIC_NUMBER
         for name in REDUCED_FEATURES
     },
-    "label": _TEXT,
+    "label": TEXT,
 }
 
 HEADER, EMPTY, GOOD = "header", "empty", "good"
 WRONG_FIELD_COUNT, BAD_NUMBER = "wrong_field_count", "bad_number"
 
+LINES_PER_RUN = 2048
+
 
 def _fields(line: str) -> str:
     trimmed = rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
     return f"split({trimmed}, ',')"
 
 
-def _headers(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def headers(lines: DataFrame) -> DataFrame:
+    """Per file: the number of its ``header_line``, and the ``names`` in it."""
+    first = lines.groupBy("file_path").agg(F.min(F.struct("line_no", "line_text")).alias("header"))
+    names = _fields("header.line_text")
+    return first.selectExpr("file_path", "header.line_no AS header_line", f"{names} AS names")
+
+
+def _positions(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Per file: its header's line and width, and each column's position in it, or 0."""
-    return (
-        lines.groupBy("file_path")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("header"))
-        .selectExpr("*", f"{_fields('header.line_text')} AS names")
-        .selectExpr(
-            "file_path",
-            "header.line_no AS header_line",
-            "size(names) AS width",
-            *(f"int(array_position(names, '{name}')) AS {c}_at" for name, c in columns.items()),
-        )
+    return headers(lines).select(
+        "file_path",
+        "header_line",
+        F.size("names").alias("width"),
+        *(F.array_position("names", name).cast("int").alias(f"{c}_at") for name, c in columns.items()),
     )
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Every line with its ``status`` and the layout's typed columns, dots written as underscores.
+def parse_lines(lines: DataFrame, layout: Layout, names: Sequence[str] = ()) -> DataFrame:
+    """Every line with its ``status`` and the layout's typed columns.
 
+    Those take the given ``names``, or else their own with dots written as underscores.
     ``line_text`` is kept for bad lines only. ``missing_columns`` counts the layout's names that
     the file's header lacks; those columns are null.
     """
-    columns = {name: name.replace(".", "_") for name in layout}
+    columns = dict(zip(layout, names or [name.replace(".", "_") for name in layout], strict=True))
     missing = " + ".join(f"int({column}_at = 0)" for column in columns.values())
     shape = (
         f"CASE WHEN line_no = header_line THEN '{HEADER}'"
@@ -89,7 +97,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         f" WHEN size(fields) != width THEN '{WRONG_FIELD_COUNT}' END"
     )
     cut = (
-        lookup_join(lines, _headers(lines, columns), ["file_path"])
+        lookup_join(lines, _positions(lines, columns), ["file_path"])
         .selectExpr("*", f"{_fields('line_text')} AS fields")
         .selectExpr(
             *lines.columns,
@@ -120,23 +128,63 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The typed rows of ``parse_lines``, with their file and line."""
-    return parsed.where(F.col("status") == GOOD).drop("status", "line_text", "missing_columns")
+    # Unlike a filter, a generator is not pushed down to where it would repeat all of the parsing.
+    kept = parsed.withColumn("kept", F.expr(f"explode(if(status = '{GOOD}', array(true), NULL))"))
+    return kept.drop("kept", "status", "line_text", "missing_columns")
+
+
+def _in_runs(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("run", F.expr(f"line_no DIV {LINES_PER_RUN}"))
+
 
+def summarize_runs(parsed: DataFrame) -> DataFrame:
+    """Per short ``run`` of a file's parsed lines: how many are ``good``, and all ``others``."""
+    other = f"if(status = '{GOOD}', NULL, struct(line_no, status, line_text))"
+    measures = (
+        "min(line_no) AS first_line",
+        f"count_if(status = '{GOOD}') AS good",
+        f"collect_list({other}) AS others",
+        "max(missing_columns) AS missing_columns",
+    )
+    return _in_runs(parsed).groupBy("file_path", "run").agg(*map(F.expr, measures))
+
+
+def number_good_lines(parsed: DataFrame, runs: DataFrame, after_id: int = 0) -> DataFrame:
+    """``good_lines`` with a gapless ``id`` by file and line, from their runs' counts alone.
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The refused lines of ``parse_lines``, as written, with the ``reason``."""
-    refused = parsed.where(F.col("status").isin(WRONG_FIELD_COUNT, BAD_NUMBER))
+    No line is sorted. Each file's lines must be numbered without gaps, as by ``read_lines``.
+    """
+    run = ["file_path", "run"]
+    counts = runs.selectExpr(*run, "first_line", "good", "others.line_no AS skipped")
+    offsets = running_totals(counts, [], run, ["good"]).selectExpr(
+        *run, "skipped", f"{after_id} + good_before - first_line + 1 AS offset"
+    )
+    return (
+        lookup_join(_in_runs(good_lines(parsed)), offsets, run)
+        .withColumn("id", F.expr("line_no + offset - size(filter(skipped, n -> n < line_no))"))
+        .drop("run", "skipped", "offset")
+    )
+
+
+def bad_lines(runs: DataFrame) -> DataFrame:
+    """The refused lines of ``summarize_runs``, as written, with the ``reason``."""
+    others = runs.select("file_path", F.inline("others"))
+    refused = others.where(F.col("status").isin(WRONG_FIELD_COUNT, BAD_NUMBER))
     return refused.selectExpr("file_path", "line_no", "status AS reason", "line_text")
 
 
-def line_quality(parsed: DataFrame) -> DataFrame:
+def line_quality(runs: DataFrame) -> DataFrame:
     """Per file: how many of its lines are empty, bad and good, and how many columns it lacks."""
-    status = F.col("status")
-    return parsed.groupBy("file_path").agg(
-        F.count_if(status != HEADER).alias("data_lines"),
-        F.count_if(status == EMPTY).alias("empty_lines"),
-        F.count_if(status == WRONG_FIELD_COUNT).alias("wrong_field_count"),
-        F.count_if(status == BAD_NUMBER).alias("bad_numbers"),
-        F.count_if(status == GOOD).alias("good_lines"),
-        F.max("missing_columns").alias("missing_columns"),
-    )
+
+    def count(condition: str) -> str:
+        return f"sum(size(filter(others.status, status -> status {condition})))"
+
+    measures = {
+        "data_lines": f"sum(good) + {count(f'!= {HEADER!r}')}",
+        "empty_lines": count(f"= {EMPTY!r}"),
+        "wrong_field_count": count(f"= {WRONG_FIELD_COUNT!r}"),
+        "bad_numbers": count(f"= {BAD_NUMBER!r}"),
+        "good_lines": "sum(good)",
+        "missing_columns": "max(missing_columns)",
+    }
+    return runs.groupBy("file_path").agg(*(F.expr(v).alias(k) for k, v in measures.items()))

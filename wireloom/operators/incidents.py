@@ -13,14 +13,15 @@ from wireloom.functions.numeric import is_finite
 from wireloom.functions.times import epoch_seconds
 from wireloom.operators import graph_steps
 from wireloom.operators.joins import lookup_join
-from wireloom.runtime import ship_with_tasks, stage
+from wireloom.runtime import cores, new_workspace, scalar, ship_with_tasks, stage
+from wireloom.sources.tables import Table
 
 ship_with_tasks(graph_steps.__name__)
 
 
-def _in_full_tasks(edges: DataFrame, count: int) -> DataFrame:
-    """The more edges a task sees together, the further it gets in one pass."""
-    return edges.coalesce(1 + count // graph_steps.EDGES_AT_ONCE)
+def _task_count(edges: DataFrame, count: int) -> int:
+    """Enough tasks to use every core, and for each to hold all of its edges at once."""
+    return max(cores(edges.sparkSession), 1 + 2 * count // graph_steps.EDGES_AT_ONCE)
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (count := edges.count()) or not passes:
         priorities = {f"{e}_priority": F.xxhash64(F.lit(len(passes)), e) for e in ("src", "dst")}
         leaders = stage(
-            _in_full_tasks(edges, count)
+            edges.repartition(_task_count(edges, count), "src")
             .withColumns(priorities)
             .mapInArrow(graph_steps.propose_leaders, "ip string, leader string, priority bigint")
             .groupBy("ip")
@@ -86,27 +87,26 @@ def cluster_hosts(labelled: DataFrame, trusted_hosts: DataFrame) -> DataFrame:
 def earliest_exposure(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
     """Spread ``seeds`` (``ip``, ``exposed_at``) forward in time along ``src``, ``dst``, ``time``.
 
-    After each pass, contacts that come too late to matter to their target are dropped.
+    The contacts are stored once, in slices of time, and a task follows any number of hops within
+    its slice. A pass starts only from the hosts that the last one exposed, and settles at least
+    one more slice. So there are at most as many passes as slices, plus one, however long a chain
+    is. Only hops among equal times that a slice boundary separates can add to that.
     """
-    contacts, exposed = stage(contacts), stage(seeds)
-
-    def with_exposure(end: str) -> DataFrame:
-        lookup = exposed.selectExpr(f"ip AS {end}", "exposed_at AS since")
-        return lookup_join(contacts, lookup, [end], "left")
-
-    while True:
-        reached = _in_full_tasks(with_exposure("src"), contacts.count()).mapInArrow(
-            graph_steps.advance_exposure, "ip string, exposed_at double"
-        )
-        known = exposed.selectExpr("ip", "exposed_at", "exposed_at AS before")
-        exposed = stage(
-            known.unionByName(reached, allowMissingColumns=True)
-            .groupBy("ip")
-            .agg(F.min("exposed_at").alias("exposed_at"), F.min("before").alias("before"))
-        )
-        if exposed.where("NOT exposed_at <=> before").isEmpty():
-            return exposed.drop("before")
-        contacts = stage(with_exposure("dst").where("nvl(time < since, true)").drop("since"))
+    contacts = stage(contacts)
+    sliced = contacts.repartitionByRange(_task_count(contacts, contacts.count()), "time", "src")
+    contacts = stage(sliced.sortWithinPartitions("time"))
+    exposures = Table(seeds.sparkSession, new_workspace(seeds.sparkSession, "exposures"))
+    earliest = F.min("exposed_at").alias("exposed_at")
+
+    fresh = exposures.append(seeds.groupBy("ip").agg(earliest))
+    while (start := scalar(fresh, "min(exposed_at)")) is not None:
+        sources = fresh.selectExpr("ip AS src", "exposed_at AS since")
+        open_contacts = lookup_join(contacts.where(F.col("time") >= start), sources, ["src"], "left")
+        reached = open_contacts.mapInArrow(graph_steps.advance_exposure, fresh.schema)
+        known = exposures.read().selectExpr("ip AS known_ip", "exposed_at AS since")
+        is_known = F.expr("ip = known_ip AND since <= exposed_at")
+        fresh = exposures.append(reached.groupBy("ip").agg(earliest).join(known, is_known, "anti"))
+    return exposures.read().groupBy("ip").agg(earliest)
 
 
 def trace_infection(labelled: DataFrame, findings: DataFrame) -> DataFrame:

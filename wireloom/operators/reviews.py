@@ -11,11 +11,12 @@ from wireloom.functions.labels import BENIGN, MALICIOUS
 from wireloom.functions.risk import THRESHOLDS
 from wireloom.operators.joins import lookup_join
 from wireloom.operators.ordering import row_numbers
+from wireloom.runtime import stage
 
 OVERRIDE_PACKETS = 1_000_000
 
-# A flow's predictions of one day are spread over this many tasks when matched with reviews.
-MATCH_SALTS = 8
+# A task matches about this many of a flow's predictions of one day with its reviews.
+PREDICTIONS_PER_TASK = 50_000
 
 
 def override_verdicts(predictions: DataFrame, trusted_hosts: DataFrame) -> DataFrame:
@@ -102,31 +103,35 @@ def apply_reviews(flows: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def match_reviews(
-    predictions: DataFrame, reviews: DataFrame, verdict_classes: DataFrame
-) -> DataFrame:
-    """Pair each review with its flow's predictions of the 24 hours before. Works on streams too.
+def classed_reviews(reviews: DataFrame, verdict_classes: DataFrame) -> DataFrame:
+    """Each review that has a ``reviewed_class`` once, with the number of its ``day``."""
+    classes = verdict_classes.selectExpr("verdict AS plain_verdict", "label AS reviewed_class")
+    plain = reviews.withColumn("plain_verdict", _plain_verdict())
+    kept = ("review_id", "flow_id", "reviewed_at", "reviewed_class")
+    classed = lookup_join(plain, classes, ["plain_verdict"])
+    return classed.selectExpr(*kept, "unix_date(date(reviewed_at)) AS day").distinct()
+
+
+def classed_predictions(predictions: DataFrame) -> DataFrame:
+    """The predictions that have a class, with the number of their ``day``."""
+    kept = ("prediction_id", "flow_id", "model_name", "predicted_class", "scored_at")
+    classed = predictions.where("predicted_class IS NOT NULL")
+    return classed.selectExpr(*kept, "unix_date(date(scored_at)) AS day")
+
 
-    The join key holds the day of scoring and a salt, so a flow that is scored all the time is
-    neither kept in one task nor compared with reviews from other days.
+def match_reviews(predictions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Pair ``classed_reviews`` with their flow's ``classed_predictions`` of the 24 hours before.
+
+    The join key holds the day of scoring, and a salt for the flows that are scored all the time.
     """
-    classes = verdict_classes.selectExpr("verdict AS plain_verdict", "label AS reviewed_class")
-    judged = (
-        reviews.select("review_id", "flow_id", "reviewed_at", "verdict")
-        .join(classes, _plain_verdict() == F.col("plain_verdict"))
-        .dropDuplicates(["review_id"])
-        .selectExpr("*", "explode(array(date(reviewed_at) - 1, date(reviewed_at))) AS day")
-        .withColumn("salt", F.explode(F.lit(list(range(MATCH_SALTS)))))
-    )
-    scored = predictions.where("predicted_class IS NOT NULL").selectExpr(
-        "prediction_id",
-        "flow_id",
-        "model_name",
-        "predicted_class",
-        "scored_at",
-        "date(scored_at) AS day",
-        f"pmod(hash(prediction_id), {MATCH_SALTS}) AS salt",
+    salts = F.ceil(F.count("*") / PREDICTIONS_PER_TASK).alias("salts")
+    busy = stage(predictions.groupBy("flow_id", "day").agg(salts).where("salts > 1"))
+    scored, judged = (
+        lookup_join(rows, busy, ["flow_id", "day"], "left").fillna(1, "salts")
+        for rows in (predictions, reviews.withColumn("day", F.expr("explode(array(day - 1, day))")))
     )
+    scored = scored.withColumn("salt", F.expr("pmod(xxhash64(prediction_id), salts)"))
+    judged = judged.withColumn("salt", F.expr("explode(sequence(0L, salts - 1))"))
     return (
         scored.join(judged, ["flow_id", "day", "salt"])
         .where("reviewed_at >= scored_at AND reviewed_at <= scored_at + INTERVAL 24 HOURS")

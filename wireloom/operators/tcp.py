@@ -97,5 +97,9 @@ def relative_fields(headers: DataFrame) -> DataFrame:
 
 
 def decode_packets(frames: DataFrame) -> DataFrame:
-    """One packet row per captured frame. Payloads are read once and never shuffled."""
-    return relative_fields(stage(decode_headers(frames)))
+    """One packet row per captured frame. Payloads are read once; only TCP headers are shuffled."""
+    headers = stage(decode_headers(frames))
+    plain = ["file_path", *(name for name in schemas.PACKET if name in headers.columns)]
+    others = headers.where("tcp_srcport IS NULL").select(*plain)
+    tcp = relative_fields(headers.where("tcp_srcport IS NOT NULL"))
+    return tcp.unionByName(others, allowMissingColumns=True)

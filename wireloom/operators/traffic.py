@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from wireloom.functions.packets import (
 )
 from wireloom.functions.times import period_start
 from wireloom.operators.sessions import ip_packets, timed_packets
-from wireloom.runtime import one_split_per_core
+from wireloom.runtime import scalar, stage
 
 TRAFFIC_WINDOW_SECONDS = 300
 
@@ -143,16 +146,27 @@ def estimate_fanout(packets: DataFrame) -> DataFrame:
 def heavy_sessions(packets: DataFrame, share: float = 0.002) -> DataFrame:
     """The sessions that hold at least ``share`` of all packets, without shuffling the others.
 
-    A frequent-items summary names at most ``2 / share`` candidates, among them every such session.
-    A second scan counts the candidates exactly.
+    Each batch of rows reports the sessions that hold half that share of it. The batches that stay
+    silent on a heavy session hide under half of its packets, so its reports add up to the other
+    half. At most ``2 / share`` sessions get that far, and a second scan counts those exactly.
     """
+
+    def report_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, counts = batch["session_id"].value_counts().flatten()
+            report = pa.record_batch({"session_id": ids, "packets": counts})
+            yield report.filter(counts.to_numpy() >= share / 2 * len(batch))
+            yield pa.record_batch([[None], [len(batch)]], schema=report.schema)
+
     keys = ip_packets(packets).select("session_id")
-    summary = one_split_per_core(keys).stat.freqItems(["session_id"], share / 2)
-    candidates = summary.select(F.explode("session_id_freqItems").alias("candidate"))
+    reports = keys.mapInArrow(report_frequent, "session_id string, packets bigint")
+    reported = stage(reports.groupBy("session_id").agg(F.sum("packets").alias("packets")))
+    total = scalar(reported.where("session_id IS NULL"), "max(packets)") or 0
+    candidates = reported.where(F.col("packets") >= share / 2 * total).select("session_id")
     return (
-        keys.join(F.broadcast(candidates), F.expr("session_id = candidate"), "left")
-        .groupBy(F.col("candidate").alias("session_id"))
+        keys.join(F.broadcast(candidates), "session_id")
+        .groupBy("session_id")
         .agg(F.count("*").alias("estimated_packets"))
-        .withColumn("total_packets", F.sum("estimated_packets").over(Window.partitionBy()))
-        .where(f"session_id IS NOT NULL AND estimated_packets >= {share:.9f} * total_packets")
+        .withColumn("total_packets", F.lit(total).cast("bigint"))
+        .where(f"estimated_packets >= {share:.9f} * total_packets")
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from wireloom.jobs.incremental import LABEL_HISTORY, IncrementalLayers
-from wireloom.jobs.layers import Layers, export_gold
+from wireloom.jobs.layers import Layers, export_gold, report_stored_labels, store_evidence
 from wireloom.operators import constraints
 from wireloom.operators.flows import with_stored_label
 from wireloom.operators.session_reports import summarize_services
@@ -30,7 +30,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived session's 18 features and rule label, as stored in a fresh gold layer."""
-    layers = Layers(spark, new_workspace(spark, "gold"))
+    layers = Layers(spark, new_workspace(spark, "gold"), shared_ids="refuse")
     return layers.refresh_gold(load(spark, data_dir, "session_archive")).drop("created_at")
 
 
@@ -56,6 +56,21 @@ def service_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_services(with_stored_label(sessions, flows))
 
 
+def stored_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions of each label that gold stores, whatever the label rules would say."""
+    sessions, flows = (load(spark, data_dir, name) for name in ("session_archive", "archive_labels"))
+    return report_stored_labels(sessions, flows, new_workspace(spark, "stored-labels"))
+
+
+def malicious_packet_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packets of every malicious session, in order and with their direction."""
+    packets = load(spark, data_dir, "bronze_packets")
+    return store_evidence(packets, new_workspace(spark, "evidence")).select(
+        *("id", "session_id", "protocol", "rule_no", "packet_no", "from_initiator"),
+        *("frame_time_epoch", "gap_seconds", "frame_len", "tcp_flags"),
+    )
+
+
 def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export gold as full and reduced CSV, and return the reduced export as read back."""
     return export_gold(load(spark, data_dir, "flow_features"), new_workspace(spark, "gold-csv"))

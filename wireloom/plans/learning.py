@@ -132,6 +132,13 @@ def similar_malicious_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_similar_attacks(_flows(spark, data_dir), BEHAVIOURAL_FEATURES)
 
 
+def case_memory_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled flow as predicted with the help of its closeness to known attacks."""
+    path = new_workspace(spark, "case-memory")
+    predicted = training.train_with_case_memory(_flows(spark, data_dir), path)
+    return predicted.select(*_PREDICTION[:3], "case_distance", *_PREDICTION[3:])
+
+
 def continuous_learning_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production loop replayed over the capture archive: one log row per weekly cycle."""
     evidence = Evidence(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wireloom.functions.features import ALL_FEATURES, BEHAVIOURAL_FEATURES, REDUCED_FEATURES
-from wireloom.jobs.profile import profile_features
+from wireloom.jobs.profile import profile_feature_lines, profile_features
 from wireloom.profiling import correlation, descriptive, normality, traits
 from wireloom.profiling.components import PrincipalComponents, standardize
 from wireloom.profiling.drift import monthly_drift
@@ -115,3 +115,9 @@ def dataset_traits(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the whole profile as CSV reports, and rank four model families by it."""
     return profile_features(_flows(spark, data_dir), new_workspace(spark, "profile"))
+
+
+def feature_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics, outliers and pruning of every feature that the exported CSV files hold."""
+    lines = load(spark, data_dir, "feature_export_lines")
+    return profile_feature_lines(lines, new_workspace(spark, "csv-profile"))

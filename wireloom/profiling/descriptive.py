@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from wireloom.operators.flows import feature_values, select_features
 from wireloom.operators.joins import lookup_join
 from wireloom.operators.quantiles import quantile, rank_near, rank_values
-from wireloom.runtime import concurrently, local_frame, one_split_per_core
+from wireloom.runtime import concurrently, local_frame
 
 HIGH_SKEWNESS, HIGH_KURTOSIS = 2, 5
 FENCE_IQRS = 1.5
 HIGH_OUTLIER_PERCENTAGE = 10
 
+# The sketches of all input splits are first merged into this many, and those into one.
+SKETCH_GROUPS = 1024
+
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -162,20 +165,24 @@ def estimate_quantiles(
     flows: DataFrame,
     features: Sequence[str],
     percents: Sequence[int] = (1, 25, 50, 75, 99),
-    rank_error: float = 0.0002,
+    sketch_size: int = 20_000,
 ) -> DataFrame:
-    """Quantiles from mergeable sketches, in one scan that shuffles no values."""
+    """Quantiles from KLL sketches, in one scan that shuffles no values.
+
+    With 99% confidence, an estimate's rank is off by less than ``3 / sketch_size`` of the values.
+    """
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketches = (
-        f"struct('{name}' AS feature, count(`{name}`) AS value_count,"
-        f" percentile_approx(`{name}`, array({shares}), {round(1 / rank_error)}) AS estimates)"
-        for name in features
-    )
     return (
-        one_split_per_core(select_features(flows, features))
-        .selectExpr(f"array({', '.join(sketches)}) AS sketches")
-        .select(F.inline("sketches"))
-        .select("*", F.posexplode("estimates").alias("position", "estimate"))
-        .withColumn("quantile_pct", F.lit(list(percents))[F.col("position")])
-        .select("feature", "quantile_pct", "value_count", "estimate")
+        select_features(flows, features)
+        .withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(*(F.kll_sketch_agg_double(name, sketch_size).alias(name) for name in features))
+        .unpivot([], list(features), "feature", "sketch")
+        .groupBy("feature")
+        .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where("value_count > 0")
+        .selectExpr("*", f"posexplode(kll_sketch_get_quantile_double(sketch, array({shares})))")
+        .withColumn("quantile_pct", F.lit(list(percents))[F.col("pos")])
+        .selectExpr("feature", "quantile_pct", "value_count", "col AS estimate")
     )

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -18,6 +19,22 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_staged: ContextVar[list[str]] = ContextVar("staged")
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that Spark would use for a path, and the path as it takes it."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark resolves it, for readers that do not know the default file system."""
+    if ":/" in path:
+        return path.rstrip("/")
+    files, parsed = hadoop_path(spark, path)
+    return files.makeQualified(parsed).toString().removeprefix("file:")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -53,9 +70,24 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     path = new_workspace(df.sparkSession, "stage")
     df.write.partitionBy(*partition_by).parquet(path)
+    _staged.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``stage`` makes inside the block, once the block ends."""
+    made: list[str] = []
+    token = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for path in made:
+            files, folder = hadoop_path(spark, path)
+            files.delete(folder, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors inside the block; lost parts are recomputed."""
@@ -95,11 +127,6 @@ def split_generated_code(df: DataFrame) -> DataFrame:
     return df.coalesce(2**31 - 1)
 
 
-def one_split_per_core(scan: DataFrame) -> DataFrame:
-    """Bound the number of partial sketches that a single task has to merge afterwards."""
-    return scan.coalesce(cores(scan.sparkSession))
-
-
 def scalar(df: DataFrame, aggregate: str) -> Any:
     """The value of one SQL aggregate over all rows."""
     return df.selectExpr(aggregate).collect()[0][0]

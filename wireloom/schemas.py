@@ -125,6 +125,7 @@ CAPTURE_ARCHIVE: Schema = {
     "file_bytes": "binary",
 }
 TEXT_LINES: Schema = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
+STORED_LABELS: Schema = {"flow_id": "string", "label": "string", "created_at": "timestamp_ntz"}
 VERDICT_CLASSES: Schema = {"verdict": "string", "label": "string"}
 TRUSTED_HOSTS: Schema = {"ip": "string", "reason": "string"}
 

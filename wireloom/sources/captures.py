@@ -5,7 +5,6 @@ Both give a *capture set*: ``file_path`` and ``size_bytes``, plus ``file_bytes``
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wireloom.runtime import cores, local_frame, scalar, ship_with_tasks, spread, stage
+from wireloom.runtime import cores, local_frame, qualified, scalar, ship_with_tasks, spread, stage
 from wireloom.sources import pcap
 
 ship_with_tasks(pcap.__name__)
@@ -26,7 +25,7 @@ BYTES_PER_TASK = 128 * 2**20
 
 def folder_captures(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The ``*.pcap`` files directly in these folders, as of now. Missing folders are skipped."""
-    names = {(name if ":/" in name else os.path.abspath(name)).rstrip("/") for name in folders}
+    names = {qualified(spark, name) for name in folders}
     wanted = local_frame(spark, [(name,) for name in sorted(names)], "folder string")
     return stage(wanted.mapInArrow(pcap.list_folders, from_arrow_schema(pcap.LISTING)))
 

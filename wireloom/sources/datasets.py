@@ -19,6 +19,8 @@ TABLES = {
     "analyst_reviews": schemas.REVIEWS,
     "verdict_classes": schemas.VERDICT_CLASSES,
     "trusted_hosts": schemas.TRUSTED_HOSTS,
+    "capture_reviews": schemas.REVIEWS,
+    "archive_labels": schemas.STORED_LABELS,
 }
 
 # The folders of the ``capture_files`` archive that hold input; the others are not ingested.

@@ -1,16 +1,22 @@
-"""CSV and JSON at the edges. Each export replaces the one before and returns its own path."""
+"""CSV and JSON at the edges.
+
+The CSV export at a path is always its subfolder ``current``, where other tools can read it. A new
+export is written aside and then takes that name. The one before it is kept under ``_earlier``.
+"""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom import schemas
-from wireloom.sources.tables import VersionedFolder, new_tag
+from wireloom.runtime import hadoop_path
+from wireloom.sources.tables import VersionedFolder, checked_tag, new_tag
 
 # RFC 4180 quoting, with no trimming and no translation of line breaks inside values.
 _CSV_DIALECT = {
@@ -25,17 +31,40 @@ _CSV_DIALECT = {
 
 
 def latest_export(spark: SparkSession, path: str) -> str:
-    """The subfolder of ``path`` that holds the current export."""
-    versions = VersionedFolder(spark, path).current()
-    if not versions:
+    """The subfolder of ``path`` that holds the current CSV export."""
+    files, current = hadoop_path(spark, f"{path}/current")
+    if not files.exists(current):
         raise FileNotFoundError(f"Nothing has been exported to {path}.")
-    return versions[-1].path
+    return f"{path}/current"
+
+
+def export_bytes(spark: SparkSession, path: str) -> int:
+    """The storage that the current CSV export takes."""
+    files, current = hadoop_path(spark, latest_export(spark, path))
+    return files.getContentSummary(current).getLength()
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (files, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if files.exists(old) and not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}.")
 
 
 def write_csv(rows: DataFrame, path: str, tag: str | None = None) -> str:
-    """Export rows as CSV part files, each with a header. Nulls become empty fields."""
-    writer = rows.write.options(**_CSV_DIALECT)
-    return VersionedFolder(rows.sparkSession, path).publish("replace", writer.csv, tag).path
+    """Export rows as CSV part files, each with a header. Nulls become empty fields.
+
+    Nothing is written if the current export already has this ``tag``.
+    """
+    spark, current = rows.sparkSession, f"{path}/current"
+    marker = f"_tag-{checked_tag(tag)}"
+    files, done = hadoop_path(spark, f"{current}/{marker}")
+    if not files.exists(done):
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{new_tag()}"
+        rows.write.options(**_CSV_DIALECT).csv(f"{path}/_pending/{name}")
+        files.createNewFile(hadoop_path(spark, f"{path}/_pending/{name}/{marker}")[1])
+        _move(spark, current, f"{path}/_earlier/until-{name}")
+        _move(spark, f"{path}/_pending/{name}", current)
+    return current
 
 
 def read_csv(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
@@ -68,4 +97,7 @@ def write_record(
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read the current ``write_record`` document."""
-    return json.loads(spark.read.text(latest_export(spark, path), wholetext=True).first().value)
+    versions = VersionedFolder(spark, path).current()
+    if not versions:
+        raise FileNotFoundError(f"No record has been written to {path}.")
+    return json.loads(spark.read.text(versions[-1].path, wholetext=True).first().value)

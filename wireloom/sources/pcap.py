@@ -64,7 +64,8 @@ class Layout(NamedTuple):
     link_type: int
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
+def locate(path: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system of a qualified path, and the path within it."""
     if path.startswith("/"):
         return LocalFileSystem(), path
     return FileSystem.from_uri(quote(path, safe=":/@"))
@@ -73,7 +74,7 @@ def _locate(path: str) -> tuple[FileSystem, str]:
 def _open(capture: dict[str, Any]) -> pa.NativeFile:
     if "file_bytes" in capture:
         return pa.BufferReader(capture["file_bytes"])
-    files, path = _locate(capture["file_path"])
+    files, path = locate(capture["file_path"])
     return files.open_input_file(path)
 
 
@@ -131,7 +132,7 @@ def _frames(source: pa.NativeFile, file_path: str, block: dict[str, int]) -> Ite
 def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``folder`` rows to the captures directly inside, empty and hidden ones included."""
     for row in _rows(batches):
-        files, path = _locate(row["folder"])
+        files, path = locate(row["folder"])
         found = [
             {"file_path": f"{row['folder']}/{entry.base_name}", "size_bytes": entry.size}
             for entry in files.get_file_info(FileSelector(path, allow_not_found=True))

@@ -1,29 +1,38 @@
 """Stored tables that a stopped job can never leave half written.
 
 Every write goes to a new numbered subfolder, such as ``000003-upsert-2025-07-09``, and counts
-only once Spark has put its ``_SUCCESS`` marker there. Nothing is renamed, rewritten or deleted,
+only once Spark has put its ``_SUCCESS`` marker there. No data is renamed, rewritten or deleted,
 so this also holds on object stores. A table has one writer at a time.
+
+A write may be divided into parts, by day or by a hash bucket of the key. A batch then reads and
+compacts only the parts that it touches.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wireloom.runtime import hadoop_path
 from wireloom.schemas import Schema, conform, ddl
 
-# After this many upserts a table is rewritten whole, which bounds what a reader has to merge.
-MAX_PENDING_UPSERTS = 16
+# The number of buckets of a new table with a key. Aim for a few gigabytes in each.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.wireloom.table.buckets", 8
+
+# A bucket with more pieces than this has some merged, which bounds what a reader has to combine.
+MAX_PIECES = 16
 
-_VERSION_NAME = re.compile(r"(\d{6,})-(replace|append|upsert)-([\w.+-]+)")
+_VERSION_NAME = re.compile(r"(\d{6,})-(replace|append|upsert|merge)-([\w.+-]+)")
 
-# An empty file whose name lists the key columns, so that readers need not know them.
-_KEY_MARKER = "_key-"
+# A merged piece also names the first write that it stands for.
+_PIECE_NAME = re.compile(r"_part=(-?\d+)(?:-since-(\d+))?")
 
 
 class Version(NamedTuple):
@@ -35,11 +44,26 @@ class Version(NamedTuple):
     path: str
 
 
+class Piece(NamedTuple):
+    """One part of one write. It holds all that the part got from write ``since`` up to its own."""
+
+    since: int
+    size: int
+    path: str
+
+
 def new_tag() -> str:
     """A tag that no earlier write has."""
     return uuid.uuid4().hex[:12]
 
 
+def checked_tag(tag: str | None) -> str:
+    """The tag if it is fit for a file name, or a new one for none."""
+    if tag and not re.fullmatch(r"[\w.+-]+", tag):
+        raise ValueError(f"A tag may hold only letters, digits and '_.+-', not {tag!r}.")
+    return tag or new_tag()
+
+
 class VersionedFolder:
     """A folder of numbered writes in any format."""
 
@@ -47,7 +71,8 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, _ = hadoop_path(spark, self.path)
+        self._complete: set[Version] = set()
 
     def _names(self) -> list[str]:
         folder = self._hadoop_path(self.path)
@@ -59,7 +84,12 @@ class VersionedFolder:
         return sorted(Version(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in names if m)
 
     def _is_complete(self, version: Version) -> bool:
-        return self._files.exists(self._hadoop_path(f"{version.path}/_SUCCESS"))
+        if version not in self._complete and self._exists(f"{version.path}/_SUCCESS"):
+            self._complete.add(version)
+        return version in self._complete
+
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._hadoop_path(path))
 
     def history(self) -> list[Version]:
         """Every completed write, oldest first."""
@@ -82,11 +112,6 @@ class VersionedFolder:
         """Whether a write with this tag is complete."""
         return any(v.tag == tag and self._is_complete(v) for v in self._attempts())
 
-    def size_in_bytes(self) -> int:
-        """The storage that the current content takes."""
-        folders = (self._hadoop_path(version.path) for version in self.current())
-        return sum(self._files.getContentSummary(folder).getLength() for folder in folders)
-
     def publish(self, mode: str, write: Callable[[str], None], tag: str | None = None) -> Version:
         """Have ``write`` fill the next subfolder, unless a write with this tag is complete."""
         attempts = self._attempts()
@@ -94,11 +119,8 @@ class VersionedFolder:
             if version.tag == tag and self._is_complete(version):
                 return version
         number = attempts[-1].number + 1 if attempts else 1
-        tag = tag or new_tag()
-        name = f"{number:06d}-{mode}-{tag}"
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"A tag may hold only letters, digits and '_.+-', not {tag!r}.")
-        version = Version(number, mode, tag, f"{self.path}/{name}")
+        tag = checked_tag(tag)
+        version = Version(number, mode, tag, f"{self.path}/{number:06d}-{mode}-{tag}")
         write(version.path)
         if not self._is_complete(version):
             raise RuntimeError(f"{version.path} has no _SUCCESS marker; do not disable markers.")
@@ -109,16 +131,24 @@ class Table(VersionedFolder):
     """A Parquet table that can be replaced, appended to or, given a key, upserted.
 
     A write whose ``tag`` the table already holds is skipped, so replaying a batch is harmless.
-    Every write returns the rows that it stored, read back from storage.
+    Every write returns the rows that it stored, read back from storage. A table without a key may
+    name an integer column, never null, as the ``part`` of each row.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema | None = None, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema | None = None,
+        key: Sequence[str] = (),
+        part: str | None = None,
     ):
         super().__init__(spark, path)
-        self.schema = schema
-        self.key = list(key)
-        self._known_schema = ddl(schema) if schema else None
+        self.schema, self.key, self.part = schema, list(key), part
+        self.buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._written_schema = None
+        self._listings: dict[Version, dict[int, Piece]] = {}
+        self._load_layout()
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content."""
@@ -132,33 +162,86 @@ class Table(VersionedFolder):
         """Let ``rows`` supersede all stored rows with their keys. Only ``rows`` are written."""
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be upserted.")
-        marker = f"{self.path}/{_KEY_MARKER}{','.join(self.key)}"
-        self._files.createNewFile(self._hadoop_path(marker))
-        if len(self.current()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        self._compact()
         return self._write("upsert", rows, tag)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``matching``."""
-        versions = self.current()
-        if len(versions) < 2 or all(version.mode != "upsert" for version in versions):
-            return self._restrict(self._scan(versions), matching)
-        self.key = self.key or self._stored_key()
-        if matching is not None:
-            return self._newest(versions, matching)
-        # The oldest version is usually most of the table, so it is filtered rather than sorted.
-        base, changes = versions[:1], versions[1:]
-        unchanged = self._restrict(self._scan(base), self._scan(changes), "anti")
-        return unchanged.union(self._newest(changes, None))
+        if not self.key:
+            return self._scan([version.path for version in self.current()])
+        parts = self.pieces()
+        if matching is not None and parts:
+            keys = conform(matching, {name: self.schema[name] for name in self.key})
+            touched = [part for (part,) in keys.select(self._part()).distinct().collect()]
+            return self._newest([piece for part in touched for piece in parts[part]], matching)
+        # A bucket's oldest piece is usually most of it, so it is filtered rather than sorted.
+        base = self._scan([pieces[0].path for pieces in parts.values()])
+        changes = [piece for pieces in parts.values() for piece in pieces[1:]]
+        if not changes:
+            return base
+        changed = self._newest(changes, None)
+        return self._restrict(base, changed, "anti").union(changed)
+
+    def read_parts(self, wanted: Collection[int]) -> DataFrame:
+        """The rows whose ``part`` column has one of these values."""
+        parts = self.pieces()
+        return self._scan([piece.path for part in set(wanted) for piece in parts[part]])
 
     def read_tagged(self, tags: Collection[str]) -> DataFrame:
         """The rows that were written under these tags."""
-        return self._scan([v for v in self._attempts() if v.tag in tags and self._is_complete(v)])
-
-    def _newest(self, versions: Sequence[Version], matching: DataFrame | None) -> DataFrame:
-        """For each key, the rows of the last version that has it."""
-        number = "substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1)"
-        rows = self._scan(versions).selectExpr("*", f"bigint({number}) AS _version")
+        tagged = [version for version in self._attempts() if version.tag in tags]
+        return self._scan([version.path for version in tagged if self._is_complete(version)])
+
+    def pieces(self) -> dict[int, list[Piece]]:
+        """For each part, the pieces whose data files are still needed, oldest first."""
+        parts: dict[int, list[Piece]] = defaultdict(list)
+        for version in self.current():
+            for part, piece in self._list(version).items():
+                while parts[part] and parts[part][-1].since >= piece.since:
+                    parts[part].pop()
+                parts[part].append(piece)
+        return parts
+
+    def _list(self, version: Version) -> dict[int, Piece]:
+        if version not in self._listings:
+            found = {}
+            for entry in self._files.listStatus(self._hadoop_path(version.path)):
+                folder = entry.getPath()
+                if match := _PIECE_NAME.fullmatch(name := folder.getName()):
+                    size = self._files.getContentSummary(folder).getLength()
+                    since = int(match[2] or version.number)
+                    found[int(match[1])] = Piece(since, size, f"{version.path}/{name}")
+                elif name.endswith(".parquet"):
+                    raise ValueError(f"{version.path} was written without this table's key.")
+            self._listings[version] = found
+        return self._listings[version]
+
+    def _compact(self) -> None:
+        """In each crowded bucket, merge from the first piece that the later ones outweigh.
+
+        A large piece is thus rewritten only once as many bytes have changed as it holds.
+        """
+        names, merged = [], []
+        for part, pieces in self.pieces().items():
+            if len(pieces) > MAX_PIECES:
+                while len(pieces) > 2 and pieces[0].size > sum(piece.size for piece in pieces[1:]):
+                    pieces.pop(0)
+                names += [F.lit(part), F.lit(f"{part}-since-{pieces[0].since}")]
+                merged += pieces
+        if merged:
+            name = F.create_map(*names)[self._part()]
+            self.publish("merge", _by_part(self._newest(merged, None), name))
+
+    def _part(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(self.buckets)) if self.key else F.col(self.part)
+
+    def _newest(self, pieces: Sequence[Piece], matching: DataFrame | None) -> DataFrame:
+        """For each key, the rows of the last piece that has it."""
+        number = "substring_index(substring_index(_metadata.file_path, '/', -3), '-', 1)"
+        rows = self._scan([piece.path for piece in pieces])
+        if not pieces:
+            return rows
+        rows = rows.selectExpr("*", f"bigint({number}) AS _version")
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         aged = self._restrict(rows, matching).withColumn("_age", age)
         return aged.where("_age = 1").drop("_version", "_age")
@@ -171,26 +254,47 @@ class Table(VersionedFolder):
 
     def _write(self, mode: str, rows: DataFrame, tag: str | None) -> DataFrame:
         rows = conform(rows, self.schema) if self.schema else rows
-        self._known_schema = rows.schema
-        return self._scan([self.publish(mode, rows.write.parquet, tag)])
-
-    def _stored_key(self) -> list[str]:
-        (marker,) = (name for name in self._names() if name.startswith(_KEY_MARKER))
-        return marker.removeprefix(_KEY_MARKER).split(",")
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if versions:
-            paths = [version.path for version in versions]
-            return self.spark.read.load(paths, "parquet", self._known_schema)
+        self._written_schema, write = rows.schema, rows.write.parquet
+        if self.key or self.part:
+            self._save_layout(dict(rows.dtypes))
+            write = _by_part(rows, self._part())
+        return self._scan([self.publish(mode, write, tag).path])
+
+    def _save_layout(self, schema: Schema) -> None:
+        """Fix the table's columns and parts at its first write, so readers need not know them."""
+        self.schema, final = schema, f"{self.path}/_layout.json"
+        if not self._exists(final):
+            draft = self._hadoop_path(f"{final}.{new_tag()}")
+            sink = self._files.create(draft)
+            sink.writeBytes(json.dumps([schema, self.key, self.part, self.buckets]))
+            sink.close()
+            self._files.rename(draft, self._hadoop_path(final))
+
+    def _load_layout(self) -> None:
+        if self._exists(path := f"{self.path}/_layout.json"):
+            source = self._files.open(self._hadoop_path(path))
+            schema, self.key, self.part, self.buckets = json.loads(source.readLine())
+            source.close()
+            self.schema = schema
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if paths:
+            schema = ddl(self.schema) if self.schema else self._written_schema
+            return self.spark.read.load(list(paths), "parquet", schema, recursiveFileLookup=True)
         if not self.schema:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         nothing = self.spark.range(1).selectExpr(*(f"NULL `{name}`" for name in self.schema))
         return conform(nothing.limit(0), self.schema)
 
 
+def _by_part(rows: DataFrame, part: Column) -> Callable[[str], None]:
+    """A writer of one subfolder per part. Spark gives a large part to several tasks."""
+    return rows.withColumn("_part", part).hint("rebalance", "_part").write.partitionBy("_part").parquet
+
+
 def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """Read a table that a job stored, or plain Parquet from anywhere else."""
     table = Table(spark, path, schema)
     if table.current():
-        return table.read()
+        return conform(table.read(), schema) if schema else table.read()
     return (spark.read.schema(ddl(schema)) if schema else spark.read).parquet(path)

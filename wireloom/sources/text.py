@@ -1,14 +1,25 @@
-"""Text files as numbered lines."""
+"""Text files as numbered lines, exactly as they are written."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterable, Iterator, Sequence
+from fnmatch import fnmatchcase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wireloom import schemas
 from wireloom.operators.joins import lookup_join
-from wireloom.runtime import stage
+from wireloom.runtime import hadoop_path, local_frame, ship_with_tasks, stage
+from wireloom.sources import pcap
+from wireloom.sources.pcap import locate
+
+ship_with_tasks(pcap.__name__)
+
+BYTE_ORDER_MARK = "\ufeff"
+_BYTES_AT_ONCE = 2**22
 
 
 def source_path() -> Column:
@@ -16,6 +27,35 @@ def source_path() -> Column:
     return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
 
 
+def _hidden_files(spark: SparkSession, paths: Sequence[str], pattern: str) -> list[str]:
+    """The matching files whose names start with ``_`` or ``.``, which Spark's readers pass over."""
+    found = set()
+    for path in paths:
+        for glob in (path, f"{path}/[_.]{pattern}"):
+            files, parsed = hadoop_path(spark, glob)
+            found.update(e.getPath().toString() for e in files.globStatus(parsed) or () if e.isFile())
+    return sorted(path for path in found if fnmatchcase(path.rpartition("/")[2], f"[_.]{pattern}"))
+
+
+def _read_unsplit(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``read_lines`` through PyArrow, with one task for each file."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (name for batch in batches for name in batch["path"].to_pylist()):
+            files, location = locate(path)
+            with io.BufferedReader(files.open_input_stream(location)) as source:
+                done = 0
+                while lines := source.readlines(_BYTES_AT_ONCE):
+                    texts = [line.removesuffix(b"\n").decode(errors="replace") for line in lines]
+                    numbers = range(done + 1, done + len(lines) + 1)
+                    yield pa.record_batch([[path] * len(lines), numbers, texts], names=columns)
+                    done += len(lines)
+
+    columns = list(schemas.TEXT_LINES)
+    listed = local_frame(spark, [(path,) for path in paths], "path string")
+    return listed.repartition(len(paths)).mapInArrow(read, schemas.ddl(schemas.TEXT_LINES))
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str], pattern: str = "*.csv") -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of the matching files, or files in folders.
 
@@ -28,13 +68,22 @@ def read_lines(spark: SparkSession, paths: Sequence[str], pattern: str = "*.csv"
         reader.text(list(paths)).select(
             source_path().alias("file_path"),
             F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_size").alias("file_size"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
     )
-    split = ["file_path", "split"]
-    last_line = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split"))
-    offsets = lines.groupBy(*split).agg((last_line - F.max("position")).alias("offset"))
-    return lookup_join(lines, offsets, split).selectExpr(
-        "file_path", "position + offset AS line_no", "line_text"
+    split, in_file = ["file_path", "split"], Window.partitionBy("file_path")
+    last_line = F.sum(F.count("*")).over(in_file.orderBy("split"))
+    # Spark drops a byte-order mark, which shows as bytes that no line accounts for.
+    unread = F.max("file_size") - F.sum(F.sum(F.octet_length("line_text") + 1)).over(in_file)
+    offsets = lines.groupBy(*split).agg(
+        (last_line - F.max("position")).alias("offset"), (unread > 0).alias("has_mark")
+    )
+    numbered = lookup_join(lines, offsets, split).selectExpr(
+        "file_path",
+        "position + offset AS line_no",
+        f"if(has_mark AND line_no = 1, '{BYTE_ORDER_MARK}' || line_text, line_text) AS line_text",
     )
+    hidden = _hidden_files(spark, paths, pattern)
+    return numbered.union(_read_unsplit(spark, hidden)) if hidden else numbered

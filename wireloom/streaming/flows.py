@@ -12,12 +12,13 @@ from wireloom.functions.risk import BLOCKING_LEVELS
 from wireloom.functions.times import period_start, utc_now
 from wireloom.models.bundle import SCORE_COLUMNS, Bundle
 from wireloom.operators.flows import build_flows, with_label
-from wireloom.operators.reviews import match_reviews
-from wireloom.runtime import spread
+from wireloom.operators.reviews import classed_predictions, classed_reviews, match_reviews
+from wireloom.runtime import collect_bounded, concurrently, spread
 from wireloom.sources.tables import Table
 from wireloom.streaming.runner import start_stream, stream_into
 
 UNTIMED_HOUR = -1
+MAX_DAYS = 4_000_000
 
 
 class GoldStream:
@@ -63,10 +64,16 @@ class ScoringStream:
 
 
 class AgreementStream:
-    """``review_agreement``: predictions paired with the reviews that follow within a day."""
+    """``review_agreement``: predictions paired with the reviews that follow within a day.
+
+    Either side may be late by any time, so both are kept, once, in tables that are divided by day.
+    A batch reads only the days next to its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.pairs = Table(spark, f"{folder}/review_agreement")
+        self.predictions = Table(spark, f"{folder}/seen_predictions", part="day")
+        self.reviews = Table(spark, f"{folder}/seen_reviews", part="day")
 
     def start(
         self,
@@ -76,5 +83,31 @@ class AgreementStream:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Start or resume the join of the two streams. Either side may arrive first."""
-        pairs = match_reviews(predictions, reviews, verdict_classes)
-        return stream_into(pairs, self.pairs, interval)
+        arrivals = predictions.selectExpr("struct(*) AS prediction").unionByName(
+            reviews.selectExpr("struct(*) AS review"), allowMissingColumns=True
+        )
+
+        def match(batch: DataFrame, tag: str) -> None:
+            scored = batch.where("prediction.scored_at IS NOT NULL").select("prediction.*")
+            judged = batch.where("review.reviewed_at IS NOT NULL").select("review.*")
+            self._match(classed_predictions(scored), classed_reviews(judged, verdict_classes), tag)
+
+        return start_stream(arrivals, match, f"{self.pairs.path}/_stream", interval=interval)
+
+    def _match(self, predictions: DataFrame, reviews: DataFrame, tag: str) -> None:
+        if self.reviews.current():
+            reviews = reviews.join(self.reviews.read_parts(_days(reviews, 0)), "review_id", "anti")
+        predictions, reviews = concurrently(
+            self.pairs.spark,
+            lambda: self.predictions.append(predictions.withColumn("batch", F.lit(tag)), tag),
+            lambda: self.reviews.append(reviews, tag),
+        )
+        earlier = self.predictions.read_parts(_days(reviews, -1)).where(F.col("batch") != tag)
+        of_new_predictions = match_reviews(predictions, self.reviews.read_parts(_days(predictions, 1)))
+        self.pairs.append(of_new_predictions.union(match_reviews(earlier, reviews)), tag)
+
+
+def _days(rows: DataFrame, shift: int) -> set[int]:
+    """The days of these rows, and those that lie ``shift`` days from them."""
+    days = collect_bounded(rows.select("day").distinct(), MAX_DAYS, "days")
+    return {day + step for (day,) in days for step in (0, shift)}

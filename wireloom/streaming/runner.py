@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wireloom.runtime import cores
+from wireloom.runtime import cores, scratch_scope
 from wireloom.sources.tables import Table
 
 # No watermark drops late rows here, so state is kept on disk and checkpointed as a change log.
@@ -61,9 +61,14 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` the stream keeps running; without one it works
     through what has arrived and stops.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write_batch(batch, f"batch-{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
-        rows.writeStream.foreachBatch(lambda batch, number: write_batch(batch, f"batch-{number}"))
+        rows.writeStream.foreachBatch(run_batch)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)

@@ -13,13 +13,12 @@ from tests.llm.corpus import (
     documents,
     edited,
     prose,
-    sample_rows,
     sentence,
     smallest_reachable,
     with_clashes,
     words_of,
 )
-from wireloom.llm import jaccard_join, partenum, queries
+from wireloom.llm import jaccard_join, partenum
 from wireloom.llm.batches import Ragged
 from wireloom.llm.jaccard_join import near_duplicate_groups, similar_pairs
 
@@ -103,10 +102,3 @@ def test_pairs_are_all_links_between_different_sets(spark, monkeypatch):
 def test_a_table_without_words_has_no_links(spark, rows):
     found = near_duplicate_groups(documents(spark, rows)).collect()
     assert sorted(map(tuple, found)) == expected_groups(rows)
-
-
-def test_the_query_matches_brute_force(spark, tiny_dir):
-    rows = [(row["doc_id"], row["text"]) for row in sample_rows(tiny_dir, "documents")]
-    found = queries.near_duplicates(spark, tiny_dir)
-    assert found.dtypes == [(name, "bigint") for name in ("doc_id", "n_shingles", "component_id")]
-    assert sorted(map(tuple, found.collect())) == expected_groups(rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,7 @@ from wireloom.llm.batches import Ragged, as_bytes, bounds, owners, places, slice
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 2**20
-WORDWISE_BYTES_AT_ONCE = 16 * 2**20
+REMEMBERED_BYTES = 32 * 2**20
 WORDS_PER_CALL = 1000
 
 
@@ -22,24 +22,49 @@ def _decoded(texts: pa.Array) -> list[str]:
     return [raw.decode(errors="replace") for raw in as_bytes(texts)]
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
-    ids = [np.array(tokenizer.encode(t, add_special_tokens=False).ids) for t in _decoded(texts)]
-    return Ragged(np.concatenate(ids).astype(ID_TYPE), np.array([len(own) for own in ids]))
+class _TextEncoder:
+    """Hands each whole text to the tokenizer."""
 
+    bytes_at_once = 2**20
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
-    """Tokenize each distinct word once, and put the texts together from their words."""
-    vocabulary, words = split_words(texts)
-    ids, sizes = [], []
-    for start in range(0, len(vocabulary), WORDS_PER_CALL):
-        some = _decoded(vocabulary[start : start + WORDS_PER_CALL])
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, ID_TYPE))
-        sizes.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-    by_word = pa.LargeListArray.from_arrays(bounds(np.concatenate(sizes)), np.concatenate(ids))
-    spelled = by_word.take(words.values)
-    ends = spelled.offsets.to_numpy()[bounds(words.sizes)]
-    return Ragged(spelled.flatten().to_numpy(), np.diff(ends))
+    def __init__(self, definition: str) -> None:
+        self.encode_one = partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        ids = [np.array(self.encode_one(text).ids, ID_TYPE) for text in _decoded(texts)]
+        return Ragged(np.concatenate(ids), np.array([len(own) for own in ids]))
+
+
+class _WordEncoder(_TextEncoder):
+    """Tokenizes only words that it does not remember, and puts texts together from their words."""
+
+    bytes_at_once = 8 * 2**20
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def _tokenize(self, words: pa.Array) -> Iterator[pa.LargeListArray]:
+        for start in range(0, len(words), WORDS_PER_CALL):
+            some = _decoded(words[start : start + WORDS_PER_CALL])
+            encoded = self.encode_one(some, is_pretokenized=True)
+            sizes = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
+            yield pa.LargeListArray.from_arrays(bounds(sizes), np.array(encoded.ids, ID_TYPE))
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        vocabulary, codes = split_words(texts)
+        # Codes go by first appearance, so remembered words keep theirs and new ones follow.
+        merged = pa.concat_arrays(
+            [self.words, vocabulary.cast(self.words.type)]
+        ).dictionary_encode()
+        rows, new = merged.indices[len(self.words) :], merged.dictionary[len(self.words) :]
+        ids = pa.concat_arrays([self.ids, *self._tokenize(new)])
+        if self.words.nbytes + self.ids.nbytes < REMEMBERED_BYTES:
+            self.words, self.ids = merged.dictionary, ids
+        spelled = ids.take(rows).take(codes.values)
+        ends = spelled.offsets.to_numpy()[bounds(codes.sizes)]
+        return Ragged(spelled.flatten().to_numpy(), np.diff(ends))
 
 
 def _cut(doc_ids: pa.Array, tokens: Ragged, end_id: int, max_length: int) -> pa.RecordBatch:
@@ -78,16 +103,16 @@ def tokenize_pieces(
     null or repeated ``doc_id``. Other columns are ignored.
     """
     context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
-    encode = _encode_words if wordwise else _encode_texts
-    max_bytes = WORDWISE_BYTES_AT_ONCE if wordwise else TEXT_BYTES_AT_ONCE
+    shared = context.broadcast({"definition": Tokenizer.from_file(tokenizer_path).to_str()})
+    kind = _WordEncoder if wordwise else _TextEncoder
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        # A worker keeps its copy of a broadcast between tasks, and the encoder along with it.
+        kept = shared.value
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            for part in slices(batch["text"], max_bytes):
-                tokens = encode(tokenizer, batch["text"][part])
+            encoder = kept["encoder"] = kept.get("encoder") or kind(kept["definition"])
+            for part in slices(batch["text"], encoder.bytes_at_once):
+                tokens = encoder.encode(batch["text"][part])
                 yield _cut(batch["doc_id"][part], tokens, end_id, max_length)
 
     return documents.selectExpr("bigint(doc_id)", "string(text)").mapInArrow(tokenize, PIECES)

@@ -14,7 +14,9 @@ from wireloom.runtime import local_frame
 
 
 def split(text):
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER)))
+    return tuple(
+        re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER))
+    )
 
 
 def brute_force(rows, items):
@@ -38,7 +40,9 @@ def benchmark(spark, items):
 
 
 def summary(found):
-    return sorted(map(tuple, found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()))
+    return sorted(
+        map(tuple, found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect())
+    )
 
 
 @pytest.mark.parametrize("max_bytes", [10**6, 400])
@@ -65,7 +69,9 @@ def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     items = [(1, "what is café au lait", "milk coffee")]
     table = local_frame(spark, items, "item_id int, question string, answer string")
     text = "😀 É... WHAT  is\ncafé (au lait)? Mostly: Milk-coffee"
-    row = find_contamination(documents(spark, [(None, text)]), table, ["question", "answer"]).first()
+    row = find_contamination(
+        documents(spark, [(None, text)]), table, ["question", "answer"]
+    ).first()
     assert [(s.first_word, s.n_words, text[s.start :][: s.length]) for s in row.spans] == [
         (2, 5, "WHAT  is\ncafé (au lait"),
         (8, 2, "Milk-coffee"),
@@ -86,4 +92,6 @@ def test_the_query_matches_brute_force(spark, small_dir):
         for *counts, ids, contaminated in brute_force(rows, items)
     ]
     assert any(row[-1] for row in expected)
-    assert sorted(map(tuple, queries.benchmark_overlap(spark, small_dir).collect())) == sorted(expected)
+    assert sorted(
+        map(tuple, queries.benchmark_overlap(spark, small_dir).collect())
+    ) == sorted(expected)

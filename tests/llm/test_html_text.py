@@ -30,7 +30,8 @@ LAYOUTS = {
     "marked": f"<header>Site</header><nav>{MENU}</nav><article>{BODY}</article><p>{OTHER}</p>",
     "main": f"<form><aside>{OTHER}</aside><main>{BODY}<form>Your name</form></main></form>",
     "named": f"<div id='topNav'>Site</div><div class='post has-sidebar'>{BODY}</div>"
-    f"<div class='comment-list'><article>{OTHER * 9}</article></div><div class=cookie>{OTHER}</div>",
+    f"<div class='comment-list'><article>{OTHER * 9}</article></div>"
+    f"<div class=cookie>{OTHER}</div>",
     "unnamed": f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>(c) Someone</div>",
     "replies": f"<article>{BODY}<article>{OTHER * 9}</article></article><article>{OTHER}</article>",
     "teaser": f"<div>{BODY}</div>{MENU}<article>More news</article>",
@@ -39,7 +40,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}</td><td>{BODY}</td><td>{KEYWORDS}</td></tr></table>",
     "flat": f"<p>Log in</p>{MENU}{BODY}<p>{KEYWORDS}</p><p>(c) Someone</p>",
     "interrupted": f"<article><header><h1>A title</h1></header>{FIRST}<div class=ad>Buy</div>Short "
-    f"one.<aside>{OTHER}</aside><p hidden>x</p><p>{SECOND}</p>{MENU}<footer>Tags</footer></article>",
+    f"one.<aside>{OTHER}</aside><p hidden>x</p><p>{SECOND}</p>{MENU}"
+    "<footer>Tags</footer></article>",
 }
 
 
@@ -50,9 +52,12 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> caf&eacute;&#33; a&amp;lt;b\n\t<b>bo</b>ld<br>1 < 2 <a href=x>link</a> AT&T"
+    page = "<article><p> caf&eacute;&#33; a&amp;lt;b\n\t<b>bo</b>ld<br>"
+    page += "1 < 2 <a href=x>link</a> AT&T"
     assert main_text(page) == "café! a&lt;b bold 1 < 2 link AT&T"
     assert main_text("<article>Cut <![odd]>off <a href='htt") == "Cut off"
+    assert main_text(f"<article>&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
+    assert main_text("<article><ul><li class=ad>Buy<li>Kept</ul>") == "Kept"
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,9 @@ def best_containment(template, words):
     width = min(5, len(template))
     wanted, held = (list(zip(*(own[i:] for i in range(width)))) for own in (template, words))
     reach, wanted = len(wanted) * 5 // 4, set(wanted)
-    found = (len(wanted.intersection(held[i : i + reach])) for i, s in enumerate(held) if s in wanted)
+    found = (
+        len(wanted.intersection(held[i : i + reach])) for i, s in enumerate(held) if s in wanted
+    )
     return max(found, default=0) / len(wanted)
 
 
@@ -45,7 +47,9 @@ def test_matches_equal_brute_force(spark):
         if (containment := best_containment(template, words)) >= 0.75
     }
     assert 20 < len(expected) < len(texts)
-    assert {(r.doc_id, m.license): m.containment for r in found.collect() for m in r.licenses} == expected
+    assert {
+        (r.doc_id, m.license): m.containment for r in found.collect() for m in r.licenses
+    } == expected
 
 
 def test_every_known_wording_gives_its_own_licence_only(spark):
@@ -56,11 +60,14 @@ def test_every_known_wording_gives_its_own_licence_only(spark):
 
 def test_odd_rows(spark):
     long = f"{sentence(0, 100_000)} {PASSAGES['MIT']}"
-    rows = [(1, None), (2, ""), (3, long), (4, "all rights"), *[(None, "All rights reserved. " * 50)] * 2]
+    rows = [(1, None), (2, ""), (3, long), (4, "all rights")]
+    rows += [(None, "All rights reserved. " * 50)] * 2
     table = with_clashes(documents(spark, rows), "licenses")
     found = scan_licenses(table)
     assert names(found) == {1: [], 2: [], 3: ["MIT"], 4: [], None: ["all-rights-reserved"]}
-    assert found.count() == 6 and found.where("doc_id = 3").first().licenses[0].first_word == 100_000
+    assert found.count() == 6 and found.where(
+        "doc_id = 3"
+    ).first().licenses[0].first_word == 100_000
     assert scan_licenses(table.limit(0)).collect() == []
 
 

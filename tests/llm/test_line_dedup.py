@@ -48,13 +48,17 @@ def brute_force(rows, matching):
         (a, b)
         for a, b in combinations(hashes, 2)
         if any((hashes[a] ^ hashes[b]) & mask == 0 for mask in masks)
-        and 100 * edit_distance(a, b) <= (100 - matching.min_similarity_percent) * max(len(a), len(b))
+        and 100 * edit_distance(a, b) <= (
+            100 - matching.min_similarity_percent
+        ) * max(len(a), len(b))
     ]
     group = smallest_reachable(hashes, links)
     first = {group[words]: place for place, words in sorted(lines.items(), reverse=True)}
     gone = {place for place, words in lines.items() if first[group[words]] != place}
     return {
-        doc_id: text and "\n".join(s for n, s in enumerate(text.split("\n")) if (doc_id, n) not in gone)
+        doc_id: text and "\n".join(
+            s for n, s in enumerate(text.split("\n")) if (doc_id, n) not in gone
+        )
         for doc_id, text in rows
     }
 

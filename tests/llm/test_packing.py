@@ -128,7 +128,9 @@ def test_no_documents_give_no_pieces(spark):
 def test_the_query_packs_the_sample_within_a_percent_of_the_least(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(small_dir, "documents")]
     packed = queries.packed_sequences(spark, small_dir).collect()
-    expected = [(*own, zlib.crc32(ids)) for *own, ids in expected_pieces(rows, tokenizer_path(), 4096)]
+    expected = [
+        (*own, zlib.crc32(ids)) for *own, ids in expected_pieces(rows, tokenizer_path(), 4096)
+    ]
 
     assert sorted(row[:5] for row in packed) == sorted(expected)
     assert_gapless(packed, 4096)

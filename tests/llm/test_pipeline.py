@@ -22,7 +22,9 @@ def outputs(spark, docs, data_dir):
 @pytest.fixture(scope="module")
 def stages(spark, small_dir):
     given = {row["doc_id"]: row for row in sample_rows(small_dir, "documents")}
-    good = [given[row["doc_id"]]["text"] for row in sample_rows(small_dir, "labels") if row["quality"]]
+    good = [
+        given[row["doc_id"]]["text"] for row in sample_rows(small_dir, "labels") if row["quality"]
+    ]
     # Reversed word order makes new documents that look as clean as the given ones.
     original, other, third = [words_of(text)[::-1] for text in good if 1500 < len(text) < 2500][:3]
     item = max((row["text"] for row in sample_rows(small_dir, "benchmark")), key=len)
@@ -40,7 +42,9 @@ def stages(spark, small_dir):
         (None, None),
         (-2, ""),
     ]
-    rows = [tuple(row.values()) for row in given.values()] + [(*p, None, None, None) for p in planted]
+    rows = [
+        tuple(row.values()) for row in given.values()
+    ] + [(*p, None, None, None) for p in planted]
     docs = with_clashes(local_frame(spark, rows, DOCUMENTS), "score", "given", "spans", "n_words")
     return {"input": docs, **dict(outputs(spark, docs, small_dir))}
 

@@ -85,7 +85,9 @@ def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 1), (0, 90), (3, 200), (40, 500), (7, 7)]
     found = local_frame(spark, cases, "k bigint, n bigint")
     found = found.select(binomial_cdf(F.col("k"), F.col("n"), 0.05)).collect()
-    exact = [sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(k + 1)) for k, n in cases]
+    exact = [
+        sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(k + 1)) for k, n in cases
+    ]
     assert [row[0] for row in found] == pytest.approx(exact, rel=1e-9)
 
 

@@ -34,7 +34,9 @@ def replay(changes, host, path, at):
     holding = []
     for (name, entry), action in state.items():
         own_host, *segments = entry.split("/")
-        covers = f".{host}".endswith(f".{own_host}") and path.split("/")[1:][: len(segments)] == segments
+        covers = f".{host}".endswith(f".{own_host}") and path.split("/")[1:][
+            : len(segments)
+        ] == segments
         if covers and action != "remove":
             holding.append((own_host.count("."), len(segments), action, name, entry))
     *_, action, name, entry = max(holding, default=(None, None, None))
@@ -55,10 +57,10 @@ def test_a_log_becomes_merged_intervals(spark):
 
 
 def test_verdicts_match_a_replay_of_the_log(spark, like_a_cluster):
-    rng = random.Random(0)
+    rng, actions = random.Random(0), [*STRENGTH, "remove"]
     entries = [host + path for host in HOSTS[:3] for path in PATHS[:3]]
     changes = [
-        (rng.choice("ab"), rng.choice(entries), rng.choice([*STRENGTH, "remove"]), day(rng.randrange(20)))
+        (rng.choice("ab"), rng.choice(entries), rng.choice(actions), day(rng.randrange(20)))
         for _ in range(150)
     ]
     fetches = [(host, path, day(n)) for host in HOSTS for path in PATHS for n in range(-1, 22)]

@@ -146,7 +146,9 @@ def _loss_spans(turns: Column, n_repeated: Column) -> Column:
         )
 
     empty = "cast(array() AS array<struct<start: int, length: int>>)"
-    return F.aggregate(turns, F.expr(f"struct(0 AS seen, 0 AS end, {empty} AS spans)"), advance).spans
+    return F.aggregate(
+        turns, F.expr(f"struct(0 AS seen, 0 AS end, {empty} AS spans)"), advance
+    ).spans
 
 
 def format_chat_windows(
@@ -159,10 +161,10 @@ def format_chat_windows(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of whole turns.
 
     Each window repeats the conversation's opening system turn, then up to ``history`` tokens of the
-    preceding turns, then takes as many new turns as fit ``budget``. It has ``conv_id``; ``position``,
-    which orders a conversation's windows; ``text``; ``n_tokens``; ``n_turns``; ``n_repeated``, how
-    many leading turns an earlier window already had; and ``loss_spans``, the code points from 0 of
-    each new target text. So every target is learned exactly once.
+    preceding turns, then takes as many new turns as fit ``budget``. It has ``conv_id``;
+    ``position``, which orders a conversation's windows; ``text``; ``n_tokens``; ``n_turns``;
+    ``n_repeated``, how many leading turns an earlier window already had; and ``loss_spans``, the
+    code points from 0 of each new target text. So every target is learned exactly once.
 
     No turn is cut: one that cannot fit gets a window of its own, marked ``over_budget``. Null roles
     and texts are empty, and a null ``conv_id`` is one conversation. Turns without a number come

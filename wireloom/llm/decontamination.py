@@ -144,8 +144,8 @@ def find_contamination(
     offsets from 0 in the original text, and ``contaminated`` if some word and at least
     ``min_hit_percent`` of all words are hit.
 
-    Documents are read once and not shuffled. A benchmark over ``max_benchmark_bytes`` takes one more
-    scan for each further automaton, with the same result.
+    Documents are read once and not shuffled. A benchmark over ``max_benchmark_bytes`` takes one
+    more scan for each further automaton, with the same result.
 
     A null or empty text, on either side, has no words, and a null ``item_id`` reads as empty.
     Repeated items count once. Every document row stays, repeated or not, and so do its other

@@ -20,6 +20,7 @@ PARAGRAPHS = _names(
     "pre summary table th tr ul"
 )
 BLOCKS = CONTAINERS | HEADINGS | PARAGRAPHS
+END_IS_OPTIONAL = _names("dd dt li td th tr")
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
 UNSEEN = _names("button iframe noscript object script select style svg template textarea title")
 FURNITURE = _names("aside dialog footer form header menu nav")
@@ -27,13 +28,15 @@ FURNITURE = _names("aside dialog footer form header menu nav")
 # Words in a class, id or role that name something other than the article.
 FURNITURE_WORDS = _names(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright disqus foot footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe toolbar topbar widget"
+    "consent contentinfo cookie cookies copyright disqus foot footer header masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe toolbar topbar widget"
 )
 # Class names that describe an element's layout or topic, such as "has-sidebar".
 DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to convert thousands of digits, and eight are already no character.
+ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
 ANCESTORS_KEPT = 8
 
 
@@ -64,7 +67,9 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool)
     words = {tag} if tag in FURNITURE else set()
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        named = NAME_WORD.findall(" ".join(n for n in names.split() if not DESCRIPTIVE_NAME.match(n)))
+        named = NAME_WORD.findall(
+            " ".join(n for n in names.split() if not DESCRIPTIVE_NAME.match(n))
+        )
         words |= FURNITURE_WORDS.intersection(map(str.lower, named))
     # The header of an article holds its title.
     return bool(words - {"header"} if in_article else words)
@@ -89,6 +94,8 @@ class _BlockReader(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             self._close("p")
+            if tag in END_IS_OPTIONAL and self._open[-1].tag == tag:
+                self._close(tag)
         elif tag == "a":
             self._close("a")
         elif tag == "br":
@@ -155,7 +162,7 @@ class _BlockReader(HTMLParser):
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, in order."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(ENDLESS_REFERENCE.sub(r"&#\1", html))
     # Input that is left over and starts like a tag is markup that was cut off.
     if not reader.rawdata.startswith("<"):
         reader.close()

@@ -60,7 +60,7 @@ def _lengths(blocks: Iterable[Block], key: Callable[[Block], int]) -> Counter[in
 
 
 def _marked_article(content: Sequence[Block]) -> Callable[[Block], bool] | None:
-    """The article element with the title or else the most text, or failing that the main element."""
+    """The article element with the title or the most text, or else the main element."""
     articles = _lengths((block for block in content if block.article), attrgetter("article"))
     titled = {block.article for block in content if block.heading == "h1"}
     best = max(articles, key=lambda number: (number in titled, articles[number]), default=-1)
@@ -135,8 +135,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """Add the main ``text`` of each row's whole ``html``, without a shuffle.
 
     Character references are decoded and white space is collapsed. Null or empty html, or a page
-    without main text, gives an empty text. Broken markup is read as far as it goes. Every row stays,
-    repeated or not, and so do its other columns, except that an earlier ``text`` is replaced.
+    without main text, gives an empty text. Broken markup is read as far as it goes. Every row
+    stays, repeated or not, and so do its other columns, except that an earlier ``text`` is
+    replaced.
     """
 
     @F.arrow_udf("string")

@@ -110,7 +110,9 @@ class _Join:
         def sign(ids: np.ndarray, sets: Ragged) -> dict:
             owner, values = partenum.signatures(sets, percent)
             ordered = np.sort(values)
-            crowded = np.isin(values, np.unique(ordered[crowd:][ordered[crowd:] == ordered[:-crowd]]))
+            crowded = np.isin(
+                values, np.unique(ordered[crowd:][ordered[crowd:] == ordered[:-crowd]])
+            )
             # One holder tells the rest of the corpus about a crowd; the others are salted away.
             holders = np.flatnonzero(crowded)
             others = np.delete(holders, np.unique(values[holders], return_index=True)[1])
@@ -124,7 +126,9 @@ class _Join:
             f"sum(if(crowded, {crowd + 1}, 1)) OVER (PARTITION BY signature) AS holders",
         )
         shared = weighed.where("holders > 1")
-        return shared.selectExpr("doc_id", f"if(holders > {crowd}, NULL, first) AS bucket").distinct()
+        return shared.selectExpr(
+            "doc_id", f"if(holders > {crowd}, NULL, first) AS bucket"
+        ).distinct()
 
     def _by_rarest_shingles(self, nodes: DataFrame) -> DataFrame:
         """Bucket each set by one more of its rarest shingles than a similar set can lack."""
@@ -154,7 +158,7 @@ class _Join:
         return store(lookup_join(weighed, store(buckets.drop("members")), ["bucket"]))
 
     def compare(self, placed: DataFrame, spanning: bool) -> DataFrame:
-        """The links within each ``bucket`` and ``tile``, or just enough to connect the same nodes."""
+        """The links within each ``bucket`` and ``tile``, or a ``spanning`` forest of them."""
         percent = self.percent
 
         def link(tile: pa.Table) -> pa.Table:
@@ -188,7 +192,9 @@ def _pair_blocks(members: DataFrame) -> DataFrame:
         .withColumn("block", block.otherwise(F.col("outer") + _hashed_block("inner")))
         .selectExpr("*", "explode(sequence(0, outer + if(is_outsider, inner, 0) - 1)) AS other")
         .where("other != block OR outer + inner = 1")
-        .withColumn("tile", F.expr("least(block, other) * (outer + inner) + greatest(block, other)"))
+        .withColumn(
+            "tile", F.expr("least(block, other) * (outer + inner) + greatest(block, other)")
+        )
     )
 
 
@@ -213,7 +219,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
     reaches. An empty table gives an empty result; the module's text defines the other odd cases.
 
     A bucket that exceeds a block is dealt into blocks twice, at random, which connects a family of
-    near copies in linear time. Only members left outside its largest component then meet all others.
+    near copies in linear time. Only members left outside its largest component then meet all
+    others.
     """
     join = _Join(documents, width, percent)
     dealt = join.members.selectExpr("*", "explode(sequence(0, int(blocks > 1))) AS deal")

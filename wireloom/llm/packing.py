@@ -80,7 +80,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: its ``token_ids``, ``doc_ids`` and their ``offsets``."""
     ordered = F.expr("sort_array(collect_list(struct(offset, doc_id, token_ids))) AS pieces")
     return (
         packed.groupBy("sequence_id")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wireloom.llm.labels import agreed_labels
 from wireloom.llm.storage import store
 from wireloom.llm.text_statistics import ratio, text_counts
 from wireloom.operators.joins import lookup_join
@@ -125,13 +126,8 @@ def apply_quality_rules(
     stratum = F.to_json(F.struct(*strata)).alias("stratum")
     measured = store(documents.select("doc_id", stratum, text_counts("text").alias("counts")))
     measured = measured.withColumn("base_failed", _base_failed(F.col("counts")))
-    verdicts = (
-        labels.groupBy("doc_id")
-        .agg(F.min("quality").alias("least"), F.max("quality").alias("most"))
-        .where("least = most")
-        .selectExpr("doc_id", "least = 1 AS is_good")
-    )
-    labelled = store(measured.where("NOT base_failed").distinct().join(verdicts, "doc_id"))
+    passing = measured.where("NOT base_failed").distinct()
+    labelled = store(passing.join(agreed_labels(labels), "doc_id"))
     certified = store(calibrate_cutoffs(labelled, max_false_rejection, error_probability))
 
     fired = [F.when(_percent(F.col("counts"), r) > F.col("cutoffs")[r], r) for r in RULES]

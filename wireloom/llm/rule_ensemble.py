@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.llm.columns import let
+from wireloom.llm.labels import agreed_labels
 from wireloom.llm.storage import store
 from wireloom.llm.text_statistics import RATIOS, ratio, text_counts
 from wireloom.operators.joins import lookup_join
@@ -90,13 +91,10 @@ def tree_paths(description: str) -> Iterator[Rule]:
         yield tuple(sorted({condition[:2]: condition for condition in path}.values()))
 
 
-def _training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    agreed = (
-        labels.groupBy("doc_id")
-        .agg(F.min("quality").alias("least"), F.max("quality").alias("most"))
-        .where("least = most")
-        .selectExpr("doc_id", "double(least = 1) AS label")
-    )
+def _training_sample(
+    documents: DataFrame, labels: DataFrame, max_rows: int, seed: int
+) -> DataFrame:
+    agreed = agreed_labels(labels).selectExpr("doc_id", "double(is_good) AS label")
     present = agreed.join(documents.select("doc_id").distinct(), "doc_id")
     chosen = store(present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows))
     labelled = lookup_join(documents.select("doc_id", "text"), chosen, ["doc_id"])
@@ -144,7 +142,9 @@ def fit_rule_ensemble(
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
 
-def classify_quality(documents: DataFrame, model: RuleEnsemble, threshold: float = 0.7) -> DataFrame:
+def classify_quality(
+    documents: DataFrame, model: RuleEnsemble, threshold: float = 0.7
+) -> DataFrame:
     """Add each ``text``'s ``score``, and ``predicted``: 1 if it reaches ``threshold``, else 0.
 
     This is a projection, with no shuffle and no Python. Null and empty texts are scored on

@@ -46,7 +46,9 @@ def _n_repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda s, i: F.least(F.get(starts, i + 1) - s, F.lit(REPEAT_WINDOW)))
+        gaps = F.transform(
+            starts, lambda s, i: F.least(F.get(starts, i + 1) - s, F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
     def count(windows: Column) -> Column:

@@ -4,7 +4,8 @@ Each stage takes all that the one before it kept. All but the last return the co
 given, and each result is stored in the shared folder before the next stage reads it.
 
 Every stage accepts nulls in any column, repeated rows, further columns and an empty table. A null
-text counts as empty. Rows without a ``doc_id`` cannot be compared as near copies, and pass that stage.
+text counts as empty. Rows without a ``doc_id`` cannot be compared as near copies, and pass that
+stage.
 """
 
 from __future__ import annotations

@@ -205,7 +205,9 @@ class Maker(random.Random):
     def archive_labels(self):
         ids = [row["session_id"] for row in self.session_archive()]
         for flow_id in [*ids[20:], "no such session"]:
-            yield {"flow_id": flow_id, "label": self.mostly(self.choice(CLASSES), None, "", "Benign ")}
+            yield {
+                "flow_id": flow_id, "label": self.mostly(self.choice(CLASSES), None, "", "Benign ")
+            }
 
     def verdict_classes(self):
         return [{"verdict": "scan", "label": "malicious"}, {"verdict": "backup", "label": "benign"}]

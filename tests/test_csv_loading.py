@@ -79,11 +79,15 @@ def test_feature_files_accept_every_boolean_spelling(spark, inbox, tmp_path):
     assert sorted(row["line_text"] for row in quarantined) == refused
 
 
-def test_hidden_names_and_long_paths_are_loaded_and_staged_once(spark, inbox, tmp_path, monkeypatch):
+def test_hidden_names_and_long_paths_are_loaded_and_staged_once(
+    spark, inbox, tmp_path, monkeypatch
+):
     for number, name in enumerate([".w.csv", "_x.csv", "y" * 200 + ".csv", "_notes.txt"], 1):
         (inbox / name).write_text(f"frame.len\r\n{number}")
     workspaces, new_workspace = [], runtime.new_workspace
-    monkeypatch.setattr(runtime, "new_workspace", lambda *a: workspaces.append(a) or new_workspace(*a))
+    monkeypatch.setattr(
+        runtime, "new_workspace", lambda *a: workspaces.append(a) or new_workspace(*a)
+    )
 
     store = BronzeStore(spark, str(tmp_path / "out"))
     loaded = store.load_files([str(inbox)])

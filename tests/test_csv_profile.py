@@ -27,7 +27,9 @@ def parsed_by_hand(data_dir):
         names, *rows = (text.removesuffix("\r").split(",") for text in texts)
         for fields in rows if "label" in names else ():
             try:
-                yield {n: number(f) for n, f in zip(names, fields, strict=True) if n in ALL_FEATURES}
+                yield {
+                    n: number(f) for n, f in zip(names, fields, strict=True) if n in ALL_FEATURES
+                }
             except ValueError:
                 continue
 

@@ -60,7 +60,9 @@ def test_feature_importance(spark, small_dir):
     table = learning.feature_importance(spark, small_dir).toPandas()
     assert set(table.model_name) == {"forest", "boosted"}
     for _, own in table.groupby("model_name"):
-        own = own.sort_values(["importance", "feature"], ascending=[False, True]).set_index("feature")
+        own = own.sort_values(
+            ["importance", "feature"], ascending=[False, True]
+        ).set_index("feature")
         assert set(own.index) == set(BEHAVIOURAL_FEATURES)
         assert list(own.importance_rank) == list(range(1, 8))
         assert own.importance.sum() == pytest.approx(1) and own.importance.min() >= 0

@@ -109,11 +109,15 @@ def test_a_model_is_the_same_for_any_partitioning_and_number_of_cores(spark, mon
 
 def test_flat_nodes_vote_like_the_fitted_trees(spark, monkeypatch):
     groves, fit = [], RandomForestClassifier.fit
-    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *a: groves.append(fit(*a)) or groves[0])
+    monkeypatch.setattr(
+        RandomForestClassifier, "fit", lambda *a: groves.append(fit(*a)) or groves[0]
+    )
     flows = examples(spark, "string((x + y + pmod(hash(id), 40)) DIV 80)")
     for row in presets.LIGHT_FOREST.fit(flows, ["x", "y"]).predict(flows).take(100):
         expected = groves[0].predictProbability(Vectors.dense(row.x, row.y))
-        assert [share for _, share in sorted(row.all_probabilities.items())] == pytest.approx(expected)
+        assert [
+            share for _, share in sorted(row.all_probabilities.items())
+        ] == pytest.approx(expected)
 
 
 def test_a_boosting_round_draws_single_flows_and_keeps_them_for_all_levels(spark, monkeypatch):

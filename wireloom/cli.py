@@ -68,7 +68,11 @@ def load_features(spark: SparkSession, csv_paths: list[str], output: str):
 
 @command
 def captures_to_gold(
-    spark: SparkSession, folders: list[str], output: str, run_id: str = None, shared_ids: str = "keep"
+    spark: SparkSession,
+    folders: list[str],
+    output: str,
+    run_id: str = None,
+    shared_ids: str = "keep",
 ):
     """Build bronze, silver and gold from capture files. Repeat a run id to resume that run."""
     return Layers(spark, output, run_id, shared_ids).rebuild_from_folders(folders)

@@ -131,7 +131,9 @@ class BronzeStore:
 
     def _last_id(self) -> int:
         """The greatest id, which lies in the latest write that has rows, whatever its source."""
-        writes = (self.packets.read_tagged([version.tag]) for version in self.packets.current()[::-1])
+        writes = (
+            self.packets.read_tagged([version.tag]) for version in self.packets.current()[::-1]
+        )
         greatest = (scalar(rows, "max(id)") for rows in writes)
         return next((found for found in greatest if found is not None), 0)
 

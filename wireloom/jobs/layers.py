@@ -66,7 +66,9 @@ class Layers:
         """Replace gold with the flows of these sessions, after checking their ids as a key."""
         flows = build_flows(sessions)
         is_strict = self.shared_ids == "refuse"
-        enforce_constraints(flows if is_strict else flows.where("flow_id IS NULL"), "gold", GOLD_RULES)
+        enforce_constraints(
+            flows if is_strict else flows.where("flow_id IS NULL"), "gold", GOLD_RULES
+        )
         if not is_strict:
             self._report_shared_ids(sessions)
         return self._replace(self.gold, flows)

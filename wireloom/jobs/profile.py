@@ -69,7 +69,9 @@ def _load_any_features(lines: DataFrame, output: str) -> tuple[DataFrame, dict[s
     if count := skipped.count():
         log.warning("Skipped %d files without a label column; see %s/skipped_files", count, output)
     found = files.where("labelled").select(F.explode("names").alias("name")).distinct()
-    found = collect_bounded(found.where(~F.col("name").isin(*NOT_FEATURES)), MAX_FEATURES, "features")
+    found = collect_bounded(
+        found.where(~F.col("name").isin(*NOT_FEATURES)), MAX_FEATURES, "features"
+    )
     # A header name can be any text, so the columns get plain names in the same order.
     names = {f"feature_{number:04d}": name for number, (name,) in enumerate(sorted(found))}
 
@@ -104,7 +106,9 @@ def profile_feature_lines(lines: DataFrame, output: str) -> DataFrame:
     header_name = F.map_from_arrays(F.lit(features), F.lit(list(names.values())))
     for name, report in reports.items():
         naming = {"feature", "feature1", "feature2", "dropped_for"}.intersection(report.columns)
-        reports[name] = report.withColumns({column: header_name[F.col(column)] for column in naming})
+        reports[name] = report.withColumns(
+            {column: header_name[F.col(column)] for column in naming}
+        )
     reports["feature_columns"] = local_frame(spark, names.items(), "column string, feature string")
     _save(spark, reports, output)
     return reports["feature_summary"]

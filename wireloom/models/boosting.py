@@ -176,7 +176,9 @@ class BoostingSettings:
     def _bin_edges(self, training: TrainingSet) -> list[list[float]]:
         """Exact, evenly spaced quantiles of each feature, from its least value up."""
         steps = self.max_bins - 2
-        before, upto = (f"({n} * {steps} + n_total - 1) DIV n_total" for n in ("n_before", "n_upto"))
+        before, upto = (
+            f"({n} * {steps} + n_total - 1) DIV n_total" for n in ("n_before", "n_upto")
+        )
         ranked = rank_values(feature_values(training.rows, training.features), ["feature"])
         edges = sorted(ranked.where(f"{before} < {upto}").select("feature", "value").collect())
         return [[value for own, value in edges if own == name] for name in training.features]

@@ -149,7 +149,8 @@ def measure(
     """One flat array: the held-out loss and weight, then a histogram for each request.
 
     A request gives a growing round's node count, features and odd multiplier. Its histogram sums
-    the gradient and the curvature per feature, node and bin, over the rows that the multiplier draws.
+    the gradient and the curvature per feature, node and bin, over the rows that the multiplier
+    draws.
     """
     # Gradient and curvature are the two parts of a complex number, so one sweep sums both.
     totals = np.zeros(1 + bin_count * sum(n * len(used) for n, used, _ in requests), complex)
@@ -166,6 +167,8 @@ def measure(
             first_cell = nodes.take(rows, axis=1).astype(np.intp) * bin_count
             own = terms.take(rows, axis=1).ravel()
             for feature in features:
-                np.add.at(totals[start:], (first_cell + block.bins[feature].take(rows)).ravel(), own)
+                np.add.at(
+                    totals[start:], (first_cell + block.bins[feature].take(rows)).ravel(), own
+                )
                 start += width * bin_count
     yield totals.view(float)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.labels import MALICIOUS
 from wireloom.operators.flows import select_features
 from wireloom.operators.joins import lookup_join
+from wireloom.runtime import materialize
 
 SEED = 42
 TEST_PERCENT = 20
@@ -32,7 +33,7 @@ def class_sizes(flows: DataFrame) -> DataFrame:
 def encode_labels(flows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The labelled flows' features as doubles, with the labels numbered from 0 in byte order."""
     index = F.row_number().over(Window.orderBy("label")) - 1
-    codes = class_sizes(flows).select("label", index.alias("label_index"))
+    codes = materialize(class_sizes(flows).select("label", index.alias("label_index")))
     matrix = select_features(labelled(flows), features, keep=["flow_id", "label"])
     return lookup_join(matrix, codes, ["label"]).select("flow_id", *features, *codes.columns)
 

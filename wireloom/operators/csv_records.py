@@ -15,7 +15,7 @@ from wireloom import schemas
 from wireloom.functions.features import REDUCED_FEATURES
 from wireloom.operators.joins import lookup_join
 from wireloom.operators.ordering import running_totals
-from wireloom.runtime import split_generated_code
+from wireloom.runtime import materialize, split_generated_code
 
 # A layout maps each wanted header name to the SQL that reads its field, given as {0}. The SQL
 # yields null for a field that it refuses.
@@ -74,12 +74,8 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def _positions(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Per file: its header's line and width, and each column's position in it, or 0."""
-    return headers(lines).select(
-        "file_path",
-        "header_line",
-        F.size("names").alias("width"),
-        *(F.array_position("names", name).cast("int").alias(f"{c}_at") for name, c in columns.items()),
-    )
+    places = {f"{c}_at": F.array_position("names", name).cast("int") for name, c in columns.items()}
+    return headers(lines).withColumns({"width": F.size("names"), **places}).drop("names")
 
 
 def parse_lines(lines: DataFrame, layout: Layout, names: Sequence[str] = ()) -> DataFrame:
@@ -97,7 +93,7 @@ def parse_lines(lines: DataFrame, layout: Layout, names: Sequence[str] = ()) ->
         f" WHEN size(fields) != width THEN '{WRONG_FIELD_COUNT}' END"
     )
     cut = (
-        lookup_join(lines, _positions(lines, columns), ["file_path"])
+        lookup_join(lines, materialize(_positions(lines, columns)), ["file_path"])
         .selectExpr("*", f"{_fields('line_text')} AS fields")
         .selectExpr(
             *lines.columns,

@@ -23,13 +23,17 @@ def malicious_packets(packets: DataFrame) -> DataFrame:
     session = F.struct(*SESSION_KEY).alias("session")
     flagged = sessionize(packets).where(rule_label() == MALICIOUS)
     flagged = flagged.select(session, rule_number().alias("rule_no"), F.expr("src_ip AS initiator"))
-    own = lookup_join(ip_packets(packets).withColumn("session", session), stage(flagged), ["session"])
+    own = lookup_join(
+        ip_packets(packets).withColumn("session", session), stage(flagged), ["session"]
+    )
     own = own.selectExpr(
         "id", "session", "rule_no", "ip_src = initiator AS from_initiator", *schemas.PACKET
     )
     order = [F.asc_nulls_last("frame_time_epoch"), "id"]
     numbered = stage(row_numbers(own, ["session"], order, "packet_no"))
-    previous = numbered.selectExpr("session", "packet_no + 1 AS packet_no", "frame_time_epoch AS last")
+    previous = numbered.selectExpr(
+        "session", "packet_no + 1 AS packet_no", "frame_time_epoch AS last"
+    )
     return numbered.join(previous, ["session", "packet_no"], "left").selectExpr(
         *("id", "session.*", "rule_no", "packet_no", "from_initiator"),
         "frame_time_epoch - last AS gap_seconds",

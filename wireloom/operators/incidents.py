@@ -101,7 +101,9 @@ def earliest_exposure(contacts: DataFrame, seeds: DataFrame) -> DataFrame:
     fresh = exposures.append(seeds.groupBy("ip").agg(earliest))
     while (start := scalar(fresh, "min(exposed_at)")) is not None:
         sources = fresh.selectExpr("ip AS src", "exposed_at AS since")
-        open_contacts = lookup_join(contacts.where(F.col("time") >= start), sources, ["src"], "left")
+        open_contacts = lookup_join(
+            contacts.where(F.col("time") >= start), sources, ["src"], "left"
+        )
         reached = open_contacts.mapInArrow(graph_steps.advance_exposure, fresh.schema)
         known = exposures.read().selectExpr("ip AS known_ip", "exposed_at AS since")
         is_known = F.expr("ip = known_ip AND since <= exposed_at")

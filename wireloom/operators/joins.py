@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from wireloom.runtime import estimated_bytes, materialize, scalar
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-# The optimizer knows the compressed size of files, so its estimate is trusted only with this margin.
+# The optimizer knows the compressed size of files, so its estimate needs this margin.
 ESTIMATE_MARGIN = 32
 HOT_KEYS = 2000
 HOT_KEY_SAMPLE = 0.01

@@ -11,7 +11,7 @@ from wireloom.functions.labels import BENIGN, MALICIOUS
 from wireloom.functions.risk import THRESHOLDS
 from wireloom.operators.joins import lookup_join
 from wireloom.operators.ordering import row_numbers
-from wireloom.runtime import stage
+from wireloom.runtime import materialize, stage
 
 OVERRIDE_PACKETS = 1_000_000
 
@@ -21,9 +21,9 @@ PREDICTIONS_PER_TASK = 50_000
 
 def override_verdicts(predictions: DataFrame, trusted_hosts: DataFrame) -> DataFrame:
     """Call traffic of trusted hosts benign and huge sessions malicious, whatever was predicted."""
-    rows = predictions
+    rows, hosts = predictions, materialize(trusted_hosts.select("ip").distinct())
     for end in ("src", "dst"):
-        trusted = trusted_hosts.selectExpr(f"ip AS {end}_ip", f"true AS {end}_trusted").distinct()
+        trusted = hosts.selectExpr(f"ip AS {end}_ip", f"true AS {end}_trusted")
         rows = lookup_join(rows, trusted, [f"{end}_ip"], "left")
     is_trusted = F.col("src_trusted") | F.col("dst_trusted")
     is_huge = F.col("packet_count") > OVERRIDE_PACKETS

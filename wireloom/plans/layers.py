@@ -58,7 +58,9 @@ def service_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of each label that gold stores, whatever the label rules would say."""
-    sessions, flows = (load(spark, data_dir, name) for name in ("session_archive", "archive_labels"))
+    sessions, flows = (
+        load(spark, data_dir, name) for name in ("session_archive", "archive_labels")
+    )
     return report_stored_labels(sessions, flows, new_workspace(spark, "stored-labels"))
 
 

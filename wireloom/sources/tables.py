@@ -289,7 +289,9 @@ class Table(VersionedFolder):
 
 def _by_part(rows: DataFrame, part: Column) -> Callable[[str], None]:
     """A writer of one subfolder per part. Spark gives a large part to several tasks."""
-    return rows.withColumn("_part", part).hint("rebalance", "_part").write.partitionBy("_part").parquet
+    return rows.withColumn("_part", part).hint(
+        "rebalance", "_part"
+    ).write.partitionBy("_part").parquet
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:

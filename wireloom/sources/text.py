@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wireloom import schemas
 from wireloom.operators.joins import lookup_join
-from wireloom.runtime import hadoop_path, local_frame, ship_with_tasks, stage
+from wireloom.runtime import hadoop_path, local_frame, materialize, ship_with_tasks, stage
 from wireloom.sources import pcap
 from wireloom.sources.pcap import locate
 
@@ -33,7 +33,9 @@ def _hidden_files(spark: SparkSession, paths: Sequence[str], pattern: str) -> li
     for path in paths:
         for glob in (path, f"{path}/[_.]{pattern}"):
             files, parsed = hadoop_path(spark, glob)
-            found.update(e.getPath().toString() for e in files.globStatus(parsed) or () if e.isFile())
+            found.update(
+                e.getPath().toString() for e in files.globStatus(parsed) or () if e.isFile()
+            )
     return sorted(path for path in found if fnmatchcase(path.rpartition("/")[2], f"[_.]{pattern}"))
 
 
@@ -80,7 +82,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], pattern: str = "*.csv"
     offsets = lines.groupBy(*split).agg(
         (last_line - F.max("position")).alias("offset"), (unread > 0).alias("has_mark")
     )
-    numbered = lookup_join(lines, offsets, split).selectExpr(
+    numbered = lookup_join(lines, materialize(offsets), split).selectExpr(
         "file_path",
         "position + offset AS line_no",
         f"if(has_mark AND line_no = 1, '{BYTE_ORDER_MARK}' || line_text, line_text) AS line_text",

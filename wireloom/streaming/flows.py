@@ -103,7 +103,9 @@ class AgreementStream:
             lambda: self.reviews.append(reviews, tag),
         )
         earlier = self.predictions.read_parts(_days(reviews, -1)).where(F.col("batch") != tag)
-        of_new_predictions = match_reviews(predictions, self.reviews.read_parts(_days(predictions, 1)))
+        of_new_predictions = match_reviews(
+            predictions, self.reviews.read_parts(_days(predictions, 1))
+        )
         self.pairs.append(of_new_predictions.union(match_reviews(earlier, reviews)), tag)
 
 

@@ -20,8 +20,10 @@ from wireloom.llm.columns import let, split_on
 from wireloom.llm.components import connected_components, unsettled_members, with_component
 from wireloom.llm.storage import store
 from wireloom.operators.joins import lookup_join
+from wireloom.runtime import split_generated_code
 
 BITS = 64
+KEYS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -64,14 +66,12 @@ def fingerprint_lines(documents: DataFrame) -> DataFrame:
     )
     # Each sum counts the votes for two bits, in its lower and its upper half.
     votes = [F.expr(f"sum(hash >> {bit} & {2**32 + 1}) AS votes_{bit}") for bit in range(32)]
-    bits = [
-        f"bigint(2 * (votes_{bit % 32} >> {bit // 32 * 32} & {2**32 - 1}) > voters) << {bit}"
-        for bit in range(BITS)
-    ]
-    return (
-        hashes.groupBy(*key)
-        .agg(F.count("*").alias("voters"), *votes)
-        .selectExpr("struct(doc_id, version) AS document", *key[2:], f"{' | '.join(bits)} AS simhash")
+    counted = hashes.groupBy(*key).agg(F.count("*").alias("voters"), *votes)
+    # With this bias, bit 30 of a half is set exactly if its votes are a majority.
+    bias = f"({2**30 - 1} - (voters >> 1)) * {2**32 + 1} AS bias"
+    bits = (f"(votes_{bit} + bias >> 30 & {2**32 + 1}) << {bit}" for bit in range(32))
+    return split_generated_code(counted.selectExpr("*", bias)).selectExpr(
+        "struct(doc_id, version) AS document", *key[2:], f"{' | '.join(bits)} AS simhash"
     )
 
 
@@ -80,7 +80,8 @@ def _shared_buckets(occurrences: DataFrame, matching: LineMatching) -> DataFrame
     allows_an_edit = f"n_words * {100 - matching.min_similarity_percent} >= 100"
     nodes = store(occurrences.where(allows_an_edit).select("node", "simhash").distinct())
     keys = [f"xxhash64({mask}L, simhash & {mask}L)" for mask in matching.masks()]
-    members = nodes.selectExpr("node", f"explode(array({', '.join(keys)})) AS bucket")
+    dealt = nodes.repartition(1 + nodes.count() * len(keys) // KEYS_PER_TASK, "node")
+    members = dealt.selectExpr("node", f"explode(array({', '.join(keys)})) AS bucket")
     shared = store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     return store(lookup_join(members, shared, ["bucket"], "left_semi"))
 
@@ -165,7 +166,7 @@ def _repeats(documents: DataFrame, matching: LineMatching) -> DataFrame:
         lookup_join(grouped, store(firsts), ["component"])
         .where("place != first")
         .groupBy(F.col("place.document").alias("_document"))
-        .agg(F.sort_array(F.collect_list("place.line_no")).alias("_removed"))
+        .agg(F.sort_array(F.collect_set("place.line_no")).alias("_removed"))
     )
 
 

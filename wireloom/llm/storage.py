@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wireloom.runtime import cores, estimated_bytes, stage
 
-SMALLEST_SPLIT_BYTES = 4 * 2**20
+SMALLEST_SPLIT_BYTES, SMALLEST_SHARE_BYTES = 4 * 2**20, 2**18
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<table>.parquet``, dealt over all cores if it is too small for Spark to split."""
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
-    tasks = min(cores(spark), 16 * estimated_bytes(rows) // SMALLEST_SPLIT_BYTES)
-    is_unsplit = estimated_bytes(rows) < cores(spark) * SMALLEST_SPLIT_BYTES
-    return rows.repartition(tasks) if is_unsplit and tasks > len(rows.inputFiles()) else rows
+    size, slots = estimated_bytes(rows), cores(spark)
+    tasks = min(slots, size // SMALLEST_SHARE_BYTES)
+    if size >= slots * SMALLEST_SPLIT_BYTES or tasks <= len(rows.inputFiles()):
+        return rows
+    # A task that is run again must see its rows in the same order.
+    return rows.repartition(tasks).sortWithinPartitions(rows[0])
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -104,10 +104,10 @@ class _TrainingState:
                 self._cached[-1].checkpoint()
 
     def total(self, measure: partial) -> np.ndarray:
-        result = self._current().mapPartitions(measure).treeReduce(np.add, self._depth)
+        result = self._current().mapPartitions(measure).treeReduce(blocks.add, self._depth)
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
-        return result
+        return blocks.dense(result).view(float)
 
     def close(self) -> None:
         for generation in self._cached:

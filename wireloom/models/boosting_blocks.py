@@ -22,6 +22,9 @@ ROWS_PER_BLOCK = 8192
 # Terms are rounded to this step. Their sums are then exact, and so the same in any order.
 _STEP = 2.0**-20
 
+# Which cells of an array are filled, and their values. Most cells of a histogram are empty.
+Sums = tuple[np.ndarray, np.ndarray]
+
 
 class Level(NamedTuple):
     """Per node: rows go right if their bin of ``feature`` is above ``cut``."""
@@ -140,12 +143,27 @@ def _held_out_loss(block: Block, shares: np.ndarray) -> tuple[float, float]:
     return _rounded(surprise * block.weights[held]).sum(), _rounded(block.weights[held]).sum()
 
 
+def dense(sums: Sums) -> np.ndarray:
+    """The whole array that sparse sums stand for."""
+    is_filled, values = sums
+    totals = np.zeros(len(is_filled), complex)
+    totals[is_filled] = values
+    return totals
+
+
+def add(left: Sums, right: Sums) -> Sums:
+    """Combine the sums of two tasks."""
+    is_filled, totals = left[0] | right[0], dense(left)
+    totals[right[0]] += right[1]
+    return is_filled, totals[is_filled]
+
+
 def measure(
     blocks: Iterable[Block],
     requests: Sequence[tuple[int, Sequence[int], int]],
     bin_count: int,
     row_share: float,
-) -> Iterator[np.ndarray]:
+) -> Iterator[Sums]:
     """One flat array: the held-out loss and weight, then a histogram for each request.
 
     A request gives a growing round's node count, features and odd multiplier. Its histogram sums
@@ -171,4 +189,5 @@ def measure(
                     totals[start:], (first_cell + block.bins[feature].take(rows)).ravel(), own
                 )
                 start += width * bin_count
-    yield totals.view(float)
+    is_filled = totals != 0
+    yield is_filled, totals[is_filled]

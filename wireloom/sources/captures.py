@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wireloom.operators.joins import lookup_join
 from wireloom.runtime import cores, local_frame, qualified, scalar, ship_with_tasks, spread, stage
 from wireloom.sources import pcap
 
@@ -50,14 +51,15 @@ def _by_volume(rows: DataFrame, size_bytes: int | None, *key: str) -> DataFrame:
 
 
 def _in_tasks(rows: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
-    return rows.mapInArrow(partial(step, block_bytes=BLOCK_BYTES), from_arrow_schema(schema))
+    return rows.mapInArrow(step, from_arrow_schema(schema))
 
 
 def index_captures(captures: DataFrame) -> DataFrame:
     """Check every file of a capture set, and find the blocks of the sound ones."""
     if not _is_archive(captures):
         captures = _by_volume(captures, scalar(captures, "sum(size_bytes)"), "file_path")
-    return _in_tasks(captures.drop("modified_at"), pcap.index_files, pcap.INDEX)
+    index_files = partial(pcap.index_files, block_bytes=BLOCK_BYTES)
+    return _in_tasks(captures.drop("modified_at"), index_files, pcap.INDEX)
 
 
 def ingest_report(index: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ def read_frames(captures: DataFrame, index: DataFrame) -> DataFrame:
     small = spread(files.where(f"NOT {is_large}"), "file_path")
     frames = _in_tasks(small, pcap.split_frames, pcap.FRAMES)
     if large_bytes := scalar(index.where(is_large), "sum(size_bytes)"):
-        pieces = _in_tasks(files.where(is_large), pcap.cut_files, pcap.PIECES)
+        blocks = index.where(is_large).select("file_path", "blocks")
+        large = lookup_join(files.where(is_large), blocks, ["file_path"])
+        pieces = _in_tasks(large, pcap.cut_files, pcap.PIECES)
         pieces = _by_volume(pieces, large_bytes, "file_path", "block")
         frames = frames.union(_in_tasks(pieces, pcap.split_frames, pcap.FRAMES))
     return frames

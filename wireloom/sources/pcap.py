@@ -121,12 +121,14 @@ def _frames(source: pa.NativeFile, file_path: str, block: dict[str, int]) -> Ite
     unpack = struct.Struct(record_format).unpack_from
     data = source.read_at(block["stop"] - block["start"], block["start"])
     at, number = 0, block["first_frame"]
-    while at < len(data):
+    while at + RECORD_HEADER_BYTES <= len(data):
         seconds, fraction, captured, wire = unpack(data, at)
         at += RECORD_HEADER_BYTES + captured
         time = (seconds * ticks + fraction) / ticks
         yield file_path, link_type, number, time, wire, data[at - captured : at]
         number += 1
+    if at != len(data):
+        raise DamagedCapture("truncated")
 
 
 def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,31 +153,33 @@ def index_files(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         yield pa.RecordBatch.from_pylist(entries, INDEX)
 
 
-def cut_files(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """From archived captures to one small capture per block, which keeps its frame numbers."""
+def cut_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From archived captures to one small capture for each of their ``blocks``."""
     for capture in _rows(batches):
         data = capture["file_bytes"]
-        for block in _index(_open(capture), len(data), block_bytes)["blocks"]:
+        for block in capture["blocks"]:
             piece = data[:FILE_HEADER_BYTES] + data[block["start"] : block["stop"]]
             whole = block | {"start": FILE_HEADER_BYTES, "stop": len(piece)}
             row = capture | {"file_bytes": piece, "block": whole}
             yield pa.RecordBatch.from_pylist([row], PIECES)
 
 
-def split_frames(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def split_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From capture rows to frames: those of the row's ``block``, or of the whole sound file."""
     pending, pending_bytes = [], 0
     for capture in _rows(batches):
-        with _open(capture) as source:
-            if "block" in capture:
-                blocks = [capture["block"]]
-            else:
-                blocks = _index(source, capture["size_bytes"], block_bytes)["blocks"]
-            for block in blocks:
-                pending.extend(_frames(source, capture["file_path"], block))
-                pending_bytes += block["stop"] - block["start"]
-                if pending_bytes >= _BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*pending)), schema=FRAMES)
-                    pending, pending_bytes = [], 0
+        whole = {"start": FILE_HEADER_BYTES, "stop": capture.get("size_bytes"), "first_frame": 1}
+        block = capture.get("block", whole)
+        try:
+            with _open(capture) as source:
+                pending += list(_frames(source, capture["file_path"], block))
+        except DamagedCapture:
+            if block is whole:
+                continue
+            raise
+        pending_bytes += block["stop"] - block["start"]
+        if pending_bytes >= _BATCH_BYTES:
+            yield pa.record_batch(list(zip(*pending)), schema=FRAMES)
+            pending, pending_bytes = [], 0
     if pending:
         yield pa.record_batch(list(zip(*pending)), schema=FRAMES)

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -89,11 +90,22 @@ def test_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_query_returns_each_sample_article_whole(spark, small_dir):
-    def article(page):
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+def article(page):
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+
+
+@pytest.mark.parametrize("tag, least", [("div", 0.99), ("p", 0.94)])
+def test_the_rules_find_articles_whose_markup_names_nothing(small_dir, tag, least):
+    found, wanted = Counter(), Counter()
+    for row in sample_rows(small_dir, "pages"):
+        plain = re.sub("<(/?)(article|nav|footer|div)[^>]*>", rf"<\1{tag}>", row["html"])
+        found.update((row["page_id"], word) for word in main_text(plain).split())
+        wanted.update((row["page_id"], word) for word in article(row["html"]).split())
+    assert (found & wanted).total() >= least * max(found.total(), wanted.total())
 
+
+def test_the_query_returns_each_sample_article_whole(spark, small_dir):
     expected = {row["page_id"]: article(row["html"]) for row in sample_rows(small_dir, "pages")}
     found = queries.page_texts(spark, small_dir).collect()
     assert {row.page_id: row.text for row in found} == expected

@@ -146,9 +146,8 @@ def _loss_spans(turns: Column, n_repeated: Column) -> Column:
         )
 
     empty = "cast(array() AS array<struct<start: int, length: int>>)"
-    return F.aggregate(
-        turns, F.expr(f"struct(0 AS seen, 0 AS end, {empty} AS spans)"), advance
-    ).spans
+    initial = F.expr(f"struct(0 AS seen, 0 AS end, {empty} AS spans)")
+    return F.aggregate(turns, initial, advance).spans
 
 
 def format_chat_windows(

@@ -39,9 +39,8 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
     components = merged = known
     while True:
         if merged is not None:
-            links = with_component(
-                with_component(links, "src", merged, "src"), "dst", merged, "dst"
-            )
+            links = with_component(links, "src", merged, "src")
+            links = with_component(links, "dst", merged, "dst")
         downward = links.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
         links = store(downward.where("src != dst").distinct())
         parents = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
@@ -70,6 +69,5 @@ def unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
         .drop("n")
     )
     unsettled = lookup_join(labelled, store(largest), ["bucket"])
-    return store(
-        unsettled.withColumn("is_outsider", F.expr("component != largest")).drop("largest")
-    )
+    is_outsider = F.col("component") != F.col("largest")
+    return store(unsettled.withColumn("is_outsider", is_outsider).drop("largest"))

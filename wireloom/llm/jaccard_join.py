@@ -110,9 +110,8 @@ class _Join:
         def sign(ids: np.ndarray, sets: Ragged) -> dict:
             owner, values = partenum.signatures(sets, percent)
             ordered = np.sort(values)
-            crowded = np.isin(
-                values, np.unique(ordered[crowd:][ordered[crowd:] == ordered[:-crowd]])
-            )
+            frequent = np.unique(ordered[crowd:][ordered[crowd:] == ordered[:-crowd]])
+            crowded = np.isin(values, frequent)
             # One holder tells the rest of the corpus about a crowd; the others are salted away.
             holders = np.flatnonzero(crowded)
             others = np.delete(holders, np.unique(values[holders], return_index=True)[1])
@@ -125,10 +124,8 @@ class _Join:
             "min(doc_id) OVER (PARTITION BY signature) AS first",
             f"sum(if(crowded, {crowd + 1}, 1)) OVER (PARTITION BY signature) AS holders",
         )
-        shared = weighed.where("holders > 1")
-        return shared.selectExpr(
-            "doc_id", f"if(holders > {crowd}, NULL, first) AS bucket"
-        ).distinct()
+        bucket = f"if(holders > {crowd}, NULL, first) AS bucket"
+        return weighed.where("holders > 1").selectExpr("doc_id", bucket).distinct()
 
     def _by_rarest_shingles(self, nodes: DataFrame) -> DataFrame:
         """Bucket each set by one more of its rarest shingles than a similar set can lack."""

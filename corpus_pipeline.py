@@ -3,9 +3,9 @@
 Each stage takes all that the one before it kept. All but the last return the columns that they were
 given, and each result is stored in the shared folder before the next stage reads it.
 
-Every stage accepts nulls in any column, repeated rows, further columns and an empty table. A null
-text counts as empty. Rows without a ``doc_id`` cannot be compared as near copies, and pass that
-stage.
+In every stage an empty table stays empty, texts of any length are read whole, and a null text
+counts as empty. Other columns pass unchanged, whatever their names and nulls, until packing ignores
+them.
 """
 
 from __future__ import annotations
@@ -39,13 +39,21 @@ def _restored(shielded: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a rule ensemble, fitted on the ``labels`` table, accepts."""
+    """Keep the documents that a rule ensemble, fitted on the ``labels`` table, accepts.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. A score on the
+    threshold stays. If no document is labelled bad, all stay.
+    """
     scored = score_quality(_shielded(docs), load(spark, sf_dir, "labels"))
     return _restored(scored.where("predicted = 1"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated lines, and drop the documents of which that leaves only white space."""
+    """Cut out repeated lines, and drop the documents of which that leaves only white space.
+
+    A line stays in the document with the smallest id, null first. Repeated rows come out alike, and
+    empty texts stay. ``n_chars`` is counted again.
+    """
     cut = deduplicate_lines(_shielded(docs))
     left = cut.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     recounted = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
@@ -53,7 +61,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: the one with the smallest id."""
+    """Keep one row of each group of near copies: the one with the smallest id.
+
+    Of rows that share an id, the one with the least text stays. Empty texts are nobody's copies,
+    and rows without an id cannot be compared; both stay.
+    """
     fates = (
         near_duplicate_groups(docs)
         .groupBy("doc_id")
@@ -71,13 +83,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the ``benchmark`` table."""
+    """Drop the documents of which a twentieth or more repeats the ``benchmark`` table.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Empty texts stay.
+    """
     checked = find_contamination(_shielded(docs), load(spark, sf_dir, "benchmark"))
     return _restored(checked.where("NOT contaminated"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize each document, and give each of its pieces a place in a training sequence."""
+    """Tokenize each document, and give each of its pieces a place in a training sequence.
+
+    Every row is packed, even with a null or repeated id. An empty text is one end token.
+    """
     return pack_pieces(document_pieces(docs))
 
 

@@ -69,9 +69,8 @@ class Forest(Classifier):
         return self.nodes.sparkSession.sparkContext.broadcast(arrays)
 
     def with_probabilities(self, flows: DataFrame) -> DataFrame:
-        arrays, depth, classes = self._arrays, self.card.settings["max_depth"], len(
-            self.card.classes
-        )
+        arrays, classes = self._arrays, len(self.card.classes)
+        depth = self.card.settings["max_depth"]
 
         @F.arrow_udf("array<double>")
         def score(points: pa.Array) -> pa.Array:

@@ -141,10 +141,11 @@ def case_memory_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuous_learning_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production loop replayed over the capture archive: one log row per weekly cycle."""
+    earlier, new = (load(spark, data_dir, name) for name in ("analyst_reviews", "capture_reviews"))
     evidence = Evidence(
         captures=load_captures(spark, data_dir),
         history=_flows(spark, data_dir),
-        reviews=load(spark, data_dir, "analyst_reviews"),
+        reviews=earlier.union(new),
         verdict_classes=load(spark, data_dir, "verdict_classes"),
     )
     return LearningLoop(spark, new_workspace(spark, "loop")).replay_weekly(evidence)

@@ -167,6 +167,7 @@ class Table(VersionedFolder):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``matching``."""
+        self._load_layout()
         if not self.key:
             return self._scan([version.path for version in self.current()])
         parts = self.pieces()
@@ -273,9 +274,8 @@ class Table(VersionedFolder):
     def _load_layout(self) -> None:
         if self._exists(path := f"{self.path}/_layout.json"):
             source = self._files.open(self._hadoop_path(path))
-            schema, self.key, self.part, self.buckets = json.loads(source.readLine())
+            self.schema, self.key, self.part, self.buckets = json.loads(source.readLine())
             source.close()
-            self.schema = schema
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if paths:
@@ -289,9 +289,8 @@ class Table(VersionedFolder):
 
 def _by_part(rows: DataFrame, part: Column) -> Callable[[str], None]:
     """A writer of one subfolder per part. Spark gives a large part to several tasks."""
-    return rows.withColumn("_part", part).hint(
-        "rebalance", "_part"
-    ).write.partitionBy("_part").parquet
+    gathered = rows.withColumn("_part", part).hint("rebalance", "_part")
+    return gathered.write.partitionBy("_part").parquet
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:

@@ -7,13 +7,14 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, sample_rows, sentence, with_clashes
-from wireloom.llm import queries
+from wireloom.llm import queries, tokenization
 from wireloom.llm.packing import assemble_sequences, pack_pieces
 from wireloom.llm.packing_plan import best_fit, group_lengths, plan_sequences
 from wireloom.llm.tokenization import tokenize_pieces
@@ -97,6 +98,16 @@ def test_pieces_are_the_tokenizer_s_own_ids(spark, name, wordwise):
     assert Counter(map(tuple, found)) == Counter(expected_pieces(rows, tokenizer_path(name), 100))
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 3000, 2**20])
+def test_remembered_words_never_change_the_ids(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenization, "REMEMBERED_BYTES", remembered_bytes)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    encoder = tokenization._WordEncoder(tokenizer.to_str())
+    for text in (sentence(seed % 3, 90 + seed) for seed in range(8)):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text])).values.tolist() == expected
+
+
 def test_sequences_give_back_every_piece(spark):
     rows = [*enumerate(sentence(n, n % 37) for n in range(150)), (7, "twice"), (7, "twice")]
     pieces = tokenize_pieces(documents(spark, rows), tokenizer_path(), 1, 64, True)

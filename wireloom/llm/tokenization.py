@@ -112,7 +112,9 @@ def tokenize_pieces(
         for batch in batches:
             encoder = kept["encoder"] = kept.get("encoder") or kind(kept["definition"])
             for part in slices(batch["text"], encoder.bytes_at_once):
-                tokens = encoder.encode(batch["text"][part])
-                yield _cut(batch["doc_id"][part], tokens, end_id, max_length)
+                doc_ids, texts = batch[part].columns
+                yield _cut(doc_ids, encoder.encode(texts), end_id, max_length)
+                # Arrow would otherwise keep its peak memory for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     return documents.selectExpr("bigint(doc_id)", "string(text)").mapInArrow(tokenize, PIECES)

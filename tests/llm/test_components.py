@@ -1,10 +1,11 @@
 """Connected components against repeated relaxation."""
 
 import random
-from itertools import pairwise
+from collections import Counter
+from itertools import combinations, pairwise
 
 from tests.llm.corpus import smallest_reachable
-from wireloom.llm.components import connected_components
+from wireloom.llm.components import connected_components, open_pairs, unsettled_members
 from wireloom.runtime import local_frame
 
 
@@ -28,3 +29,17 @@ def test_chains_stars_and_later_links(spark):
 
 def test_no_links_give_no_rows(spark):
     assert connected_components(links_table(spark, [])).collect() == []
+
+
+def test_a_large_bucket_gives_each_open_pair_once_from_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr("wireloom.llm.components.TILE_SIDE", 20)
+    family = {node: 0 for node in range(1, 100)} | {101: 100}
+    buckets = [(1, node) for node in range(130)] + [(2, node) for node in range(50)]
+    members = local_frame(spark, buckets, "bucket bigint, node bigint")
+    known = local_frame(spark, family.items(), "node bigint, component bigint")
+    found = open_pairs(unsettled_members(members, known)).collect()
+
+    apart = [(a, b) for a, b in combinations(range(130), 2) if family.get(a, a) != family.get(b, b)]
+    assert sorted((row.src, row.dst) for row in found) == apart
+    tiles = Counter((row.bucket, row.tile_row, row.tile_column) for row in found)
+    assert max(tiles.values()) <= 2 * 20**2 < len(apart) / 4

@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     smallest_reachable,
     with_clashes,
 )
-from wireloom.llm import queries
+from wireloom.llm import components, line_dedup, queries
 from wireloom.llm.line_dedup import LineMatching, deduplicate_lines
 
 
@@ -93,7 +93,9 @@ def test_one_occurrence_of_each_group_stays(spark):
     }
 
 
-def test_short_keys_and_large_data_paths_match_brute_force(spark, like_a_cluster):
+def test_short_keys_and_large_data_paths_match_brute_force(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(components, "TILE_SIDE", 8)
+    monkeypatch.setattr(line_dedup, "PAIRS_PER_SALT", 3)
     rows, matching = awkward_corpus(), LineMatching(8, 7, min_similarity_percent=95)
     found = deduplicate_lines(documents(spark, rows), matching).collect()
     assert {row.doc_id: row.text for row in found} == brute_force(rows, matching)

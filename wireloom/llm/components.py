@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from wireloom.llm.storage import store
 from wireloom.operators.joins import lookup_join
+from wireloom.runtime import scalar
+
+# This bounds the work of one task, and never changes the result.
+TILE_SIDE = 1000
 
 
 def with_component(
@@ -57,17 +61,54 @@ def unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of each ``bucket`` whose ``node`` values still lie in several components.
 
     Adds ``component``, and ``is_outsider`` for nodes outside the bucket's largest component. Every
-    pair that can still connect something includes an outsider.
+    pair that can still connect something includes an outsider. ``n_members`` and ``n_outsiders``
+    count the bucket's rows.
     """
     labelled = with_component(members, "node", components)
     largest = (
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS n"))
-        .where("n > 1")
-        .drop("n")
+        .agg(
+            F.expr("max(struct(count, component)).component AS largest"),
+            F.expr("sum(count) AS n_members"),
+            F.expr("sum(count) - max(count) AS n_outsiders"),
+        )
+        .where("n_outsiders > 0")
     )
     unsettled = lookup_join(labelled, store(largest), ["bucket"])
     is_outsider = F.col("component") != F.col("largest")
     return store(unsettled.withColumn("is_outsider", is_outsider).drop("largest"))
+
+
+def open_pairs(unsettled: DataFrame) -> DataFrame:
+    """Each ``src`` and greater ``dst`` of ``unsettled_members`` that a link would newly connect.
+
+    A ``bucket`` is a grid of outsiders by members, cut into tiles of about ``TILE_SIDE`` squared
+    that ``tile_row`` and ``tile_column`` name. So a large bucket is spread over many tasks.
+    """
+
+    def own(count: str) -> str:
+        return f"pmod(xxhash64(node), ceil({count} / {TILE_SIDE}))"
+
+    def every(count: str) -> str:
+        return f"explode(sequence(0, ceil({count} / {TILE_SIDE}) - 1))"
+
+    outsiders, tile = unsettled.where("is_outsider"), ["bucket", "tile_row", "tile_column"]
+    tasks = 1 + scalar(outsiders, "coalesce(sum(n_members), 0)") // TILE_SIDE**2
+    rows = outsiders.selectExpr(
+        "bucket",
+        f"{own('n_outsiders')} AS tile_row",
+        f"{every('n_members')} AS tile_column",
+        "node AS outsider",
+        "component AS own",
+    )
+    columns = unsettled.selectExpr(
+        "*", f"{every('n_outsiders')} AS tile_row", f"{own('n_members')} AS tile_column"
+    )
+    return (
+        rows.repartition(tasks, *tile)
+        .join(columns.repartition(tasks, *tile).hint("merge"), tile)
+        .where("own != component AND (outsider < node OR NOT is_outsider)")
+        .selectExpr(*tile, "least(outsider, node) AS src", "greatest(outsider, node) AS dst")
+    )

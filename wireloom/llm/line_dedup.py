@@ -17,13 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.llm.columns import let, split_on
-from wireloom.llm.components import connected_components, unsettled_members, with_component
+from wireloom.llm.components import (
+    connected_components,
+    open_pairs,
+    unsettled_members,
+    with_component,
+)
 from wireloom.llm.storage import store
 from wireloom.operators.joins import lookup_join
 from wireloom.runtime import split_generated_code
 
 BITS = 64
+# These bound the work of one task, and never change the result.
 KEYS_PER_TASK = 1_000_000
+PAIRS_PER_SALT = 1000
 
 
 @dataclass(frozen=True)
@@ -114,14 +121,32 @@ def _spell(documents: DataFrame, occurrences: DataFrame, nodes: DataFrame) -> Da
 
 
 def _verify(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
-    """Keep the pairs of ``src`` and ``dst`` whose edit similarity is high enough."""
+    """Keep the pairs of ``src`` and ``dst`` whose edit similarity is high enough.
+
+    A whole family meets its smallest member. So a node's pairs are salted in proportion to their
+    number, and its spelling is copied once for each salt.
+    """
+    pairs = store(pairs.select("src", "dst").distinct())
+    busy = store(
+        pairs.selectExpr("explode(array(src, dst)) AS node")
+        .groupBy("node")
+        .agg(F.ceil(F.count("*") / PAIRS_PER_SALT).alias("salts"))
+        .where("salts > 1")
+    )
+    salts = F.coalesce("salts", F.lit(1))
+    copies = lookup_join(spellings, busy, ["node"], "left").select(
+        "node", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), "spelling"
+    )
 
     def attach(rows: DataFrame, end: str) -> DataFrame:
-        return rows.join(spellings.selectExpr(f"node AS {end}", f"spelling AS {end}_words"), end)
+        salted = lookup_join(rows.withColumn("node", F.col(end)), busy, ["node"], "left").select(
+            *rows.columns, F.pmod(F.xxhash64("src", "dst"), salts).alias("salt")
+        )
+        return salted.join(copies.toDF(end, "salt", f"{end}_words"), [end, "salt"]).drop("salt")
 
     longest = "greatest(length(src_words), length(dst_words))"
     allowed = f"int({longest} * {100 - matching.min_similarity_percent}L DIV 100)"
-    spelled = reduce(attach, ("dst", "src"), store(pairs.distinct()))
+    spelled = reduce(attach, ("dst", "src"), pairs)
     return spelled.where(f"levenshtein(src_words, dst_words, {allowed}) >= 0").select("src", "dst")
 
 
@@ -139,14 +164,10 @@ def _group_nodes(documents: DataFrame, occurrences: DataFrame, matching: LineMat
     components = connected_components(_verify(stars, spellings, matching))
 
     unsettled = unsettled_members(others.where("size > 2").select("bucket", "node"), components)
-    rest = (
-        unsettled.where("is_outsider")
-        .selectExpr("bucket", "node AS outsider", "component AS own")
-        .join(unsettled, "bucket")
-        .where("own != component AND (outsider < node OR NOT is_outsider)")
-        .selectExpr("least(outsider, node) AS src", "greatest(outsider, node) AS dst")
-    )
-    return connected_components(store(_verify(rest, spellings, matching)), components)
+    if unsettled.isEmpty():
+        return components
+    links = store(_verify(open_pairs(unsettled), spellings, matching))
+    return connected_components(links, components)
 
 
 def _repeats(documents: DataFrame, matching: LineMatching) -> DataFrame:

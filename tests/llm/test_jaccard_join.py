@@ -79,12 +79,24 @@ def test_groups_match_brute_force_with_odd_rows(spark):
 
 def test_crowded_signatures_and_oversized_buckets_lose_no_link(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CROWD", 3)
+    monkeypatch.setattr(jaccard_join, "CROWD_SAMPLE", 0.3)
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 6)
     rows = awkward_corpus()
     found = near_duplicate_groups(documents(spark, rows)).collect()
     assert sorted(map(tuple, found)) == expected_groups(rows)
 
 
+def test_a_crowd_that_no_batch_notices_is_still_salted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD", 20)
+    monkeypatch.setattr(jaccard_join, "CROWD_SAMPLE", 0.5)
+    copies = spark.range(0, 160, 1, 8).selectExpr("id AS doc_id", f"'{sentence(1, 40)}' AS text")
+    signed = jaccard_join._Signer(5, 75).salted_signatures(copies).collect()
+
+    assert {row.doc_id for row in signed} == set(range(160))
+    assert all(row.crowded for row in signed)
+    assert len({row.signature for row in signed}) == len(signed)
+
+
 def test_pairs_are_all_links_between_different_sets(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 10)
     rows = awkward_corpus()

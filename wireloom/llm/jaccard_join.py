@@ -16,6 +16,7 @@ one node that has the links of them all, and other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from wireloom.operators.joins import lookup_join
 
 # These bound the work of one task, and never change the result.
 CROWD = 32
+CROWD_SAMPLE = 0.01
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
 
@@ -46,22 +48,90 @@ def _hashed_block(blocks: Column | str, seed: Column | int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "bucket", "node"), blocks)
 
 
+@dataclass(frozen=True)
+class _Signer:
+    """The passes over the texts, for shingles of ``width`` words and a similarity in percent."""
+
+    width: int
+    percent: int
+
+    def map_sets(
+        self, texts: DataFrame, describe: Callable[[np.ndarray, Ragged], dict], schema: str
+    ) -> DataFrame:
+        width = self.width
+
+        def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in rows:
+                for part in batches.slices(batch["text"]):
+                    words = batches.hash_words(pc.ascii_lower(batch["text"][part]))
+                    sets = batches.distinct(batches.hash_shingles(words, width))
+                    yield pa.record_batch(describe(batch["doc_id"][part].to_numpy(), sets))
+
+        return texts.mapInArrow(run, schema)
+
+    def _large_crowds(self, texts: DataFrame) -> DataFrame:
+        """Each ``signature`` that is crowded even in a sample, and so also in the corpus."""
+        percent = self.percent
+        sampled = self.map_sets(
+            texts.sample(CROWD_SAMPLE, seed=0),
+            lambda _, sets: {"signature": partenum.signatures(sets, percent)[1]},
+            "signature bigint",
+        )
+        return store(sampled.groupBy("signature").count().where(F.col("count") > CROWD))
+
+    def salted_signatures(self, texts: DataFrame) -> DataFrame:
+        """Each ``signature`` of each ``doc_id``, salted where it is known to be ``crowded``.
+
+        A batch finds its own crowds, and a sample those that lie thinly over many batches. No
+        signature then keeps much over ``CROWD / CROWD_SAMPLE`` holders, in a corpus of any size.
+        """
+        percent, crowd = self.percent, CROWD
+
+        def sign(ids: np.ndarray, sets: Ragged) -> dict:
+            owner, values = partenum.signatures(sets, percent)
+            ordered = np.sort(values)
+            frequent = np.unique(ordered[crowd:][ordered[crowd:] == ordered[:-crowd]])
+            crowded = np.isin(values, frequent)
+            # One holder tells the rest of the corpus about a crowd; the others are salted away.
+            holders = np.flatnonzero(crowded)
+            others = np.delete(holders, np.unique(values[holders], return_index=True)[1])
+            values[others] ^= batches.mix(ids[owner[others]]).view(np.int64)
+            return {"signature": values, "doc_id": ids[owner], "crowded": crowded}
+
+        signed = self.map_sets(texts, sign, "signature bigint, doc_id bigint, crowded boolean")
+        return lookup_join(signed, self._large_crowds(texts), ["signature"], "left").selectExpr(
+            "if(count IS NULL, signature, xxhash64(signature, doc_id)) AS signature",
+            "doc_id",
+            "crowded OR count IS NOT NULL AS crowded",
+        )
+
+    def buckets(self, texts: DataFrame) -> DataFrame:
+        """The ``bucket`` of each signature that a ``doc_id`` shares; null if it is crowded."""
+        weighed = self.salted_signatures(texts).selectExpr(
+            "doc_id",
+            "min(doc_id) OVER (PARTITION BY signature) AS first",
+            f"sum(if(crowded, {CROWD + 1}, 1)) OVER (PARTITION BY signature) AS holders",
+        )
+        bucket = f"if(holders > {CROWD}, NULL, first) AS bucket"
+        return weighed.where("holders > 1").selectExpr("doc_id", bucket).distinct()
+
+
 class _Join:
     """The stored steps that all forms of the result share."""
 
     def __init__(self, documents: DataFrame, width: int, percent: int) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("Shingles need a word, and the similarity is 1 to 100 percent.")
-        self.width, self.percent = width, percent
+        self.signer, self.percent = _Signer(width, percent), percent
         texts = documents.selectExpr("bigint(doc_id)", "string(text)").where("doc_id IS NOT NULL")
         self.membership = self._collapse_copies(texts)
 
         copies = self.membership.where("doc_id != representative").select("doc_id")
         originals = self.membership.selectExpr("representative AS doc_id")
         redundant = store(copies.subtract(originals))
-        signed = store(lookup_join(self._sign(texts), redundant, ["doc_id"], "left_anti"))
+        signed = store(lookup_join(self.signer.buckets(texts), redundant, ["doc_id"], "left_anti"))
         wanted = lookup_join(texts, signed.select("doc_id").distinct(), ["doc_id"], "left_semi")
-        sets = self._map_sets(
+        sets = self.signer.map_sets(
             wanted,
             lambda ids, sets: {"node": ids, "size": sets.sizes, "shingles": sets.to_arrow()},
             "node bigint, size bigint, shingles array<bigint>",
@@ -73,24 +143,10 @@ class _Join:
         members = members.where("bucket IS NOT NULL").union(self._by_rarest_shingles(crowd))
         self.members = self._weigh(members.distinct())
 
-    def _map_sets(
-        self, texts: DataFrame, describe: Callable[[np.ndarray, Ragged], dict], schema: str
-    ) -> DataFrame:
-        width = self.width
-
-        def run(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rows:
-                for part in batches.slices(batch["text"]):
-                    words = batches.hash_words(pc.ascii_lower(batch["text"][part]))
-                    sets = batches.distinct(batches.hash_shingles(words, width))
-                    yield pa.record_batch(describe(batch["doc_id"][part].to_numpy(), sets))
-
-        return texts.mapInArrow(run, schema)
-
     def _collapse_copies(self, texts: DataFrame) -> DataFrame:
         key = ["n_shingles", "low", "high"]
         schema = "doc_id bigint, n_shingles bigint, low bigint, high bigint"
-        prints = store(self._map_sets(texts, _fingerprints, schema))
+        prints = store(self.signer.map_sets(texts, _fingerprints, schema))
         copied = (
             prints.where("n_shingles > 0")
             .groupBy(*key)
@@ -103,30 +159,6 @@ class _Join:
             )
         )
 
-    def _sign(self, texts: DataFrame) -> DataFrame:
-        """The ``bucket`` of each signature that a ``doc_id`` shares; null if it is crowded."""
-        percent, crowd = self.percent, CROWD
-
-        def sign(ids: np.ndarray, sets: Ragged) -> dict:
-            owner, values = partenum.signatures(sets, percent)
-            ordered = np.sort(values)
-            frequent = np.unique(ordered[crowd:][ordered[crowd:] == ordered[:-crowd]])
-            crowded = np.isin(values, frequent)
-            # One holder tells the rest of the corpus about a crowd; the others are salted away.
-            holders = np.flatnonzero(crowded)
-            others = np.delete(holders, np.unique(values[holders], return_index=True)[1])
-            values[others] ^= batches.mix(ids[owner[others]]).view(np.int64)
-            return {"signature": values, "doc_id": ids[owner], "crowded": crowded}
-
-        signed = self._map_sets(texts, sign, "signature bigint, doc_id bigint, crowded boolean")
-        weighed = signed.selectExpr(
-            "doc_id",
-            "min(doc_id) OVER (PARTITION BY signature) AS first",
-            f"sum(if(crowded, {crowd + 1}, 1)) OVER (PARTITION BY signature) AS holders",
-        )
-        bucket = f"if(holders > {crowd}, NULL, first) AS bucket"
-        return weighed.where("holders > 1").selectExpr("doc_id", bucket).distinct()
-
     def _by_rarest_shingles(self, nodes: DataFrame) -> DataFrame:
         """Bucket each set by one more of its rarest shingles than a similar set can lack."""
         held = lookup_join(self.sets, nodes, ["node"], "left_semi")

@@ -5,6 +5,7 @@ import re
 import string
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from wireloom.runtime import local_frame
 
@@ -47,8 +48,8 @@ def documents(spark, rows):
 
 
 def with_clashes(table, *names):
-    """Add columns named like an operator's own."""
-    return table.selectExpr("*", "'mine' AS `extra.column`", *(f"'mine' AS `{n}`" for n in names))
+    """Add columns named like an operator's own, and two whose names need quoting."""
+    return table.withColumns(dict.fromkeys(["extra.column", "back`tick", *names], F.lit("mine")))
 
 
 def sample_rows(data_dir, table):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def columns_of(table: DataFrame) -> list[Column]:
+    """A table's columns by name, even where a name holds dots or backticks."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in table.columns]
+
+
 def or_empty(text: Column | str) -> Column:
     """A text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.llm.columns import let, split_on
+from wireloom.llm.columns import columns_of, let, split_on
 from wireloom.llm.components import (
     connected_components,
     open_pairs,
@@ -201,7 +201,7 @@ def deduplicate_lines(documents: DataFrame, matching: LineMatching = LineMatchin
     Every row is returned. Rows with equal id and text count as one document and come out alike.
     Other columns stay, except that an earlier ``removed_lines`` is replaced.
     """
-    columns = [F.col(f"`{name}`") for name in documents.drop("removed_lines").columns]
+    columns = columns_of(documents.drop("removed_lines"))
     keyed = documents.select(_document_key().alias("_document"), F.struct(*columns).alias("row"))
     joined = lookup_join(keyed, _repeats(documents, matching), ["_document"], "left")
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wireloom.llm.columns import columns_of
 from wireloom.llm.packing_plan import Layout, plan_sequences
 from wireloom.llm.storage import store
 from wireloom.runtime import collect_bounded, local_frame
@@ -58,7 +59,7 @@ def pack_pieces(
     get a place, and an empty table stays empty. Other columns stay, unless named like the added
     ones. A length that is null or outside 1 to ``capacity`` raises a ValueError.
     """
-    row = F.struct(*(F.col(f"`{c}`") for c in pieces.drop("sequence_id", "offset").columns))
+    row = F.struct(*columns_of(pieces.drop("sequence_id", "offset")))
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS))
     salted = store(pieces.select("length", salt.alias("salt"), row.alias("row")))
     counts = dict(collect_bounded(salted.groupBy("length").count(), capacity, "lengths"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.llm.columns import let, split_on
+from wireloom.llm.columns import columns_of, let, split_on
 from wireloom.llm.storage import store
 from wireloom.operators.joins import lookup_join
 from wireloom.operators.ordering import running_totals
@@ -133,7 +133,7 @@ def filter_urls(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .groupBy("capture")
         .agg(F.max_by(F.struct(*added), precedence).alias("verdict"))
     )
-    row = F.struct(*(F.col(f"`{name}`") for name in captures.drop(*added, "kept").columns))
+    row = F.struct(*columns_of(captures.drop(*added, "kept")))
     keyed = captures.select(capture, row.alias("row"))
     return lookup_join(keyed, store(verdicts), ["capture"], "left").selectExpr(
         "row.*", "verdict.*", "NOT verdict.action <=> 'block' AS kept"

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wireloom.llm.columns import columns_of
 from wireloom.llm.decontamination import find_contamination
 from wireloom.llm.jaccard_join import near_duplicate_groups
 from wireloom.llm.line_dedup import deduplicate_lines
@@ -30,12 +31,11 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """Move all but the id and text into one struct, where no operator's column can replace them."""
-    others = [F.col(f"`{name}`") for name in docs.drop("text").columns]
-    return docs.select("doc_id", "text", F.struct(*others).alias("given"))
+    return docs.select("doc_id", "text", F.struct(*columns_of(docs.drop("text"))).alias("given"))
 
 
 def _restored(shielded: DataFrame, docs: DataFrame) -> DataFrame:
-    return shielded.select("text", "given.*").select(*(f"`{name}`" for name in docs.columns))
+    return shielded.select("text", "given.*").select(*columns_of(docs))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

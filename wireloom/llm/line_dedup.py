@@ -23,11 +23,13 @@ from wireloom.llm.components import (
     unsettled_members,
     with_component,
 )
-from wireloom.llm.storage import store
+from wireloom.llm.storage import setting, store
 from wireloom.operators.joins import lookup_join
 from wireloom.runtime import split_generated_code
 
 BITS = 64
+# With this on, each new executor builds case tables for all of Unicode before its first row.
+ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
 # These bound the work of one task, and never change the result.
 KEYS_PER_TASK = 1_000_000
 PAIRS_PER_SALT = 1000
@@ -201,9 +203,11 @@ def deduplicate_lines(documents: DataFrame, matching: LineMatching = LineMatchin
     Every row is returned. Rows with equal id and text count as one document and come out alike.
     Other columns stay, except that an earlier ``removed_lines`` is replaced.
     """
+    with setting(documents.sparkSession, ICU_CASE_MAPPINGS, "false"):
+        repeats = _repeats(documents, matching)
     columns = columns_of(documents.drop("removed_lines"))
     keyed = documents.select(_document_key().alias("_document"), F.struct(*columns).alias("row"))
-    joined = lookup_join(keyed, _repeats(documents, matching), ["_document"], "left")
+    joined = lookup_join(keyed, repeats, ["_document"], "left")
 
     def without_repeats(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")

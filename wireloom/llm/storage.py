@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wireloom.runtime import cores, estimated_bytes, stage
@@ -21,12 +24,18 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.repartition(tasks).sortWithinPartitions(rows[0])
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and let Spark release the shuffles behind them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(RELEASE_SHUFFLES)
-    conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, RELEASE_SHUFFLES, "true"):
         return stage(rows)
-    finally:
-        conf.set(RELEASE_SHUFFLES, before)

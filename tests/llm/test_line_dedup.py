@@ -78,6 +78,18 @@ def test_masks_cover_every_small_difference():
         assert any(sum(1 << bit for bit in bits) & mask == 0 for mask in masks)
 
 
+def test_simhashes_do_not_depend_on_where_chunks_end(spark):
+    lines = {n: [f"w{i}" for i in range(n)] for n in (1, 2, 126, 127, 128, 254, 255, 5000)}
+    # Words that all vote for the sign bit fill its counter, and repeats vote only once.
+    negative = [word for word in lines[5000] if simhash([word]) >> 63]
+    lines |= {-1: negative[:127], -2: negative, -3: ["again", "and"] * 200}
+    table = documents(spark, [(n, " ".join(words)) for n, words in lines.items()])
+    found = line_dedup.fingerprint_lines(table).select("document.doc_id", "simhash").collect()
+    assert sorted((n, value % 2**64) for n, value in found) == sorted(
+        (n, simhash(words)) for n, words in lines.items()
+    )
+
+
 def test_one_occurrence_of_each_group_stays(spark):
     rows = awkward_corpus()
     table = with_clashes(documents(spark, rows + rows[3:9]), "row", "_document", "removed_lines")

@@ -28,12 +28,16 @@ from wireloom.operators.joins import lookup_join
 from wireloom.runtime import split_generated_code
 
 BITS = 64
+# The most votes that a signed byte can count.
+CHUNK_WORDS = 127
 # With this on, each new executor builds case tables for all of Unicode before its first row.
 ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
 # These bound the work of one task, and never change the result.
 KEYS_PER_TASK = 1_000_000
 PAIRS_PER_SALT = 1000
 
+_LINE = ("doc_id", "version", "line_no", "node", "n_words")
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -61,26 +65,62 @@ def _words(line: Column) -> Column:
     return split_on(F.lower(line), r"[^\p{L}\p{M}\p{N}]+")
 
 
-def fingerprint_lines(documents: DataFrame) -> DataFrame:
-    """Each line that has a word: ``document``, ``line_no``, ``node``, ``n_words``, ``simhash``."""
-    key = ["doc_id", "version", "line_no", "node", "n_words"]
+def _counters(width: int) -> int:
+    """The integer that has a 1 in each of its counters of ``width`` bits."""
+    return sum(1 << bit for bit in range(0, BITS, width))
+
+
+def _majority(width: int) -> str:
+    """SQL for the bits that most ``voters`` have, from sums with counters of ``width`` bits."""
+    ones, top = _counters(width), width - 2
+    # With this bias, bit ``top`` of a counter is set exactly if its votes are a majority.
+    bias = f"({2**top - 1} - (voters >> 1)) * {ones}"
+    return " | ".join(f"(votes_{bit} + {bias} >> {top} & {ones}) << {bit}" for bit in range(width))
+
+
+def _count_votes(documents: DataFrame) -> DataFrame:
+    """One row per chunk of a line's distinct words. Each sum counts eight bits, one per byte."""
     lines = (
         documents.select(_document_key().alias("document"), "text")
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("words", _words(F.col("line")))
         .withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
     )
-    hashes = lines.select(*key, F.explode(F.array_distinct("words")).alias("word")).select(
-        *key, F.xxhash64("word").alias("hash")
+    votes = [F.expr(f"sum(hash >> {bit} & {_counters(8)}) AS votes_{bit}") for bit in range(8)]
+    return (
+        lines.select(*_LINE, F.posexplode(F.array_distinct("words")).alias("place", "word"))
+        .selectExpr(*_LINE, f"place DIV {CHUNK_WORDS} AS chunk", "xxhash64(word) AS hash")
+        .groupBy(*_LINE, "chunk")
+        .agg(F.count("*").alias("voters"), *votes)
+    )
+
+
+def _merge_chunks(chunks: DataFrame) -> DataFrame:
+    """The ``simhash`` of each line, from the ``tally`` of its chunks in counters of 32 bits."""
+    low_bytes = 0xFF * _counters(32)
+    votes = [
+        F.expr(f"sum(tally.votes_{bit % 8} >> {bit - bit % 8} & {low_bytes}) AS votes_{bit}")
+        for bit in range(32)
+    ]
+    merged = chunks.groupBy(*_LINE).agg(F.sum("tally.voters").alias("voters"), *votes)
+    return split_generated_code(merged).selectExpr(*_LINE, f"{_majority(32)} AS simhash")
+
+
+def fingerprint_lines(documents: DataFrame) -> DataFrame:
+    """Each line that has a word: ``document``, ``line_no``, ``node``, ``n_words``, ``simhash``.
+
+    The result is stored. Only lines that exceed one chunk need a second, wider aggregate.
+    """
+    is_long = f"n_words > {CHUNK_WORDS}"
+    tally = f"struct(voters, {', '.join(f'votes_{bit}' for bit in range(8))})"
+    chunks = store(
+        _count_votes(documents).selectExpr(
+            *_LINE, f"{_majority(8)} AS simhash", f"if({is_long}, {tally}, NULL) AS tally"
+        )
     )
-    # Each sum counts the votes for two bits, in its lower and its upper half.
-    votes = [F.expr(f"sum(hash >> {bit} & {2**32 + 1}) AS votes_{bit}") for bit in range(32)]
-    counted = hashes.groupBy(*key).agg(F.count("*").alias("voters"), *votes)
-    # With this bias, bit 30 of a half is set exactly if its votes are a majority.
-    bias = f"({2**30 - 1} - (voters >> 1)) * {2**32 + 1} AS bias"
-    bits = (f"(votes_{bit} + bias >> 30 & {2**32 + 1}) << {bit}" for bit in range(32))
-    return split_generated_code(counted.selectExpr("*", bias)).selectExpr(
-        "struct(doc_id, version) AS document", *key[2:], f"{' | '.join(bits)} AS simhash"
+    short = chunks.where(f"NOT {is_long}").drop("tally")
+    return short.unionByName(store(_merge_chunks(chunks.where(is_long)))).selectExpr(
+        "struct(doc_id, version) AS document", *_LINE[2:], "simhash"
     )
 
 
@@ -174,7 +214,7 @@ def _group_nodes(documents: DataFrame, occurrences: DataFrame, matching: LineMat
 
 def _repeats(documents: DataFrame, matching: LineMatching) -> DataFrame:
     """For each ``_document``, the numbers of its lines that are not the first of their group."""
-    occurrences = store(fingerprint_lines(documents))
+    occurrences = fingerprint_lines(documents)
     components = _group_nodes(documents, occurrences, matching)
     grouped = with_component(occurrences, "node", components).selectExpr(
         "component", "struct(document, line_no) AS place"

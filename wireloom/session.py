@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With ICU, each new JVM builds case tables for all of Unicode before it lowers a letter.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Boosting runs hundreds of short Python tasks, which start faster without TCP.
     "spark.python.unix.domain.socket.enabled": "true",
 }

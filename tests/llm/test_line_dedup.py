@@ -1,9 +1,11 @@
 """Line deduplication against a comparison of all pairs of lines."""
 
+import random
 from itertools import combinations
 
+import pytest
 import regex
-import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     assert_runs_no_python,
@@ -22,11 +24,6 @@ def normalised(line):
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhash(words):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in set(words)]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
 def edit_distance(left, right):
     row = range(len(right) + 1)
     for i, a in enumerate(left, 1):
@@ -36,6 +33,15 @@ def edit_distance(left, right):
     return row[-1]
 
 
+def similar_pairs(lines, matching):
+    percent = 100 - matching.min_similarity_percent
+    return [
+        (a, b)
+        for a, b in combinations(lines, 2)
+        if 100 * edit_distance(a, b) <= percent * max(len(a), len(b))
+    ]
+
+
 def brute_force(rows, matching):
     lines = {
         (doc_id, number): words
@@ -43,16 +49,8 @@ def brute_force(rows, matching):
         for number, line in enumerate((text or "").split("\n"))
         if (words := normalised(line))
     }
-    hashes, masks = {words: simhash(words) for words in set(lines.values())}, matching.masks()
-    links = [
-        (a, b)
-        for a, b in combinations(hashes, 2)
-        if any((hashes[a] ^ hashes[b]) & mask == 0 for mask in masks)
-        and 100 * edit_distance(a, b) <= (
-            100 - matching.min_similarity_percent
-        ) * max(len(a), len(b))
-    ]
-    group = smallest_reachable(hashes, links)
+    distinct = set(lines.values())
+    group = smallest_reachable(distinct, similar_pairs(distinct, matching))
     first = {group[words]: place for place, words in sorted(lines.items(), reverse=True)}
     gone = {place for place, words in lines.items() if first[group[words]] != place}
     return {
@@ -65,29 +63,47 @@ def brute_force(rows, matching):
 
 def awkward_corpus():
     base, cookie = prose(1, 45), "We use cookies, of course."
-    # Reordered words have the same SimHash, so only the edit check keeps the two families apart.
+    # The two families have the same words, so only their order keeps them apart.
     lines = [" ".join(edited(own, n, n % 3)) for n in range(14) for own in (base, base[::-1])]
     texts = [f"{sentence(n, 12)}\n{line}\n\n---\n{cookie}" for n, line in enumerate(lines, 100)]
     texts += [None, "", "\n\n", "WE  USE COOKIES -- of course!\r", "Straße É\nstraße é\nStraße E"]
     return list(enumerate(reversed(texts)))
 
 
-def test_masks_cover_every_small_difference():
-    masks = LineMatching().masks()
-    for bits in combinations(range(0, 64, 5), 3):
-        assert any(sum(1 << bit for bit in bits) & mask == 0 for mask in masks)
-
-
-def test_simhashes_do_not_depend_on_where_chunks_end(spark):
-    lines = {n: [f"w{i}" for i in range(n)] for n in (1, 2, 126, 127, 128, 254, 255, 5000)}
-    # Words that all vote for the sign bit fill its counter, and repeats vote only once.
-    negative = [word for word in lines[5000] if simhash([word]) >> 63]
-    lines |= {-1: negative[:127], -2: negative, -3: ["again", "and"] * 200}
-    table = documents(spark, [(n, " ".join(words)) for n, words in lines.items()])
-    found = line_dedup.fingerprint_lines(table).select("document.doc_id", "simhash").collect()
-    assert sorted((n, value % 2**64) for n, value in found) == sorted(
-        (n, simhash(words)) for n, words in lines.items()
-    )
+def test_lines_at_the_least_similarity_go_and_those_below_it_stay(spark):
+    rows, gone = [], set()
+    for size in (5, 10, 25, 60, 200):
+        for change in ("new", "", "{} new"):
+            words = [f"w{len(rows)}x{i}" for i in range(size)]
+            # Evenly spread edits leave the fewest runs of words whole.
+            step = 4 if "{}" in change else 5
+            near = [change.format(w) if i % step == 2 else w for i, w in enumerate(words)]
+            far = ["other" if i % 5 == 4 or i == 0 else w for i, w in enumerate(words)]
+            gone.add(len(rows) + 1)
+            rows += enumerate(map(" ".join, (words, near, far)), len(rows))
+    found = deduplicate_lines(documents(spark, rows)).collect()
+    assert {row.doc_id for row in found if row.removed_lines} == gone
+
+
+@pytest.mark.parametrize("percent", [40, 60, 80])
+def test_no_filter_loses_a_similar_pair(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_dedup, "WORDS_PER_PASS", 2000)
+    rng, matching, lines = random.Random(percent), LineMatching(percent), set()
+    for seed in range(70):
+        vocabulary = [f"w{i}" for i in range(rng.choice([1, 3, 20, 5000]))]
+        words = rng.choices(vocabulary, k=rng.randint(1, 40))
+        edits = max(1, len(words) * (100 - percent) // 100)
+        lines |= {tuple(words), tuple(edited(words, seed, edits))}
+    lines = sorted(lines)
+    occurrences = line_dedup.fingerprint_lines(documents(spark, enumerate(map(" ".join, lines))))
+    node = {lines[row.document.doc_id]: row.node for row in occurrences.collect()}
+    nodes = line_dedup._linkable_nodes(occurrences, matching)
+    members = line_dedup._shared_buckets(nodes, matching).join(line_dedup._sketch(nodes), "node")
+    pairs = members.join(members.selectExpr("bucket", "node AS dst", "sketch AS other"), "bucket")
+    found = pairs.where(line_dedup._may_link(matching, F.col("sketch"), F.col("other")))
+    expected = {(node[a], node[b]) for a, b in similar_pairs(lines, matching)}
+    assert len(expected) > 40
+    assert expected <= set(map(tuple, found.select("node", "dst").collect()))
 
 
 def test_one_occurrence_of_each_group_stays(spark):
@@ -105,10 +121,10 @@ def test_one_occurrence_of_each_group_stays(spark):
     }
 
 
-def test_short_keys_and_large_data_paths_match_brute_force(spark, like_a_cluster, monkeypatch):
+def test_a_stricter_rule_and_large_data_paths_match_brute_force(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(components, "TILE_SIDE", 8)
     monkeypatch.setattr(line_dedup, "PAIRS_PER_SALT", 3)
-    rows, matching = awkward_corpus(), LineMatching(8, 7, min_similarity_percent=95)
+    rows, matching = awkward_corpus(), LineMatching(min_similarity_percent=95)
     found = deduplicate_lines(documents(spark, rows), matching).collect()
     assert {row.doc_id: row.text for row in found} == brute_force(rows, matching)
 

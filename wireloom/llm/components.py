@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.llm.storage import store
@@ -81,11 +83,15 @@ def unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
     return store(unsettled.withColumn("is_outsider", is_outsider).drop("largest"))
 
 
-def open_pairs(unsettled: DataFrame) -> DataFrame:
+def open_pairs(
+    unsettled: DataFrame, may_link: Callable[[Column, Column], Column] | None = None
+) -> DataFrame:
     """Each ``src`` and greater ``dst`` of ``unsettled_members`` that a link would newly connect.
 
     A ``bucket`` is a grid of outsiders by members, cut into tiles of about ``TILE_SIDE`` squared
     that ``tile_row`` and ``tile_column`` name. So a large bucket is spread over many tasks.
+
+    ``may_link`` rules out pairs inside their tile, by the ``sketch`` column of their two nodes.
     """
 
     def own(count: str) -> str:
@@ -102,6 +108,7 @@ def open_pairs(unsettled: DataFrame) -> DataFrame:
         f"{every('n_members')} AS tile_column",
         "node AS outsider",
         "component AS own",
+        *(["sketch AS own_sketch"] if may_link else []),
     )
     columns = unsettled.selectExpr(
         "*", f"{every('n_outsiders')} AS tile_row", f"{own('n_members')} AS tile_column"
@@ -110,5 +117,6 @@ def open_pairs(unsettled: DataFrame) -> DataFrame:
         rows.repartition(tasks, *tile)
         .join(columns.repartition(tasks, *tile).hint("merge"), tile)
         .where("own != component AND (outsider < node OR NOT is_outsider)")
+        .where(may_link(F.col("own_sketch"), F.col("sketch")) if may_link else F.lit(True))
         .selectExpr(*tile, "least(outsider, node) AS src", "greatest(outsider, node) AS dst")
     )

@@ -1,17 +1,19 @@
 """Corpus-wide removal of repeated and nearly repeated lines, in Spark SQL functions alone.
 
 A line is normalised to its lower-cased runs of letters and digits. Lines that are then equal are
-one node, named by a 64-bit hash. Each node has a 64-bit SimHash of its distinct words, which is cut
-into blocks (Manku, Jain and Das Sarma, 2007): hashes that differ in ``max_distance`` bits or fewer
-agree on all blocks but that many. Nodes that so agree are linked if their edit similarity, counted
-in words, is high enough.
+one node, named by a 64-bit hash. Nodes are linked if their edit similarity, counted in words, is
+high enough.
+
+Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), which loses no link. A
+gram is a run of ``width`` words, and one edit spoils at most ``width`` of a line's grams. So if each
+line lists its rarest grams, one more than the allowed edits can spoil, then two similar lines both
+list the rarest gram that they have in common.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,36 +27,44 @@ from wireloom.llm.components import (
 )
 from wireloom.llm.storage import setting, store
 from wireloom.operators.joins import lookup_join
-from wireloom.runtime import split_generated_code
+from wireloom.runtime import scalar
 
-BITS = 64
-# The most votes that a signed byte can count.
-CHUNK_WORDS = 127
 # With this on, each new executor builds case tables for all of Unicode before its first row.
 ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
-# These bound the work of one task, and never change the result.
-KEYS_PER_TASK = 1_000_000
+# These shape the work, and never change the result.
+WORDS_PER_TASK = 1_000_000
 PAIRS_PER_SALT = 1000
-
-_LINE = ("doc_id", "version", "line_no", "node", "n_words")
+WORDS_PER_PASS, MAX_PASSES = 5_000_000, 4
+SIEVE_WIDTH, BUCKET_WIDTH = 3, 2
+SKETCH_LONGS = 4
 
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two different lines count as the same.
+    """When two different lines count as the same, by the share of the longer one that is kept."""
 
-    More ``blocks`` make longer join keys, and so fewer chance candidates in a larger corpus.
-    """
-
-    blocks: int = 6
-    max_distance: int = 3
     min_similarity_percent: int = 80
 
-    def masks(self) -> list[int]:
-        """The bits of each choice of blocks on which two hashes can agree, as signed integers."""
-        blocks = [sum(1 << bit for bit in range(b, BITS, self.blocks)) for b in range(self.blocks)]
-        masks = map(sum, combinations(blocks, self.blocks - self.max_distance))
-        return [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
+    def __post_init__(self) -> None:
+        if not 0 < self.min_similarity_percent <= 100:
+            raise ValueError("The least similarity must be above 0 and at most 100 percent.")
+
+    @property
+    def edit_percent(self) -> int:
+        """The edits allowed per hundred words of the longer line."""
+        return 100 - self.min_similarity_percent
+
+    def gram_width(self, wanted: int) -> int:
+        """The greatest width up to ``wanted`` at which similar lines must share a gram."""
+        return min(wanted, 100 // max(self.edit_percent, 1))
+
+    def spoilable(self, width: int) -> str:
+        """SQL for the most grams of a line of ``n_words`` that a similar line can lack.
+
+        A longer partner allows more edits. But each of its extra words is an insertion, which
+        spoils one gram fewer, and up to ``gram_width`` that makes up for them.
+        """
+        return f"n_words * {width * self.edit_percent}L DIV 100"
 
 
 def _document_key() -> Column:
@@ -65,101 +75,121 @@ def _words(line: Column) -> Column:
     return split_on(F.lower(line), r"[^\p{L}\p{M}\p{N}]+")
 
 
-def _counters(width: int) -> int:
-    """The integer that has a 1 in each of its counters of ``width`` bits."""
-    return sum(1 << bit for bit in range(0, BITS, width))
-
-
-def _majority(width: int) -> str:
-    """SQL for the bits that most ``voters`` have, from sums with counters of ``width`` bits."""
-    ones, top = _counters(width), width - 2
-    # With this bias, bit ``top`` of a counter is set exactly if its votes are a majority.
-    bias = f"({2**top - 1} - (voters >> 1)) * {ones}"
-    return " | ".join(f"(votes_{bit} + {bias} >> {top} & {ones}) << {bit}" for bit in range(width))
-
+def fingerprint_lines(documents: DataFrame) -> DataFrame:
+    """Each line that has a word: ``document``, ``line_no``, ``node``, ``n_words``, ``codes``.
 
-def _count_votes(documents: DataFrame) -> DataFrame:
-    """One row per chunk of a line's distinct words. Each sum counts eight bits, one per byte."""
+    The result is stored. A word's code is a hash of 20 bits, so that one character can spell it.
+    """
     lines = (
         documents.select(_document_key().alias("document"), "text")
-        .select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("words", _words(F.col("line")))
-        .withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
+        .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        # Behind a generator, the filter cannot make Spark split each line twice.
+        .withColumn("words", F.explode(F.array(_words(F.col("line")))))
+        .where("size(words) > 0")
     )
-    votes = [F.expr(f"sum(hash >> {bit} & {_counters(8)}) AS votes_{bit}") for bit in range(8)]
-    return (
-        lines.select(*_LINE, F.posexplode(F.array_distinct("words")).alias("place", "word"))
-        .selectExpr(*_LINE, f"place DIV {CHUNK_WORDS} AS chunk", "xxhash64(word) AS hash")
-        .groupBy(*_LINE, "chunk")
-        .agg(F.count("*").alias("voters"), *votes)
+    return store(
+        lines.selectExpr(
+            "document",
+            "line_no",
+            "xxhash64(words) AS node",
+            "size(words) AS n_words",
+            f"transform(words, word -> int(xxhash64(word) & {0xFFFFF})) AS codes",
+        )
     )
 
 
-def _merge_chunks(chunks: DataFrame) -> DataFrame:
-    """The ``simhash`` of each line, from the ``tally`` of its chunks in counters of 32 bits."""
-    low_bytes = 0xFF * _counters(32)
-    votes = [
-        F.expr(f"sum(tally.votes_{bit % 8} >> {bit - bit % 8} & {low_bytes}) AS votes_{bit}")
-        for bit in range(32)
-    ]
-    merged = chunks.groupBy(*_LINE).agg(F.sum("tally.voters").alias("voters"), *votes)
-    return split_generated_code(merged).selectExpr(*_LINE, f"{_majority(32)} AS simhash")
+def _grams(nodes: DataFrame, width: int) -> DataFrame:
+    """The hash of each ``gram`` of each node, including those that overhang its ends."""
+    words = ", ".join(f"coalesce(get(codes, start + {i}), -1)" for i in range(width))
+    starts = nodes.selectExpr("*", f"explode(sequence({1 - width}, n_words - 1)) AS start")
+    return starts.selectExpr("node", "n_words", f"xxhash64({words}) AS gram")
 
 
-def fingerprint_lines(documents: DataFrame) -> DataFrame:
-    """Each line that has a word: ``document``, ``line_no``, ``node``, ``n_words``, ``simhash``.
+def _linkable_nodes(occurrences: DataFrame, matching: LineMatching) -> DataFrame:
+    """The nodes, except those with more grams that no other node has than edits can explain.
 
-    The result is stored. Only lines that exceed one chunk need a second, wider aggregate.
+    That rules out most of a corpus. The grams are counted in a few passes, so that only a share of
+    them is on disk at a time.
     """
-    is_long = f"n_words > {CHUNK_WORDS}"
-    tally = f"struct(voters, {', '.join(f'votes_{bit}' for bit in range(8))})"
-    chunks = store(
-        _count_votes(documents).selectExpr(
-            *_LINE, f"{_majority(8)} AS simhash", f"if({is_long}, {tally}, NULL) AS tally"
+    lines = occurrences.select("node", "n_words", "codes")
+    width, words = matching.gram_width(SIEVE_WIDTH), scalar(lines, "coalesce(sum(n_words), 0)")
+    passes = min(MAX_PASSES, 1 + words // WORDS_PER_PASS)
+    counts = [
+        store(
+            _grams(lines, width)
+            .where(f"pmod(gram, {passes}) = {number}")
+            .groupBy("gram")
+            .agg(F.min("node").alias("node"), F.max("node").alias("last"))
+            .where("node = last")
+            .groupBy("node")
+            .count()
         )
-    )
-    short = chunks.where(f"NOT {is_long}").drop("tally")
-    return short.unionByName(store(_merge_chunks(chunks.where(is_long)))).selectExpr(
-        "struct(doc_id, version) AS document", *_LINE[2:], "simhash"
-    )
+        for number in range(passes)
+    ]
+    allowances = lines.selectExpr("node", f"-({matching.spoilable(width)}) AS count").distinct()
+    excess = reduce(DataFrame.unionByName, counts, allowances).groupBy("node")
+    linkable = store(excess.agg(F.sum("count").alias("excess")).where("excess <= 0").select("node"))
+    kept = lookup_join(lines, linkable, ["node"], "left_semi")
+    return store(kept.repartition(1 + words // WORDS_PER_TASK, "node").distinct())
 
 
-def _shared_buckets(occurrences: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``bucket`` that holds more than one ``node``."""
-    allows_an_edit = f"n_words * {100 - matching.min_similarity_percent} >= 100"
-    nodes = store(occurrences.where(allows_an_edit).select("node", "simhash").distinct())
-    keys = [f"xxhash64({mask}L, simhash & {mask}L)" for mask in matching.masks()]
-    dealt = nodes.repartition(1 + nodes.count() * len(keys) // KEYS_PER_TASK, "node")
-    members = dealt.selectExpr("node", f"explode(array({', '.join(keys)})) AS bucket")
-    shared = store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+def _shared_buckets(nodes: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``bucket`` that holds more than one ``node``. Any two similar nodes share one.
+
+    A bucket holds the nodes that list a gram. Of buckets with the same members, one is enough.
+    """
+    width = matching.gram_width(BUCKET_WIDTH)
+    tasks = 1 + scalar(nodes, "coalesce(sum(n_words), 0)") // WORDS_PER_TASK
+    grams = _grams(nodes.repartition(tasks, "node"), width).distinct()
+    holders = store(grams.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1"))
+    rank = "row_number() OVER (PARTITION BY node ORDER BY holders NULLS FIRST, gram)"
+    members = store(
+        lookup_join(grams, holders, ["gram"], "left")
+        .withColumn("rank", F.expr(rank))
+        .where(f"holders > 1 AND rank <= 1 + {matching.spoilable(width)}")
+        .selectExpr("node", "gram AS bucket")
+    )
+    shared = store(
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.bit_xor("node").alias("digest"))
+        .where("size > 1")
+        .groupBy("size", "digest")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket")
+    )
     return store(lookup_join(members, shared, ["bucket"], "left_semi"))
 
 
-def _spell(documents: DataFrame, occurrences: DataFrame, nodes: DataFrame) -> DataFrame:
+def _spell(nodes: DataFrame) -> DataFrame:
     """The ``spelling`` of each node: one character per word, so that edits count words."""
-    wanted = (
-        lookup_join(occurrences, nodes, ["node"], "left_semi")
-        .groupBy("node")
-        .agg(F.min(F.struct("document", "line_no")).alias("first"))
-        .groupBy(F.col("first.document").alias("document"))
-        .agg(F.collect_list(F.struct("node", "first.line_no")).alias("wanted"))
+    digits = f"array_join(transform(codes, code -> lpad(hex({0x10000} + code), 8, '0')), '')"
+    return store(nodes.selectExpr("node", f"decode(unhex({digits}), 'UTF-32') AS spelling"))
+
+
+def _sketch(nodes: DataFrame) -> DataFrame:
+    """The ``sketch`` of each node: its ``n_words``, and a bit set for each of its words."""
+    bits = ", ".join(
+        f"aggregate(codes, 0L, (bits, code) -> if(code DIV 64 % {SKETCH_LONGS} = {i},"
+        f" bits | shiftleft(1L, code & 63), bits)) AS bits_{i}"
+        for i in range(SKETCH_LONGS)
     )
+    return store(nodes.selectExpr("node", f"struct(n_words, {bits}) AS sketch"))
 
-    def pick(lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda w: F.struct(w.node.alias("node"), lines[w.line_no].alias("line"))
-        )
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), F.lit(0x100000))), 8, "0")
+def _may_link(matching: LineMatching, left: Column, right: Column) -> Column:
+    """False only if two sketches prove that their lines are too far apart.
 
-    texts = documents.select(_document_key().alias("document"), "text")
-    lines = lookup_join(texts, store(wanted), ["document"]).select(
-        F.inline(let(F.split("text", "\n"), pick))
-    )
-    digits = F.array_join(F.transform(_words(F.col("line")), code_point), "")
-    spelled = lines.select("node", F.decode(F.unhex(digits), "UTF-32").alias("spelling"))
-    return store(spelled.distinct())
+    Each bit that only one line has is a word to replace or delete, and each word by which that line
+    is shorter takes an insertion besides.
+    """
+    longest = F.greatest(left.n_words, right.n_words).cast("bigint")
+
+    def least_edits(own: Column, other: Column) -> Column:
+        lost = (own[f"bits_{i}"].bitwiseAND(F.bitwise_not(other[f"bits_{i}"])) for i in longs)
+        return sum(map(F.bit_count, lost), longest - own.n_words)
+
+    longs, allowed = range(SKETCH_LONGS), longest * matching.edit_percent
+    return (100 * least_edits(left, right) <= allowed) & (100 * least_edits(right, left) <= allowed)
 
 
 def _verify(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
@@ -187,19 +217,24 @@ def _verify(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> D
         return salted.join(copies.toDF(end, "salt", f"{end}_words"), [end, "salt"]).drop("salt")
 
     longest = "greatest(length(src_words), length(dst_words))"
-    allowed = f"int({longest} * {100 - matching.min_similarity_percent}L DIV 100)"
+    allowed = f"int({longest} * {matching.edit_percent}L DIV 100)"
     spelled = reduce(attach, ("dst", "src"), pairs)
     return spelled.where(f"levenshtein(src_words, dst_words, {allowed}) >= 0").select("src", "dst")
 
 
-def _group_nodes(documents: DataFrame, occurrences: DataFrame, matching: LineMatching) -> DataFrame:
+def _group_nodes(occurrences: DataFrame, matching: LineMatching) -> DataFrame:
     """The connected components of all links, without listing the pairs inside a family.
 
     Each member of a bucket is first compared with its smallest one, which settles a family of
     copies in linear time. Only members left outside the largest component then meet the others.
     """
-    members = _shared_buckets(occurrences, matching)
-    spellings = _spell(documents, occurrences, store(members.select("node").distinct()))
+    nodes = _linkable_nodes(occurrences, matching)
+
+    def nodes_of(rows: DataFrame) -> DataFrame:
+        return lookup_join(nodes, store(rows.select("node").distinct()), ["node"], "left_semi")
+
+    members = _shared_buckets(nodes, matching)
+    spellings = _spell(nodes_of(members))
     pivots = members.groupBy("bucket").agg(F.min("node").alias("src"), F.count("*").alias("size"))
     others = store(lookup_join(members, store(pivots), ["bucket"]).where("node != src"))
     stars = others.selectExpr("src", "node AS dst")
@@ -208,14 +243,15 @@ def _group_nodes(documents: DataFrame, occurrences: DataFrame, matching: LineMat
     unsettled = unsettled_members(others.where("size > 2").select("bucket", "node"), components)
     if unsettled.isEmpty():
         return components
-    links = store(_verify(open_pairs(unsettled), spellings, matching))
-    return connected_components(links, components)
+    sketched = lookup_join(unsettled, _sketch(nodes_of(unsettled)), ["node"])
+    pairs = open_pairs(sketched, partial(_may_link, matching))
+    return connected_components(store(_verify(pairs, spellings, matching)), components)
 
 
 def _repeats(documents: DataFrame, matching: LineMatching) -> DataFrame:
     """For each ``_document``, the numbers of its lines that are not the first of their group."""
     occurrences = fingerprint_lines(documents)
-    components = _group_nodes(documents, occurrences, matching)
+    components = _group_nodes(occurrences, matching)
     grouped = with_component(occurrences, "node", components).selectExpr(
         "component", "struct(document, line_no) AS place"
     )

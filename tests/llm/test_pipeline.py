@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import sample_rows, with_clashes, words_of
+from tests.llm.corpus import documents, prose, sample_rows, with_clashes, words_of
 from wireloom.llm.storage import store
 from wireloom.runtime import local_frame
 
@@ -70,6 +70,23 @@ def test_all_but_the_last_stage_return_the_given_columns(stages):
     assert stages["line_dedup"].where("NOT n_chars <=> length(text)").isEmpty()
 
 
+def test_a_near_copy_with_the_same_line_breaks_leaves_no_remnant(spark, tiny_dir):
+    original = [prose(seed, 30) for seed in range(12)]
+
+    def copy(mark, edited_lines):
+        return "\n".join(
+            " ".join(mark if n < edited_lines and i % 10 == 5 else w for i, w in enumerate(line))
+            for n, line in enumerate(original)
+        )
+
+    unrelated = " ".join(prose(99, 60))
+    rows = [(1, copy("", 0)), (2, copy("some", 2)), (3, copy("every", 12)), (4, unrelated)]
+    docs = documents(spark, rows)
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_copies):
+        docs = store(stage(spark, docs, tiny_dir))
+    assert sorted(map(tuple, docs.collect())) == [rows[0], rows[3]]
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tiny_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         rows = spark.read.parquet(f"{tiny_dir}/{table}.parquet")

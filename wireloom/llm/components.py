@@ -84,7 +84,9 @@ def unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def open_pairs(
-    unsettled: DataFrame, may_link: Callable[[Column, Column], Column] | None = None
+    unsettled: DataFrame,
+    may_link: Callable[[Column, Column], Column] | None = None,
+    probes: int | None = None,
 ) -> DataFrame:
     """Each ``src`` and greater ``dst`` of ``unsettled_members`` that a link would newly connect.
 
@@ -92,7 +94,11 @@ def open_pairs(
     that ``tile_row`` and ``tile_column`` name. So a large bucket is spread over many tasks.
 
     ``may_link`` rules out pairs inside their tile, by the ``sketch`` column of their two nodes.
+    With ``probes``, the outsiders of a larger bucket meet only about that many of its members, and
+    the caller must come back to that bucket.
     """
+    n_met = F.least("n_members", F.lit(probes).cast("bigint"))
+    unsettled = unsettled.withColumn("n_met", n_met)
 
     def own(count: str) -> str:
         return f"pmod(xxhash64(node), ceil({count} / {TILE_SIDE}))"
@@ -101,17 +107,17 @@ def open_pairs(
         return f"explode(sequence(0, ceil({count} / {TILE_SIDE}) - 1))"
 
     outsiders, tile = unsettled.where("is_outsider"), ["bucket", "tile_row", "tile_column"]
-    tasks = 1 + scalar(outsiders, "coalesce(sum(n_members), 0)") // TILE_SIDE**2
+    tasks = 1 + scalar(outsiders, "coalesce(sum(n_met), 0)") // TILE_SIDE**2
     rows = outsiders.selectExpr(
         "bucket",
         f"{own('n_outsiders')} AS tile_row",
-        f"{every('n_members')} AS tile_column",
+        f"{every('n_met')} AS tile_column",
         "node AS outsider",
         "component AS own",
         *(["sketch AS own_sketch"] if may_link else []),
     )
-    columns = unsettled.selectExpr(
-        "*", f"{every('n_outsiders')} AS tile_row", f"{own('n_members')} AS tile_column"
+    columns = unsettled.where("pmod(xxhash64(bucket, node), n_members) < n_met").selectExpr(
+        "*", f"{every('n_outsiders')} AS tile_row", f"{own('n_met')} AS tile_column"
     )
     return (
         rows.repartition(tasks, *tile)

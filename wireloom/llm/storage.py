@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wireloom.runtime import cores, estimated_bytes, stage
+from wireloom.runtime import cores, estimated_bytes, scratch_scope, stage
 
 SMALLEST_SPLIT_BYTES, SMALLEST_SHARE_BYTES = 4 * 2**20, 2**18
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,3 +40,10 @@ def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and let Spark release the shuffles behind them."""
     with setting(rows.sparkSession, RELEASE_SHUFFLES, "true"):
         return stage(rows)
+
+
+def store_outcome(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``step`` returns, and remove whatever it stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, step())

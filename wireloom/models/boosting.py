@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from wireloom.functions.features import numeric_feature
 from wireloom.models import boosting_blocks as blocks
 from wireloom.models.base import Classifier, ModelCard, TrainingSet, Weighting, importance_shares
-from wireloom.models.boosting_blocks import NO_SPLIT, Level, Step, Trees, probabilities, to_bins
+from wireloom.models.boosting_blocks import (
+    NO_SPLIT,
+    Level,
+    Step,
+    Trees,
+    probabilities,
+    to_bins,
+    to_cells,
+)
 from wireloom.models.splits import SEED
 from wireloom.operators.flows import feature_values
 from wireloom.operators.quantiles import rank_values
@@ -38,6 +46,7 @@ ship_with_tasks(blocks.__name__)
 log = logging.getLogger(__name__)
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 2_000_000
+_TASKS_PER_SALT = 32
 _STEPS_PER_CACHE, _CACHES_PER_CHECKPOINT = 4, 10
 
 
@@ -184,18 +193,30 @@ class BoostingSettings:
         return [[value for own, value in edges if own == name] for name in training.features]
 
     def _blocks(self, training: TrainingSet, cuts: list[list[float]]) -> RDD:
-        """Bin the flows, and give each a random number of its own for the rounds to draw by."""
+        """Bin the flows, and bring those together that have equal bins and class.
+
+        Each flow keeps a random number of its own for the rounds to draw by. That number also
+        spreads equal flows over more tasks as the data grow.
+        """
         spark, classes = training.rows.sparkSession, len(training.classes)
         shared_folder(spark)
+
+        @F.arrow_udf("binary")
+        def cell(labels: pa.Array, *columns: pa.Array) -> pa.Array:
+            return to_cells(columns, labels, cuts)
+
         busy = min(cores(spark), math.ceil(training.size / _MIN_ROWS_PER_TASK))
+        tasks = busy * math.ceil(training.size / (busy * _MAX_ROWS_PER_TASK))
+        salt = F.pmod("draw", F.lit(math.ceil(tasks / _TASKS_PER_SALT)))
         rows = training.rows.select(
-            "class_index",
+            cell("class_index", *training.features).alias("cell"),
             "weight",
             F.expr(f"xxhash64('held out:{self.seed}', flow_id) / pow(2, 64) + 0.5").alias("lot"),
             F.expr(f"xxhash64('draw:{self.seed}', flow_id)").alias("draw"),
-            F.struct(*training.features).alias("features"),
-        ).repartition(max(busy, math.ceil(training.size / _MAX_ROWS_PER_TASK)), "draw")
-        pack = partial(blocks.pack, cuts=cuts, classes=classes, held_out_share=self.held_out_share)
+        )
+        rows = rows.withColumn("is_held_out", F.col("lot") < self.held_out_share).drop("lot")
+        rows = rows.repartition(tasks, "cell", salt).sortWithinPartitions("cell")
+        pack = partial(blocks.pack, classes=classes)
         return rows.mapInArrow(pack, "block binary").rdd.map(blocks.unpack)
 
     def _boost(self, state: _TrainingState, features: int, classes: int) -> list[_GrowingRound]:

@@ -12,12 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 
 NO_SPLIT = 255
 
 # Small enough for a block's working arrays to stay in the processor's cache.
-ROWS_PER_BLOCK = 8192
+ROWS_PER_BLOCK, FLOWS_PER_BLOCK = 8192, 65_536
 
 # Terms are rounded to this step. Their sums are then exact, and so the same in any order.
 _STEP = 2.0**-20
@@ -48,13 +49,18 @@ class Step(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some training rows, as columns, with their scores and their nodes in each growing round."""
+    """Some training rows, as columns, with their scores and their nodes in each growing round.
+
+    A row stands for flows of one class with equal bins, which no tree can tell apart. ``held_out``
+    counts those that are held out. The others each keep one of ``draws``, between two ``bounds``.
+    """
 
     bins: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
     held_out: np.ndarray
     draws: np.ndarray
+    bounds: np.ndarray
     scores: np.ndarray
     nodes: list[np.ndarray]
 
@@ -99,22 +105,51 @@ def probabilities(bins: np.ndarray, rounds: Sequence[Trees], classes: int) -> np
     return _softmax(scores).T
 
 
-def pack(
-    batches: Iterable[pa.RecordBatch], cuts: list[list[float]], classes: int, held_out_share: float
-) -> Iterator[pa.RecordBatch]:
-    """Turn training rows into one row per block, for ``unpack``."""
+def to_cells(
+    columns: Iterable[ArrayLike], labels: ArrayLike, cuts: Sequence[Sequence[float]]
+) -> pa.Array:
+    """For each flow, its bins and then its class, as one byte each."""
+    cells = np.vstack([to_bins(columns, cuts), np.array(labels, np.uint8)]).T
+    buffers = [None, pa.py_buffer(cells.tobytes())]
+    return pa.Array.from_buffers(pa.binary(cells.shape[1]), len(cells), buffers).cast(pa.binary())
+
+
+def _to_block(flows: pa.Table, classes: int) -> Block:
+    runs = pc.run_end_encode(flows["cell"].combine_chunks())
+    bounds = np.append(0, runs.run_ends)
+    cells = np.frombuffer(b"".join(runs.values.to_pylist()), np.uint8)
+    cells = cells.reshape(len(runs.values), -1).T.copy()
+    is_held_out = np.array(flows["is_held_out"])
+    held_before = np.append(0, is_held_out.cumsum())[bounds]
+    return Block(
+        cells[:-1],
+        cells[-1],
+        np.array(flows["weight"], np.float32)[bounds[:-1]],
+        np.diff(held_before).astype(np.int32),
+        np.array(flows["draw"]).view(np.uint64)[~is_held_out],
+        (bounds - held_before).astype(np.int32),
+        np.zeros((classes, cells.shape[1]), np.float32),
+        [_roots(classes, cells.shape[1])],
+    )
+
+
+def _blockfuls(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, rows = [], 0
     for batch in batches:
-        for rows in pa.table(batch).to_batches(ROWS_PER_BLOCK):
-            block = Block(
-                to_bins(rows["features"].flatten(), cuts),
-                np.array(rows["class_index"], np.uint8),
-                np.array(rows["weight"], np.float32),
-                np.array(rows["lot"]) < held_out_share,
-                np.array(rows["draw"]).view(np.uint64),
-                np.zeros((classes, len(rows)), np.float32),
-                [_roots(classes, len(rows))],
-            )
-            yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+        waiting.append(batch)
+        rows += pc.count_distinct(batch["cell"]).as_py()
+        if 2 * rows >= ROWS_PER_BLOCK or sum(map(len, waiting)) >= FLOWS_PER_BLOCK:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting)
+
+
+def pack(batches: Iterable[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
+    """Turn flows that are sorted by ``cell`` into one row per block, for ``unpack``."""
+    parts = (part for batch in batches for part in pa.table(batch).to_batches(ROWS_PER_BLOCK))
+    for flows in _blockfuls(parts):
+        yield pa.record_batch({"block": [pickle.dumps(tuple(_to_block(flows, classes)))]})
 
 
 def unpack(row: Sequence[bytes]) -> Block:
@@ -140,7 +175,16 @@ def _rounded(terms: np.ndarray) -> np.ndarray:
 def _held_out_loss(block: Block, shares: np.ndarray) -> tuple[float, float]:
     held = np.flatnonzero(block.held_out)
     surprise = -np.log(np.maximum(shares[block.labels[held], held], 1e-15))
-    return _rounded(surprise * block.weights[held]).sum(), _rounded(block.weights[held]).sum()
+    weights, flows = block.weights[held], block.held_out[held]
+    return (_rounded(surprise * weights) * flows).sum(), (_rounded(weights) * flows).sum()
+
+
+def _drawn(block: Block, multiplier: int, row_share: float) -> np.ndarray:
+    """How many of each row's flows the multiplier draws."""
+    is_drawn = block.draws * np.uint64(multiplier) >> 32 < int(row_share * 2**32)
+    before = np.zeros(len(is_drawn) + 1, np.int32)
+    is_drawn.cumsum(dtype=np.int32, out=before[1:])
+    return np.diff(before.take(block.bounds))
 
 
 def dense(sums: Sums) -> np.ndarray:
@@ -167,7 +211,7 @@ def measure(
     """One flat array: the held-out loss and weight, then a histogram for each request.
 
     A request gives a growing round's node count, features and odd multiplier. Its histogram sums
-    the gradient and the curvature per feature, node and bin, over the rows that the multiplier
+    the gradient and the curvature per feature, node and bin, over the flows that the multiplier
     draws.
     """
     # Gradient and curvature are the two parts of a complex number, so one sweep sums both.
@@ -180,14 +224,11 @@ def measure(
         terms = _rounded(gradient * block.weights) + 1j * _rounded(curvature * block.weights)
         start = 1
         for nodes, (width, features, multiplier) in zip(block.nodes, requests):
-            drawn = block.draws * np.uint64(multiplier) >> 32 < int(row_share * 2**32)
-            rows = np.flatnonzero(drawn & ~block.held_out)
-            first_cell = nodes.take(rows, axis=1).astype(np.intp) * bin_count
-            own = terms.take(rows, axis=1).ravel()
+            first_cell = nodes.astype(np.intp) * bin_count
+            own = (terms * _drawn(block, multiplier, row_share).astype(complex)).ravel()
             for feature in features:
-                np.add.at(
-                    totals[start:], (first_cell + block.bins[feature].take(rows)).ravel(), own
-                )
+                cells = first_cell + block.bins[feature].astype(np.intp)
+                np.add.at(totals[start:], cells.ravel(), own)
                 start += width * bin_count
     is_filled = totals != 0
     yield is_filled, totals[is_filled]

@@ -1,5 +1,11 @@
 """Fitting and searching hold, move and repeat no more than they must."""
 
+import time
+from types import SimpleNamespace
+
+from pyspark import SparkContext
+
+from wireloom.jobs import training
 from wireloom.models import presets
 from wireloom.models.base import TrainingSet
 
@@ -16,3 +22,17 @@ def test_boosting_routes_equal_flows_as_one_row(spark):
     blocks = presets.BOOSTED._blocks(examples, [list(range(10))]).collect()
     assert sum(len(block.labels) for block in blocks) == 10
     assert sum(len(block.draws) + block.held_out.sum() for block in blocks) == 30_000
+
+
+def test_the_models_of_a_large_table_are_fitted_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    events = []
+
+    def fit(*_):
+        events.append("start")
+        time.sleep(0.5)
+        events.append("end")
+
+    flows = spark.range(200_000).selectExpr("'train' AS split_name")
+    training.Experiment(flows, []).fit(dict.fromkeys("ab", SimpleNamespace(fit=fit)))
+    assert events == ["start", "end"] * 2

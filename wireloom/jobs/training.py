@@ -34,6 +34,9 @@ BASELINE_MODELS = {
 }
 DETECTOR_MODELS = {"aggressive": presets.AGGRESSIVE, "balanced": presets.BALANCED}
 
+# Beyond this, one fit keeps every core busy, and a second would only crowd its cached rows.
+_MAX_FLOWS_PER_SHARED_CORE = 100_000
+
 _BY_MODEL = ["model_name"]
 
 
@@ -58,9 +61,12 @@ class Experiment:
         return self.flows.where("split_name = 'train'")
 
     def fit(self, settings: Mapping[str, Settings]) -> dict[str, Classifier]:
-        """Fit the named models side by side."""
+        """Fit the named models: side by side on a small table, and in turn on a large one."""
+        spark = self.flows.sparkSession
         fits = [partial(model.fit, self.train, self.features) for model in settings.values()]
-        return dict(zip(settings, concurrently(self.flows.sparkSession, *fits), strict=True))
+        is_large = self.flows.count() > _MAX_FLOWS_PER_SHARED_CORE * cores(spark)
+        models = [fit() for fit in fits] if is_large else concurrently(spark, *fits)
+        return dict(zip(settings, models, strict=True))
 
     def save_predictions(self, models: Mapping[str, Classifier], output: str) -> DataFrame:
         """Store every model's train and test ``predictions``, and return them as stored."""

@@ -1,12 +1,14 @@
 """Fitting and searching hold, move and repeat no more than they must."""
 
+import pickle
 import time
+from dataclasses import replace
 from types import SimpleNamespace
 
 from pyspark import SparkContext
 
 from wireloom.jobs import training
-from wireloom.models import presets
+from wireloom.models import boosting, presets
 from wireloom.models.base import TrainingSet
 
 
@@ -36,3 +38,17 @@ def test_the_models_of_a_large_table_are_fitted_in_turn(spark, monkeypatch):
     flows = spark.range(200_000).selectExpr("'train' AS split_name")
     training.Experiment(flows, []).fit(dict.fromkeys("ab", SimpleNamespace(fit=fit)))
     assert events == ["start", "end"] * 2
+
+
+def test_a_boosting_pass_collects_splits_and_no_histograms(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 1000)
+    sizes, total = [], boosting._TrainingState.total
+
+    def total_and_weigh(state, measure):
+        result = total(state, measure)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(boosting._TrainingState, "total", total_and_weigh)
+    replace(presets.BOOSTED, max_rounds=3, max_depth=3).fit(flows_of(spark, 2000, 500), ["x"])
+    assert max(sizes) < 2000

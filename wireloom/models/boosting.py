@@ -1,7 +1,8 @@
 """Multi-class gradient-boosted trees with early stopping, which MLlib does not offer.
 
 Rows stay on the executors. A pass sums their gradients into histograms whose size depends on the
-settings alone, and each node takes its best split from those (Chen and Guestrin, 2016).
+settings alone, and each node takes its best split from those (Chen and Guestrin, 2016). Histograms
+are shuffled by node, and only the best splits are collected.
 
 Boosting rounds overlap: a pass starts one round, deepens those in progress and finishes the oldest.
 That takes one pass per round, not one per level of every tree. Leaf values are always computed
@@ -30,6 +31,8 @@ from wireloom.models.base import Classifier, ModelCard, TrainingSet, Weighting,
 from wireloom.models.boosting_blocks import (
     NO_SPLIT,
     Level,
+    Penalties,
+    Piece,
     Step,
     Trees,
     probabilities,
@@ -46,7 +49,7 @@ ship_with_tasks(blocks.__name__)
 log = logging.getLogger(__name__)
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 2_000_000
-_TASKS_PER_SALT = 32
+_TASKS_PER_SALT, _TASKS_PER_REDUCER = 32, 4
 _STEPS_PER_CACHE, _CACHES_PER_CHECKPOINT = 4, 10
 
 
@@ -96,12 +99,11 @@ class _TrainingState:
     a bounded number of steps. Blocks are NumPy arrays that change each pass, hence an RDD.
     """
 
-    def __init__(self, initial: RDD):
+    def __init__(self, initial: RDD, penalties: Penalties):
         self._cached = [initial.persist(StorageLevel.MEMORY_AND_DISK)]
         self._steps: list[Step] = []
         self._generation = 0
-        # No task sums the results of more than about 32 others.
-        self._depth = max(1, math.ceil(math.log(initial.getNumPartitions(), 32)))
+        self._penalties = penalties
 
     def apply(self, step: Step) -> None:
         self._steps = [*self._steps, step]
@@ -112,11 +114,14 @@ class _TrainingState:
             if self._generation % _CACHES_PER_CHECKPOINT == 0:
                 self._cached[-1].checkpoint()
 
-    def total(self, measure: partial) -> np.ndarray:
-        result = self._current().mapPartitions(measure).treeReduce(blocks.add, self._depth)
+    def total(self, measure: partial) -> dict[Piece, np.ndarray]:
+        sums = self._current().mapPartitions(measure)
+        if (tasks := sums.getNumPartitions()) > 1:
+            sums = sums.reduceByKey(blocks.add, math.ceil(tasks / _TASKS_PER_REDUCER))
+        result = sums.map(partial(blocks.condense, penalties=self._penalties)).collectAsMap()
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
-        return blocks.dense(result).view(float)
+        return result
 
     def close(self) -> None:
         for generation in self._cached:
@@ -167,7 +172,7 @@ class BoostingSettings:
         if self.max_bins > NO_SPLIT or len(training.classes) << self.max_depth > 2**16:
             raise ValueError("A round can have at most 255 bins and 65,536 leaves.")
         cuts = self._bin_edges(training)
-        with closing(_TrainingState(self._blocks(training, cuts))) as state:
+        with closing(_TrainingState(self._blocks(training, cuts), self._penalties)) as state:
             rounds = self._boost(state, len(features), len(training.classes))
         card = ModelCard(
             training.features,
@@ -244,7 +249,7 @@ class BoostingSettings:
     def _measure(
         self, state: _TrainingState, growing: list[_GrowingRound]
     ) -> tuple[float | None, list[np.ndarray]]:
-        """One pass: the held-out loss, if any rows are held out, and each round's histogram."""
+        """One pass: the held-out loss, if any rows are held out, and each round's best splits."""
         totals = state.total(
             partial(
                 blocks.measure,
@@ -253,37 +258,30 @@ class BoostingSettings:
                 row_share=self.row_share,
             )
         )
-        shapes = [(len(grown.features), grown.width, self.max_bins, 2) for grown in growing]
-        (loss, weight), *parts, _ = np.split(totals, np.cumsum([2, *map(math.prod, shapes)]))
-        histograms = [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
+        loss, weight = totals.pop(blocks.LOSS)
+        histograms = [
+            np.concatenate([totals[piece] for piece in sorted(totals) if piece[0] == number])
+            for number in range(len(growing))
+        ]
         return (loss / weight if weight else None), histograms
 
-    def _leaf_step(self, sums: np.ndarray) -> np.ndarray:
-        """The penalised Newton step for a pair of gradient and curvature sums."""
-        gradient, curvature = sums
-        return (np.clip(gradient, -self.l1, self.l1) - gradient) / (curvature + self.l2 + 1e-12)
-
-    def _quality(self, sums: np.ndarray) -> np.ndarray:
-        return self._leaf_step(sums) ** 2 * (sums[1] + self.l2)
+    @property
+    def _penalties(self) -> Penalties:
+        return Penalties(self.l1, self.l2, self.min_child_weight)
 
     def _deepen(self, grown: _GrowingRound, histogram: np.ndarray) -> Level:
-        """Give every waiting node its best split, if that gains enough."""
-        # Indexed by gradient or curvature, then node, then candidate split.
-        left = histogram.cumsum(axis=2).transpose(3, 1, 0, 2).reshape(2, grown.width, -1)
-        whole = left[:, :, -1]
-        right = whole[:, :, None] - left
-        allowed = np.minimum(left[1], right[1]) >= max(self.min_child_weight, 1e-6)
-        quality = (self._quality(left) + self._quality(right)) * allowed
-        node, best = np.arange(grown.width), quality.argmax(axis=1)
-        gain = quality[node, best] - self._quality(whole)
+        """Give every waiting node the split of its condensed histogram, if that gains enough."""
+        penalties, best = self._penalties, histogram[:, 0, 2].astype(int)
+        left, right = histogram[:, :, :2].transpose(1, 2, 0)
+        gain = penalties.split_quality(left, right) - penalties.quality(left + right)
         splits = gain > self.min_gain
 
         cut = np.where(splits, best % self.max_bins, NO_SPLIT).astype(np.uint8)
         level = Level(grown.features[best // self.max_bins], cut)
-        first_child = np.where(splits, left[:, node, best], whole)
-        children = np.stack([first_child, right[:, node, best]], axis=2)
+        children = np.stack([np.where(splits, left, left + right), right], axis=2)
         exists = np.stack([np.ones_like(splits), splits], axis=1)
-        grown.leaf_values = (self.rate * self._leaf_step(children[:, exists])).astype(np.float32)
+        steps = penalties.leaf_step(children[:, exists])
+        grown.leaf_values = (self.rate * steps).astype(np.float32)
         grown.width = len(grown.leaf_values)
         grown.levels.append(level)
         np.add.at(grown.gains, level.feature[splits], gain[splits])

@@ -20,12 +20,19 @@ NO_SPLIT = 255
 # Small enough for a block's working arrays to stay in the processor's cache.
 ROWS_PER_BLOCK, FLOWS_PER_BLOCK = 8192, 65_536
 
+# Histograms are shuffled in pieces of this many nodes.
+NODES_PER_PIECE = 64
+
 # Terms are rounded to this step. Their sums are then exact, and so the same in any order.
 _STEP = 2.0**-20
 
 # Which cells of an array are filled, and their values. Most cells of a histogram are empty.
 Sums = tuple[np.ndarray, np.ndarray]
 
+# A piece is named by its growing round and its first node. The held-out loss has a name of its own.
+Piece = tuple[int, int]
+LOSS = (-1, 0)
+
 
 class Level(NamedTuple):
     """Per node: rows go right if their bin of ``feature`` is above ``cut``."""
@@ -48,6 +55,28 @@ class Step(NamedTuple):
     leaf_values: np.ndarray | None
 
 
+class Penalties(NamedTuple):
+    """How splits are judged. All sums are indexed first by gradient or curvature."""
+
+    l1: float
+    l2: float
+    min_child_weight: float
+
+    def leaf_step(self, sums: np.ndarray) -> np.ndarray:
+        """The penalised Newton step."""
+        gradient, curvature = sums
+        return (np.clip(gradient, -self.l1, self.l1) - gradient) / (curvature + self.l2 + 1e-12)
+
+    def quality(self, sums: np.ndarray) -> np.ndarray:
+        """How much that step improves a leaf."""
+        return self.leaf_step(sums) ** 2 * (sums[1] + self.l2)
+
+    def split_quality(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The quality of both sides, or 0 if either is too light."""
+        allowed = np.minimum(left[1], right[1]) >= max(self.min_child_weight, 1e-6)
+        return (self.quality(left) + self.quality(right)) * allowed
+
+
 class Block(NamedTuple):
     """Some training rows, as columns, with their scores and their nodes in each growing round.
 
@@ -187,10 +216,15 @@ def _drawn(block: Block, multiplier: int, row_share: float) -> np.ndarray:
     return np.diff(before.take(block.bounds))
 
 
+def _sparse(totals: np.ndarray) -> Sums:
+    is_filled = totals != 0
+    return is_filled, totals[is_filled]
+
+
 def dense(sums: Sums) -> np.ndarray:
     """The whole array that sparse sums stand for."""
     is_filled, values = sums
-    totals = np.zeros(len(is_filled), complex)
+    totals = np.zeros(is_filled.shape, complex)
     totals[is_filled] = values
     return totals
 
@@ -207,28 +241,46 @@ def measure(
     requests: Sequence[tuple[int, Sequence[int], int]],
     bin_count: int,
     row_share: float,
-) -> Iterator[Sums]:
-    """One flat array: the held-out loss and weight, then a histogram for each request.
+) -> Iterator[tuple[Piece, Sums]]:
+    """The held-out loss and weight, then the pieces of a histogram for each request.
 
     A request gives a growing round's node count, features and odd multiplier. Its histogram sums
     the gradient and the curvature per feature, node and bin, over the flows that the multiplier
     draws.
     """
     # Gradient and curvature are the two parts of a complex number, so one sweep sums both.
-    totals = np.zeros(1 + bin_count * sum(n * len(used) for n, used, _ in requests), complex)
+    histograms = [np.zeros((len(used), n, bin_count), complex) for n, used, _ in requests]
+    loss = np.zeros(1, complex)
     for block in blocks:
         shares = _softmax(block.scores)
-        totals[0] += complex(*_held_out_loss(block, shares))
+        loss += complex(*_held_out_loss(block, shares))
         gradient = shares - (np.arange(len(shares))[:, None] == block.labels)
         curvature = 2 * shares * (1 - shares)
         terms = _rounded(gradient * block.weights) + 1j * _rounded(curvature * block.weights)
-        start = 1
-        for nodes, (width, features, multiplier) in zip(block.nodes, requests):
+        for nodes, histogram, (_, features, multiplier) in zip(block.nodes, histograms, requests):
             first_cell = nodes.astype(np.intp) * bin_count
             own = (terms * _drawn(block, multiplier, row_share).astype(complex)).ravel()
-            for feature in features:
+            for feature, totals in zip(features, histogram):
                 cells = first_cell + block.bins[feature].astype(np.intp)
-                np.add.at(totals[start:], cells.ravel(), own)
-                start += width * bin_count
-    is_filled = totals != 0
-    yield is_filled, totals[is_filled]
+                np.add.at(totals.ravel(), cells.ravel(), own)
+    yield LOSS, _sparse(loss)
+    for number, histogram in enumerate(histograms):
+        for first in range(0, histogram.shape[1], NODES_PER_PIECE):
+            yield (number, first), _sparse(histogram[:, first : first + NODES_PER_PIECE])
+
+
+def condense(named: tuple[Piece, Sums], penalties: Penalties) -> tuple[Piece, np.ndarray]:
+    """Shrink a piece's complete sums to two cells per node: the sides of its best split.
+
+    A cell holds the gradient, the curvature, and the split's place among all features' bins.
+    """
+    piece, totals = named[0], dense(named[1])
+    sums = np.stack([totals.real, totals.imag])
+    if piece == LOSS:
+        return piece, sums.ravel()
+    # Indexed by gradient or curvature, then node, then candidate split.
+    left = sums.cumsum(axis=3).transpose(0, 2, 1, 3).reshape(2, totals.shape[1], -1)
+    right = left[:, :, -1:] - left
+    best = penalties.split_quality(left, right).argmax(axis=1)
+    sides = [[*side[:, np.arange(len(best)), best], best] for side in (left, right)]
+    return piece, np.array(sides).transpose(2, 0, 1)

@@ -5,10 +5,12 @@ import time
 from dataclasses import replace
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 from pyspark import SparkContext
 
 from wireloom.jobs import training
-from wireloom.models import boosting, presets
+from wireloom.models import boosting, cells, presets
 from wireloom.models.base import TrainingSet
 
 
@@ -52,3 +54,17 @@ def test_a_boosting_pass_collects_splits_and_no_histograms(spark, monkeypatch):
     monkeypatch.setattr(boosting._TrainingState, "total", total_and_weigh)
     replace(presets.BOOSTED, max_rounds=3, max_depth=3).fit(flows_of(spark, 2000, 500), ["x"])
     assert max(sizes) < 2000
+
+
+def test_a_search_passes_on_exactly_the_cases_within_reach():
+    known, sought = np.random.default_rng(0).normal(1e6, size=(2, 300, 4))
+    cases = pa.table({"case_flow_id": np.arange(300), "case_point": known.tolist()})
+
+    def search(reach):
+        queries = pa.table({"flow_id": np.arange(300), "point": sought.tolist(), "reach": reach})
+        return cells.nearest_in_cell(queries, cases, 3, 100).to_pylist()
+
+    unbounded, reach = search(np.full(300, np.inf)), np.full(300, 0.5)
+    reach[:100] = [row["distance"] for row in unbounded[:300:3]]
+    expected = [row for row in unbounded if row["distance"] <= reach[row["flow_id"]]]
+    assert search(reach) == expected and 100 < len(expected) < len(unbounded) / 2

@@ -1,6 +1,7 @@
 """Fitting and searching hold, move and repeat no more than they must."""
 
 import pickle
+import threading
 import time
 from dataclasses import replace
 from types import SimpleNamespace
@@ -8,7 +9,9 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
 
+from tests.helpers import assert_same_rows
 from wireloom.jobs import training
 from wireloom.models import boosting, cells, presets
 from wireloom.models.base import TrainingSet
@@ -68,3 +71,20 @@ def test_a_search_passes_on_exactly_the_cases_within_reach():
     reach[:100] = [row["distance"] for row in unbounded[:300:3]]
     expected = [row for row in unbounded if row["distance"] <= reach[row["flow_id"]]]
     assert search(reach) == expected and 100 < len(expected) < len(unbounded) / 2
+
+
+def test_groves_that_fill_the_cores_take_turns_and_stay_the_same(spark, monkeypatch):
+    settings = replace(presets.FOREST, trees=4, trees_per_grove=2, max_depth=3, rows_per_task=100)
+    flows = flows_of(spark, 500, 50).selectExpr("*", "hash(flow_id) AS y")
+    expected = settings.fit(flows, ["x", "y"]).nodes
+    turn, fit = threading.Lock(), RandomForestClassifier.fit
+
+    def fit_alone(*arguments):
+        assert turn.acquire(blocking=False)
+        grove = fit(*arguments)
+        turn.release()
+        return grove
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_alone)
+    assert_same_rows(settings.fit(flows, ["x", "y"]).nodes, expected)

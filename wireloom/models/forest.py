@@ -22,7 +22,7 @@ from wireloom.models import forest_nodes
 from wireloom.models.base import Classifier, ModelCard, TrainingSet, Weighting, importance_shares
 from wireloom.models.forest_nodes import flatten, vote
 from wireloom.models.splits import SEED
-from wireloom.runtime import cached, concurrently, new_workspace, ship_with_tasks
+from wireloom.runtime import cached, concurrently, cores, new_workspace, ship_with_tasks
 
 ship_with_tasks(forest_nodes.__name__)
 log = logging.getLogger(__name__)
@@ -30,6 +30,10 @@ log = logging.getLogger(__name__)
 # MLlib takes no missing values. Below every real value, they can be split off on their own.
 _MISSING = -1e30
 
+# Each grove in progress caches its own copy of all rows, and node ids more than double that. These
+# bound what a core holds, and never change the trees.
+_MAX_GROVES_AT_ONCE, _BUSY_TASKS_PER_CORE, _MAX_TASKS_PER_CORE_WITH_IDS = 8, 2, 4
+
 # The node table, from the Parquet form in which MLlib saves a forest.
 _NODE_COLUMNS = (
     "nodeData.id AS node",
@@ -91,8 +95,9 @@ class Forest(Classifier):
 class ForestSettings:
     """A node splits only with twice ``min_leaf_rows``, on the square root of the features.
 
-    Groves of ``trees_per_grove`` are fitted side by side, each on all rows. That and
-    ``rows_per_task`` fix MLlib's random draws, so the forest is the same on any cluster.
+    Groves of ``trees_per_grove`` are each fitted on all rows. That and ``rows_per_task`` fix
+    MLlib's random draws, so the forest is the same on any cluster. Only as many groves are fitted
+    side by side as it takes to keep the cores busy.
     """
 
     trees: int
@@ -109,7 +114,10 @@ class ForestSettings:
         started, spark = time.perf_counter(), flows.sparkSession
         training = TrainingSet.of(flows, features, self.weighting)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(training.classes))}}
-        dealt = training.rows.repartition(math.ceil(training.size / self.rows_per_task), "flow_id")
+        tasks = math.ceil(training.size / self.rows_per_task)
+        at_once = min(_MAX_GROVES_AT_ONCE, math.ceil(_BUSY_TASKS_PER_CORE * cores(spark) / tasks))
+        cache_ids = tasks <= _MAX_TASKS_PER_CORE_WITH_IDS * cores(spark)
+        dealt = training.rows.repartition(tasks, "flow_id")
         examples = _alike_together(dealt, features).select(
             array_to_vector(_feature_array(features)).alias("features"),
             F.col("class_index").cast("double").alias("label", metadata=nominal),
@@ -117,11 +125,12 @@ class ForestSettings:
         )
         folder = new_workspace(spark, "forest")
         with cached(examples):
+            fit_grove = partial(self._fit_grove, examples, len(features), cache_ids)
             fits = [
-                partial(self._fit_grove, examples, len(features), first, f"{folder}/{first}")
+                partial(fit_grove, first, f"{folder}/{first}")
                 for first in range(0, self.trees, self.trees_per_grove)
             ]
-            nodes, gains = zip(*concurrently(spark, *fits), strict=True)
+            nodes, gains = zip(*concurrently(spark, *fits, at_once=at_once), strict=True)
         card = ModelCard(
             training.features,
             training.classes,
@@ -134,7 +143,7 @@ class ForestSettings:
         return Forest(card, reduce(DataFrame.union, nodes))
 
     def _fit_grove(
-        self, examples: DataFrame, feature_count: int, first_tree: int, path: str
+        self, examples: DataFrame, feature_count: int, cache_ids: bool, first_tree: int, path: str
     ) -> tuple[DataFrame, np.ndarray]:
         """The stored nodes of the trees from ``first_tree`` on, and each feature's gain in them."""
         trees = min(self.trees_per_grove, self.trees - first_tree)
@@ -146,7 +155,7 @@ class ForestSettings:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(math.isqrt(feature_count)),
             maxBins=self.max_bins,
-            cacheNodeIds=True,
+            cacheNodeIds=cache_ids,
             seed=self.seed + first_tree * 2**32,
         ).fit(examples)
         grove.save(path)

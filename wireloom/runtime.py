@@ -147,9 +147,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

@@ -15,6 +15,7 @@ from tests.helpers import assert_same_rows
 from wireloom.jobs import training
 from wireloom.models import boosting, cells, presets
 from wireloom.models.base import TrainingSet
+from wireloom.models.ensembles import self_train
 
 
 def flows_of(spark, size, values):
@@ -88,3 +89,18 @@ def test_groves_that_fill_the_cores_take_turns_and_stay_the_same(spark, monkeypa
     monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     monkeypatch.setattr(RandomForestClassifier, "fit", fit_alone)
     assert_same_rows(settings.fit(flows, ["x", "y"]).nodes, expected)
+
+
+def test_self_training_on_many_rows_per_core_caches_no_node_ids(spark, monkeypatch):
+    caches, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(
+        RandomForestClassifier,
+        "fit",
+        lambda grove, rows: caches.append(grove.getCacheNodeIds()) or fit(grove, rows),
+    )
+    flows = flows_of(spark, 510, 2).selectExpr(
+        "flow_id", "x", "if(int(flow_id) < 500, label, NULL) AS label"
+    )
+    found = self_train(flows, ["x"], replace(presets.SELF_TRAINING, rows_per_task=100))
+    assert found.where("round_no = 1").count() == 10 and caches == [False]

@@ -5,8 +5,9 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import Stopped, assert_same_rows, frame, stop
+from tests.helpers import Stopped, assert_same_rows, frame, settings, stop
 from wireloom import schemas
+from wireloom.jobs import incremental
 from wireloom.jobs.incremental import IncrementalLayers
 from wireloom.jobs.layers import Layers, report_stored_labels
 from wireloom.jobs.reviews import ReviewedFlows
@@ -76,6 +77,25 @@ def test_daily_merges_equal_a_rebuild_despite_stops_and_replays(
     assert layers.silver.read_tagged(layers.applied_batches()[-1:]).count() == touched
 
 
+def test_a_merge_sorts_packets_in_small_splits(spark, small_dir, tmp_path, monkeypatch):
+    splits, stage = [], incremental.stage
+
+    def count_splits(rows, partition_by=()):
+        if partition_by:
+            splits.append(load(spark, small_dir, "bronze_packets").rdd.getNumPartitions())
+            stop()
+        return stage(rows)
+
+    monkeypatch.setattr(incremental, "stage", count_splits)
+    monkeypatch.setattr(incremental, "MAX_SPLIT_BYTES", 50_000)
+    large = {"spark.sql.files.maxPartitionBytes": "1g"}
+    with settings(spark, large):
+        layers = IncrementalLayers(spark, str(tmp_path))
+        with pytest.raises(Stopped):
+            layers.merge_daily(load(spark, small_dir, "bronze_packets"))
+        assert splits[0] > 4 and {name: spark.conf.get(name) for name in large} == large
+
+
 def test_reviews_can_be_merged_in_any_order_and_again(spark, small_dir, tmp_path):
     flows, reviews, classes = (
         load(spark, small_dir, name)

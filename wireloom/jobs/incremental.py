@@ -18,7 +18,13 @@ from wireloom.operators.sessions import (
     session_totals,
     with_session_columns,
 )
-from wireloom.runtime import collect_bounded, local_frame, split_generated_code, stage
+from wireloom.runtime import (
+    collect_bounded,
+    local_frame,
+    split_generated_code,
+    splits_of_at_most,
+    stage,
+)
 from wireloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -30,6 +36,9 @@ MERGED_GOLD = {**schemas.GOLD, "protocol": "int", "packet_count": "bigint", **LA
 UNDATED = "undated"
 MAX_DAYS = 100_000
 
+# A task sorts its split by session, and packets take some twenty times their stored size there.
+MAX_SPLIT_BYTES = 16 * 2**20
+
 # Bit n of ``ids`` stands for the packet id ``64 * block + n``.
 PACKET_IDS = {"batch": "string", "block": "bigint", "ids": "bigint"}
 
@@ -54,7 +63,7 @@ class IncrementalLayers:
         """Merge these packets under a batch name. A name that was merged before is skipped."""
         self._catch_up_gold()
         if batch not in self.applied_batches():
-            self._merge(stage(session_totals(packets)), batch)
+            self._merge(_stored_totals(packets), batch)
 
     def merge_daily(self, packets: DataFrame) -> None:
         """Merge the packets not merged yet, in one batch per date of ``loaded_at``, oldest first.
@@ -77,8 +86,7 @@ class IncrementalLayers:
         if self.applied_batches():
             packets = lookup_join(packets, fresh, ["day", "block"]).where("ids & bit != 0")
         # All dates are aggregated in one scan.
-        totals = session_totals(packets, within=["day"]).hint("rebalance", "day")
-        totals = stage(totals, partition_by=["day"])
+        totals = _stored_totals(packets, "day")
         for day, batch in batches:
             self._merge(totals.where(F.col("day") == day).drop("day"), batch)
 
@@ -121,5 +129,12 @@ class IncrementalLayers:
             self._upsert_gold(self.silver.read_tagged([batch]), batch)
 
 
+def _stored_totals(packets: DataFrame, *within: str) -> DataFrame:
+    """The ``session_totals``, stored in one folder per value of ``within``."""
+    totals = session_totals(packets, within)
+    with splits_of_at_most(packets.sparkSession, MAX_SPLIT_BYTES):
+        return stage(totals.hint("rebalance", *within) if within else totals, within)
+
+
 def _batches_in(table: Table) -> list[str]:
     return [version.tag for version in table.history() if version.mode == "upsert"]

@@ -26,9 +26,9 @@ from wireloom.llm.components import (
     unsettled_members,
     with_component,
 )
-from wireloom.llm.storage import setting, store, store_outcome
+from wireloom.llm.storage import store, store_outcome
 from wireloom.operators.joins import lookup_join
-from wireloom.runtime import cores, scalar
+from wireloom.runtime import cores, scalar, setting
 
 # With this on, each new executor builds case tables for all of Unicode before its first row.
 ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wireloom.runtime import cores, estimated_bytes, scratch_scope, stage
+from wireloom.runtime import cores, estimated_bytes, scratch_scope, setting, stage
 
 SMALLEST_SPLIT_BYTES, SMALLEST_SHARE_BYTES = 4 * 2**20, 2**18
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,17 +24,6 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.repartition(tasks).sortWithinPartitions(rows[0])
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give one of the session's settings another value inside the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and let Spark release the shuffles behind them."""
     with setting(rows.sparkSession, RELEASE_SHUFFLES, "true"):

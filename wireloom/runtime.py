@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
@@ -98,6 +98,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def splits_of_at_most(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Read files in splits of at most ``size`` bytes inside the block."""
+    current = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return setting(spark, "spark.sql.files.maxPartitionBytes", str(min(size, current)))
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

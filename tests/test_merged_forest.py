@@ -9,6 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from tests.helpers import assert_same_rows
 from wireloom.models import forest, presets
 from wireloom.models.base import TrainingSet
+from wireloom.models.bundle import Bundle
 from wireloom.models.forest_bins import MISSING, merge_alike
 
 SMALL_FOREST = replace(presets.FOREST, trees=4, trees_per_grove=2, max_depth=3)
@@ -59,3 +60,13 @@ def test_a_merged_forest_is_the_same_on_any_cluster(flows, fitted_on, monkeypatc
         return settings.fit(flows.repartition(partitions), ["x", "y", "absent"]).nodes
 
     assert_same_rows(nodes(cores=1, partitions=2), nodes(cores=8, partitions=5))
+
+
+def test_a_merged_forest_scores_a_stream_like_a_batch(spark, flows, fitted_on, tmp_path):
+    bundle = Bundle(SMALL_FOREST.fit(flows, ["x"]), "merged")
+    flows.write.parquet(f"{tmp_path}/flows")
+    arriving = spark.readStream.schema(flows.schema).parquet(f"{tmp_path}/flows")
+    writer = bundle.score(arriving).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/scored", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert fitted_on == [(100, 3000)] * 2
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scored"), bundle.score(flows))

@@ -7,6 +7,7 @@ from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.helpers import assert_same_rows
+from wireloom.jobs.scoring import score_table
 from wireloom.models import forest, presets
 from wireloom.models.base import TrainingSet
 from wireloom.models.bundle import Bundle
@@ -70,3 +71,11 @@ def test_a_merged_forest_scores_a_stream_like_a_batch(spark, flows, fitted_on, t
     writer.start(f"{tmp_path}/scored", checkpointLocation=f"{tmp_path}/state").awaitTermination()
     assert fitted_on == [(100, 3000)] * 2
     assert_same_rows(spark.read.parquet(f"{tmp_path}/scored"), bundle.score(flows))
+
+
+def test_a_saved_merged_forest_scores_unseen_values(spark, flows, fitted_on, tmp_path):
+    Bundle(SMALL_FOREST.fit(flows, ["x"]), "merged").save(spark, f"{tmp_path}/bundle")
+    nearby = flows.selectExpr("flow_id", "x + 400 AS x")
+    scored = score_table(nearby, f"{tmp_path}/bundle", str(tmp_path))
+    assert fitted_on == [(100, 3000)] * 2
+    assert scored.join(flows, "flow_id").where("predicted_class = label").count() == 3000

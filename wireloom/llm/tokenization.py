@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -103,7 +104,7 @@ def tokenize_pieces(
     null or repeated ``doc_id``. Other columns are ignored.
     """
     context = documents.sparkSession.sparkContext
-    shared = context.broadcast({"definition": Tokenizer.from_file(tokenizer_path).to_str()})
+    shared = context.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     kind = _WordEncoder if wordwise else _TextEncoder
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,12 @@
 """Line deduplication keeps little on disk and makes few candidates."""
 
 import random
+from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import documents
 from wireloom.llm import line_dedup, storage
 from wireloom.llm.components import open_pairs, unsettled_members
@@ -44,3 +47,28 @@ def test_probing_goes_on_until_the_only_link_of_a_bucket_is_found(spark, monkeyp
     lines = [f"a{n} b{n} c{n} d{n} {last}" for n in range(30) for last in "xy"]
     found = line_dedup.deduplicate_lines(documents(spark, enumerate(lines))).collect()
     assert {row.doc_id for row in found if row.removed_lines} == set(range(1, 60, 2))
+
+
+def test_nodes_that_share_many_buckets_are_paired_once(spark):
+    nested = [(size, node) for size in range(3, 21) for node in range(size)]
+    members = local_frame(spark, nested, "bucket bigint, node bigint")
+    apart = local_frame(spark, [], "node bigint, component bigint")
+    pairs = open_pairs(unsettled_members(members, apart)).select("src", "dst").collect()
+    assert sorted(pairs) == list(combinations(range(20), 2))
+
+
+def test_only_buckets_that_lie_within_another_are_dropped(spark):
+    buckets = {1: [1, 2, 3, 4], 2: [1, 2, 3], 3: [2, 3], 4: [4, 5], 5: [4, 5], 6: [6]}
+    rows = [(bucket, node) for bucket, nodes in buckets.items() for node in nodes]
+    members = local_frame(spark, rows, "bucket bigint, node bigint")
+    kept = line_dedup._without_nested_buckets(members).collect()
+    assert sorted(kept) == [row for row in rows if row[0] in (1, 4)]
+
+
+def test_a_sketch_parts_lines_that_repeat_different_words(spark):
+    lines = [(1, [1] * 90 + [5, 6]), (2, [2] * 90 + [5, 6]), (3, [1] * 85 + [5, 7])]
+    lines += [(4, [8] * 51 + [9] * 49), (5, [8] * 49 + [9] * 51)]
+    sketches = line_dedup._sketch(local_frame(spark, lines, "node bigint, codes array<int>"))
+    pairs = sketches.crossJoin(sketches.toDF("dst", "other")).where("node < dst")
+    may_link = line_dedup._may_link(line_dedup.LineMatching(), F.col("sketch"), F.col("other"))
+    assert sorted(pairs.where(may_link).select("node", "dst").collect()) == [(1, 3), (4, 5)]

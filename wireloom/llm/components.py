@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wireloom.llm.storage import store
@@ -13,6 +13,8 @@ from wireloom.runtime import scalar
 
 # This bounds the work of one task, and never changes the result.
 TILE_SIDE = 1000
+# How many of its smaller buckets a node remembers, so as not to meet their members again.
+REMEMBERED_BUCKETS = 3
 
 
 def with_component(
@@ -96,9 +98,14 @@ def open_pairs(
     ``may_link`` rules out pairs inside their tile, by the ``sketch`` column of their two nodes.
     With ``probes``, the outsiders of a larger bucket meet only about that many of its members, and
     the caller must come back to that bucket.
+
+    Two nodes that are seen to share a smaller bucket are left to it. The smallest bucket that they
+    share always gives the pair.
     """
     n_met = F.least("n_members", F.lit(probes).cast("bigint"))
-    unsettled = unsettled.withColumn("n_met", n_met)
+    rising = Window.partitionBy("node").orderBy("n_members", "bucket")
+    smaller = F.collect_list("bucket").over(rising.rowsBetween(-REMEMBERED_BUCKETS, -1))
+    unsettled = unsettled.withColumns({"n_met": n_met, "smaller": smaller})
 
     def own(count: str) -> str:
         return f"pmod(xxhash64(node), ceil({count} / {TILE_SIDE}))"
@@ -114,6 +121,7 @@ def open_pairs(
         f"{every('n_met')} AS tile_column",
         "node AS outsider",
         "component AS own",
+        "smaller AS own_smaller",
         *(["sketch AS own_sketch"] if may_link else []),
     )
     columns = unsettled.where("pmod(xxhash64(bucket, node), n_members) < n_met").selectExpr(
@@ -123,6 +131,7 @@ def open_pairs(
         rows.repartition(tasks, *tile)
         .join(columns.repartition(tasks, *tile).hint("merge"), tile)
         .where("own != component AND (outsider < node OR NOT is_outsider)")
+        .where("NOT arrays_overlap(own_smaller, smaller)")
         .where(may_link(F.col("own_sketch"), F.col("sketch")) if may_link else F.lit(True))
         .selectExpr(*tile, "least(outsider, node) AS src", "greatest(outsider, node) AS dst")
     )

@@ -32,6 +32,8 @@ from wireloom.runtime import cores, scalar, setting
 
 # With this on, each new executor builds case tables for all of Unicode before its first row.
 ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
+# The JVM only interprets longer methods. Told so, Spark generates several short ones instead.
+METHOD_LIMIT, MAX_COMPILED_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
 # These shape the work, and never change the result.
 WORDS_PER_TASK = 1_000_000
 PAIRS_PER_SALT = 1000
@@ -180,30 +182,45 @@ def _shared_grams(nodes: DataFrame, width: int) -> DataFrame:
     return reduce(DataFrame.unionByName, rare, frequent).drop("shared")
 
 
+def _without_nested_buckets(members: DataFrame) -> DataFrame:
+    """Drop each ``bucket`` with one ``node``, or whose nodes are seen to share a larger bucket.
+
+    Of buckets with the same members, one is enough. Every node then names its largest and its next
+    larger bucket, with equal sizes going by the bucket's name.
+    """
+    sizes = store(
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("digest"))
+        .where("size > 1")
+        .groupBy("size", "digest")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    falling = "OVER (PARTITION BY node ORDER BY size DESC, bucket)"
+    larger = [f"first(bucket) {falling} AS largest", f"lag(bucket) {falling} AS next"]
+    placed = store(lookup_join(members, sizes, ["bucket"]).selectExpr("bucket", "node", *larger))
+    in_largest = "min(largest) = max(largest) AND min(largest) != bucket"
+    in_next = "count(next) = count(*) AND min(next) = max(next)"
+    judged = placed.groupBy("bucket").agg(F.expr(f"({in_largest}) OR ({in_next}) AS is_nested"))
+    outermost = store(judged.where("NOT is_nested").select("bucket"))
+    return lookup_join(placed.select("bucket", "node"), outermost, ["bucket"], "left_semi")
+
+
 def _shared_buckets(nodes: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``bucket`` that holds more than one ``node``. Any two similar nodes share one.
 
-    A bucket holds the nodes that list a gram. Of buckets with the same members, one is enough.
+    A bucket holds the nodes that list a gram. A bucket that lies within another adds no pair.
     """
     width = matching.gram_width(GRAM_WIDTH)
     # Counted from the commonest gram down, so that a node's own grams need not be ranked at all.
     rank = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, gram DESC)"
-    members = store(
+    members = (
         _shared_grams(nodes, width)
         .withColumn("rank", F.expr(rank))
         .where(f"rank >= {matching.least_shared(width)}")
         .selectExpr("node", "gram AS bucket")
         .distinct()
     )
-    shared = store(
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor("node").alias("digest"))
-        .where("size > 1")
-        .groupBy("size", "digest")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket")
-    )
-    return lookup_join(members, shared, ["bucket"], "left_semi")
+    return _without_nested_buckets(store(members))
 
 
 def _spell(nodes: DataFrame) -> DataFrame:
@@ -213,26 +230,31 @@ def _spell(nodes: DataFrame) -> DataFrame:
 
 
 def _sketch(nodes: DataFrame) -> DataFrame:
-    """The ``sketch`` of each node: its ``n_words``, and a bit set for each of its words."""
+    """The ``sketch`` of each node: ``n_words``, a bit for each word, and the ``commonest``."""
     bits = ", ".join(
         f"bit_or(if(code DIV 64 % {SKETCH_LONGS} = {i}, shiftleft(1L, code & 63), 0)) AS bits_{i}"
         for i in range(SKETCH_LONGS)
     )
-    words = nodes.selectExpr("node", "explode(codes) AS code").groupBy("node")
-    return store(words.agg(F.expr(f"struct(count(*) AS n_words, {bits}) AS sketch")))
+    words = nodes.repartition("node").selectExpr("node", "explode(codes) AS code")
+    sketch = f"struct(sum(count) AS n_words, {bits}, max(struct(count, code)) AS commonest)"
+    counted = words.groupBy("node", "code").count()
+    return store(counted.groupBy("node").agg(F.expr(sketch).alias("sketch")))
 
 
 def _may_link(matching: LineMatching, left: Column, right: Column) -> Column:
     """False only if two sketches prove that their lines are too far apart.
 
     Each bit that only one line has is a word to replace or delete, and each word by which that line
-    is shorter takes an insertion besides.
+    is shorter takes an insertion besides. Where the commonest words differ, a line's repeats of its
+    own can only be matched by the rest of the other line.
     """
     longest = F.greatest(left.n_words, right.n_words).cast("bigint")
 
     def least_edits(own: Column, other: Column) -> Column:
         lost = (own[f"bits_{i}"].bitwiseAND(F.bitwise_not(other[f"bits_{i}"])) for i in longs)
-        return sum(map(F.bit_count, lost), longest - own.n_words)
+        surplus = own.commonest["count"] - (other.n_words - other.commonest["count"])
+        repeats = F.when(own.commonest.code != other.commonest.code, surplus)
+        return F.greatest(sum(map(F.bit_count, lost)), repeats) + longest - own.n_words
 
     longs, allowed = range(SKETCH_LONGS), longest * matching.edit_percent
     return (100 * least_edits(left, right) <= allowed) & (100 * least_edits(right, left) <= allowed)
@@ -334,8 +356,12 @@ def deduplicate_lines(documents: DataFrame, matching: LineMatching = LineMatchin
     Every row is returned. Rows with equal id and text count as one document and come out alike.
     Other columns stay, except that an earlier ``removed_lines`` is replaced.
     """
-    with setting(documents.sparkSession, ICU_CASE_MAPPINGS, "false"):
-        repeats = store_outcome(documents.sparkSession, partial(_repeats, documents, matching))
+    spark = documents.sparkSession
+    with (
+        setting(spark, ICU_CASE_MAPPINGS, "false"),
+        setting(spark, METHOD_LIMIT, MAX_COMPILED_BYTES),
+    ):
+        repeats = store_outcome(spark, partial(_repeats, documents, matching))
     columns = columns_of(documents.drop("removed_lines"))
     keyed = documents.select(_document_key().alias("_document"), F.struct(*columns).alias("row"))
     joined = lookup_join(keyed, repeats, ["_document"], "left")

@@ -11,6 +11,7 @@ from wireloom.jobs.scoring import score_table
 from wireloom.models import forest, presets
 from wireloom.models.base import TrainingSet
 from wireloom.models.bundle import Bundle
+from wireloom.models.ensembles import self_train
 from wireloom.models.forest_bins import MISSING, merge_alike
 
 SMALL_FOREST = replace(presets.FOREST, trees=4, trees_per_grove=2, max_depth=3)
@@ -79,3 +80,10 @@ def test_a_saved_merged_forest_scores_unseen_values(spark, flows, fitted_on, tmp
     scored = score_table(nearby, f"{tmp_path}/bundle", str(tmp_path))
     assert fitted_on == [(100, 3000)] * 2
     assert scored.join(flows, "flow_id").where("predicted_class = label").count() == 3000
+
+
+def test_self_training_fits_on_merged_rows(flows, fitted_on):
+    partly = flows.selectExpr("flow_id", "x", "if(int(flow_id) < 2500, label, NULL) AS label")
+    found = self_train(partly, ["x"]).join(flows, "flow_id")
+    assert found.where("pseudo_label = label AND round_no = 1").count() == 500
+    assert fitted_on == [(100, 2500)]

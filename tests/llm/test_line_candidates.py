@@ -20,6 +20,21 @@ def test_lines_that_share_only_short_phrases_are_sieved_out(spark):
     assert line_dedup._linkable_nodes(occurrences, line_dedup.LineMatching()).count() < 10
 
 
+def test_bucketing_lists_the_grams_of_a_large_corpus_no_more_often(spark, monkeypatch):
+    lines = [f"a{n} b{n} c{n} d{n} {last}" for n in range(30) for last in "xy"]
+    nodes = line_dedup.fingerprint_lines(documents(spark, enumerate(lines)))
+    grams = line_dedup._grams
+
+    def scans_and_buckets(words_per_pass):
+        scans = []
+        monkeypatch.setattr(line_dedup, "WORDS_PER_PASS", words_per_pass)
+        monkeypatch.setattr(line_dedup, "_grams", lambda *a: scans.append(a) or grams(*a))
+        buckets = line_dedup._shared_buckets(nodes, line_dedup.LineMatching()).collect()
+        return len(scans), sorted(buckets)
+
+    assert scans_and_buckets(10) == scans_and_buckets(10_000)
+
+
 def test_a_step_leaves_only_its_outcome_on_disk(spark):
     folders = []
 

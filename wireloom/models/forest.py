@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial, reduce
 
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.functions.features import numeric_feature
-from wireloom.models import forest_nodes
+from wireloom.models import batch_scoring, forest_nodes
 from wireloom.models.base import Classifier, ModelCard, TrainingSet, Weighting, importance_shares
+from wireloom.models.batch_scoring import score_batches
 from wireloom.models.forest_bins import MISSING, bin_edges, merge_alike, with_real_thresholds
-from wireloom.models.forest_nodes import flatten, vote
+from wireloom.models.forest_nodes import edges_below, flatten, vote
 from wireloom.models.splits import SEED
 from wireloom.runtime import (
     cached,
@@ -33,6 +34,7 @@ from wireloom.runtime import (
     stage,
 )
 
+ship_with_tasks(batch_scoring.__name__)
 ship_with_tasks(forest_nodes.__name__)
 log = logging.getLogger(__name__)
 
@@ -96,17 +98,16 @@ class Forest(Classifier):
 
     @cached_property
     def _arrays(self) -> Broadcast:
-        arrays = flatten(self.nodes.toArrow(), len(self.card.classes))
+        arrays = flatten(self.nodes.toArrow(), len(self.card.features), len(self.card.classes))
         return self.nodes.sparkSession.sparkContext.broadcast(arrays)
 
     def with_probabilities(self, flows: DataFrame) -> DataFrame:
-        arrays, classes = self._arrays, len(self.card.classes)
-        depth = self.card.settings["max_depth"]
+        arrays, depth = self._arrays, self.card.settings["max_depth"]
 
         @F.arrow_udf("array<double>")
-        def score(points: pa.Array) -> pa.Array:
-            shares = vote(points, depth, **arrays.value).ravel()
-            return pa.ListArray.from_arrays(np.arange(0, len(shares) + 1, classes), shares)
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            to_bins = partial(edges_below, edges=arrays.value["edges"])
+            return score_batches(batches, to_bins, partial(vote, depth=depth, **arrays.value))
 
         return flows.withColumn("probabilities", score(_feature_array(self.card.features)))
 

@@ -1,46 +1,82 @@
-"""The nodes of a forest as flat arrays, down which a task walks a whole batch at a time."""
+"""The nodes of a forest as flat arrays, down which a task walks many flows at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
+# Few enough for the working arrays to stay in the processor's cache.
+FLOWS_PER_WALK = 4096
+
+Edges = Sequence[np.ndarray]
+
+
+def _places(edges: Edges) -> tuple[int, int]:
+    """The bits of a step at which its room and its child begin."""
+    room = len(edges).bit_length()
+    return room, room + max(map(len, edges)).bit_length()
+
 
-def flatten(nodes: pa.Table, classes: int) -> dict[str, np.ndarray]:
-    """The arguments of ``vote``, from a node table. A leaf becomes both of its own children."""
+def flatten(nodes: pa.Table, features: int, classes: int) -> dict:
+    """The arguments of ``vote``, from a node table. ``edges`` are each feature's thresholds.
+
+    The roots come first, and siblings lie side by side. A node's step holds, from the lowest bit,
+    its feature, the room for a bin and its left child. A bin above the node's threshold overflows
+    that room, and so carries over to the right child. A leaf steps to itself.
+    """
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
     own, within_tree = np.arange(len(nodes)), nodes["node"].to_numpy()
     children = np.stack([nodes[side].to_numpy() for side in ("left", "right")], axis=1)
-    children = np.where(children < 0, own[:, None], children + (own - within_tree)[:, None])
+    roots, inner = np.flatnonzero(within_tree == 0), np.flatnonzero(children[:, 0] >= 0)
+    order = np.append(roots, (children + (own - within_tree)[:, None])[inner])
+
+    feature, threshold = nodes["feature"].to_numpy(), nodes["threshold"].fill_null(0).to_numpy()
+    askers = [inner[feature[inner] == number] for number in range(features)]
+    edges = [np.unique(threshold[asking]) for asking in askers]
+    room_at, child_at = _places(edges)
+    steps = np.empty(len(nodes), np.int64)
+    steps[order] = own << child_at
+    steps[inner] = (len(roots) + 2 * np.arange(len(inner)) + 1) << child_at
+    for number, asking in enumerate(askers):
+        first_right = np.searchsorted(edges[number], threshold[asking]) + 1
+        steps[asking] += number - (first_right << room_at)
+
     weights = nodes["weights"].combine_chunks().flatten().to_numpy()
-    weights = weights.reshape(len(nodes), -1)[:, :classes]
+    weights = weights.reshape(len(nodes), -1)[order, :classes]
     # A tree whose bootstrap sample is empty has no weights, and votes for all classes alike.
     weights = weights + (weights.sum(axis=1, keepdims=True) == 0)
     return {
-        "roots": np.flatnonzero(within_tree == 0),
-        "feature": np.maximum(nodes["feature"].to_numpy(), 0),
-        "threshold": nodes["threshold"].fill_null(0).to_numpy(),
-        "children": children.ravel(),
+        "trees": len(roots),
+        "edges": edges,
+        "steps": steps[order],
         "shares": weights / weights.sum(axis=1, keepdims=True),
     }
 
 
+def edges_below(columns: np.ndarray, edges: Edges) -> np.ndarray:
+    """One row of bins per feature: how many of its edges lie below each value."""
+    return np.array(list(map(np.searchsorted, edges, columns)), np.uint32)
+
+
 def vote(
-    points: pa.ListArray,
-    depth: int,
-    roots: np.ndarray,
-    feature: np.ndarray,
-    threshold: np.ndarray,
-    children: np.ndarray,
-    shares: np.ndarray,
+    bins: np.ndarray, depth: int, trees: int, edges: Edges, steps: np.ndarray, shares: np.ndarray
 ) -> np.ndarray:
-    """For each point, the mean over all trees of the class shares in its leaf."""
-    values, starts = points.values.to_numpy(), points.offsets.to_numpy()[:-1].astype(np.intp)
-    votes = np.zeros((len(points), shares.shape[1]))
-    for root in roots:
-        at = np.full(len(points), root)
-        for _ in range(depth):
-            goes_right = values.take(starts + feature.take(at)) > threshold.take(at)
-            at = children.take(2 * at + goes_right)
-        votes += shares.take(at, axis=0)
-    return votes / len(roots)
+    """For each column of ``bins``, the mean over all trees of the class shares in its leaf."""
+    room_at, child_at = _places(edges)
+    votes = np.zeros((bins.shape[1], shares.shape[1]))
+    for first in range(0, len(votes), FLOWS_PER_WALK):
+        part = slice(first, first + FLOWS_PER_WALK)
+        values = bins[:, part].T.ravel().astype(np.int64) << room_at
+        starts = np.arange(0, len(values), len(bins))
+        for root in range(trees):
+            at = np.full(len(starts), root)
+            for _ in range(depth):
+                at = steps.take(at, mode="clip")
+                asked = at & (2**room_at - 1)
+                asked += starts
+                at += values.take(asked, mode="clip")
+                at >>= child_at
+            votes[part] += shares.take(at, axis=0)
+    return votes / trees

@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.functions.features import numeric_feature
+from wireloom.models import batch_scoring
 from wireloom.models import boosting_blocks as blocks
 from wireloom.models.base import Classifier, ModelCard, TrainingSet, Weighting, importance_shares
+from wireloom.models.batch_scoring import score_batches
 from wireloom.models.boosting_blocks import (
     NO_SPLIT,
     Level,
@@ -35,6 +37,7 @@ from wireloom.models.boosting_blocks import (
     Piece,
     Step,
     Trees,
+    leaf_ranges,
     probabilities,
     to_bins,
     to_cells,
@@ -45,6 +48,7 @@ from wireloom.operators.quantiles import rank_values
 from wireloom.runtime import cores, shared_folder, ship_with_tasks
 from wireloom.sources.exports import read_record, write_record
 
+ship_with_tasks(batch_scoring.__name__)
 ship_with_tasks(blocks.__name__)
 log = logging.getLogger(__name__)
 
@@ -63,14 +67,15 @@ class BoostedTrees(Classifier):
     rounds: list[Trees]
 
     def with_probabilities(self, flows: DataFrame) -> DataFrame:
-        cuts, rounds, classes = self.cuts, self.rounds, len(self.card.classes)
+        leaves = leaf_ranges(self.rounds, len(self.cuts), len(self.card.classes))
+        binned, shares = partial(to_bins, cuts=self.cuts), partial(probabilities, leaves=leaves)
 
         @F.arrow_udf("array<double>")
-        def score(*columns: pa.Array) -> pa.Array:
-            shares = probabilities(to_bins(columns, cuts), rounds, classes).ravel()
-            return pa.ListArray.from_arrays(np.arange(0, len(shares) + 1, classes), shares)
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return score_batches(batches, binned, shares)
 
-        return flows.withColumn("probabilities", score(*map(numeric_feature, self.card.features)))
+        points = F.array(*map(numeric_feature, self.card.features))
+        return flows.withColumn("probabilities", score(points))
 
     def save(self, spark: SparkSession, path: str) -> None:
         rounds = [

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from operator import iand
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,9 @@ NO_SPLIT = 255
 # Small enough for a block's working arrays to stay in the processor's cache.
 ROWS_PER_BLOCK, FLOWS_PER_BLOCK = 8192, 65_536
 
+# The same for the rows and the words of 64 leaves that are scored together.
+ROWS_PER_LOOKUP, WORDS_PER_LOOKUP = 256, 64
+
 # Histograms are shuffled in pieces of this many nodes.
 NODES_PER_PIECE = 64
 
@@ -122,15 +127,55 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def probabilities(bins: np.ndarray, rounds: Sequence[Trees], classes: int) -> np.ndarray:
-    """One row of class probabilities per column of ``bins``."""
-    roots = _roots(classes, bins.shape[1])
-    scores = np.zeros(roots.shape)
+def leaf_ranges(rounds: Sequence[Trees], features: int, classes: int) -> list[np.ndarray]:
+    """For each class, the leaves of its trees in words of 64. No word mixes trees.
+
+    A leaf has a ``value``, and holds the flows whose bins all lie from ``low`` to below ``end``.
+    """
+    leaf = np.dtype([("low", "u1", (features,)), ("end", "u1", (features,)), ("value", "f4")])
+    words = [[np.zeros(0, leaf)] for _ in range(classes)]
     for levels, leaf_values in rounds:
-        nodes = roots
-        for level in levels:
-            nodes = _descend(nodes, level, bins)
-        scores += leaf_values.take(nodes)
+        nodes, owners = np.zeros(classes, leaf), np.arange(classes)
+        nodes["end"] = NO_SPLIT
+        for feature, cut in levels:
+            splits = cut != NO_SPLIT
+            nodes, owners = nodes.repeat(1 + splits), owners.repeat(1 + splits)
+            right = (1 + splits).cumsum()[splits] - 1
+            np.minimum.at(nodes["end"], (right - 1, feature[splits]), cut[splits] + 1)
+            np.maximum.at(nodes["low"], (right, feature[splits]), cut[splits] + 1)
+        nodes["value"] = leaf_values
+        for number, own in enumerate(words):
+            leaves = nodes[owners == number]
+            own += [leaves, np.zeros(-len(leaves) % 64, leaf)]
+    return [np.concatenate(own).reshape(-1, 64) for own in words]
+
+
+def _leaf_sums(bins: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each column of ``bins``, the sum of the values of the leaves that hold it.
+
+    Each bin has a bit for every leaf that admits it. At most one bit of a word is common to all
+    of a flow's bins, so no tree is walked. A word without one reads a 65th value of zero.
+    """
+    every_bin = np.arange(bins.max() + 1, dtype=np.uint8)[:, None, None]
+    lows, ends = (np.moveaxis(words[side], 2, 0)[:, None].copy() for side in ("low", "end"))
+    admits = np.packbits((lows <= every_bin) & (every_bin < ends), bitorder="little")
+    admits = admits.view("<u8").reshape(len(bins), len(every_bin), len(words))
+    values = np.pad(words["value"].astype(float), [(0, 0), (0, 1)])
+    firsts, sums = 65 * np.arange(len(words)), []
+    for start in range(0, bins.shape[1], ROWS_PER_LOOKUP):
+        part = bins[:, start : start + ROWS_PER_LOOKUP]
+        common = reduce(iand, (table.take(own, axis=0) for table, own in zip(admits, part)))
+        common -= 1
+        sums.append(values.take(firsts + np.bitwise_count(common), mode="clip").sum(axis=1))
+    return np.concatenate(sums)
+
+
+def probabilities(bins: np.ndarray, leaves: Sequence[np.ndarray]) -> np.ndarray:
+    """One row of class probabilities per column of ``bins``, from the ``leaf_ranges``."""
+    scores = np.zeros((len(leaves), bins.shape[1]))
+    for own, words in zip(scores, leaves):
+        for first in range(0, len(words), WORDS_PER_LOOKUP):
+            own += _leaf_sums(bins, words[first : first + WORDS_PER_LOOKUP])
     return _softmax(scores).T
 
 

@@ -6,6 +6,7 @@ import logging
 import math
 import time
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial, reduce
 
@@ -25,9 +26,11 @@ from wireloom.models.forest_bins import MISSING, bin_edges, merge_alike, with_re
 from wireloom.models.forest_nodes import edges_below, flatten, vote
 from wireloom.models.splits import SEED
 from wireloom.runtime import (
+    beside_cached_rows,
     cached,
     concurrently,
     cores,
+    materialize,
     new_workspace,
     scratch_scope,
     ship_with_tasks,
@@ -189,7 +192,9 @@ class ForestSettings:
             "weight",
         )
         folder = new_workspace(spark, "forest")
-        with cached(examples):
+        # A shared cache would draw every grove to the few executors that hold it.
+        kept = nullcontext(materialize(examples)) if len(firsts) > 1 else cached(examples)
+        with kept as examples, beside_cached_rows(spark):
             fit_grove = partial(self._fit_grove, examples, len(training.features), cache_ids)
             fits = [partial(fit_grove, first, f"{folder}/{first}") for first in firsts]
             nodes, gains = zip(*concurrently(spark, *fits, at_once=at_once), strict=True)

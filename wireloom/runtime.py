@@ -21,6 +21,10 @@ from pyspark.sql.types import StructType
 
 _staged: ContextVar[list[str]] = ContextVar("staged")
 
+_LOCALITY_WAIT, _CACHE_WAIT = "spark.locality.wait", "spark.locality.wait.process"
+_cache_waiters: list[SparkSession] = []
+_cache_wait_lock = threading.Lock()
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that Spark would use for a path, and the path as it takes it."""
@@ -98,6 +102,29 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def beside_cached_rows(spark: SparkSession, wait: str = "120s") -> Iterator[None]:
+    """Inside the block, let tasks ``wait`` for the executor that has cached their rows.
+
+    By default a task moves after three seconds, and has all of its cached objects serialised and
+    sent after it. The user's locality settings win, and blocks in several threads may overlap.
+    """
+    conf = spark._jsc.sc().conf()
+    with _cache_wait_lock:
+        applies = bool(_cache_waiters) or not any(map(conf.contains, (_LOCALITY_WAIT, _CACHE_WAIT)))
+        if applies:
+            _cache_waiters.append(spark)
+            conf.set(_CACHE_WAIT, wait)
+    try:
+        yield
+    finally:
+        with _cache_wait_lock:
+            if applies:
+                _cache_waiters.remove(spark)
+                if not _cache_waiters:
+                    conf.remove(_CACHE_WAIT)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give one of the session's settings another value inside the block."""

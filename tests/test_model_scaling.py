@@ -104,3 +104,21 @@ def test_self_training_on_many_rows_per_core_caches_no_node_ids(spark, monkeypat
     )
     found = self_train(flows, ["x"], replace(presets.SELF_TRAINING, rows_per_task=100))
     assert found.where("round_no = 1").count() == 10 and caches == [False]
+
+
+def test_self_training_scores_only_the_flows_that_still_lack_a_label(spark):
+    sizes = []
+
+    def fit(known, _):
+        def predict(pool):
+            sizes.append((known.count(), pool.count()))
+            shares = f"map('a', if(x <= {min(len(sizes), 2)}, 0.9D, 0.5D)) AS all_probabilities"
+            return pool.selectExpr("*", "'a' AS predicted_class", shares)
+
+        return SimpleNamespace(predict=predict)
+
+    flows = flows_of(spark, 40, 4).selectExpr("flow_id", "x", "if(x = 0, 'a', NULL) AS label")
+    found = self_train(flows, ["x"], SimpleNamespace(fit=fit)).collect()
+    outcomes = {1: ("a", 0.9, 1), 2: ("a", 0.9, 2), 3: (None, None, None)}
+    assert len(found) == 30 and all(row[1:] == outcomes[int(row.flow_id) % 4] for row in found)
+    assert sizes == [(10, 30), (20, 20), (30, 10)]

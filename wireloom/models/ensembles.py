@@ -87,22 +87,23 @@ def self_train(
         "*", "double(NULL) AS probability", "int(NULL) AS round_no"
     )
     confidence = F.array_max(F.map_values("all_probabilities"))
-    accepted = F.isnull("label") & (confidence >= CONFIDENT_FROM)
+    accepted = pool.limit(0)
     can_learn = not (pool.isEmpty() or labelled(numbers).isEmpty())
     for round_no in range(1, max_rounds + 1):
         if not can_learn:
             break
-        known = labelled(numbers).union(labelled(pool).select(*numbers.columns))
+        known = labelled(numbers).union(accepted.select(*numbers.columns))
         predicted = settings.fit(known, features).predict(pool)
         outcome = {
-            name: F.when(accepted, value).otherwise(F.col(name))
+            name: F.when(confidence >= CONFIDENT_FROM, value)
             for name, value in (
                 ("label", F.col("predicted_class")),
                 ("probability", confidence),
                 ("round_no", round_no),
             )
         }
-        pool = materialize(predicted.withColumns(outcome).select(*pool.columns))
-        progress = f"bool_or(round_no = {round_no}) AND bool_or(label IS NULL)"
-        can_learn = scalar(pool, progress)
-    return pool.selectExpr("flow_id", "label AS pseudo_label", "probability", "round_no")
+        judged = materialize(predicted.withColumns(outcome).select(*pool.columns))
+        accepted, pool = accepted.union(labelled(judged)), judged.where("label IS NULL")
+        can_learn = scalar(judged, "bool_or(label IS NOT NULL) AND bool_or(label IS NULL)")
+    outcomes = accepted.union(pool)
+    return outcomes.selectExpr("flow_id", "label AS pseudo_label", "probability", "round_no")

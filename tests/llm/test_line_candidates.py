@@ -5,6 +5,7 @@ from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
@@ -87,3 +88,22 @@ def test_a_sketch_parts_lines_that_repeat_different_words(spark):
     pairs = sketches.crossJoin(sketches.toDF("dst", "other")).where("node < dst")
     may_link = line_dedup._may_link(line_dedup.LineMatching(), F.col("sketch"), F.col("other"))
     assert sorted(pairs.where(may_link).select("node", "dst").collect()) == [(1, 3), (4, 5)]
+
+
+@pytest.mark.parametrize("common_grams", [1, 100])
+def test_a_repeated_phrase_gives_each_line_one_row_per_gram(spark, monkeypatch, common_grams):
+    monkeypatch.setattr(line_dedup, "COMMON_GRAMS", common_grams)
+    monkeypatch.setattr(line_dedup, "COMMON_GRAM_SAMPLE", 1.0)
+    lines = [f"{'again and ' * 50} w{n}" for n in range(20)]
+    nodes = line_dedup.fingerprint_lines(documents(spark, enumerate(lines)))
+    shared = line_dedup._shared_grams(nodes, 4).collect()
+    assert len(shared) == 20 * 5
+    assert sum(row.times for row in shared) == 20 * 100
+
+
+def test_grams_with_the_same_holders_fill_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_without_nested_buckets", lambda members: members)
+    passage = " ".join(f"w{i}" for i in range(300))
+    lines = documents(spark, [(1, f"{passage} a"), (2, f"{passage} b")])
+    nodes = line_dedup.fingerprint_lines(lines)
+    assert line_dedup._shared_buckets(nodes, line_dedup.LineMatching()).count() == 2

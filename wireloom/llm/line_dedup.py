@@ -12,7 +12,6 @@ list the rarest gram that they have in common.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -28,23 +27,26 @@ from wireloom.llm.components import (
 )
 from wireloom.llm.storage import store, store_outcome
 from wireloom.operators.joins import balanced_join, lookup_join
-from wireloom.runtime import scalar, setting
+from wireloom.runtime import scalar, setting, splits_of_at_most
 
 # With this on, each new executor builds case tables for all of Unicode before its first row.
 ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
 # The JVM only interprets longer methods. Told so, Spark generates several short ones instead.
 METHOD_LIMIT, MAX_COMPILED_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# With more groups than this, a task sorts its rows before it gathers them into arrays.
+GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 # These shape the work, and never change the result.
 PAIRS_PER_SALT = 1000
-WORDS_PER_PASS, MAX_PASSES = 5_000_000, 3
-SPARE_GRAM_BITS = 8
+WORDS_PER_PASS, MAX_PASSES = 5_000_000, 2
+GRAMS_PER_BUNDLE, BUNDLES_PER_TASK, MAX_OPEN_BUNDLES = 2**16, 24, 2**17
+SPLIT_BYTES = 16 * 2**20
+TAG_MASK = 2**38 - 1
 GRAM_WIDTH = 4
 COMMON_GRAMS, COMMON_GRAM_SAMPLE = 20_000, 0.01
 PROBE_GROWTH = 32
 SKETCH_LONGS = 4
 
-_IS_SHARED = "min(node) OVER (PARTITION BY gram) < max(node) OVER (PARTITION BY gram)"
-
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -126,20 +128,6 @@ def _grams(nodes: DataFrame, width: int, share: int = 0, shares: int = 1) -> Dat
     )
 
 
-def _gram_passes(nodes: DataFrame, width: int, common: DataFrame) -> Iterator[DataFrame]:
-    """All but the ``common`` grams in a few shares, so that only one is on disk at a time.
-
-    Hashes are shortened to what the number of words calls for, which shrinks the shuffle and its
-    sort. Equal grams stay equal, and a few others become so.
-    """
-    words = _word_count(nodes)
-    passes = min(MAX_PASSES, 1 + words // WORDS_PER_PASS)
-    short = F.shiftrightunsigned("gram", 64 - words.bit_length() - SPARE_GRAM_BITS)
-    for number in range(passes):
-        rare = _grams(nodes, width, number, passes).join(common, "gram", "left_anti")
-        yield rare.select("node", short.alias("gram"))
-
-
 def _common_grams(nodes: DataFrame, width: int) -> DataFrame:
     """The commonest grams of a sample, few enough to broadcast, and their ``estimate`` in all."""
     sampled = _grams(nodes.sample(COMMON_GRAM_SAMPLE, seed=0), width).groupBy("gram").count()
@@ -148,26 +136,59 @@ def _common_grams(nodes: DataFrame, width: int) -> DataFrame:
     return F.broadcast(store(commonest.select("gram", estimate)))
 
 
+def _count_recurring(grams: DataFrame, common: DataFrame, bundles: int) -> DataFrame:
+    """For each ``tag``, a ``count`` of at least those grams of its nodes that occur twice or more.
+
+    A tag is the low bits of a node, and an entry is a tag below the high bits of a gram. Entries
+    are shuffled and sorted as arrays, which costs far less than a row each. Equal grams then lie
+    side by side in one of the ``bundles``. A ``common`` gram has no high bits and goes by its node,
+    which keeps the bundles even.
+    """
+    gram = f"if(estimate IS NULL, gram, node & {TAG_MASK})"
+    neighbours = "entries, concat(array(0L), entries), slice(entries, 2, size(entries))"
+    alike = (f"entry ^ {other} BETWEEN 0 AND {TAG_MASK}" for other in ("0", "before", "after"))
+    return (
+        grams.join(common, "gram", "left")
+        .selectExpr(f"node & {TAG_MASK} AS tag", f"{gram} AS gram")
+        .groupBy(F.expr(f"(gram & {TAG_MASK}) % {bundles}"))
+        .agg(F.expr(f"sort_array(array_agg((gram & {~TAG_MASK}) | tag)) AS entries"))
+        .selectExpr(f"inline(arrays_zip({neighbours})) AS (entry, before, after)")
+        .where(" OR ".join(alike))
+        .groupBy(F.expr(f"entry & {TAG_MASK}").alias("tag"))
+        .count()
+    )
+
+
 def _linkable_nodes(occurrences: DataFrame, matching: LineMatching) -> DataFrame:
-    """The nodes, except those with more grams that no other node has than edits can explain.
+    """The nodes, except those with more grams that occur nowhere else than edits can explain.
 
-    That rules out most of a corpus. The commonest grams of a sample count as shared without being
-    shuffled, which keeps the tasks even and can only let more nodes through.
+    That rules out most of a corpus. Grams are counted in a few shares, so that only one is on disk
+    at a time. Shortened hashes that collide can only let more nodes through.
     """
-    width = matching.gram_width(GRAM_WIDTH)
+    spark, width = occurrences.sparkSession, matching.gram_width(GRAM_WIDTH)
     lines = occurrences.select("node", "n_words", "codes").where(
         f"n_words * {matching.edit_percent}L >= {matching.min_similarity_percent}"
     )
-    common, is_shared = _common_grams(lines, width), F.expr(_IS_SHARED)
-    shared = [_grams(lines, width).join(common, "gram", "left_semi")] + [
-        grams.withColumn("shared", is_shared).where("shared")
-        for grams in _gram_passes(lines, width, common)
-    ]
-    counts = [store(grams.groupBy("node").count()) for grams in shared]
-    needs = lines.selectExpr("node", f"-({matching.least_shared(width)}) AS count")
-    spare = reduce(DataFrame.unionByName, counts, needs).groupBy("node")
-    linkable = store(spare.agg(F.sum("count").alias("spare")).where("spare >= 0").select("node"))
-    return lookup_join(lines, linkable, ["node"], "left_semi").distinct()
+    words = _word_count(lines)
+    passes = min(MAX_PASSES, 1 + words // WORDS_PER_PASS)
+    bundles = 1 + words // (passes * GRAMS_PER_BUNDLE)
+    tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), bundles // BUNDLES_PER_TASK)
+    # A task holds its entries in memory, so on both sides of the shuffle it must get few enough.
+    with (
+        setting(spark, GROUPS_IN_MEMORY, str(MAX_OPEN_BUNDLES)),
+        setting(spark, SHUFFLE_PARTITIONS, str(tasks)),
+        splits_of_at_most(spark, SPLIT_BYTES),
+    ):
+        nodes = store(lines.distinct())
+        common = _common_grams(nodes, width)
+        shares = (_grams(nodes, width, share, passes) for share in range(passes))
+        counts = [store(_count_recurring(grams, common, bundles)) for grams in shares]
+    tagged = nodes.withColumn("tag", F.expr(f"node & {TAG_MASK}"))
+    needs = tagged.selectExpr("tag", f"{matching.least_shared(width)} AS needed")
+    tags = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts, needs)
+    judged = tags.groupBy("tag").agg(F.expr("sum(count) >= min(needed) AS has_enough"))
+    linkable = store(judged.where("has_enough").select("tag"))
+    return lookup_join(tagged, linkable, ["tag"], "left_semi").drop("tag")
 
 
 def _shared_grams(nodes: DataFrame, width: int) -> DataFrame:
@@ -252,7 +273,10 @@ def _sketch(nodes: DataFrame) -> DataFrame:
         for i in range(SKETCH_LONGS)
     )
     words = nodes.repartition("node").selectExpr("node", "explode(codes) AS code")
-    sketch = f"struct(sum(count) AS n_words, {bits}, max(struct(count, code)) AS commonest)"
+    # As one number, since the greatest of several structs would take a sort of all words.
+    most = "max(shiftleft(count, 32) | code)"
+    commonest = f"struct(shiftright({most}, 32) AS count, {most} & {2**32 - 1} AS code)"
+    sketch = f"struct(sum(count) AS n_words, {bits}, {commonest} AS commonest)"
     counted = words.groupBy("node", "code").count()
     return store(counted.groupBy("node").agg(F.expr(sketch).alias("sketch")))
 
